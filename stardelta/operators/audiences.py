@@ -1,0 +1,38 @@
+"""How many users a movie, or a pair of movies, reaches."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.ratings import PAIR
+from stardelta.operators.co_rating import CELL, co_rating_sums
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.relational import lookup
+
+# 2^13 HyperLogLog registers: at most 8 KiB per summary, with a standard error of about 1.2 percent.
+SKETCH_PRECISION = 13
+
+
+def sketch_audiences(ratings: DataFrame, source: str) -> DataFrame:
+    """Per movie, the rows of one source and a fixed-size summary of their users that can be stored and merged."""
+    sketch = F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users_sketch")
+    return ratings.groupBy("movie_id").agg(F.lit(source).alias("source"), F.count("*").alias("n_rows"), sketch)
+
+
+def estimate_audiences(sketches: DataFrame) -> DataFrame:
+    """Each movie's rows and estimated distinct users over all summaries, without the ratings themselves."""
+    users = F.hll_sketch_estimate(F.hll_union_agg("users_sketch"))
+    return sketches.groupBy("movie_id").agg(F.sum("n_rows").alias("n_rows"), users.alias("approx_users"))
+
+
+def frequent_pairs(profiles: Profiles, min_share: float = 0.01) -> DataFrame:
+    """The pairs of movies that at least ``min_share`` of all users rated, with their ``n_users``.
+
+    A pair cannot be more frequent than its movies, and there are at most (mean history length /
+    ``min_share``) frequent movies, whatever the size of the catalogue. Only their pairs are counted.
+    """
+    needed = min_share * profiles.rows.agg(F.count_distinct("user_id")).first()[0] * (1 - 1e-12)
+    popular = profiles.rows.groupBy("movie_id").count().where(F.col("count") >= needed)
+    rows = lookup(profiles.rows, popular, "movie_id", "left_semi", profiles.n_movies)
+    candidates = Profiles.store(rows.select(*PAIR, F.lit(True).alias("rated")))
+    cells = co_rating_sums(candidates, {"n_users": [(1.0, "rated", "rated")]})
+    return cells.where(F.col("n_users") >= needed).select(*CELL, F.col("n_users").cast("long"))

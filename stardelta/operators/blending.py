@@ -1,0 +1,82 @@
+"""A learned blend of the deviation prediction with user and movie averages.
+
+The deviation model takes a user's few ratings at face value, and has no answer for new users or
+movies. A linear blend learns how far to trust it given the length of the user's history.
+
+The weights must be learned on predictions that have not seen their own rating. All inputs are sums,
+so each training pair's own share is subtracted from them: exact leave-one-out, from one model.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.metrics import or_zero
+from stardelta.functions.ratings import PAIR, clip, damped_mean
+from stardelta.operators.deviation import DeviationModel
+from stardelta.operators.prediction import prediction_sums
+from stardelta.operators.profiles import PROFILE_COLUMNS, Sized, mean_rating
+from stardelta.operators.relational import lookup
+from stardelta.sources.scratch import store
+
+MOVIE_DAMPING = 5
+USER_DAMPING = 3
+RIDGE = 1.0
+
+
+def predict_blended(model: DeviationModel, pairs: Sized) -> DataFrame:
+    """``deviation_prediction`` (null if undefined) and the blend's ``predicted_rating`` for each distinct pair.
+
+    A pair that the model was trained on is predicted as if it had been left out.
+    """
+    mean = model.profiles.overall_mean()
+    inputs = store(_leave_one_out(model, pairs, F.lit(mean).cast("double")))
+    features, base = _features(mean or 0.0), F.col("movie_mean")
+    weights = _ridge_regression(inputs.where(F.col("n_ratings") > 0), features, mean_rating() - base)
+    blend = base + sum(weight * feature for weight, feature in zip(weights, features))
+    return inputs.where("asked").select(*PAIR, "deviation_prediction", clip(blend, *model.scale).alias("predicted_rating"))
+
+
+def _leave_one_out(model: DeviationModel, pairs: Sized, mean: Column) -> DataFrame:
+    """The blend's inputs for all training pairs and all ``asked`` pairs, each without the pair's own ratings."""
+    train, n, total = model.profiles, F.col("n_ratings"), F.col("rating_sum")
+    asked = pairs.rows.select(*PAIR, F.lit(True).alias("asked"))
+    rows = train.rows.select(*PROFILE_COLUMNS).join(asked, PAIR, "full").fillna({"n_ratings": 0, "rating_sum": 0.0})
+    movies = train.totals("movie_id").toDF("movie_id", "movie_n", "movie_sum")
+    rows = lookup(rows, movies, "movie_id", table_rows=train.n_movies)
+    movie_mean = damped_mean(or_zero("movie_sum") - total, or_zero("movie_n") - n, mean, MOVIE_DAMPING)
+    rows = Sized.store(rows.withColumns({"movie_mean": movie_mean, "movie_n": or_zero("movie_n") - n}))
+
+    surplus = total - n * F.col("movie_mean")
+    users = rows.rows.groupBy("user_id").agg(
+        F.sum(n).alias("user_n"), F.sum(surplus).alias("user_surplus"), F.sum(n.cast("double") * n).alias("user_squares")
+    )
+    joined = lookup(rows.rows.join(prediction_sums(model, rows), PAIR, "left"), users, "user_id")
+    # Each of the pair's ratings met every other rating of its user, and was weighted by that one again.
+    own_weight = F.col("user_squares") - n.cast("double") * n
+    prediction = F.try_divide(F.col("numerator") - total * own_weight, F.col("support") - n * own_weight)
+    return joined.select(
+        *PROFILE_COLUMNS,
+        "asked",
+        "movie_n",
+        "movie_mean",
+        (F.col("user_n") - n).alias("user_n"),
+        ((F.col("user_surplus") - surplus) / (F.col("user_n") - n + USER_DAMPING)).alias("user_offset"),
+        clip(prediction, *model.scale).alias("deviation_prediction"),
+    )
+
+
+def _features(mean: float) -> list[Column]:
+    lead = or_zero(F.col("deviation_prediction") - F.col("movie_mean"))
+    user_trust = F.col("user_n") / (F.col("user_n") + USER_DAMPING)
+    movie_trust = F.col("movie_n") / (F.col("movie_n") + MOVIE_DAMPING)
+    offset = F.col("user_offset")
+    return [F.lit(1.0), F.col("movie_mean") - mean, offset, offset * user_trust, lead, lead * user_trust, lead * movie_trust]
+
+
+def _ridge_regression(rows: DataFrame, features: list[Column], target: Column) -> list[float]:
+    """Spark sums the normal equations; only their few dozen numbers leave the cluster."""
+    names = [f"x{index}" for index in range(len(features) + 1)]
+    products = (or_zero(F.sum(F.col(a) * F.col(b))) for a in names[:-1] for b in names)
+    sums = np.reshape(rows.select(*features, target).toDF(*names).agg(*products).first(), (len(features), -1))
+    return np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(len(features)), sums[:, -1]).tolist()

@@ -1,0 +1,85 @@
+"""Sums over the users that two movies share, for all pairs of movies that share any."""
+
+from collections.abc import Collection, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.hashing import part_of
+from stardelta.limits import Limits
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.sparse import Arrays, Sparse, Sums, multiply
+from stardelta.operators.tiles import busy_tiles, parts_for, run_tiles, spread, to_arrays
+
+CELL = ["movie_i", "movie_j"]
+
+
+def co_rating_sums(profiles: Profiles, sums: Sums, signed: Collection[str] = ()) -> DataFrame:
+    """For ``movie_i < movie_j``, sums over their common users of (value on i) x (value on j).
+
+    Movies are hashed into blocks and users into shards. A tile holds one shard's rows in two
+    blocks and multiplies them as matrices, so pairs of ratings never exist as rows, and a user's
+    history is only ever held two blocks at a time. Spark adds up the shards.
+
+    Args:
+        profiles: rows with the value columns that ``sums`` names.
+        sums: the results and their terms. Cells in which all of them are 0 may be left out.
+        signed: the results that change sign when the two movies swap; the others are symmetric.
+    """
+    n_blocks, n_shards = _plan(profiles)
+    values = sorted({name for terms in sums.values() for _, *names in terms for name in names})
+    user = [*profiles.by, "user_id"]
+    rows = profiles.rows.select(*user, "movie_id", *values, part_of(n_blocks, "movie_id").alias("block"))
+    rows = spread(rows, rows.withColumnRenamed("block", "partner"), user, "partner", n_blocks)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = (F.shiftright(high * (high + 1), 1) + low) * n_shards + part_of(n_shards, "user_id")
+    side = F.signum(F.col("block") - F.col("partner")).cast("byte")
+    rows = rows.withColumns({"tile": tile, "side": side}).drop("block", "partner")
+
+    schema = ", ".join(["movie_i long", "movie_j long", *(f"{name} double" for name in sums)])
+    n_tiles = _block_pairs(n_blocks) * n_shards
+    cells = run_tiles(lambda table: _tile_sums(table, sums, signed), schema, [rows], n_tiles, profiles.n_scenarios)
+    if n_shards == 1:
+        return cells
+    return cells.groupBy(*profiles.by, *CELL).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def mirror(cells: DataFrame, signed: Collection[str] = ()) -> DataFrame:
+    """Each cell in both directions, in one pass over the half matrix."""
+    swapped = {"movie_i": F.col("movie_j"), "movie_j": F.col("movie_i")} | {name: 0.0 - F.col(name) for name in signed}
+    backwards = F.struct(*(swapped.get(name, F.col(name)).alias(name) for name in cells.columns))
+    return cells.select(F.inline(F.array(F.struct(*cells.columns), backwards)))
+
+
+def _block_pairs(n_blocks: int) -> int:
+    return n_blocks * (n_blocks + 1) // 2
+
+
+def _plan(profiles: Profiles) -> tuple[int, int]:
+    """Blocks and shards. Idle cores get more blocks, since more shards would mean more cells to add up."""
+    limits = Limits.of(profiles.spark)
+    n_blocks = parts_for(profiles.n_movies, limits.block_movies)
+    n_shards = parts_for(profiles.n_rows * min(1, 2 / n_blocks), limits.tile_rows)
+    wanted = busy_tiles(profiles.spark, profiles.n_rows / limits.tile_rows, profiles.n_scenarios)
+    while _block_pairs(n_blocks) * n_shards < wanted:
+        n_blocks += 1
+    return n_blocks, n_shards
+
+
+def _tile_sums(table: pa.Table, sums: Sums, signed: Collection[str]) -> Iterator[Arrays]:
+    """``side`` is -1 in the tile's first block, 1 in its second, and 0 if the two are the same."""
+    rows = to_arrays(table)
+    side = rows.pop("side")
+    left = Sparse.of({name: column[side <= 0] for name, column in rows.items()}, "movie_id", "user_id")
+    right = Sparse.of({name: column[side >= 0] for name, column in rows.items()}, "user_id", "movie_id")
+    for batch, blocks in multiply(left, right, sums):
+        filled = np.logical_or.reduce([block != 0 for block in blocks.values()])
+        if side[0] == 0:
+            filled &= left.row_ids[batch, None] < right.column_ids
+        at = np.nonzero(filled)
+        first, second = left.row_ids[batch][at[0]], right.column_ids[at[1]]
+        cells = {name: block[at] for name, block in blocks.items()}
+        cells |= {name: np.where(first < second, cells[name], 0.0 - cells[name]) for name in signed}
+        yield {"movie_i": np.minimum(first, second), "movie_j": np.maximum(first, second), **cells}

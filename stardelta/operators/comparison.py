@@ -1,0 +1,41 @@
+"""The deviation model and its rivals, measured on one split."""
+
+from collections.abc import Callable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.ratings import PAIR
+from stardelta.operators.deviation import DeviationModel
+from stardelta.operators.evaluation import measure_quality
+from stardelta.operators.factors import FactorModel
+from stardelta.operators.item_neighbours import RANKING_DECIMALS, predict_item_based
+from stardelta.operators.prediction import predict_pairs
+from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.relational import lookup
+from stardelta.operators.sampling import Holdout
+from stardelta.operators.user_neighbours import predict_user_based
+
+# Learns from profiles and returns a ``predicted_rating`` for those of the pairs that it can predict.
+Method = Callable[[Profiles, Sized], DataFrame]
+
+DEVIATION_METHOD = "weighted_deviation"
+METHODS: Mapping[str, Method] = {
+    DEVIATION_METHOD: lambda train, pairs: predict_pairs(DeviationModel.from_profiles(train), pairs),
+    "user_based": predict_user_based,
+    "item_based": predict_item_based,
+    "factor_model": lambda train, pairs: FactorModel.fit(train).predict(pairs.rows),
+}
+
+
+def compare_methods(holdout: Holdout, methods: Mapping[str, Method] = METHODS, k: int = 10) -> DataFrame:
+    """One row per ``method`` with the measures of ``measure_quality``."""
+    predicted = F.round("predicted_rating", RANKING_DECIMALS).alias("predicted_rating")
+    predictions = (
+        method(holdout.train, holdout.test).select(F.lit(name).alias("method"), *PAIR, predicted)
+        for name, method in methods.items()
+    )
+    test_ratings = holdout.test_ratings.withColumn("method", F.explode(F.lit(list(methods))))
+    scored = lookup(test_ratings, reduce(DataFrame.unionByName, predictions), ["method", *PAIR])
+    return measure_quality(scored, [k], by=["method"])

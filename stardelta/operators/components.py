@@ -1,0 +1,58 @@
+"""Islands of movies that are connected through shared raters."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.metrics import or_zero
+from stardelta.operators.co_rating import CELL, mirror
+from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.relational import lookup
+
+
+def find_components(profiles: Profiles) -> DataFrame:
+    """Every rated movie with its island: ``component_id`` (its smallest movie), ``n_movies`` and ``n_users``.
+
+    Linking each of a user's movies to one of them connects the same movies as linking all pairs. The
+    graph is then shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020) until no link is
+    left, which takes a logarithmic number of steps even for long chains.
+    """
+    anchors = profiles.rows.groupBy("user_id").agg(F.min("movie_id").alias("movie_j"))
+    stars = lookup(profiles.rows, anchors, "user_id", "inner", profiles.n_users).withColumnRenamed("movie_id", "movie_i")
+    own_anchor = F.count_if(F.col("movie_i") == F.col("movie_j")).alias("n_anchored")
+    movies = stars.groupBy(F.col("movie_i").alias("movie_id")).agg(own_anchor).withColumn("island", F.col("movie_id"))
+    links = _distinct_links(stars)
+    for step in count():
+        if not links.n_rows:
+            break
+        leaders = _choose_leaders(links.rows, step)
+        movies = _follow(movies, "island", leaders)
+        links = _distinct_links(_follow(_follow(links.rows, "movie_i", leaders), "movie_j", leaders))
+
+    movies = Sized.store(movies)
+    islands = movies.rows.groupBy("island").agg(
+        F.min("movie_id").alias("component_id"), F.count("*").alias("n_movies"), or_zero(F.sum("n_anchored")).alias("n_users")
+    )
+    return lookup(movies.rows, islands, "island", "inner", movies.n_rows).drop("island", "n_anchored")
+
+
+def _distinct_links(links: DataFrame) -> Sized:
+    ordered = links.select(F.least(*CELL), F.greatest(*CELL)).toDF(*CELL)
+    return Sized.store(ordered.where(F.col("movie_i") != F.col("movie_j")).distinct())
+
+
+def _choose_leaders(links: DataFrame, step: int) -> Sized:
+    """For each linked movie, whichever of itself and its neighbours drew the lowest lot in this step."""
+
+    def lot(movie: str):
+        return F.xxhash64(movie, F.lit(step))
+
+    nearest = mirror(links).groupBy("movie_i").agg(F.min_by("movie_j", lot("movie_j")).alias("movie_j"))
+    return Sized.store(nearest.where(lot("movie_j") < lot("movie_i")))
+
+
+def _follow(rows: DataFrame, movie: str, leaders: Sized) -> DataFrame:
+    """Replace the movies in a column by their leaders."""
+    led = lookup(rows, leaders.rows.toDF(movie, "leader"), movie, table_rows=leaders.n_rows)
+    return led.withColumn(movie, F.coalesce("leader", movie)).drop("leader")

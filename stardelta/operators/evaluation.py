@@ -1,0 +1,179 @@
+"""Measures of a model on held-out ratings.
+
+``scored`` always means every test rating, as ``user_id, movie_id, rating, predicted_rating``, with a
+null prediction where the model has none. Keeping those rows is what lets the measures be honest
+about coverage.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stardelta.functions.labels import activity_band, age_label, gender_label, genre_list
+from stardelta.functions.metrics import coverage_and_rmse, or_zero
+from stardelta.functions.ratings import LIKED_FROM, PAIR, nearest_half_star
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.relational import lookup, top_per_group
+from stardelta.operators.sampling import Holdout
+
+NO_GENRE = "(none)"
+SUBTOTAL = "all"
+
+
+def _is_predicted() -> Column:
+    return F.col("predicted_rating").isNotNull()
+
+
+def _precision_and_recall(k: int) -> list[Column]:
+    """Means over the users who have relevant movies, from their ``n_relevant``, ``listed_<k>`` and ``hits_<k>``."""
+    counts = F.col("n_relevant") > 0
+    return [
+        F.avg(F.when(counts, or_zero(F.try_divide(f"hits_{k}", f"listed_{k}")))).alias(f"precision_at_{k}"),
+        F.avg(F.try_divide(f"hits_{k}", "n_relevant")).alias(f"recall_at_{k}"),
+    ]
+
+
+def measure_quality(
+    scored: DataFrame, ks: Sequence[int] = (10,), liked_from: float = LIKED_FROM, by: Sequence[str] = ()
+) -> DataFrame:
+    """Error and ranking quality in one pass: one row, or one per group of ``by``.
+
+    Gives ``n_test, n_covered, rmse, n_users`` and, for each k, ``precision_at_<k>`` and ``recall_at_<k>``.
+    A user's list is their k test movies with the highest predictions. A movie is relevant if some test
+    rating of it reaches ``liked_from``, even if it cannot be predicted; ``n_users`` have such a movie.
+    """
+    miss = F.col("rating") - F.col("predicted_rating")
+    tallies = [F.sum(name).alias(name) for name in ("n_test", "n_covered", "squared_error")]
+    pairs = scored.groupBy(*by, *PAIR).agg(
+        F.count("*").alias("n_test"),
+        F.count(miss).alias("n_covered"),
+        F.sum(miss * miss).alias("squared_error"),
+        F.max("predicted_rating").alias("predicted_rating"),
+        (F.max("rating") >= liked_from).alias("relevant"),
+    )
+    order = Window.partitionBy(*by, "user_id").orderBy(F.desc_nulls_last("predicted_rating"), "movie_id")
+    place = F.when(_is_predicted(), F.row_number().over(order))
+    users = (
+        pairs.withColumn("place", place)
+        .groupBy(*by, "user_id")
+        .agg(
+            *tallies,
+            F.count_if("relevant").alias("n_relevant"),
+            *(F.count_if(F.col("place") <= k).alias(f"listed_{k}") for k in ks),
+            *(F.count_if((F.col("place") <= k) & F.col("relevant")).alias(f"hits_{k}") for k in ks),
+        )
+    )
+    return users.groupBy(*by).agg(
+        or_zero(F.sum("n_test")).alias("n_test"),
+        or_zero(F.sum("n_covered")).alias("n_covered"),
+        F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n_covered"))).alias("rmse"),
+        F.count_if(F.col("n_relevant") > 0).alias("n_users"),
+        *(measure for k in ks for measure in _precision_and_recall(k)),
+    )
+
+
+def precision_recall_by_length(scored: DataFrame, ks: Sequence[int], liked_from: float = LIKED_FROM) -> DataFrame:
+    """The precision and recall of ``measure_quality`` as one row per list length ``k``."""
+    rows = (
+        F.struct(
+            F.lit(k).alias("k"),
+            "n_users",
+            F.col(f"precision_at_{k}").alias("precision_at_k"),
+            F.col(f"recall_at_{k}").alias("recall_at_k"),
+        )
+        for k in ks
+    )
+    return measure_quality(scored, ks, liked_from).select(F.inline(F.array(*rows)))
+
+
+def precision_recall_of_lists(
+    lists: DataFrame, test_ratings: DataFrame, k: int = 10, liked_from: float = LIKED_FROM
+) -> DataFrame:
+    """How many of the held-out movies that users liked are on their published lists, as one row."""
+    listed = lists.where(F.col("rank") <= k).select(*PAIR, F.lit(True).alias("listed"))
+    relevant = test_ratings.where(F.col("rating") >= liked_from).select(*PAIR, F.lit(True).alias("relevant"))
+    pairs = listed.unionByName(relevant, allowMissingColumns=True).groupBy(*PAIR)
+    users = (
+        pairs.agg(F.bool_or("listed").alias("listed"), F.bool_or("relevant").alias("relevant"))
+        .groupBy("user_id")
+        .agg(
+            F.count_if("relevant").alias("n_relevant"),
+            F.count_if("listed").alias(f"listed_{k}"),
+            F.count_if(F.col("listed") & F.col("relevant")).alias(f"hits_{k}"),
+        )
+    )
+    n_users, n_hits = F.count_if(F.col("n_relevant") > 0), or_zero(F.sum(f"hits_{k}"))
+    return users.agg(n_users.alias("n_users"), n_hits.alias("n_hits"), *_precision_and_recall(k))
+
+
+def ranking_quality(scored_pairs: DataFrame, k: int = 10, liked_from: float = LIKED_FROM) -> DataFrame:
+    """Per user, the normalised discounted gain and reciprocal rank of their predicted test movies.
+
+    ``scored_pairs`` has one row per predicted pair; its ``rating`` is the gain.
+    """
+    gain = F.col("rating")
+
+    def place_by(measure: str) -> Column:
+        return F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(measure), "movie_id"))
+
+    def discounted_gain(place: str) -> Column:
+        return F.sum(F.when(F.col(place) <= k, gain / F.log2(F.col(place) + 1)))
+
+    placed = scored_pairs.withColumns({"place": place_by("predicted_rating"), "ideal_place": place_by("rating")})
+    first_liked = F.min(F.when((F.col("place") <= k) & (gain >= liked_from), F.col("place")))
+    return placed.groupBy("user_id").agg(
+        F.count("*").alias("n_ranked"),
+        (discounted_gain("place") / discounted_gain("ideal_place")).alias(f"ndcg_at_{k}"),
+        or_zero(1 / first_liked).alias("reciprocal_rank"),
+    )
+
+
+def star_confusion(scored: DataFrame) -> DataFrame:
+    """Predicted test ratings counted by actual and predicted half stars, with shares per actual value."""
+    stars = {"actual_stars": "rating", "predicted_stars": "predicted_rating"}
+    cells = scored.where(_is_predicted()).groupBy(*(nearest_half_star(F.col(of)).alias(name) for name, of in stars.items()))
+    row_total = F.sum("n_ratings").over(Window.partitionBy("actual_stars"))
+    return cells.agg(F.count("*").alias("n_ratings")).withColumn("row_share", F.col("n_ratings") / row_total)
+
+
+def _with_training_counts(rows: DataFrame, train: Profiles) -> DataFrame:
+    """Add ``user_ratings`` and ``movie_ratings``, the numbers of training ratings; null if there are none."""
+    for key, name, n_keys in (("user_id", "user_ratings", train.n_users), ("movie_id", "movie_ratings", train.n_movies)):
+        rows = lookup(rows, train.totals(key).select(key, F.col("n_ratings").alias(name)), key, table_rows=n_keys)
+    return rows
+
+
+def coverage_gaps(holdout: Holdout, predictions: DataFrame) -> DataFrame:
+    """The test pairs without a prediction, and whether the user, the movie or only a link is missing."""
+    gaps = _with_training_counts(holdout.test.rows.join(predictions, PAIR, "left_anti"), holdout.train)
+    new_user, new_movie = F.col("user_ratings").isNull(), F.col("movie_ratings").isNull()
+    reason = F.when(new_user & new_movie, "new_both").when(new_user, "new_user").when(new_movie, "new_movie")
+    return gaps.select(*PAIR, F.col("n_ratings").alias("n_rows"), reason.otherwise("no_link").alias("reason"))
+
+
+def errors_by_activity(scored: DataFrame, train: Profiles) -> DataFrame:
+    """Error and coverage by the order of magnitude of the user's and the movie's training ratings."""
+    bands = activity_band(F.col("user_ratings")).alias("user_band"), activity_band(F.col("movie_ratings")).alias("movie_band")
+    return _with_training_counts(scored, train).groupBy(*bands).agg(*coverage_and_rmse())
+
+
+def errors_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:
+    """Error, coverage and bias per genre. A rating counts in each genre of its movie."""
+    genres = movies.select("movie_id", F.explode(genre_list(F.col("genres"))).alias("genre"))
+    return (
+        lookup(scored, genres, "movie_id")
+        .groupBy(F.coalesce("genre", F.lit(NO_GENRE)).alias("genre"))
+        .agg(
+            *coverage_and_rmse(),
+            F.avg(F.when(_is_predicted(), F.col("rating"))).alias("mean_rating"),
+            F.avg("predicted_rating").alias("mean_prediction"),
+        )
+    )
+
+
+def errors_by_segment(scored: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Error and coverage by gender and age group, with subtotals that are marked 'all'."""
+    labels = {"gender": gender_label(F.col("gender")), "age_group": age_label(F.col("age_years"))}
+    described = lookup(scored, viewers.select("user_id", "gender", "age_years"), "user_id").withColumns(labels)
+    return described.cube(*labels).agg(*coverage_and_rmse()).fillna(SUBTOTAL, list(labels))

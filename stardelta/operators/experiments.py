@@ -1,0 +1,147 @@
+"""Experiments that train the deviation model several times.
+
+All models of an experiment are scenarios of one Spark job, so the ratings are read once and the
+cluster stays full. Only the scalability sweep runs its builds one by one, because it times them.
+"""
+
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timezone
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.hashing import BUCKETS, bucket_limit
+from stardelta.functions.metrics import coverage_and_rmse, or_zero
+from stardelta.functions.ratings import PAIR
+from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
+from stardelta.operators.prediction import predict_pairs, predict_with_min_support
+from stardelta.operators.profiles import Profiles, Sized, tally
+from stardelta.operators.relational import copies, lookup, top_per_group
+from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, in_sample, with_bucket
+from stardelta.sources.scratch import store, store_measured
+
+FRACTIONS = (0.25, 0.5, 0.75, 1.0)
+
+
+def _per_scenario(values: Sequence) -> Column:
+    """The value that belongs to a row's scenario."""
+    return F.get(F.lit(list(values)), "scenario")
+
+
+def _training_sizes(train: Profiles, name: str = "n_train") -> DataFrame:
+    return train.rows.groupBy("scenario").agg(F.sum("n_ratings").alias(name))
+
+
+def _errors(model: DeviationModel, test_pairs: Sized, test_ratings: DataFrame) -> DataFrame:
+    scored = lookup(test_ratings, predict_pairs(model, test_pairs), ["scenario", *PAIR])
+    return scored.groupBy("scenario").agg(*coverage_and_rmse())
+
+
+def _report(name: str, labels: Sequence, *figures: DataFrame) -> DataFrame:
+    """One row per scenario, also for an empty one, under its label and with 0 for absent counts."""
+    scenarios = figures[0].sparkSession.range(len(labels), numPartitions=1).select(F.col("id").cast("int").alias("scenario"))
+    report = reduce(lambda rows, more: rows.join(more, "scenario", "left"), figures, scenarios)
+    counts = {column: or_zero(column) for column, kind in report.dtypes if kind == "bigint"}
+    return report.withColumns(counts | {"scenario": _per_scenario(labels)}).withColumnRenamed("scenario", name)
+
+
+def cross_validate(ratings: DataFrame, n_folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Test every rating exactly once, with a model that is trained on the other folds."""
+    fold = F.floor(F.col("bucket") * n_folds / BUCKETS).cast("int")
+    profiles = bucketed_profiles(ratings, seed).in_scenarios(n_folds)
+    train, test = profiles.where(F.col("scenario") != fold), profiles.where(F.col("scenario") == fold)
+    errors = _errors(DeviationModel.from_profiles(train), test, with_bucket(ratings, seed).withColumn("scenario", fold))
+    return _report("fold", range(n_folds), _training_sizes(train), errors)
+
+
+def measure_learning_curve(
+    ratings: DataFrame, fractions: Sequence[float] = FRACTIONS, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Error and coverage on one test set, for models trained on nested fractions of the training side."""
+    holdout, n = Holdout.of(ratings, train_share, seed), len(fractions)
+    limit = _per_scenario([bucket_limit(train_share * fraction) for fraction in fractions])
+    train = holdout.train.in_scenarios(n).where(F.col("bucket") < limit)
+    test_ratings = copies(holdout.test_ratings, "scenario", n)
+    errors = _errors(DeviationModel.from_profiles(train), holdout.test.in_scenarios(n), test_ratings)
+    return _report("fraction", fractions, _training_sizes(train), errors)
+
+
+def backtest(ratings: DataFrame, boundaries: Sequence[date]) -> DataFrame:
+    """For each period between two boundaries (UTC), train on everything before it and test on the period."""
+    edges = [int(datetime(day.year, day.month, day.day, tzinfo=timezone.utc).timestamp()) for day in boundaries]
+    n = len(edges) - 1
+    # -1 for ratings before the first period, which only ever train.
+    period = sum((F.col("rated_at") >= edge).cast("int") for edge in edges) - 1
+    dated = ratings.where(F.col("rated_at").between(1, edges[-1] - 1)).withColumn("scenario", period)
+    periods = Sized.store(tally(dated), n)
+    past = copies(periods.rows.withColumnRenamed("scenario", "period"), "scenario", n).where("period < scenario")
+    train = Profiles.from_tallies(past, n)
+    in_period = F.col("scenario") >= 0
+    errors = _errors(DeviationModel.from_profiles(train), periods.where(in_period), dated.where(in_period))
+    return _report("period_start", boundaries[:-1], _training_sizes(train), errors)
+
+
+def compare_min_support(holdout: Holdout, thresholds: Sequence[int]) -> DataFrame:
+    """Model size, coverage and error when cells below each cardinality are dropped. One matrix serves all."""
+    model, n = DeviationModel.from_profiles(holdout.train), len(thresholds)
+    kept = copies(model.cells.rows, "scenario", n).where(F.col("cardinality") >= _per_scenario(thresholds))
+    sizes = kept.groupBy("scenario").agg((2 * F.count("*")).alias("n_cells"))
+    predictions = F.posexplode(F.array(*(f"predicted_{t}" for t in thresholds))).alias("scenario", "predicted_rating")
+    scored = holdout.ratings_beside(predict_with_min_support(model, holdout.test, thresholds)).select("rating", predictions)
+    return _report("min_cardinality", thresholds, sizes, scored.groupBy("scenario").agg(*coverage_and_rmse()))
+
+
+def compare_history_caps(holdout: Holdout, caps: Sequence[int]) -> DataFrame:
+    """Pair volume and error when only each user's latest ratings feed the matrix.
+
+    Predictions still start from whole profiles.
+    """
+    n = len(caps)
+    newest_first = [F.desc_nulls_last("rated_at"), "movie_id", F.desc("rating")]
+    recent = top_per_group(holdout.train_ratings, ["user_id"], newest_first, max(caps))
+    kept = Profiles.of(copies(recent, "scenario", n).where(F.col("rank") <= _per_scenario(caps)), n)
+    cells = DeviationModel.from_profiles(kept).cells
+    volumes = cells.rows.groupBy("scenario").agg((2 * F.sum("cardinality")).alias("n_pairs"))
+    model = DeviationModel(holdout.train.in_scenarios(n), cells)
+    errors = _errors(model, holdout.test.in_scenarios(n), copies(holdout.test_ratings, "scenario", n))
+    return _report("max_history", caps, _training_sizes(kept, "n_kept"), volumes, errors)
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """``sizes`` has the ratings, cells and pairs per fraction; ``timings`` the seconds, ready for JSON."""
+
+    sizes: DataFrame
+    timings: list[dict]
+
+
+def sweep_fractions(
+    ratings: DataFrame, fractions: Sequence[float] = FRACTIONS, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> Sweep:
+    """Build the matrix on the training side of growing samples, and time each build to its last cell."""
+    trains = F.col("bucket") < bucket_limit(train_share)
+    pairs = bucketed_profiles(ratings, seed)
+    rows, timings = [], []
+    for fraction in fractions:
+        sample, sizes = store_measured(
+            pairs.rows.where(in_sample(fraction, seed)),
+            n_rows=F.count_if(trains),
+            n_ratings=or_zero(F.sum("n_ratings")),
+            n_train=or_zero(F.sum(F.when(trains, F.col("n_ratings")))),
+        )
+        train = Profiles(rows=sample.where(trains), **pairs.sizes | {"n_rows": sizes["n_rows"]})
+        summary = deviation_cells(train).agg(
+            F.lit(float(fraction)).alias("fraction"),
+            *(F.lit(sizes[name]).cast("long").alias(name) for name in ("n_ratings", "n_train")),
+            (2 * F.count("*")).alias("n_cells"),
+            (2 * or_zero(F.sum("cardinality"))).alias("n_pairs"),
+            F.avg(F.abs(deviation())).alias("mean_abs_deviation"),
+        )
+        started = time.perf_counter()
+        rows.append(store(summary))
+        seconds = round(time.perf_counter() - started, 2)
+        timings.append({"fraction": fraction, "n_ratings": sizes["n_ratings"], "deviation_time_s": seconds})
+    return Sweep(reduce(DataFrame.unionByName, rows), timings)

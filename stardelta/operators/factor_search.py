@@ -1,0 +1,111 @@
+"""Searching with a factor model: the best movies for a user, the nearest movies, the best settings."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.hashing import bucket_limit
+from stardelta.functions.metrics import or_zero, rmse
+from stardelta.functions.ratings import PAIR
+from stardelta.limits import Limits
+from stardelta.operators.factors import FactorModel, FactorSettings
+from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.relational import top_per_group
+from stardelta.operators.sampling import SEED, TRAIN_SHARE, bucketed_profiles, with_bucket
+from stardelta.operators.sparse import Arrays, best_per_row, locate, row_batches
+from stardelta.operators.tiles import Grid, parts_for, to_matrix
+from stardelta.sources.scratch import store
+
+# A tile may compute this many products for each cell that it is allowed to hold.
+PRODUCTS_PER_CELL = 64
+
+
+def recommend_by_factors(model: FactorModel, seen: Profiles, n: int = 10) -> DataFrame:
+    """Each user's ``n`` unseen movies with the highest unclipped ``score``, by the model's first candidate."""
+    model = model.only(0)
+    offset, factors = F.col("vector")[0], F.slice("vector", 2, model.settings[0].n_factors)
+    users = model.users.select("user_id", F.concat(F.array(offset + model.mean, F.lit(1.0)), factors).alias("vector"))
+    movies = model.movies.select("movie_id", F.concat(F.array(F.lit(1.0), offset), factors).alias("vector"))
+    return _highest_products(Sized(rows=users, n_rows=model.n_users), movies, seen, model, n)
+
+
+def similar_by_factors(model: FactorModel, n: int = 10) -> DataFrame:
+    """Each movie's ``n`` nearest other movies by the cosine of their factors.
+
+    The offset is left out, as it says how good a movie is rather than what it is like.
+    """
+    model = model.only(0)
+    factors = F.slice("vector", 2, model.settings[0].n_factors)
+    length = F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, value: total + value * value))
+    direction = F.transform(factors, lambda value: or_zero(F.try_divide(value, "length")))
+    movies = model.movies.withColumn("length", length).select("movie_id", direction.alias("vector"))
+    seekers = Sized(rows=movies.withColumnRenamed("movie_id", "user_id"), n_rows=model.n_movies)
+    itself = seekers.with_rows(movies.select(F.col("movie_id").alias("user_id"), "movie_id"))
+    nearest = _highest_products(seekers, movies, itself, model, n)
+    return nearest.toDF("movie_id", "rank", "neighbour_id", "similarity")
+
+
+def tune_factors(
+    ratings: DataFrame, settings: Sequence[FactorSettings], train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> tuple[DataFrame, FactorModel]:
+    """Choose among settings on a validation set cut from the training side; only the winner sees the test side.
+
+    Returns a report with one row per setting, and the winning model. Ties go to the simpler setting.
+    """
+    settings = sorted(settings, key=lambda each: (each.n_factors, each.regularisation))
+    learns, tests = F.col("bucket") < bucket_limit(train_share**2), F.col("bucket") >= bucket_limit(train_share)
+    ratings = with_bucket(ratings, seed)
+    model = FactorModel.fit(bucketed_profiles(ratings, seed).where(learns), settings)
+    validation = model.predict(ratings.where(~learns & ~tests)).groupBy("candidate")
+    validation = store(validation.agg(F.count("*").alias("n_validation"), rmse().alias("validation_rmse")))
+    best = validation.orderBy("validation_rmse", "candidate").first()
+    chosen = best.candidate if best else 0
+    winner = model.only(chosen)
+    test = winner.predict(ratings.where(tests)).agg(F.count("*").alias("n_test"), rmse().alias("test_rmse"))
+    described = (
+        F.struct(F.lit(index).alias("candidate"), *(F.lit(value).alias(name) for name, value in vars(each).items()))
+        for index, each in enumerate(settings)
+    )
+    is_chosen = F.col("candidate") == chosen
+    report = test.select("*", F.inline(F.array(*described))).join(validation, "candidate", "left")
+    return report.select(
+        "n_factors",
+        "regularisation",
+        or_zero("n_validation").alias("n_validation"),
+        "n_test",
+        "validation_rmse",
+        F.when(is_chosen, F.col("test_rmse")).alias("test_rmse"),
+        is_chosen.alias("chosen"),
+    ), winner
+
+
+def _highest_products(users: Sized, movies: DataFrame, excluded: Sized, model: FactorModel, n: int) -> DataFrame:
+    """Exactly the ``n`` movies per user whose vectors give the highest product, but for the excluded pairs."""
+
+    def best(user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
+        seekers = user_side.filter(user_side["vector"].is_valid())
+        barred = user_side.filter(user_side["vector"].is_null())
+        if not (seekers.num_rows and movie_side.num_rows):
+            return
+        offered = movie_side.sort_by("movie_id")
+        user_ids, movie_ids = seekers["user_id"].to_numpy(), offered["movie_id"].to_numpy()
+        user_vectors, movie_vectors = to_matrix(seekers["vector"]), to_matrix(offered["vector"])
+        rows, columns = locate(user_ids, barred["user_id"].to_numpy()), locate(movie_ids, barred["movie_id"].to_numpy())
+        barred_cells = np.sort((rows * len(movie_ids) + columns)[(rows >= 0) & (columns >= 0)])
+        for batch in row_batches(len(user_ids), len(movie_ids)):
+            scores = user_vectors[batch] @ movie_vectors.T
+            bounds = np.array([batch.start, batch.stop]) * len(movie_ids)
+            scores.flat[barred_cells[slice(*barred_cells.searchsorted(bounds))] - bounds[0]] = -np.inf
+            at = best_per_row(scores, n)
+            yield {"user_id": user_ids[batch][at[0]], "movie_id": movie_ids[at[1]], "score": scores[at]}
+
+    min_tiles = parts_for(users.n_rows * model.n_movies, PRODUCTS_PER_CELL * Limits.of(users.spark).tile_cells)
+    cells = model.n_movies * model.settings[0].n_factors
+    grid = Grid.plan(users.spark, n * users.n_rows + excluded.n_rows, cells, min_tiles=min_tiles)
+    barred_pairs = grid.in_own_stripe(excluded.rows.select(*PAIR), "movie_id")
+    user_side = grid.in_every_stripe(users.rows).unionByName(barred_pairs, allowMissingColumns=True)
+    found = grid.run(best, "user_id long, movie_id long, score double", user_side, grid.in_own_stripe(movies, "movie_id"))
+    return top_per_group(found, ["user_id"], [F.desc("score"), "movie_id"], n).select("user_id", "rank", "movie_id", "score")

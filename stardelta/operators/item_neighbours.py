@@ -1,0 +1,42 @@
+"""Item-based collaborative filtering: movies are alike if the same users rate them alike."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.ratings import PAIR
+from stardelta.operators.co_rating import CELL, co_rating_sums, mirror
+from stardelta.operators.pair_scoring import strongest_sources
+from stardelta.operators.profiles import Profiles, Sized, mean_rating
+from stardelta.operators.relational import lookup, top_per_group
+
+# Similarities are ranked at this many decimals, so that rounding noise cannot decide a tie.
+RANKING_DECIMALS = 9
+
+
+def cosine_cells(profiles: Profiles) -> DataFrame:
+    """For ``movie_i < movie_j`` with users in common: ``n_common`` and the cosine of their mean ratings."""
+    vectors = profiles.with_rows(profiles.rows.select(*PAIR, mean_rating().alias("value"), F.lit(True).alias("rated")))
+    cells = co_rating_sums(vectors, {"product": [(1.0, "value", "value")], "n_common": [(1.0, "rated", "rated")]})
+    norms = vectors.rows.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))))
+    for movie, norm in zip(CELL, ("norm_i", "norm_j")):
+        cells = lookup(cells, norms.toDF(movie, norm), movie, "inner", profiles.n_movies)
+    similarity = F.col("product") / (F.col("norm_i") * F.col("norm_j"))
+    return cells.select(*CELL, similarity.alias("similarity"), F.col("n_common").cast("long"))
+
+
+def nearest_movies(profiles: Profiles, k: int = 20) -> DataFrame:
+    """Each movie's ``k`` most similar movies; ties go to the smaller id."""
+    cells = mirror(cosine_cells(profiles).withColumn("closeness", F.round("similarity", RANKING_DECIMALS)))
+    ranked = top_per_group(cells, ["movie_i"], [F.desc("closeness"), "movie_j"], k)
+    names = {"movie_i": "movie_id", "movie_j": "neighbour_id"}
+    return ranked.select("movie_i", "rank", "movie_j", "similarity", "n_common").withColumnsRenamed(names)
+
+
+def predict_item_based(profiles: Profiles, pairs: Sized, k: int = 20) -> DataFrame:
+    """Predict a pair by the user's ratings of the ``k`` rated movies most similar to the one asked about."""
+    half = Sized.store(cosine_cells(profiles).drop("n_common"))
+    matrix = Sized(rows=mirror(half.rows), n_rows=2 * half.n_rows)
+    sources = strongest_sources(profiles, matrix, pairs, k, lambda cell: np.round(cell["similarity"], RANKING_DECIMALS))
+    predicted = F.sum(F.col("similarity") * mean_rating()) / F.sum("similarity")
+    return sources.groupBy(*PAIR).agg(F.count("*").alias("n_neighbours"), predicted.alias("predicted_rating"))

@@ -1,0 +1,79 @@
+"""What the deviations say about movies: their standing, its drift, and their best-supported cells."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stardelta.operators.co_rating import CELL
+from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
+from stardelta.operators.iteration import repeat
+from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles, mean_rating
+from stardelta.operators.relational import lookup, top_per_group
+
+SERVING_SCHEMA = "movie_i long, neighbours array<struct<rank: int, movie_j: long, deviation: double, cardinality: long>>"
+
+
+def serving_records(model: DeviationModel, k: int = 50) -> DataFrame:
+    """One record per movie with its ``k`` best-supported deviations in order: a model small enough to serve."""
+    kept = top_per_group(model.deviations(), ["movie_i"], [F.desc("cardinality"), "movie_j"], k)
+    neighbour = F.struct("rank", "movie_j", "deviation", "cardinality")
+    return kept.groupBy("movie_i").agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
+
+
+def measure_drift(ratings: DataFrame, turning_point: int) -> DataFrame:
+    """Per movie, how its deviations moved between the ratings before and from an instant in epoch seconds.
+
+    Only cells that exist in both periods count, each with the smaller of its two cardinalities.
+    """
+    periods = ratings.where(F.col("rated_at") > 0).withColumn("scenario", (F.col("rated_at") >= turning_point).cast("int"))
+    shifts = (
+        deviation_cells(Profiles.of(periods, n_scenarios=2))
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("n_periods"),
+            F.min("cardinality").alias("weight"),
+            F.sum((2 * F.col("scenario") - 1) * deviation()).alias("shift"),
+        )
+        .where(F.col("n_periods") == 2)
+    )
+    weight, shift = F.col("weight"), F.col("shift")
+    ends = (F.struct(F.col(end).alias("movie_id"), (sign * shift).alias("shift")) for end, sign in zip(CELL, (1, -1)))
+    return (
+        shifts.select("weight", F.inline(F.array(*ends)))
+        .groupBy("movie_id")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.sum(weight).alias("total_weight"),
+            F.sqrt(F.sum(weight * shift * shift) / F.sum(weight)).alias("rms_shift"),
+            F.count_if(shift > 0).alias("n_risen"),
+            F.count_if(shift < 0).alias("n_fallen"),
+        )
+    )
+
+
+def score_movies(profiles: Profiles, n_iterations: int = 20) -> DataFrame:
+    """One score per linked movie that agrees with its deviations, and so discounts generous raters.
+
+    Scores start at the mean rating. Each iteration moves a score halfway to the weighted mean of
+    deviation plus score over the movie's neighbours. That mean is summed user by user instead of
+    cell by cell, so an iteration is one pass over the profiles and the matrix is never built.
+    """
+    n, score = F.col("n_ratings"), F.col("score")
+    user = Window.partitionBy("user_id")
+    rows = profiles.rows.select(*PROFILE_COLUMNS).repartition("user_id")
+
+    def step(scores: DataFrame) -> DataFrame:
+        surplus = F.col("rating_sum") - n * score
+        pulls = lookup(rows, scores.select("movie_id", "score"), "movie_id", "inner", profiles.n_movies).withColumns(
+            {
+                "pull": surplus * F.sum(n).over(user) - n * F.sum(surplus).over(user),
+                "support": n * (F.sum(n).over(user) - n),
+            }
+        )
+        return pulls.groupBy("movie_id").agg(
+            F.sum("support").alias("support"),
+            (F.sum("rating_sum") / F.sum(n)).alias("mean_rating"),
+            (F.first(score) + F.try_divide(F.sum("pull"), 2 * F.sum("support"))).alias("score"),
+        )
+
+    start = profiles.totals("movie_id").select("movie_id", mean_rating().alias("score"))
+    return repeat(step, start, n_iterations).where(F.col("support") > 0)

@@ -1,0 +1,109 @@
+"""Scoring chosen user and movie pairs against a movie-by-movie matrix.
+
+A pair's sources are the movies in the user's profile that have a cell with the pair's movie.
+Each pair goes to the tile of its user and movie, a profile only to the stripes in which its
+user asks for something, and sources are looked up inside the tile.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.ratings import PAIR
+from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles, Sized
+from stardelta.operators.sparse import Arrays, Sparse, locate, position_in_group
+from stardelta.operators.tiles import Grid, pack, spread, to_arrays
+
+
+class _Sources(NamedTuple):
+    """A batch of pairs, and their sources with the position of the pair that each belongs to."""
+
+    pairs: Arrays
+    owners: np.ndarray
+    values: Arrays
+
+
+def sum_over_sources(
+    profiles: Profiles, matrix: Sized, pairs: Sized, names: Sequence[str], terms: Callable[[Arrays], Arrays]
+) -> DataFrame:
+    """For each of the distinct ``pairs`` that has sources, sums over them.
+
+    ``terms`` gets the profile and cell columns of many sources and returns an array for each name.
+    """
+
+    def finish(sources: _Sources) -> Arrays:
+        return sources.pairs | {name: np.bincount(sources.owners, term) for name, term in terms(sources.values).items()}
+
+    return _score(profiles, matrix, pairs, finish, ", ".join(f"{name} double" for name in names))
+
+
+def strongest_sources(
+    profiles: Profiles, matrix: Sized, pairs: Sized, k: int, strength: Callable[[Arrays], np.ndarray]
+) -> DataFrame:
+    """Each pair's ``k`` strongest sources with their profile and cell columns; ties go to the smaller id.
+
+    ``total_strength`` is the sum over all of the pair's sources, also those that are not returned.
+    """
+
+    def finish(sources: _Sources) -> Arrays:
+        strengths = strength(sources.values)
+        order = np.lexsort((sources.values["source_movie_id"], -strengths, sources.owners))
+        ranks = position_in_group(sources.owners) + 1
+        kept = order[ranks <= k]
+        per_pair = sources.pairs | {"total_strength": np.bincount(sources.owners, strengths)}
+        return {
+            "rank": ranks[ranks <= k],
+            **{name: column[sources.owners[kept]] for name, column in per_pair.items()},
+            **{name: column[kept] for name, column in sources.values.items()},
+        }
+
+    cell_fields = (f"{name} {kind}" for name, kind in matrix.rows.drop("scenario", "movie_i", "movie_j").dtypes)
+    fields = "rank int, source_movie_id long, total_strength double, n_ratings long, rating_sum double"
+    return _score(profiles, matrix, pairs, finish, ", ".join([fields, *cell_fields]))
+
+
+def _score(profiles: Profiles, matrix: Sized, pairs: Sized, finish: Callable[[_Sources], Arrays], fields: str) -> DataFrame:
+    by = profiles.by
+    grid = Grid.plan(profiles.spark, profiles.n_rows + pairs.n_rows, matrix.n_rows, profiles.n_scenarios)
+    # A pair travels as a profile row without ratings.
+    asked = pairs.rows.select(*by, *PAIR, F.lit(0).alias("n_ratings"), F.lit(0.0).alias("rating_sum"))
+    asked = grid.in_own_stripe(asked, "movie_id")
+    rated = spread(profiles.rows.select(*by, *PROFILE_COLUMNS), asked, [*by, "user_id"], "stripe", grid.n_stripes)
+    values = matrix.rows.drop("scenario", "movie_j").columns
+    cells = pack(grid.in_own_stripe(matrix.rows, "movie_i"), [*by, "stripe", "movie_j"], values)
+
+    def kernel(user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
+        return map(finish, _find_sources(to_arrays(user_side), to_arrays(movie_side)))
+
+    return grid.run_by_load(kernel, f"user_id long, movie_id long, {fields}", rated.unionByName(asked), cells)
+
+
+def _find_sources(rows: Arrays, cell_rows: Arrays) -> Iterator[_Sources]:
+    is_rated = rows["n_ratings"] > 0
+    rated = Sparse.of({name: column[is_rated] for name, column in rows.items()}, "user_id", "movie_id")
+    cells = Sparse.of(cell_rows, "movie_j", "movie_i")
+    width = len(cells.column_ids)
+    cell_index = pd.Index(cells.rows * width + cells.columns)
+    cell_row = locate(cells.row_ids, rated.column_ids)[rated.columns]
+    users = locate(rated.row_ids, rows["user_id"][~is_rated])
+    targets = locate(cells.column_ids, rows["movie_id"][~is_rated])
+    known = (users >= 0) & (targets >= 0)
+    users, targets = users[known], targets[known]
+    for asked, entries in rated.entry_batches(users):
+        found = cell_index.get_indexer(cell_row[entries] * width + targets[asked])
+        asked, entries, found = asked[found >= 0], entries[found >= 0], found[found >= 0]
+        owners, answered = pd.factorize(asked)
+        yield _Sources(
+            {"user_id": rated.row_ids[users[answered]], "movie_id": cells.column_ids[targets[answered]]},
+            owners,
+            {
+                "source_movie_id": rated.column_ids[rated.columns[entries]],
+                **{name: column[entries] for name, column in rated.values.items()},
+                **{name: column[found] for name, column in cells.values.items()},
+            },
+        )

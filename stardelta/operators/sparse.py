@@ -1,0 +1,115 @@
+"""The arithmetic inside one tile: a sparse product and a top-k, in batches of bounded size."""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+
+Arrays = dict[str, np.ndarray]
+
+# For each result, its terms: (factor, value of the left matrix, value of the right matrix).
+Sums = Mapping[str, Sequence[tuple[float, str, str]]]
+
+BATCH = 1 << 18
+PANEL = 128
+DENSE_FROM = 0.1
+
+
+def locate(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted id among distinct ``ids``, or -1."""
+    return pd.Index(ids).get_indexer(wanted)
+
+
+def row_batches(n_rows: int, width: int) -> Iterator[slice]:
+    """Consecutive row ranges whose dense form has about ``BATCH`` cells."""
+    step = max(1, BATCH // max(1, width))
+    return (slice(first, min(first + step, n_rows)) for first in range(0, n_rows if width else 0, step))
+
+
+class Sparse:
+    """Named values on distinct (row id, column id) entries, grouped by row, with ids in ascending order."""
+
+    def __init__(self, row_ids: np.ndarray, column_ids: np.ndarray, values: Arrays):
+        rows, self.row_ids = pd.factorize(row_ids, sort=True)
+        columns, self.column_ids = pd.factorize(column_ids, sort=True)
+        order = np.argsort(rows.astype(np.min_scalar_type(len(self.row_ids))), kind="stable")
+        self.rows, self.columns = rows[order], columns[order]
+        self.values = {name: value[order] for name, value in values.items()}
+        self.lengths = np.bincount(rows, minlength=len(self.row_ids))
+        self.starts = np.concatenate(([0], np.cumsum(self.lengths)))
+
+    @classmethod
+    def of(cls, table: Arrays, row: str, column: str) -> "Sparse":
+        """Two columns of a table as the ids and all others as values."""
+        return cls(table[row], table[column], {name: table[name] for name in table.keys() - {row, column}})
+
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All entries of the given rows, as (position in ``rows``, entry)."""
+        lengths = self.lengths[rows]
+        owners = np.repeat(np.arange(len(rows)), lengths)
+        return owners, (self.starts[rows + 1] - np.cumsum(lengths))[owners] + np.arange(len(owners))
+
+    def entry_batches(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``entries`` in batches of about ``BATCH`` that never divide a row."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.lengths[rows]) // BATCH, prepend=-1))
+        for first, stop in zip(cuts, [*cuts[1:], len(rows)]):
+            owners, entries = self.entries(rows[first:stop])
+            yield owners + first, entries
+
+
+def multiply(left: Sparse, right: Sparse, sums: Sums) -> Iterator[tuple[slice, Arrays]]:
+    """Matrix products over the ids that are columns on the left and rows on the right.
+
+    Yields a range of left rows and, for each of ``sums``, a dense block over all right columns.
+    Well-filled right rows go through BLAS; the long tail is added entry by entry.
+    """
+    width = len(right.column_ids)
+    partners = locate(right.row_ids, left.column_ids)[left.columns]
+    is_dense = right.lengths >= DENSE_FROM * width
+    slots, dense = np.cumsum(is_dense) - 1, _densify(right, np.flatnonzero(is_dense))
+    for rows in row_batches(len(left.row_ids), width):
+        blocks = {name: np.zeros((rows.stop - rows.start, width)) for name in sums}
+        entries = np.arange(left.starts[rows.start], left.starts[rows.stop])
+        entries = entries[partners[entries] >= 0]
+        heavy, light = entries[is_dense[partners[entries]]], entries[~is_dense[partners[entries]]]
+        for first in range(0, len(heavy), PANEL):
+            panel = heavy[first : first + PANEL]
+            at = left.rows[panel] - rows.start
+            selector = np.arange(at[0], at[-1] + 1)[:, None] == at
+            picked = {name: matrix[slots[partners[panel]]] for name, matrix in dense.items()}
+            for name, terms in sums.items():
+                for factor, a, b in terms:
+                    blocks[name][at[0] : at[-1] + 1] += (selector * (factor * left.values[a][panel])) @ picked[b]
+        for owners, others in right.entry_batches(partners[light]):
+            own = light[owners]
+            at = (left.rows[own] - rows.start) * width + right.columns[others]
+            for name, terms in sums.items():
+                products = sum(factor * left.values[a][own] * right.values[b][others] for factor, a, b in terms)
+                blocks[name] += np.bincount(at, products, blocks[name].size).reshape(-1, width)
+        yield rows, blocks
+
+
+def _densify(matrix: Sparse, rows: np.ndarray) -> Arrays:
+    owners, entries = matrix.entries(rows)
+    dense = {name: np.zeros((len(rows), len(matrix.column_ids))) for name in matrix.values}
+    for name, block in dense.items():
+        block[owners, matrix.columns[entries]] = matrix.values[name][entries]
+    return dense
+
+
+def position_in_group(groups: np.ndarray) -> np.ndarray:
+    """For ascending group numbers, how many earlier elements share each element's group."""
+    sizes = np.bincount(groups)
+    return np.arange(len(groups)) - (np.cumsum(sizes) - sizes)[groups]
+
+
+def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` highest scores. Ties go to the left; -inf is never chosen."""
+    kth = max(0, scores.shape[1] - k)
+    cut = np.maximum(np.partition(scores, kth, axis=1)[:, kth], np.finfo(float).min)
+    rows, columns = np.nonzero(scores >= cut[:, None])
+    keep = scores[rows, columns] > cut[rows]
+    room = k - np.bincount(rows[keep], minlength=len(scores))
+    tied = np.flatnonzero(~keep)
+    keep[tied] = position_in_group(rows[tied]) < room[rows[tied]]
+    return rows[keep], columns[keep]

@@ -1,0 +1,103 @@
+"""Descriptions of the ratings themselves, before any model is trained."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stardelta.functions.metrics import or_zero
+from stardelta.functions.ratings import PAIR, damped_mean, is_valid_rating
+from stardelta.operators.profiles import mean_rating
+from stardelta.sources.scratch import store_measured
+
+
+def summarise_dataset(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row on raw ratings: sizes, unusable rows, repeats, rating scale and sparsity."""
+    valid = ratings.where(is_valid_rating())
+    per_movie = valid.groupBy("movie_id").agg(
+        F.count_distinct("user_id").alias("n_users"),
+        F.count("*").alias("n_ratings"),
+        F.sum("rating").alias("rating_sum"),
+        F.min("rating").alias("lowest"),
+        F.max("rating").alias("highest"),
+    )
+    catalogue = movies.select("movie_id", F.lit(True).alias("known")).distinct()
+    totals = per_movie.join(catalogue, "movie_id", "left").agg(
+        or_zero(F.sum("n_ratings")).alias("n_valid"),
+        F.count("*").alias("n_rated_movies"),
+        or_zero(F.sum("n_users")).alias("n_user_movies"),
+        F.count_if(F.col("known").isNull()).alias("n_unknown_movies"),
+        F.min("lowest").alias("min_rating"),
+        F.max("highest").alias("max_rating"),
+        (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean_rating"),
+    )
+    summary = totals.select(
+        ratings.agg(F.count("*")).scalar().alias("n_rows"),
+        movies.agg(F.count("*")).scalar().alias("n_catalogue"),
+        "n_valid",
+        valid.agg(F.count_distinct("user_id")).scalar().alias("n_users"),
+        *totals.drop("n_valid").columns,
+    )
+    possible_pairs = F.col("n_users").cast("double") * F.col("n_rated_movies")
+    return summary.withColumn("sparsity", 1 - F.try_divide("n_user_movies", possible_pairs))
+
+
+def describe_movies(ratings: DataFrame, movies: DataFrame, damping: float = 25) -> DataFrame:
+    """Count, mean, spread, exact median and damped mean of the valid ratings of every movie.
+
+    The figures come from each movie's count per distinct rating, so a blockbuster costs a handful
+    of rows rather than a sort of all its ratings.
+    """
+    n, rating, reached, total = F.col("count"), F.col("rating"), F.col("reached"), F.col("n_ratings")
+    movie = Window.partitionBy("movie_id")
+    levels = ratings.groupBy("movie_id", "rating").count()
+    levels = levels.withColumns(
+        {
+            "reached": F.sum(n).over(movie.orderBy("rating")),
+            "n_ratings": F.sum(n).over(movie),
+            "rating_sum": F.sum(n * rating).over(movie),
+        }
+    )
+    middle = F.min(F.when(2 * reached >= total, rating)), F.min(F.when(2 * reached > total, rating))
+    figures = levels.groupBy("movie_id", "n_ratings", "rating_sum").agg(
+        F.sqrt(F.sum(n * (rating - mean_rating()) ** 2) / F.sum(n)).alias("stddev_rating"),
+        (sum(middle) / 2).alias("median_rating"),
+    )
+    audiences = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_users"))
+    overall_mean = ratings.agg(F.avg("rating")).scalar()
+    return movies.join(figures.join(audiences, "movie_id"), "movie_id", "full").select(
+        "movie_id",
+        "title",
+        or_zero("n_ratings").alias("n_ratings"),
+        or_zero("n_users").alias("n_users"),
+        mean_rating().alias("mean_rating"),
+        "stddev_rating",
+        "median_rating",
+        damped_mean(or_zero("rating_sum"), or_zero("n_ratings"), overall_mean, damping).alias("damped_mean"),
+    )
+
+
+def measure_pair_load(ratings: DataFrame) -> DataFrame:
+    """Per user, the ordered pairs of ratings on different movies that they feed into the matrix.
+
+    The pairs are counted, never formed. Over sorted ratings the sum of all differences follows from
+    running counts; it is taken over a user's whole history, less the pairs within each movie.
+    """
+    n = F.col("n")
+    levels = ratings.groupingSets([["user_id", "rating"], [*PAIR, "rating"]], *PAIR, "rating").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*PAIR)
+    reached = F.sum(n).over(group.orderBy("rating"))
+    lower_minus_higher = (reached - n) - (F.sum(n).over(group) - reached)
+    groups = (
+        levels.withColumn("differences", 2 * F.col("rating") * n * lower_minus_higher)
+        .groupBy(*PAIR)
+        .agg(F.sum(n).alias("n"), F.sum("differences").alias("differences"))
+    )
+    sign = F.when(F.col("movie_id").isNull(), 1).otherwise(-1)
+    n_pairs = F.sum(sign * n * n)
+    users = groups.groupBy("user_id").agg(
+        F.max(n).alias("n_ratings"),
+        F.count("movie_id").alias("n_movies"),
+        n_pairs.alias("n_pairs"),
+        F.try_divide(F.sum(sign * F.col("differences")), n_pairs).alias("mean_abs_difference"),
+    )
+    users, sizes = store_measured(users, all_pairs=F.sum(F.col("n_pairs").cast("double")))
+    return users.withColumn("pair_share", F.try_divide("n_pairs", F.lit(sizes["all_pairs"] or 0.0)))

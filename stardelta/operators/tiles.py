@@ -1,0 +1,185 @@
+"""Cutting products of two tables into tiles of bounded size.
+
+Written as a join and a sum, training makes a row for every two ratings of a user, and scoring
+makes one for every rating and neighbouring movie. Instead Spark shuffles just the inputs into
+tiles, each a share of the users against a share of the movies, and a small NumPy kernel returns
+the tile's finished sums. A popular movie is spread over all user shards, and the work of a
+prolific user over all movie stripes.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import stardelta.operators
+from stardelta.functions.hashing import part_of
+from stardelta.limits import Limits
+from stardelta.operators.profiles import scenario_columns
+from stardelta.operators.relational import copies, lookup
+from stardelta.operators.sparse import Arrays
+from stardelta.sources.scratch import store_measured
+
+# Kernels travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(stardelta.operators)
+
+# Takes one Arrow table per side of a tile and yields batches of result columns.
+Kernel = Callable[..., Iterable[Arrays]]
+
+# Up to this many parts, copying a row to all of them is cheaper than finding out which need it.
+FEW_PARTS = 4
+# Tiles are not cut below this share of their limit merely to occupy idle cores.
+SMALLEST_TILE = 1 / 64
+TASKS_PER_CORE = 4
+# A prime above any number of shards; it numbers tiles so that they deal evenly into tasks.
+STRIPE_STRIDE = 1_000_000_007
+
+
+def parts_for(amount: float, limit: int) -> int:
+    """How many parts keep an amount within a limit per part."""
+    return max(1, math.ceil(amount / limit))
+
+
+def shuffle_width(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    """Partitions for a step whose work is larger than its input suggests to adaptive execution."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_per_core * spark.sparkContext.defaultParallelism)
+
+
+def busy_tiles(spark: SparkSession, load: float, n_scenarios: int = 1) -> int:
+    """Tiles per scenario that keep the cluster busy, for a load measured in full tiles."""
+    return min(parts_for(spark.sparkContext.defaultParallelism, n_scenarios), parts_for(load / SMALLEST_TILE, 1))
+
+
+def tiles_for(spark: SparkSession, load: float) -> int:
+    """Tiles that hold a load, measured in full tiles, and keep the cluster busy."""
+    return max(math.ceil(load), busy_tiles(spark, load))
+
+
+def spread(rows: DataFrame, needs: DataFrame, on: list[str], part: str, n_parts: int) -> DataFrame:
+    """Copy each row to (at least) every ``part`` that occurs with its key in ``needs``."""
+    if n_parts <= FEW_PARTS:
+        return copies(rows, part, n_parts)
+    return lookup(rows, needs.select(*on, part).distinct(), on, "inner")
+
+
+def pack(rows: DataFrame, keys: Sequence[str | Column], values: Sequence[str]) -> DataFrame:
+    """One row per key with an array per value, which is several times cheaper to copy to many tiles.
+
+    The keys must confine a group to what one tile holds anyway.
+    """
+    packed = rows.groupBy(*keys).agg(F.collect_list(F.struct(*values)).alias("entries"))
+    return packed.withColumns({name: F.col("entries")[name] for name in values}).drop("entries")
+
+
+def to_arrays(table: pa.Table, names: Iterable[str] | None = None) -> Arrays:
+    """The columns of a tile's side as NumPy arrays, with packed rows unpacked."""
+    columns = {name: table[name].combine_chunks() for name in names or table.column_names}
+    packed = {name: column for name, column in columns.items() if pa.types.is_list(column.type)}
+    if packed:
+        owners = next(iter(packed.values())).value_parent_indices()
+        columns = {name: column.flatten() if name in packed else column.take(owners) for name, column in columns.items()}
+    return {name: column.to_numpy(zero_copy_only=False) for name, column in columns.items()}
+
+
+def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as the rows of a matrix."""
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """Single values are repeated, and two-dimensional arrays become array columns."""
+    length = next(len(column) for column in columns.values() if np.ndim(column))
+
+    def convert(column, kind: pa.DataType) -> pa.Array:
+        if np.ndim(column) == 0:
+            return pa.repeat(pa.scalar(column, kind), length)
+        if column.ndim == 2:
+            return pa.FixedSizeListArray.from_arrays(column.ravel(), column.shape[1]).cast(kind)
+        return pa.array(column).cast(kind)
+
+    return pa.record_batch([convert(columns[field.name], field.type) for field in schema], schema)
+
+
+def run_tiles(kernel: Kernel, schema: str, sides: Sequence[DataFrame], n_tiles: int, n_scenarios: int = 1) -> DataFrame:
+    """Run a kernel on each ``tile`` of one or two tables, separately for each scenario.
+
+    Tiles are dealt to tasks in turn; hashing would leave some tasks with several and others idle.
+    """
+    spark, by = sides[0].sparkSession, scenario_columns(sides[0])
+    n_tasks = min(n_tiles * n_scenarios, shuffle_width(spark, TASKS_PER_CORE))
+    number = F.col("tile") * n_scenarios + F.col("scenario") if by else F.col("tile")
+    keys = ["task", "tile", *by]
+    result_schema = StructType.fromDDL(f"scenario int, {schema}" if by else schema)
+    arrow_schema = to_arrow_schema(result_schema)
+
+    def run(key: tuple, *tables: pa.Table) -> pa.Table:
+        labels = {name: value.as_py() for name, value in zip(keys, key)}
+        results = kernel(*(table.drop_columns(keys) for table in tables))
+        return pa.Table.from_batches([_to_batch(labels | result, arrow_schema) for result in results], arrow_schema)
+
+    task = F.pmod(number, F.lit(n_tasks)).cast("int")
+    dealt = (side.withColumn("tile", F.col("tile").cast("long")).withColumn("task", task) for side in sides)
+    first, *others = (side.toDF(*side.columns).repartitionById(n_tasks, "task").groupBy(*keys) for side in dealt)
+    if others:
+        return first.cogroup(*others).applyInArrow(lambda key, left, right: run(key, left, right), result_schema)
+    return first.applyInArrow(lambda key, table: run(key, table), result_schema)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Users cut into shards and target movies into stripes; a tile is one shard against one stripe."""
+
+    n_shards: int
+    n_stripes: int
+    n_scenarios: int = 1
+
+    @classmethod
+    def plan(cls, spark: SparkSession, user_rows: int, cells: int, n_scenarios: int = 1, min_tiles: int = 1) -> Self:
+        """The coarsest grid within the limits, refined on its heavier side until the cluster is busy."""
+        limits = Limits.of(spark)
+        user_load, movie_load = user_rows / limits.tile_rows, cells / limits.tile_cells
+        n_shards, n_stripes = parts_for(user_load, 1), parts_for(movie_load, 1)
+        while n_shards * n_stripes < max(min_tiles, busy_tiles(spark, user_load + movie_load, n_scenarios)):
+            if user_load / n_shards >= movie_load / n_stripes:
+                n_shards *= 2
+            else:
+                n_stripes *= 2
+        return cls(n_shards, n_stripes, n_scenarios)
+
+    def in_own_stripe(self, rows: DataFrame, movie: str) -> DataFrame:
+        """The rows with the ``stripe`` of their movie."""
+        return rows.withColumn("stripe", part_of(self.n_stripes, F.col(movie).cast("long")))
+
+    def in_every_stripe(self, rows: DataFrame) -> DataFrame:
+        """A copy of the rows for each ``stripe``."""
+        return copies(rows, "stripe", self.n_stripes)
+
+    def run(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
+        """Run a kernel on every tile. Both sides have a ``stripe``; the movie side goes to all its shards."""
+        sides = self._tiled(user_side, movie_side, F.lit(self.n_shards), self.n_shards)
+        return run_tiles(kernel, schema, sides, self.n_shards * self.n_stripes, self.n_scenarios)
+
+    def run_by_load(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
+        """Like ``run``, where each user needs only some stripes: a stripe gets the shards its load calls for."""
+        if self.n_stripes <= FEW_PARTS or self.n_shards == 1:
+            return self.run(kernel, schema, user_side, movie_side)
+        keys = [*scenario_columns(user_side), "stripe"]
+        n_shards = F.ceil(F.count("*") / Limits.of(user_side.sparkSession).tile_rows).alias("n_shards")
+        loads, sizes = store_measured(user_side.groupBy(*keys).agg(n_shards), n_tiles=F.sum("n_shards"))
+        sides = (lookup(side, loads, keys, "inner", self.n_stripes * self.n_scenarios) for side in (user_side, movie_side))
+        tiled = self._tiled(*sides, F.col("n_shards"), STRIPE_STRIDE)
+        return run_tiles(kernel, schema, tiled, parts_for(sizes["n_tiles"] or 0, self.n_scenarios), self.n_scenarios)
+
+    @staticmethod
+    def _tiled(user_side: DataFrame, movie_side: DataFrame, n_shards: Column, stride: int) -> list[DataFrame]:
+        sides = user_side.withColumn("shard", part_of(n_shards, "user_id")), copies(movie_side, "shard", n_shards)
+        tile = F.col("stripe").cast("long") * stride + F.col("shard")
+        return [side.withColumn("tile", tile).drop("stripe", "shard", "n_shards") for side in sides]

@@ -1,0 +1,59 @@
+"""How the prediction error is distributed, and how far its measured value can be trusted."""
+
+import math
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.hashing import uniform
+from stardelta.functions.metrics import error, or_zero
+from stardelta.operators.relational import copies
+from stardelta.operators.sampling import SEED
+from stardelta.operators.tiles import shuffle_width
+
+# The chance that a Poisson draw with mean 1 is at most 0, 1, 2, ...; beyond these it is below 1e-9.
+POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
+
+def error_quantiles(scored: DataFrame, quantiles: Sequence[float], rank_error: float = 1e-4) -> DataFrame:
+    """Quantiles of the absolute error from a mergeable summary; each is off by at most ``rank_error`` in rank."""
+    absolute = F.abs(error())
+    estimates = F.percentile_approx(absolute, list(quantiles), round(1 / rank_error))
+    summary = scored.agg(F.count(absolute).alias("n_errors"), estimates.alias("estimates"))
+    rows = summary.select(F.posexplode(F.lit(list(quantiles))).alias("position", "quantile"), "n_errors", "estimates")
+    return rows.select("quantile", "n_errors", F.get("estimates", "position").alias("abs_error"))
+
+
+def bootstrap_rmse(scored: DataFrame, n_resamples: int = 500, confidence: float = 0.95, seed: int = SEED) -> DataFrame:
+    """The root mean squared error with a percentile interval from resampling whole users.
+
+    A user's errors are related, so users are drawn rather than ratings. Each is drawn a Poisson
+    number of times, which needs no coordination between tasks and fills all resamples in one pass.
+    """
+    users = (
+        scored.where(F.col("predicted_rating").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n"), F.sum(error() * error()).alias("squared_error"))
+        .repartition(shuffle_width(scored.sparkSession), "user_id")
+    )
+    is_original = F.col("resample") == n_resamples
+    draws = copies(users, "resample", n_resamples + 1).withColumn("luck", uniform("user_id", "resample", F.lit(seed)))
+    weighted = draws.withColumn("times", F.when(is_original, 1).otherwise(_poisson(F.col("luck"))))
+    n, squared_error = F.sum(F.col("times") * F.col("n")), F.sum(F.col("times") * F.col("squared_error"))
+    resamples = weighted.groupBy("resample").agg(n.alias("n"), F.sqrt(F.try_divide(squared_error, n)).alias("rmse"))
+    resampled, tail = F.when(~is_original, F.col("rmse")), (1 - confidence) / 2
+    return resamples.agg(
+        or_zero(F.max(F.when(is_original, F.col("n")))).alias("n_covered"),
+        F.max(F.when(is_original, F.col("rmse"))).alias("rmse"),
+        F.percentile(resampled, tail).alias("rmse_low"),
+        F.percentile(resampled, 1 - tail).alias("rmse_high"),
+    )
+
+
+def _poisson(luck: Column) -> Column:
+    draw = F.when(luck < POISSON_STEPS[0], 0)
+    for count, step in enumerate(POISSON_STEPS[1:], 1):
+        draw = draw.when(luck < step, count)
+    return draw.otherwise(len(POISSON_STEPS))

@@ -1,0 +1,96 @@
+"""Circles: groups of bounded size, within which users are compared with each other.
+
+Two users can only be alike if they share a movie, so the raters of a movie make a natural circle.
+A popular movie has too many of them. Its circle is divided by locality-sensitive signs, which
+similar users tend to share, until every part is small enough. Nobody is left out, and the
+circles of all other movies stay whole.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stardelta.functions.hashing import part_of
+from stardelta.limits import Limits
+from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.relational import lookup
+from stardelta.operators.sparse import Arrays, Sparse, locate, multiply
+from stardelta.operators.tiles import pack, parts_for, run_tiles, tiles_for, to_arrays
+from stardelta.sources.scratch import store_measured
+
+# Crowds are cut into parts of this share of the limit, which leaves room for uneven hashing.
+PART_FILL = 0.75
+
+
+class UserVectors:
+    """The sparse vectors (a ``value`` per movie) of the users in one tile."""
+
+    def __init__(self, rows: Arrays):
+        self._vectors = Sparse.of(rows, "user_id", "movie_id")
+
+    def positions(self, user_ids: np.ndarray) -> np.ndarray:
+        """Where the users' vectors are."""
+        return locate(self._vectors.row_ids, user_ids)
+
+    def products(self, some: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The dot products between two lists of positions, for one range of the first at a time."""
+        (own, own_entries), (other, other_entries) = self._vectors.entries(some), self._vectors.entries(others)
+        movies, values = self._vectors.columns, self._vectors.values["value"]
+        left = Sparse(own, movies[own_entries], {"value": values[own_entries]})
+        right = Sparse(movies[other_entries], other, {"value": values[other_entries]})
+        return ((rows, sums["product"]) for rows, sums in multiply(left, right, {"product": [(1.0, "value", "value")]}))
+
+
+def compare_in_circles(
+    vectors: Profiles,
+    members: DataFrame,
+    max_size: int,
+    compare: Callable[[Arrays, UserVectors], Iterable[Arrays]],
+    schema: str,
+) -> DataFrame:
+    """Run ``compare`` on every circle.
+
+    Args:
+        vectors: ``user_id, movie_id, value``.
+        members: ``movie_id`` (whose circle the user joins), ``user_id``, ``length`` (of the user's
+            vector), ``signs`` (an array, most telling first) and whatever else ``compare`` needs.
+        max_size: the number of members above which a circle is divided.
+        compare: gets the columns of one circle's members, by ascending user id and with the
+            ``position`` of their vectors, and yields result columns.
+        schema: of the results.
+    """
+    limits = Limits.of(vectors.spark)
+    members, sizes = store_measured(members, load=F.sum("length"), n_rows=F.count("*"), n_signs=F.max(F.size("signs")))
+    members = _divide_crowds(members, sizes["n_signs"] or 0, max_size)
+    n_tiles = tiles_for(vectors.spark, max((sizes["load"] or 0) / limits.tile_cells, sizes["n_rows"] / limits.tile_rows))
+    members = members.withColumn("tile", part_of(n_tiles, "movie_id", "circle")).drop("signs")
+    block = part_of(parts_for(vectors.n_movies, limits.block_movies), "movie_id").alias("block")
+    packed = pack(vectors.rows, ["user_id", block], ["movie_id", "value"]).drop("block")
+    sent = lookup(members.select("user_id", "tile").distinct(), packed, "user_id", "inner")
+
+    def kernel(member_side: pa.Table, vector_side: pa.Table) -> Iterator[Arrays]:
+        held = UserVectors(to_arrays(vector_side))
+        rows = to_arrays(member_side.sort_by([(name, "ascending") for name in ("movie_id", "circle", "user_id")]))
+        rows["position"] = held.positions(rows["user_id"])
+        cuts = np.flatnonzero((np.diff(rows["movie_id"]) != 0) | (np.diff(rows["circle"]) != 0)) + 1
+        for circle in np.split(np.arange(member_side.num_rows), cuts):
+            yield from compare({name: column[circle] for name, column in rows.items()}, held)
+
+    return run_tiles(kernel, schema, [members, sent], n_tiles)
+
+
+def _divide_crowds(members: DataFrame, n_signs: int, max_size: int) -> DataFrame:
+    """Give members a ``circle`` within their movie. Users whose signs are all equal are finally told apart by id."""
+    members = members.withColumn("circle", F.lit(0).cast("long"))
+    for sign in [*(F.get("signs", index) for index in range(n_signs)), F.col("user_id")]:
+        crowds = Sized.store(members.groupBy("movie_id", "circle").count().where(F.col("count") > max_size))
+        if not crowds.n_rows:
+            break
+        part = part_of(F.ceil(F.col("count") / (PART_FILL * max_size)), "circle", sign)
+        divided = F.when(F.col("count").isNull(), F.col("circle")).otherwise(F.xxhash64("circle", part))
+        counted = lookup(members, crowds.rows, ["movie_id", "circle"], table_rows=crowds.n_rows)
+        members = counted.withColumn("circle", divided).drop("count")
+    return members
