@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import part_of
 from stardelta.limits import Limits
-from stardelta.operators.profiles import Profiles
+from stardelta.operators.profiles import Profiles, Sized
 from stardelta.operators.sparse import Arrays, Sparse, Sums, multiply
 from stardelta.operators.tiles import busy_tiles, parts_for, run_tiles, spread, to_arrays
 
@@ -46,6 +46,17 @@ def co_rating_sums(profiles: Profiles, sums: Sums, signed: Collection[str] = ())
     return cells.groupBy(*profiles.by, *CELL).agg(*(F.sum(name).alias(name) for name in sums))
 
 
+def sized_cells(cells: DataFrame, profiles: Profiles, reused: bool = False) -> Sized:
+    """A half matrix with a bound on its size.
+
+    If even a full matrix of the profiles' movies would fit a tile, that is the bound, and the cells flow
+    straight into their one use. Otherwise they are stored and counted, as large matrices are sparse.
+    """
+    if reused or profiles.n_movies**2 > Limits.of(profiles.spark).tile_cells:
+        return Sized.store(cells, profiles.n_scenarios)
+    return Sized(rows=cells, n_rows=profiles.n_movies**2 // 2, n_scenarios=profiles.n_scenarios)
+
+
 def mirror(cells: DataFrame, signed: Collection[str] = ()) -> DataFrame:
     """Each cell in both directions, in one pass over the half matrix."""
     swapped = {"movie_i": F.col("movie_j"), "movie_j": F.col("movie_i")} | {name: 0.0 - F.col(name) for name in signed}
@@ -63,7 +74,7 @@ def _plan(profiles: Profiles) -> tuple[int, int]:
     n_blocks = parts_for(profiles.n_movies, limits.block_movies)
     n_shards = parts_for(profiles.n_rows * min(1, 2 / n_blocks), limits.tile_rows)
     wanted = busy_tiles(profiles.spark, profiles.n_rows / limits.tile_rows, profiles.n_scenarios)
-    while _block_pairs(n_blocks) * n_shards < wanted:
+    while _block_pairs(n_blocks + 1) * n_shards <= wanted:
         n_blocks += 1
     return n_blocks, n_shards
 

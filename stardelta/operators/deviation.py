@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import MAX_RATING, MIN_RATING, PAIR, is_valid_rating
-from stardelta.operators.co_rating import CELL, co_rating_sums, mirror
+from stardelta.operators.co_rating import CELL, co_rating_sums, mirror, sized_cells
 from stardelta.operators.profiles import Profiles, Sized
 from stardelta.sources import files
 
@@ -96,9 +96,12 @@ class DeviationModel:
         return cls(profiles, cells)
 
     @classmethod
-    def from_profiles(cls, profiles: Profiles) -> Self:
-        """Train on profiles that are already at hand, one model per scenario."""
-        return cls(profiles, Sized.store(deviation_cells(profiles), profiles.n_scenarios))
+    def from_profiles(cls, profiles: Profiles, reused: bool = False) -> Self:
+        """Train on profiles that are already at hand, one model per scenario.
+
+        Say ``reused`` if the cells will be read more than once, so that they are computed only once.
+        """
+        return cls(profiles, sized_cells(deviation_cells(profiles), profiles, reused))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

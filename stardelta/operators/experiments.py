@@ -86,7 +86,7 @@ def backtest(ratings: DataFrame, boundaries: Sequence[date]) -> DataFrame:
 
 def compare_min_support(holdout: Holdout, thresholds: Sequence[int]) -> DataFrame:
     """Model size, coverage and error when cells below each cardinality are dropped. One matrix serves all."""
-    model, n = DeviationModel.from_profiles(holdout.train), len(thresholds)
+    model, n = DeviationModel.from_profiles(holdout.train, reused=True), len(thresholds)
     kept = copies(model.cells.rows, "scenario", n).where(F.col("cardinality") >= _per_scenario(thresholds))
     sizes = kept.groupBy("scenario").agg((2 * F.count("*")).alias("n_cells"))
     predictions = F.posexplode(F.array(*(f"predicted_{t}" for t in thresholds))).alias("scenario", "predicted_rating")
@@ -103,7 +103,7 @@ def compare_history_caps(holdout: Holdout, caps: Sequence[int]) -> DataFrame:
     newest_first = [F.desc_nulls_last("rated_at"), "movie_id", F.desc("rating")]
     recent = top_per_group(holdout.train_ratings, ["user_id"], newest_first, max(caps))
     kept = Profiles.of(copies(recent, "scenario", n).where(F.col("rank") <= _per_scenario(caps)), n)
-    cells = DeviationModel.from_profiles(kept).cells
+    cells = DeviationModel.from_profiles(kept, reused=True).cells
     volumes = cells.rows.groupBy("scenario").agg((2 * F.sum("cardinality")).alias("n_pairs"))
     model = DeviationModel(holdout.train.in_scenarios(n), cells)
     errors = _errors(model, holdout.test.in_scenarios(n), copies(holdout.test_ratings, "scenario", n))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import PAIR
-from stardelta.operators.co_rating import CELL, co_rating_sums, mirror
+from stardelta.operators.co_rating import CELL, co_rating_sums, mirror, sized_cells
 from stardelta.operators.pair_scoring import strongest_sources
 from stardelta.operators.profiles import Profiles, Sized, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
@@ -35,7 +35,7 @@ def nearest_movies(profiles: Profiles, k: int = 20) -> DataFrame:
 
 def predict_item_based(profiles: Profiles, pairs: Sized, k: int = 20) -> DataFrame:
     """Predict a pair by the user's ratings of the ``k`` rated movies most similar to the one asked about."""
-    half = Sized.store(cosine_cells(profiles).drop("n_common"))
+    half = sized_cells(cosine_cells(profiles).drop("n_common"), profiles)
     matrix = Sized(rows=mirror(half.rows), n_rows=2 * half.n_rows)
     sources = strongest_sources(profiles, matrix, pairs, k, lambda cell: np.round(cell["similarity"], RANKING_DECIMALS))
     predicted = F.sum(F.col("similarity") * mean_rating()) / F.sum("similarity")

@@ -24,6 +24,12 @@ def label_sides(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int
     return ratings.withColumn("side", F.when(pair_bucket(seed) < bucket_limit(train_share), "train").otherwise("test"))
 
 
+def split(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """The training ratings and the test ratings."""
+    trains = pair_bucket(seed) < bucket_limit(train_share)
+    return ratings.where(trains), ratings.where(~trains)
+
+
 def in_sample(fraction: float, seed: int = SEED) -> Column:
     """True for about ``fraction`` of all pairs. Samples are nested, and independent of the split."""
     return pair_bucket(f"sample{seed}") < bucket_limit(fraction)

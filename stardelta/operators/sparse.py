@@ -11,7 +11,7 @@ Arrays = dict[str, np.ndarray]
 Sums = Mapping[str, Sequence[tuple[float, str, str]]]
 
 BATCH = 1 << 18
-PANEL = 128
+CALL_COST = 40_000
 DENSE_FROM = 0.1
 
 
@@ -63,38 +63,56 @@ def multiply(left: Sparse, right: Sparse, sums: Sums) -> Iterator[tuple[slice, A
     Yields a range of left rows and, for each of ``sums``, a dense block over all right columns.
     Well-filled right rows go through BLAS; the long tail is added entry by entry.
     """
-    width = len(right.column_ids)
+    width, names = len(right.column_ids), sorted({b for terms in sums.values() for _, _, b in terms})
     partners = locate(right.row_ids, left.column_ids)[left.columns]
+    right_values = np.array([right.values[name] for name in names], float)
     is_dense = right.lengths >= DENSE_FROM * width
-    slots, dense = np.cumsum(is_dense) - 1, _densify(right, np.flatnonzero(is_dense))
+    slots, dense = np.cumsum(is_dense) - 1, np.zeros((is_dense.sum(), len(names), width))
+    owners, filled = right.entries(np.flatnonzero(is_dense))
+    dense[owners, :, right.columns[filled]] = right_values[:, filled].T
+
     for rows in row_batches(len(left.row_ids), width):
-        blocks = {name: np.zeros((rows.stop - rows.start, width)) for name in sums}
         entries = np.arange(left.starts[rows.start], left.starts[rows.stop])
         entries = entries[partners[entries] >= 0]
-        heavy, light = entries[is_dense[partners[entries]]], entries[~is_dense[partners[entries]]]
-        for first in range(0, len(heavy), PANEL):
-            panel = heavy[first : first + PANEL]
-            at = left.rows[panel] - rows.start
-            selector = np.arange(at[0], at[-1] + 1)[:, None] == at
-            picked = {name: matrix[slots[partners[panel]]] for name, matrix in dense.items()}
-            for name, terms in sums.items():
-                for factor, a, b in terms:
-                    blocks[name][at[0] : at[-1] + 1] += (selector * (factor * left.values[a][panel])) @ picked[b]
-        for owners, others in right.entry_batches(partners[light]):
-            own = light[owners]
-            at = (left.rows[own] - rows.start) * width + right.columns[others]
-            for name, terms in sums.items():
-                products = sum(factor * left.values[a][own] * right.values[b][others] for factor, a, b in terms)
-                blocks[name] += np.bincount(at, products, blocks[name].size).reshape(-1, width)
-        yield rows, blocks
-
-
-def _densify(matrix: Sparse, rows: np.ndarray) -> Arrays:
-    owners, entries = matrix.entries(rows)
-    dense = {name: np.zeros((len(rows), len(matrix.column_ids))) for name in matrix.values}
-    for name, block in dense.items():
-        block[owners, matrix.columns[entries]] = matrix.values[name][entries]
-    return dense
+        # What each left entry multiplies each value of its right row by, for each result.
+        weights = np.zeros((len(entries), len(sums), len(names)))
+        for result, terms in enumerate(sums.values()):
+            for factor, a, b in terms:
+                weights[:, result, names.index(b)] += factor * left.values[a][entries]
+        at, partner = left.rows[entries] - rows.start, partners[entries]
+        blocks, heavy = np.zeros((len(sums), rows.stop - rows.start, width)), is_dense[partner]
+        _add_dense_rows(blocks, at[heavy], weights[heavy], dense, slots[partner[heavy]])
+        _add_sparse_rows(blocks, at[~heavy], weights[~heavy], right, right_values, partner[~heavy])
+        yield rows, dict(zip(sums, blocks))
+
+
+def _add_dense_rows(blocks: np.ndarray, at: np.ndarray, weights: np.ndarray, dense: np.ndarray, slots: np.ndarray) -> None:
+    n_results, n_rows, width = blocks.shape
+
+    def add(part: slice, picked: np.ndarray, columns: np.ndarray) -> None:
+        first, stop = at[part][0], at[part][-1] + 1
+        selector = np.zeros((n_results, stop - first, *picked.shape[:2]))
+        selector[:, at[part] - first, columns] = weights[part].swapaxes(0, 1)
+        product = selector.reshape(n_results * (stop - first), -1) @ picked.reshape(-1, width)
+        blocks[:, first:stop] += product.reshape(n_results, -1, width)
+
+    if len(at) > DENSE_FROM * n_rows * len(dense):
+        add(slice(None), dense, slots)
+        return
+    # A thin left side is taken a few rows at a time, which balances multiplied zeros against calls.
+    step = int(np.clip(np.sqrt(CALL_COST * len(at) / n_rows / width), 16, 512))
+    for start in range(0, len(at), step):
+        picked = dense[slots[start : start + step]]
+        add(slice(start, start + step), picked, np.arange(len(picked)))
+
+
+def _add_sparse_rows(
+    blocks: np.ndarray, at: np.ndarray, weights: np.ndarray, right: Sparse, values: np.ndarray, rows: np.ndarray
+) -> None:
+    for owners, entries in right.entry_batches(rows):
+        cells, others = at[owners] * blocks.shape[2] + right.columns[entries], values.take(entries, axis=1)
+        for block, factors in zip(blocks, weights.transpose(1, 2, 0)):
+            np.add.at(block.ravel(), cells, sum(factor[owners] * other for factor, other in zip(factors, others)))
 
 
 def position_in_group(groups: np.ndarray) -> np.ndarray:

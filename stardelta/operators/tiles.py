@@ -10,6 +10,7 @@ prolific user over all movie stripes.
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -39,8 +40,6 @@ FEW_PARTS = 4
 # Tiles are not cut below this share of their limit merely to occupy idle cores.
 SMALLEST_TILE = 1 / 64
 TASKS_PER_CORE = 4
-# A prime above any number of shards; it numbers tiles so that they deal evenly into tasks.
-STRIPE_STRIDE = 1_000_000_007
 
 
 def parts_for(amount: float, limit: int) -> int:
@@ -109,27 +108,28 @@ def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def run_tiles(kernel: Kernel, schema: str, sides: Sequence[DataFrame], n_tiles: int, n_scenarios: int = 1) -> DataFrame:
-    """Run a kernel on each ``tile`` of one or two tables, separately for each scenario.
+    """Run a kernel on each ``tile`` (a number below ``n_tiles``) of one or two tables, scenario by scenario.
 
     Tiles are dealt to tasks in turn; hashing would leave some tasks with several and others idle.
     """
-    spark, by = sides[0].sparkSession, scenario_columns(sides[0])
-    n_tasks = min(n_tiles * n_scenarios, shuffle_width(spark, TASKS_PER_CORE))
-    number = F.col("tile") * n_scenarios + F.col("scenario") if by else F.col("tile")
-    keys = ["task", "tile", *by]
+    spark, by, n_groups = sides[0].sparkSession, scenario_columns(sides[0]), n_tiles * n_scenarios
+    n_tasks = min(n_groups, shuffle_width(spark, TASKS_PER_CORE))
+    number = F.col("tile").cast("long") * n_scenarios + (F.col("scenario") if by else 0)
+    # Every column costs time on the way to Python, so the number doubles as the task id while it fits one.
+    keys = {"tile": number.cast("int")} if n_groups < 2**31 else {"tile": number, "task": (number % n_tasks).cast("int")}
+    key_names = list(keys)
     result_schema = StructType.fromDDL(f"scenario int, {schema}" if by else schema)
     arrow_schema = to_arrow_schema(result_schema)
 
     def run(key: tuple, *tables: pa.Table) -> pa.Table:
-        labels = {name: value.as_py() for name, value in zip(keys, key)}
-        results = kernel(*(table.drop_columns(keys) for table in tables))
+        labels = {"scenario": key[0].as_py() % n_scenarios}
+        results = kernel(*(table.drop_columns(key_names) for table in tables))
         return pa.Table.from_batches([_to_batch(labels | result, arrow_schema) for result in results], arrow_schema)
 
-    task = F.pmod(number, F.lit(n_tasks)).cast("int")
-    dealt = (side.withColumn("tile", F.col("tile").cast("long")).withColumn("task", task) for side in sides)
-    first, *others = (side.toDF(*side.columns).repartitionById(n_tasks, "task").groupBy(*keys) for side in dealt)
-    if others:
-        return first.cogroup(*others).applyInArrow(lambda key, left, right: run(key, left, right), result_schema)
+    keyed = (side.withColumns(keys).drop(*by) for side in sides)
+    first, *second = (side.toDF(*side.columns).repartitionById(n_tasks, key_names[-1]).groupBy(*keys) for side in keyed)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda key, left, right: run(key, left, right), result_schema)
     return first.applyInArrow(lambda key, table: run(key, table), result_schema)
 
 
@@ -164,22 +164,23 @@ class Grid:
 
     def run(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
         """Run a kernel on every tile. Both sides have a ``stripe``; the movie side goes to all its shards."""
-        sides = self._tiled(user_side, movie_side, F.lit(self.n_shards), self.n_shards)
-        return run_tiles(kernel, schema, sides, self.n_shards * self.n_stripes, self.n_scenarios)
+        sides = (side.withColumn("n_shards", F.lit(self.n_shards)) for side in (user_side, movie_side))
+        return self._run(kernel, schema, *sides, stride=self.n_shards)
 
     def run_by_load(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
         """Like ``run``, where each user needs only some stripes: a stripe gets the shards its load calls for."""
         if self.n_stripes <= FEW_PARTS or self.n_shards == 1:
             return self.run(kernel, schema, user_side, movie_side)
-        keys = [*scenario_columns(user_side), "stripe"]
-        n_shards = F.ceil(F.count("*") / Limits.of(user_side.sparkSession).tile_rows).alias("n_shards")
-        loads, sizes = store_measured(user_side.groupBy(*keys).agg(n_shards), n_tiles=F.sum("n_shards"))
-        sides = (lookup(side, loads, keys, "inner", self.n_stripes * self.n_scenarios) for side in (user_side, movie_side))
-        tiled = self._tiled(*sides, F.col("n_shards"), STRIPE_STRIDE)
-        return run_tiles(kernel, schema, tiled, parts_for(sizes["n_tiles"] or 0, self.n_scenarios), self.n_scenarios)
-
-    @staticmethod
-    def _tiled(user_side: DataFrame, movie_side: DataFrame, n_shards: Column, stride: int) -> list[DataFrame]:
-        sides = user_side.withColumn("shard", part_of(n_shards, "user_id")), copies(movie_side, "shard", n_shards)
-        tile = F.col("stripe").cast("long") * stride + F.col("shard")
-        return [side.withColumn("tile", tile).drop("stripe", "shard", "n_shards") for side in sides]
+        spark, keys = user_side.sparkSession, [*scenario_columns(user_side), "stripe"]
+        n_shards = F.ceil(F.count("*") / Limits.of(spark).tile_rows).alias("n_shards")
+        loads, sizes = store_measured(user_side.groupBy(*keys).agg(n_shards), n_rows=F.count("*"), most=F.max("n_shards"))
+        # Most stripes use only their first few numbers; a stride without a common factor still reaches every task.
+        stride = next(n for n in count(sizes["most"] or 1) if math.gcd(n, shuffle_width(spark, TASKS_PER_CORE)) == 1)
+        sides = (lookup(side, loads, keys, "inner", sizes["n_rows"]) for side in (user_side, movie_side))
+        return self._run(kernel, schema, *sides, stride=stride)
+
+    def _run(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame, stride: int) -> DataFrame:
+        n_shards, tile = F.col("n_shards"), F.col("stripe").cast("long") * stride + F.col("shard")
+        sharded = user_side.withColumn("shard", part_of(n_shards, "user_id")), copies(movie_side, "shard", n_shards)
+        sides = [side.withColumn("tile", tile).drop("stripe", "shard", "n_shards") for side in sharded]
+        return run_tiles(kernel, schema, sides, self.n_stripes * stride, self.n_scenarios)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stardelta.operators import audiences, statistics
 from stardelta.operators.changes import gives_rating, reduce_history
 from stardelta.operators.components import find_components
-from stardelta.operators.sampling import in_sample, label_sides
+from stardelta.operators.sampling import in_sample, label_sides, split
 from stardelta.plans.definitions import WITH_ALL_RATINGS, WITH_HOLDOUT, bucket
 from stardelta.plans.inputs import all_profiles
 from stardelta.sources.scratch import store
@@ -45,7 +45,8 @@ SAMPLE_RATINGS_SQL = f"{WITH_ALL_RATINGS} SELECT * FROM valid WHERE {bucket('sam
 
 def user_pair_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating pairs that each user feeds into the matrix, to spot accounts that dominate it."""
-    return statistics.measure_pair_load(split_train_test(spark, tables_dir).where("side = 'train'"))
+    train, _ = split(read_valid_ratings(spark, tables_dir))
+    return statistics.measure_pair_load(train)
 
 
 USER_PAIR_LOAD_SQL = f"""{WITH_HOLDOUT},

@@ -32,6 +32,11 @@ def scored_holdout(spark: SparkSession, tables_dir: str) -> tuple[Holdout, DataF
     return holdout, holdout.ratings_beside(predict_pairs(model, holdout.test).drop("support"))
 
 
+def full_model(spark: SparkSession, tables_dir: str) -> DeviationModel:
+    """A model of all valid ratings, for one use."""
+    return DeviationModel.from_profiles(all_profiles(spark, tables_dir))
+
+
 def deployed_model(spark: SparkSession, tables_dir: str) -> DeviationModel:
     """A model of all valid ratings, stored and opened again as a serving job would open it."""
     path = scratch_path(spark, "model")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stardelta.functions.labels import genre_list
 from stardelta.operators import catalogue, recommendation
 from stardelta.plans.definitions import MOVIE_GENRES, WITH_ALL_RATINGS, WITH_HOLDOUT, lists_of, predictions_of, unseen_of
-from stardelta.plans.inputs import deployed_model, holdout_model, standard_holdout
+from stardelta.plans.inputs import full_model, holdout_model, standard_holdout
 from stardelta.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ TOP_N_ONE_USER_SQL = f"{TOP_N_TITLED_SQL} WHERE user_id = 1"
 def top_n_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten movies for every open account, filled up with popular ones where the model knows too little."""
     open_accounts = read_table(spark, tables_dir, "viewers").where(F.col("closed_at").isNull())
-    return recommendation.recommend_with_fallback(deployed_model(spark, tables_dir), open_accounts)
+    return recommendation.recommend_with_fallback(full_model(spark, tables_dir), open_accounts)
 
 
 TOP_N_WITH_FALLBACK_SQL = f"""{WITH_ALL_RATINGS},
@@ -51,7 +51,7 @@ QUALIFY rank <= 10"""
 def top_n_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's three best unseen movies on each genre's shelf."""
     shelves = read_table(spark, tables_dir, "movies").select("movie_id", F.explode(genre_list(F.col("genres"))).alias("shelf"))
-    return catalogue.recommend_per_shelf(deployed_model(spark, tables_dir), shelves).withColumnRenamed("shelf", "genre")
+    return catalogue.recommend_per_shelf(full_model(spark, tables_dir), shelves).withColumnRenamed("shelf", "genre")
 
 
 TOP_N_PER_GENRE_SQL = f"""{WITH_ALL_RATINGS}
@@ -63,7 +63,7 @@ FROM {unseen_of("valid", "matrix")} JOIN {MOVIE_GENRES} USING (movie_id) QUALIFY
 
 def top_audience_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each movie, the fifty users who have not rated it and would like it most: whom to tell about it."""
-    return catalogue.best_audience(deployed_model(spark, tables_dir))
+    return catalogue.best_audience(full_model(spark, tables_dir))
 
 
 TOP_AUDIENCE_PER_MOVIE_SQL = f"""{WITH_ALL_RATINGS}
@@ -75,7 +75,7 @@ FROM {unseen_of("valid", "matrix")} QUALIFY rank <= 50"""
 
 def rerank_slates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best unseen movies among the candidates that each page view asked about."""
-    return recommendation.rerank(deployed_model(spark, tables_dir), read_table(spark, tables_dir, "score_requests"))
+    return recommendation.rerank(full_model(spark, tables_dir), read_table(spark, tables_dir, "score_requests"))
 
 
 RERANK_SLATES_SQL = f"""{WITH_ALL_RATINGS}

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.operators import matrix_reports
+from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.experiments import FRACTIONS, sweep_fractions
+from stardelta.operators.sampling import split
 from stardelta.plans.definitions import WITH_ALL_RATINGS, WITH_HOLDOUT, bucket, matrix_of
-from stardelta.plans.inputs import all_profiles, deployed_model, holdout_model
+from stardelta.plans.inputs import all_profiles, full_model
 from stardelta.sources import files
 from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_valid_ratings
@@ -17,10 +19,14 @@ from stardelta.sources.versioned import VersionedTable
 DRIFT_TURNING_POINT = int(datetime(2023, 1, 1, tzinfo=timezone.utc).timestamp())
 
 
-def deviation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model of the training side, read from its stored copy: every co-rated pair in both directions."""
-    _, model = holdout_model(spark, tables_dir)
-    return model.deviations()
+def deviation_matrix(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on the training side and return every co-rated pair of movies, in both directions.
+
+    The model is stored in ``model_dir`` or a scratch folder, where ``DeviationModel.load`` finds it.
+    """
+    model_dir = model_dir or scratch_path(spark, "model")
+    train, _ = split(read_valid_ratings(spark, tables_dir))
+    return DeviationModel.fit(train, model_dir).deviations()
 
 
 DEVIATION_MATRIX_SQL = f"{WITH_HOLDOUT} SELECT movie_i, movie_j, deviation, cardinality FROM matrix"
@@ -47,7 +53,7 @@ FROM {matrix_of(f"(SELECT * FROM train WHERE {sampled})")}"""
 def pruned_model_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export each movie's fifty best-supported deviations as one record, and return the cells read back."""
     export = VersionedTable(spark, scratch_path(spark, "serving-model"), matrix_reports.SERVING_SCHEMA)
-    export.replace(matrix_reports.serving_records(deployed_model(spark, tables_dir)))
+    export.replace(matrix_reports.serving_records(full_model(spark, tables_dir)))
     return export.read().select("movie_i", F.inline("neighbours"))
 
 
