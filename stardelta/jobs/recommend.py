@@ -15,8 +15,8 @@ from stardelta.functions.ratings import is_valid_rating
 from stardelta.jobs.stages import Stage, Stages, fingerprint
 from stardelta.operators.catalogue import recommend
 from stardelta.operators.deviation import DeviationModel, deviation_cells
-from stardelta.operators.evaluation import measure_quality
-from stardelta.operators.experiments import sweep_fractions
+from stardelta.operators.evaluation.experiments import sweep_fractions
+from stardelta.operators.evaluation.measures import measure_quality
 from stardelta.operators.prediction import predict_pairs
 from stardelta.operators.profiles import Profiles, tally
 from stardelta.operators.recommendation import with_titles
@@ -110,7 +110,7 @@ def run(ratings: DataFrame, movies: DataFrame, results_dir: str, settings: RunSe
 
 def _evaluate(training: Training) -> DataFrame:
     holdout = training.holdout
-    quality = measure_quality(holdout.ratings_beside(predict_pairs(training.model, holdout.test)))
+    quality = measure_quality(holdout.test_ratings, predict_pairs(training.model, holdout.test))
     train_size = (training.split.table.n_rows - F.col("n_test")).alias("train_size")
     metrics = quality.select(train_size, F.col("n_test").alias("test_size"), *QUALITY_MEASURES)
     return metrics.withColumns(as_reported(*QUALITY_MEASURES))

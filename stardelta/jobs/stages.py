@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stardelta.operators.profiles import Sized
+from stardelta.operators.sized import Sized
 from stardelta.sources import files
 from stardelta.sources.scratch import unique_name
 

@@ -12,10 +12,18 @@ from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import is_valid_rating
 from stardelta.jobs.upserts import INITIAL_BATCH, CurrentRatings
 from stardelta.operators.changes import event_versions, gives_rating, standing_ratings
-from stardelta.operators.co_rating import CELL
-from stardelta.operators.deviation import CELLS_SCHEMA, DeviationModel, add_cells, cell_changes, deviation, deviation_cells
-from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.deviation import (
+    CELLS_SCHEMA,
+    DeviationModel,
+    add_cells,
+    cell_changes,
+    deviation,
+    deviation_cells,
+)
+from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import lookup, of_users
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.co_rating import CELL
 from stardelta.sources.scratch import short_lived_scratch, store
 from stardelta.sources.tables import SCHEMAS
 from stardelta.sources.versioned import VersionedTable

@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +18,13 @@ from stardelta.limits import Limits
 from stardelta.operators.deviation import PREDICTION_SUMS, DeviationModel
 from stardelta.operators.profiles import PROFILE_COLUMNS
 from stardelta.operators.relational import top_per_group
-from stardelta.operators.sparse import Arrays, Sparse, best_per_row, locate, multiply, position_in_group
-from stardelta.operators.tiles import Grid, pack, parts_for, to_arrays
+from stardelta.operators.tiles.grid import Grid, parts_for
+from stardelta.operators.tiles.kernels import pack, to_arrays
+from stardelta.operators.tiles.sparse import Arrays, Sparse, locate, multiply, position_in_group, ranked_per_row
 from stardelta.sources.scratch import store_measured
 
 PREDICTION_FIELDS = "user_id long, movie_id long, predicted_rating double"
-CELL_VALUES = ["movie_i", "diff_sum", "cardinality"]
+LIST_FIELDS = "rank int, movie_id long, predicted_rating double"
 
 
 class _Block(NamedTuple):
@@ -49,6 +50,10 @@ class _Block(NamedTuple):
         }
 
 
+# Takes the blocks of one tile, and the shelves of its movies, and yields batches of result columns.
+_Reducer = Callable[[Iterable[_Block], pa.Table], Iterator[Arrays]]
+
+
 def predict_catalogue(model: DeviationModel) -> DataFrame:
     """Every defined prediction, also of rated movies.
 
@@ -64,7 +69,8 @@ def predict_catalogue(model: DeviationModel) -> DataFrame:
 
     profiles = model.profiles
     min_tiles = parts_for(profiles.n_users * profiles.n_movies, 2 * Limits.of(profiles.spark).tile_cells)
-    return _score(model, everything, f"{PREDICTION_FIELDS}, seen boolean, clipped byte", min_tiles=min_tiles)
+    grid = _plan(model, min_tiles=min_tiles)
+    return _score(model, grid, everything, f"{PREDICTION_FIELDS}, seen boolean, clipped byte")
 
 
 def summarise_predictions(predictions: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def count_predictions_by_bin(model: DeviationModel, width: float = 0.5) -> DataF
             counts += np.bincount((block.predicted[block.support > 0] / width).astype(np.int64), minlength=last + 1)
         yield {"bin": np.arange(last + 1), "n": counts}
 
-    counts = _score(model, count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
+    counts = _score(model, _plan(model), count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
     counts, sizes = store_measured(counts, total=F.sum("n"))
     bins = model.profiles.spark.range(first, last + 1).toDF("bin").join(counts, "bin", "left")
     return bins.select(
@@ -104,49 +110,45 @@ def recommend(model: DeviationModel, n: int = 10) -> DataFrame:
     """Each user's ``n`` best unseen movies by clipped prediction; ties go to the smaller movie id."""
 
     def best(blocks: Iterable[_Block], _) -> Iterator[Arrays]:
-        return (block.pick(*best_per_row(block.candidates(), n)) for block in blocks)
+        for block in blocks:
+            rows, columns, ranks = ranked_per_row(block.candidates(), n)
+            yield block.pick(rows, columns) | {"rank": ranks}
 
-    return rank_movies(_score(model, best, PREDICTION_FIELDS, results_per_user=n), ["user_id"], n)
+    grid = _plan(model, results_per_user=n)
+    picks = _score(model, grid, best, f"user_id long, {LIST_FIELDS}")
+    return picks if grid.n_stripes == 1 else rank_movies(picks, ["user_id"], n)
 
 
 def recommend_per_shelf(model: DeviationModel, shelves: DataFrame, n: int = 3) -> DataFrame:
     """Like ``recommend``, within each shelf. ``shelves`` has distinct ``shelf`` (a name) and ``movie_id``."""
 
     def best(blocks: Iterable[_Block], shelved: pa.Table) -> Iterator[Arrays]:
-        names, members = shelved["shelf"].to_pylist(), None
+        members = None
         for block in blocks:
-            members = members or [np.flatnonzero(np.isin(block.movie_ids, ids.values)) for ids in shelved["movie_i"]]
+            members = _shelf_columns(shelved, block.movie_ids) if members is None else members
             candidates = block.candidates()
-            for name, columns in zip(names, members):
-                if len(columns):
-                    rows, chosen = best_per_row(candidates[:, columns], n)
-                    yield block.pick(rows, columns[chosen]) | {"shelf": name}
+            for name, columns in members.items():
+                rows, chosen, ranks = ranked_per_row(candidates.take(columns, axis=1), n)
+                yield block.pick(rows, columns[chosen]) | {"shelf": name, "rank": ranks}
 
+    shelves = shelves.select("shelf", "movie_id").dropna()
     shelves, sizes = store_measured(shelves, n_shelves=F.approx_count_distinct("shelf"))
-    picks = _score(model, best, f"{PREDICTION_FIELDS}, shelf string", n * sizes["n_shelves"], shelves=shelves)
-    return rank_movies(picks, ["user_id", "shelf"], n)
+    grid = _plan(model, results_per_user=n * sizes["n_shelves"])
+    picks = _score(model, grid, best, f"user_id long, shelf string, {LIST_FIELDS}", shelves)
+    return picks if grid.n_stripes == 1 else rank_movies(picks, ["user_id", "shelf"], n)
 
 
 def best_audience(model: DeviationModel, n: int = 50) -> DataFrame:
     """Each movie's ``n`` most promising users who have not rated it: by prediction, support, smaller id."""
 
     def best(blocks: Iterable[_Block], _) -> Iterator[Arrays]:
-        leaders, bar = None, None
+        leaders = None
         for block in blocks:
-            # Complex numbers order by real, then imaginary part: by prediction, then support.
-            merit = block.candidates() + 1j * block.support
-            bar = np.full(len(block.movie_ids), complex(-np.inf, np.inf)) if bar is None else bar
-            rows, columns = np.nonzero(merit > bar)
-            found = block.pick(rows, columns) | {"support": block.support[rows, columns], "column": columns}
-            found = {name: np.concatenate([leaders[name], found[name]]) for name in found} if leaders else found
-            order = np.lexsort((-found["support"], -found["predicted_rating"], found["column"]))
-            places = position_in_group(found["column"][order])
-            leaders = {name: column[order[places < n]] for name, column in found.items()}
-            last = order[places == n - 1]
-            bar[found["column"][last]] = found["predicted_rating"][last] + 1j * found["support"][last]
-        return iter([leaders] if leaders else [])
-
-    found = _score(model, best, f"{PREDICTION_FIELDS}, support long")
+            leaders = _update_leaders(leaders, block, n)
+        if leaders:
+            yield leaders
+
+    found = _score(model, _plan(model), best, f"{PREDICTION_FIELDS}, support long")
     ranked = top_per_group(found, ["movie_id"], [F.desc("predicted_rating"), F.desc("support"), "user_id"], n)
     return ranked.select("movie_id", "rank", "user_id", "predicted_rating", "support")
 
@@ -157,30 +159,53 @@ def rank_movies(predictions: DataFrame, group: list[str], n: int) -> DataFrame:
     return ranked.select(*group, "rank", "movie_id", "predicted_rating")
 
 
+def _plan(model: DeviationModel, results_per_user: int = 0, min_tiles: int = 0) -> Grid:
+    profiles, n_cells = model.profiles, 2 * model.cells.n_rows
+    result_rows = results_per_user * profiles.n_users
+    return Grid.plan(profiles.spark, profiles.n_rows, n_cells, result_rows=result_rows, min_tiles=min_tiles)
+
+
 def _score(
-    model: DeviationModel,
-    reduce: Callable[[Iterable[_Block], pa.Table], Iterator[Arrays]],
-    schema: str,
-    results_per_user: int = 0,
-    min_tiles: int = 1,
-    shelves: DataFrame | None = None,
+    model: DeviationModel, grid: Grid, reducer: _Reducer, schema: str, shelves: DataFrame | None = None
 ) -> DataFrame:
-    """Run ``reduce`` on the predictions of each tile and on the shelves of its stripe."""
-    profiles, matrix, scale = model.profiles, model.full_matrix(), model.scale
-    user_rows = profiles.n_rows + results_per_user * profiles.n_users
-    grid = Grid.plan(profiles.spark, user_rows, matrix.n_rows, min_tiles=min_tiles)
-    movie_side = pack(grid.in_own_stripe(matrix.rows, "movie_i"), ["stripe", "movie_j"], CELL_VALUES)
+    """Run a reducer on the predictions of each tile. Shelves travel with the cells, as rows without any."""
+    matrix, scale = model.full_matrix().rows, model.scale
+    cell_columns = matrix.columns
+    movie_side = pack(grid.in_own_stripe(matrix, "movie_i"), ["stripe"])
     if shelves is not None:
-        shelved = grid.in_own_stripe(shelves.withColumnRenamed("movie_id", "movie_i"), "movie_i")
-        movie_side = movie_side.unionByName(pack(shelved, ["stripe", "shelf"], ["movie_i"]), allowMissingColumns=True)
+        movie_side = movie_side.unionByName(grid.in_own_stripe(shelves, "movie_id"), allowMissingColumns=True)
 
     def kernel(users: pa.Table, movies: pa.Table) -> Iterator[Arrays]:
-        is_shelf = pc.field("movie_j").is_null()
         rated = Sparse.of(to_arrays(users), "user_id", "movie_id")
-        cells = Sparse.of(to_arrays(movies.filter(~is_shelf), ["movie_j", *CELL_VALUES]), "movie_j", "movie_i")
-        return reduce(_blocks(rated, cells, scale), movies.filter(is_shelf))
-
-    return grid.run(kernel, schema, grid.in_every_stripe(profiles.rows.select(*PROFILE_COLUMNS)), movie_side)
+        cells = Sparse.of(to_arrays(movies, cell_columns), "movie_j", "movie_i")
+        return reducer(_blocks(rated, cells, scale), movies.filter(movies["movie_j"].is_null()))
+
+    return grid.run(kernel, schema, grid.in_every_stripe(model.profiles.rows.select(*PROFILE_COLUMNS)), movie_side)
+
+
+def _shelf_columns(shelved: pa.Table, movie_ids: np.ndarray) -> dict[str, np.ndarray]:
+    """For each shelf that has any of the movies, their positions in ascending order."""
+    columns = pd.Series(locate(movie_ids, shelved["movie_id"].to_numpy()), shelved["shelf"].to_numpy())
+    return {name: np.sort(found) for name, found in columns[columns >= 0].groupby(level=0)}
+
+
+def _update_leaders(leaders: Arrays | None, block: _Block, n: int) -> Arrays:
+    """Each movie's best ``n`` users once a block of users with higher ids has been looked at too."""
+    # A newcomer must beat the user in last place. A movie that has places left takes any candidate.
+    last_rating, last_support = np.full(len(block.movie_ids), -np.inf), np.full(len(block.movie_ids), np.inf)
+    if leaders:
+        last = position_in_group(leaders["column"]) == n - 1
+        last_rating[leaders["column"][last]] = leaders["predicted_rating"][last]
+        last_support[leaders["column"][last]] = leaders["support"][last]
+    candidates = block.candidates()
+    beats = (candidates > last_rating) | ((candidates == last_rating) & (block.support > last_support))
+    rows, columns = np.nonzero(beats)
+    found = block.pick(rows, columns) | {"support": block.support[rows, columns], "column": columns}
+    if leaders:
+        found = {name: np.concatenate([leaders[name], found[name]]) for name in found}
+    order = np.lexsort((-found["support"], -found["predicted_rating"], found["column"]))
+    kept = order[position_in_group(found["column"][order]) < n]
+    return {name: column[kept] for name, column in found.items()}
 
 
 def _blocks(rated: Sparse, cells: Sparse, scale: tuple[float, float]) -> Iterator[_Block]:

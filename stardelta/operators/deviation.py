@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import MAX_RATING, MIN_RATING, PAIR, is_valid_rating
-from stardelta.operators.co_rating import CELL, co_rating_sums, mirror, sized_cells
-from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.co_rating import CELL, co_rating_sums, mirror, sized_cells
 from stardelta.sources import files
 
 CELLS_SCHEMA = "movie_i long, movie_j long, diff_sum double, cardinality long"

@@ -18,9 +18,10 @@ from stardelta.functions.metrics import coverage_and_rmse, or_zero
 from stardelta.functions.ratings import PAIR
 from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
 from stardelta.operators.prediction import predict_pairs, predict_with_min_support
-from stardelta.operators.profiles import Profiles, Sized, tally
+from stardelta.operators.profiles import Profiles, tally
 from stardelta.operators.relational import copies, lookup, top_per_group
 from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, in_sample, with_bucket
+from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import store, store_measured
 
 FRACTIONS = (0.25, 0.5, 0.75, 1.0)

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stardelta.functions.labels import activity_band, age_label, gender_label, genre_list
-from stardelta.functions.metrics import coverage_and_rmse, or_zero
+from stardelta.functions.metrics import coverage_and_rmse, error, or_zero
 from stardelta.functions.ratings import LIKED_FROM, PAIR, nearest_half_star
 from stardelta.operators.profiles import Profiles
-from stardelta.operators.relational import lookup, top_per_group
+from stardelta.operators.relational import lookup
 from stardelta.operators.sampling import Holdout
 
 NO_GENRE = "(none)"
@@ -35,7 +35,11 @@ def _precision_and_recall(k: int) -> list[Column]:
 
 
 def measure_quality(
-    scored: DataFrame, ks: Sequence[int] = (10,), liked_from: float = LIKED_FROM, by: Sequence[str] = ()
+    test_ratings: DataFrame,
+    predictions: DataFrame,
+    ks: Sequence[int] = (10,),
+    liked_from: float = LIKED_FROM,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Error and ranking quality in one pass: one row, or one per group of ``by``.
 
@@ -43,15 +47,20 @@ def measure_quality(
     A user's list is their k test movies with the highest predictions. A movie is relevant if some test
     rating of it reaches ``liked_from``, even if it cannot be predicted; ``n_users`` have such a movie.
     """
-    miss = F.col("rating") - F.col("predicted_rating")
-    tallies = [F.sum(name).alias(name) for name in ("n_test", "n_covered", "squared_error")]
-    pairs = scored.groupBy(*by, *PAIR).agg(
+    tested = test_ratings.groupBy(*by, *PAIR).agg(
         F.count("*").alias("n_test"),
-        F.count(miss).alias("n_covered"),
-        F.sum(miss * miss).alias("squared_error"),
-        F.max("predicted_rating").alias("predicted_rating"),
+        F.avg("rating").alias("rating"),
+        F.var_pop("rating").alias("variance"),
         (F.max("rating") >= liked_from).alias("relevant"),
     )
+    # The mean squared error of a pair's ratings is their variance plus the squared error of their mean.
+    pairs = tested.join(predictions, [*by, *PAIR], "left").withColumns(
+        {
+            "n_covered": F.when(_is_predicted(), F.col("n_test")),
+            "squared_error": F.col("n_test") * (F.col("variance") + error() * error()),
+        }
+    )
+    tallies = [F.sum(name).alias(name) for name in ("n_test", "n_covered", "squared_error")]
     order = Window.partitionBy(*by, "user_id").orderBy(F.desc_nulls_last("predicted_rating"), "movie_id")
     place = F.when(_is_predicted(), F.row_number().over(order))
     users = (
@@ -73,7 +82,9 @@ def measure_quality(
     )
 
 
-def precision_recall_by_length(scored: DataFrame, ks: Sequence[int], liked_from: float = LIKED_FROM) -> DataFrame:
+def precision_recall_by_length(
+    test_ratings: DataFrame, predictions: DataFrame, ks: Sequence[int], liked_from: float = LIKED_FROM
+) -> DataFrame:
     """The precision and recall of ``measure_quality`` as one row per list length ``k``."""
     rows = (
         F.struct(
@@ -84,7 +95,7 @@ def precision_recall_by_length(scored: DataFrame, ks: Sequence[int], liked_from:
         )
         for k in ks
     )
-    return measure_quality(scored, ks, liked_from).select(F.inline(F.array(*rows)))
+    return measure_quality(test_ratings, predictions, ks, liked_from).select(F.inline(F.array(*rows)))
 
 
 def precision_recall_of_lists(
@@ -132,16 +143,16 @@ def ranking_quality(scored_pairs: DataFrame, k: int = 10, liked_from: float = LI
 def star_confusion(scored: DataFrame) -> DataFrame:
     """Predicted test ratings counted by actual and predicted half stars, with shares per actual value."""
     stars = {"actual_stars": "rating", "predicted_stars": "predicted_rating"}
-    cells = scored.where(_is_predicted()).groupBy(*(nearest_half_star(F.col(of)).alias(name) for name, of in stars.items()))
+    rounded = (nearest_half_star(F.col(value)).alias(name) for name, value in stars.items())
+    cells = scored.where(_is_predicted()).groupBy(*rounded)
     row_total = F.sum("n_ratings").over(Window.partitionBy("actual_stars"))
     return cells.agg(F.count("*").alias("n_ratings")).withColumn("row_share", F.col("n_ratings") / row_total)
 
 
 def _with_training_counts(rows: DataFrame, train: Profiles) -> DataFrame:
     """Add ``user_ratings`` and ``movie_ratings``, the numbers of training ratings; null if there are none."""
-    for key, name, n_keys in (("user_id", "user_ratings", train.n_users), ("movie_id", "movie_ratings", train.n_movies)):
-        rows = lookup(rows, train.totals(key).select(key, F.col("n_ratings").alias(name)), key, table_rows=n_keys)
-    return rows
+    rows = train.annotate(rows, "user_id", F.col("n_ratings").alias("user_ratings"))
+    return train.annotate(rows, "movie_id", F.col("n_ratings").alias("movie_ratings"))
 
 
 def coverage_gaps(holdout: Holdout, predictions: DataFrame) -> DataFrame:
@@ -154,7 +165,7 @@ def coverage_gaps(holdout: Holdout, predictions: DataFrame) -> DataFrame:
 
 def errors_by_activity(scored: DataFrame, train: Profiles) -> DataFrame:
     """Error and coverage by the order of magnitude of the user's and the movie's training ratings."""
-    bands = activity_band(F.col("user_ratings")).alias("user_band"), activity_band(F.col("movie_ratings")).alias("movie_band")
+    bands = (activity_band(F.col(f"{side}_ratings")).alias(f"{side}_band") for side in ("user", "movie"))
     return _with_training_counts(scored, train).groupBy(*bands).agg(*coverage_and_rmse())
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import uniform
 from stardelta.functions.metrics import error, or_zero
-from stardelta.operators.relational import copies
+from stardelta.operators.relational import copies, shuffle_width
 from stardelta.operators.sampling import SEED
-from stardelta.operators.tiles import shuffle_width
 
 # The chance that a Poisson draw with mean 1 is at most 0, 1, 2, ...; beyond these it is below 1e-9.
 POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.metrics import or_zero
-from stardelta.operators.co_rating import CELL, mirror
-from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import lookup
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.co_rating import CELL, mirror
 
 
 def find_components(profiles: Profiles) -> DataFrame:

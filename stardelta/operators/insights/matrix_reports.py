@@ -1,15 +1,17 @@
 """What the deviations say about movies: their standing, its drift, and their best-supported cells."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.operators.co_rating import CELL
 from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
 from stardelta.operators.iteration import repeat
-from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles, mean_rating
+from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.co_rating import CELL
+from stardelta.sources.scratch import store
 
-SERVING_SCHEMA = "movie_i long, neighbours array<struct<rank: int, movie_j: long, deviation: double, cardinality: long>>"
+SERVING_SCHEMA = "movie_i long, neighbours array<struct<rank int, movie_j long, deviation double, cardinality long>>"
 
 
 def serving_records(model: DeviationModel, k: int = 50) -> DataFrame:
@@ -24,7 +26,8 @@ def measure_drift(ratings: DataFrame, turning_point: int) -> DataFrame:
 
     Only cells that exist in both periods count, each with the smaller of its two cardinalities.
     """
-    periods = ratings.where(F.col("rated_at") > 0).withColumn("scenario", (F.col("rated_at") >= turning_point).cast("int"))
+    is_late = F.col("rated_at") >= turning_point
+    periods = ratings.where(F.col("rated_at") > 0).withColumn("scenario", is_late.cast("int"))
     shifts = (
         deviation_cells(Profiles.of(periods, n_scenarios=2))
         .groupBy(*CELL)
@@ -50,30 +53,24 @@ def measure_drift(ratings: DataFrame, turning_point: int) -> DataFrame:
     )
 
 
-def score_movies(profiles: Profiles, n_iterations: int = 20) -> DataFrame:
+def score_movies(model: DeviationModel, n_iterations: int = 20) -> DataFrame:
     """One score per linked movie that agrees with its deviations, and so discounts generous raters.
 
     Scores start at the mean rating. Each iteration moves a score halfway to the weighted mean of
-    deviation plus score over the movie's neighbours. That mean is summed user by user instead of
-    cell by cell, so an iteration is one pass over the profiles and the matrix is never built.
+    deviation plus score over the movie's neighbours. It reads only the matrix, whose size does not
+    depend on the number of users.
     """
-    n, score = F.col("n_ratings"), F.col("score")
-    user = Window.partitionBy("user_id")
-    rows = profiles.rows.select(*PROFILE_COLUMNS).repartition("user_id")
+    matrix = model.full_matrix().rows
+    supports = matrix.groupBy(F.col("movie_i").alias("movie_id")).agg(F.sum("cardinality").alias("support"))
+    movies = supports.join(model.profiles.totals("movie_id"), "movie_id")
+    movies = Sized.store(movies.select("movie_id", "support", mean_rating().alias("mean_rating")))
+    # A movie that is its own neighbour, with as much weight as all others together, moves only halfway.
+    own_cells = movies.rows.select("movie_id", "movie_id", F.lit(0.0), "support").toDF(*matrix.columns)
+    cells = store(matrix.unionByName(own_cells))
+    suggested = F.sum(F.col("diff_sum") + F.col("cardinality") * F.col("score")) / F.sum("cardinality")
 
     def step(scores: DataFrame) -> DataFrame:
-        surplus = F.col("rating_sum") - n * score
-        pulls = lookup(rows, scores.select("movie_id", "score"), "movie_id", "inner", profiles.n_movies).withColumns(
-            {
-                "pull": surplus * F.sum(n).over(user) - n * F.sum(surplus).over(user),
-                "support": n * (F.sum(n).over(user) - n),
-            }
-        )
-        return pulls.groupBy("movie_id").agg(
-            F.sum("support").alias("support"),
-            (F.sum("rating_sum") / F.sum(n)).alias("mean_rating"),
-            (F.first(score) + F.try_divide(F.sum("pull"), 2 * F.sum("support"))).alias("score"),
-        )
+        scored = lookup(cells, scores.toDF("movie_j", "score"), "movie_j", "inner", movies.n_rows)
+        return scored.groupBy(F.col("movie_i").alias("movie_id")).agg(suggested.alias("score"))
 
-    start = profiles.totals("movie_id").select("movie_id", mean_rating().alias("score"))
-    return repeat(step, start, n_iterations).where(F.col("support") > 0)
+    return movies.rows.join(repeat(step, movies.rows.select("movie_id", "mean_rating"), n_iterations), "movie_id")

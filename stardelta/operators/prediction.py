@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import PAIR, clip
 from stardelta.operators.deviation import PREDICTION_SUMS, DeviationModel, deviation
-from stardelta.operators.pair_scoring import strongest_sources, sum_over_sources
-from stardelta.operators.profiles import Profiles, Sized, distinct_pairs, mean_rating
+from stardelta.operators.profiles import Profiles, distinct_pairs, mean_rating
 from stardelta.operators.relational import lookup
-from stardelta.operators.sparse import Arrays
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.pair_scoring import strongest_sources, sum_over_sources
+from stardelta.operators.tiles.sparse import Arrays
 
 
 def _weighted_terms(source: Arrays) -> Arrays:

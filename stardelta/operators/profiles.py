@@ -1,74 +1,23 @@
-"""Tables of known size, and user profiles: the form in which every model sees the ratings.
+"""User profiles: the form in which every model sees the ratings.
 
 A profile has one row per user and movie with the number and the sum of the ratings given.
 Repeated ratings all count, yet no user has more rows than there are movies and no movie has
 more rows than there are users, however many raw rows they hold.
-
-Experiments train several models in one pass. Their tables carry a ``scenario`` column, counted
-from 0, and every operator keeps scenarios apart.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import PAIR, has_ids
-from stardelta.operators.relational import copies, of_users
-from stardelta.sources.scratch import store_measured
+from stardelta.operators.relational import lookup, of_users
+from stardelta.operators.sized import Sized, scenario_columns
 
 PROFILE_COLUMNS = [*PAIR, "n_ratings", "rating_sum"]
 
 
-@dataclass(frozen=True, kw_only=True)
-class Sized:
-    """Rows with an upper bound on their number (per scenario), from which task sizes are planned."""
-
-    rows: DataFrame
-    n_rows: int
-    n_scenarios: int = 1
-
-    @classmethod
-    def store(cls, rows: DataFrame, n_scenarios: int = 1, path: str | None = None) -> Self:
-        """Compute the rows once and measure them on the way."""
-        stored, sizes = store_measured(rows, path, **cls._measures(n_scenarios))
-        return cls(rows=stored, n_scenarios=n_scenarios, **sizes)
-
-    @classmethod
-    def _measures(cls, n_scenarios: int) -> dict[str, Column]:
-        if n_scenarios == 1:
-            return {"n_rows": F.count("*")}
-        return {"n_rows": F.greatest(*(F.count_if(F.col("scenario") == index) for index in range(n_scenarios)))}
-
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the rows belong to."""
-        return self.rows.sparkSession
-
-    @property
-    def by(self) -> list[str]:
-        """The columns that keep scenarios apart: none outside experiments."""
-        return scenario_columns(self.rows)
-
-    @property
-    def sizes(self) -> dict[str, int]:
-        """The measures, to be saved beside stored rows."""
-        return {name: value for name, value in vars(self).items() if name != "rows"}
-
-    def with_rows(self, rows: DataFrame) -> Self:
-        """Other rows, for which the same bounds hold."""
-        return replace(self, rows=rows)
-
-    def where(self, condition: Column) -> Self:
-        """The rows that meet a condition."""
-        return self.with_rows(self.rows.where(condition))
-
-    def in_scenarios(self, n_scenarios: int) -> Self:
-        """A copy of the rows for each scenario."""
-        return replace(self, rows=copies(self.rows, "scenario", n_scenarios), n_scenarios=n_scenarios)
-
-
 @dataclass(frozen=True, kw_only=True)
 class Profiles(Sized):
     """One row per user and movie, with estimates of how many users and movies there are."""
@@ -99,16 +48,16 @@ class Profiles(Sized):
         """``n_ratings`` and ``rating_sum`` per user, per movie or, without keys, overall."""
         return add_tallies(self.rows, *keys)
 
+    def annotate(self, rows: DataFrame, key: str, figure: Column) -> DataFrame:
+        """Add to rows a figure made from the totals of their ``user_id`` or ``movie_id``; null for an unknown one."""
+        n_keys = {"user_id": self.n_users, "movie_id": self.n_movies}[key]
+        return lookup(rows, self.totals(key).select(key, figure), key, table_rows=n_keys)
+
     def overall_mean(self) -> float | None:
         """The mean of all ratings; None if there are none."""
         return self.totals().select(mean_rating()).first()[0]
 
 
-def scenario_columns(rows: DataFrame) -> list[str]:
-    """``["scenario"]`` if the rows belong to an experiment, else nothing."""
-    return ["scenario"] if "scenario" in rows.columns else []
-
-
 def tally(ratings: DataFrame) -> DataFrame:
     """Profile rows from rating rows."""
     pairs = ratings.groupBy(*scenario_columns(ratings), *PAIR)

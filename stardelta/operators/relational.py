@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stardelta.limits import Limits
@@ -40,3 +40,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def copies(rows: DataFrame, column: str, n_copies: int | Column) -> DataFrame:
     """Each row ``n_copies`` times, numbered from 0 in a new column."""
     return rows.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(n_copies) - 1)))
+
+
+def shuffle_width(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    """Partitions for a step whose work is larger than its input suggests to adaptive execution."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)

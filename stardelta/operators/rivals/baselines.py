@@ -3,27 +3,30 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.metrics import mae, or_zero, rmse
-from stardelta.functions.ratings import clip
+from stardelta.functions.ratings import PAIR, clip, has_ids
 from stardelta.operators.iteration import repeat
-from stardelta.operators.profiles import Profiles, Sized, mean_rating
-from stardelta.operators.relational import lookup
+from stardelta.operators.profiles import Profiles, mean_rating
+from stardelta.operators.relational import lookup, shuffle_width
+from stardelta.operators.sized import Sized
 
 
 def compare_with_averages(scored: DataFrame, train: Profiles, model_name: str) -> DataFrame:
     """The errors of a model and of three averages, all on the test ratings that the model predicts."""
     rows = scored.where(F.col("predicted_rating").isNotNull()).withColumnRenamed("predicted_rating", model_name)
     rows = rows.withColumn("global_mean", F.lit(train.overall_mean()).cast("double"))
-    for key, name, n_keys in (("user_id", "user_mean", train.n_users), ("movie_id", "movie_mean", train.n_movies)):
-        rows = lookup(rows, train.totals(key).select(key, mean_rating().alias(name)), key, table_rows=n_keys)
-    results = (
-        F.struct(F.lit(name).alias("method"), F.count("*").alias("n_scored"), rmse(name).alias("rmse"), mae(name).alias("mae"))
-        for name in (model_name, "global_mean", "user_mean", "movie_mean")
-    )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    rows = train.annotate(rows, "user_id", mean_rating().alias("user_mean"))
+    rows = train.annotate(rows, "movie_id", mean_rating().alias("movie_mean"))
+
+    def errors_of(method: str) -> Column:
+        figures = {"method": F.lit(method), "n_scored": F.count("*"), "rmse": rmse(method), "mae": mae(method)}
+        return F.struct(*(figure.alias(name) for name, figure in figures.items()))
+
+    results = F.array(*map(errors_of, (model_name, "global_mean", "user_mean", "movie_mean")))
+    return rows.agg(results.alias("results")).select(F.inline("results"))
 
 
 @dataclass(frozen=True)
@@ -41,27 +44,26 @@ class OffsetModel:
         The profiles stay partitioned by user, so an iteration shuffles only partial sums per movie.
         """
         mean, n = train.overall_mean(), F.col("n_ratings")
-        surplus = F.col("rating_sum") - n * (mean or 0.0)
-        rows = train.rows.select("user_id", "movie_id", n, surplus.alias("surplus")).repartition("user_id")
-        left_for_user = F.col("surplus") - n * F.col("movie_offset")
+        surplus = (F.col("rating_sum") - n * (mean or 0.0)).alias("surplus")
+        rows = train.rows.select(*PAIR, n, surplus).where(has_ids()).repartition(shuffle_width(train.spark), "user_id")
+
+        def offset_beside(other: str, damping: float) -> Column:
+            return F.sum(F.col("surplus") - n * F.col(other)) / (F.sum(n) + damping)
 
-        def with_movie_offsets(movies: DataFrame) -> DataFrame:
-            return lookup(rows, movies, "movie_id", "inner", train.n_movies)
+        movie_offset = offset_beside("user_offset", movie_damping).alias("movie_offset")
+        user_offset = offset_beside("movie_offset", user_damping).alias("user_offset")
 
-        def movie_offsets(explained: DataFrame) -> DataFrame:
-            offset = F.sum(F.col("surplus") - n * F.col("user_offset")) / (F.sum(n) + movie_damping)
-            return explained.groupBy("movie_id").agg(offset.alias("movie_offset"))
+        def user_offsets(movies: DataFrame) -> DataFrame:
+            return lookup(rows, movies, "movie_id", "inner", train.n_movies).groupBy("user_id").agg(user_offset)
 
         def step(movies: DataFrame) -> DataFrame:
-            user = Window.partitionBy("user_id")
-            offset = F.sum(left_for_user).over(user) / (F.sum(n).over(user) + user_damping)
-            return movie_offsets(with_movie_offsets(movies).withColumn("user_offset", offset))
+            explained = rows.join(user_offsets(movies).hint("shuffle_hash"), "user_id")
+            return explained.groupBy("movie_id").agg(movie_offset)
 
-        movies = movie_offsets(rows.withColumn("user_offset", F.lit(0.0)))
+        movies = rows.withColumn("user_offset", F.lit(0.0)).groupBy("movie_id").agg(movie_offset)
         movies = repeat(step, movies, n_iterations - 1) if n_iterations > 1 else movies
-        user_offset = (F.sum(left_for_user) / (F.sum(n) + user_damping)).alias("user_offset")
-        users = with_movie_offsets(movies).groupBy("user_id").agg(user_offset)
-        return cls(mean, Sized(rows=users, n_rows=train.n_users), Sized(rows=movies, n_rows=train.n_movies))
+        users = Sized(rows=user_offsets(movies), n_rows=train.n_users)
+        return cls(mean, users, Sized(rows=movies, n_rows=train.n_movies))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Every row with a ``predicted_rating``. Unknown users and movies have no offset."""

@@ -15,8 +15,9 @@ from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import PAIR, clip, damped_mean
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import prediction_sums
-from stardelta.operators.profiles import PROFILE_COLUMNS, Sized, mean_rating
+from stardelta.operators.profiles import PROFILE_COLUMNS, mean_rating
 from stardelta.operators.relational import lookup
+from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import store
 
 MOVIE_DAMPING = 5

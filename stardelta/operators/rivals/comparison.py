@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import PAIR
 from stardelta.operators.deviation import DeviationModel
-from stardelta.operators.evaluation import measure_quality
-from stardelta.operators.factors import FactorModel
-from stardelta.operators.item_neighbours import RANKING_DECIMALS, predict_item_based
+from stardelta.operators.evaluation.measures import measure_quality
 from stardelta.operators.prediction import predict_pairs
-from stardelta.operators.profiles import Profiles, Sized
-from stardelta.operators.relational import lookup
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.rivals.factors import FactorModel
+from stardelta.operators.rivals.item_neighbours import RANKING_DECIMALS, predict_item_based
+from stardelta.operators.rivals.user_neighbours import predict_user_based
 from stardelta.operators.sampling import Holdout
-from stardelta.operators.user_neighbours import predict_user_based
+from stardelta.operators.sized import Sized
 
 # Learns from profiles and returns a ``predicted_rating`` for those of the pairs that it can predict.
 Method = Callable[[Profiles, Sized], DataFrame]
@@ -37,5 +37,4 @@ def compare_methods(holdout: Holdout, methods: Mapping[str, Method] = METHODS, k
         for name, method in methods.items()
     )
     test_ratings = holdout.test_ratings.withColumn("method", F.explode(F.lit(list(methods))))
-    scored = lookup(test_ratings, reduce(DataFrame.unionByName, predictions), ["method", *PAIR])
-    return measure_quality(scored, [k], by=["method"])
+    return measure_quality(test_ratings, reduce(DataFrame.unionByName, predictions), [k], by=["method"])

@@ -11,12 +11,14 @@ from stardelta.functions.hashing import bucket_limit
 from stardelta.functions.metrics import or_zero, rmse
 from stardelta.functions.ratings import PAIR
 from stardelta.limits import Limits
-from stardelta.operators.factors import FactorModel, FactorSettings
-from stardelta.operators.profiles import Profiles, Sized
+from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import top_per_group
+from stardelta.operators.rivals.factors import FactorModel, FactorSettings
 from stardelta.operators.sampling import SEED, TRAIN_SHARE, bucketed_profiles, with_bucket
-from stardelta.operators.sparse import Arrays, best_per_row, locate, row_batches
-from stardelta.operators.tiles import Grid, parts_for, to_matrix
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.grid import Grid, parts_for
+from stardelta.operators.tiles.kernels import to_matrix
+from stardelta.operators.tiles.sparse import Arrays, locate, ranked_per_row, row_batches
 from stardelta.sources.scratch import store
 
 # A tile may compute this many products for each cell that it is allowed to hold.
@@ -99,13 +101,15 @@ def _highest_products(users: Sized, movies: DataFrame, excluded: Sized, model: F
             scores = user_vectors[batch] @ movie_vectors.T
             bounds = np.array([batch.start, batch.stop]) * len(movie_ids)
             scores.flat[barred_cells[slice(*barred_cells.searchsorted(bounds))] - bounds[0]] = -np.inf
-            at = best_per_row(scores, n)
-            yield {"user_id": user_ids[batch][at[0]], "movie_id": movie_ids[at[1]], "score": scores[at]}
+            *at, ranks = ranked_per_row(scores, n)
+            yield {"user_id": user_ids[batch][at[0]], "rank": ranks, "movie_id": movie_ids[at[1]], "score": scores[*at]}
 
-    min_tiles = parts_for(users.n_rows * model.n_movies, PRODUCTS_PER_CELL * Limits.of(users.spark).tile_cells)
+    n_tiles = parts_for(users.n_rows * model.n_movies, PRODUCTS_PER_CELL * Limits.of(users.spark).tile_cells)
     cells = model.n_movies * model.settings[0].n_factors
-    grid = Grid.plan(users.spark, n * users.n_rows + excluded.n_rows, cells, min_tiles=min_tiles)
+    user_rows = users.n_rows + excluded.n_rows
+    grid = Grid.plan(users.spark, user_rows, cells, result_rows=n * users.n_rows, min_tiles=n_tiles)
     barred_pairs = grid.in_own_stripe(excluded.rows.select(*PAIR), "movie_id")
     user_side = grid.in_every_stripe(users.rows).unionByName(barred_pairs, allowMissingColumns=True)
-    found = grid.run(best, "user_id long, movie_id long, score double", user_side, grid.in_own_stripe(movies, "movie_id"))
-    return top_per_group(found, ["user_id"], [F.desc("score"), "movie_id"], n).select("user_id", "rank", "movie_id", "score")
+    schema = "user_id long, rank int, movie_id long, score double"
+    found = grid.run(best, schema, user_side, grid.in_own_stripe(movies, "movie_id"))
+    return found if grid.n_stripes == 1 else top_per_group(found, ["user_id"], [F.desc("score"), "movie_id"], n)

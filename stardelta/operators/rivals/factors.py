@@ -25,8 +25,9 @@ from stardelta.operators.iteration import repeat
 from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import copies, lookup
 from stardelta.operators.sampling import SEED
-from stardelta.operators.sparse import Arrays, locate
-from stardelta.operators.tiles import run_tiles, tiles_for, to_arrays, to_matrix
+from stardelta.operators.tiles.grid import tiles_for
+from stardelta.operators.tiles.kernels import run_tiles, to_arrays, to_matrix
+from stardelta.operators.tiles.sparse import Arrays, locate
 from stardelta.sources import files
 from stardelta.sources.scratch import store
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import PAIR
-from stardelta.operators.co_rating import CELL, co_rating_sums, mirror, sized_cells
-from stardelta.operators.pair_scoring import strongest_sources
-from stardelta.operators.profiles import Profiles, Sized, mean_rating
+from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.co_rating import CELL, co_rating_sums, mirror, sized_cells
+from stardelta.operators.tiles.pair_scoring import strongest_sources
 
 # Similarities are ranked at this many decimals, so that rounding noise cannot decide a tie.
 RANKING_DECIMALS = 9

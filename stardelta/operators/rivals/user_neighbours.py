@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import PAIR, clip
-from stardelta.operators.profiles import Profiles, Sized, mean_rating
+from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
-from stardelta.operators.sparse import Arrays, best_per_row
-from stardelta.operators.user_circles import UserVectors, compare_in_circles
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.circles import UserVectors, compare_in_circles
+from stardelta.operators.tiles.sparse import Arrays, best_per_row
 from stardelta.sources.scratch import store
 
 N_SIGNS = 2

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import part_of
 from stardelta.limits import Limits
-from stardelta.operators.profiles import Profiles, Sized
-from stardelta.operators.relational import lookup
-from stardelta.operators.sparse import Arrays, Sparse, locate, multiply
-from stardelta.operators.tiles import pack, parts_for, run_tiles, tiles_for, to_arrays
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.relational import lookup, shuffle_width
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.grid import tiles_for
+from stardelta.operators.tiles.kernels import pack, run_tiles, to_arrays
+from stardelta.operators.tiles.sparse import Arrays, Sparse, locate, multiply
 from stardelta.sources.scratch import store_measured
 
 # Crowds are cut into parts of this share of the limit, which leaves room for uneven hashing.
@@ -65,10 +67,11 @@ def compare_in_circles(
     limits = Limits.of(vectors.spark)
     members, sizes = store_measured(members, load=F.sum("length"), n_rows=F.count("*"), n_signs=F.max(F.size("signs")))
     members = _divide_crowds(members, sizes["n_signs"] or 0, max_size)
-    n_tiles = tiles_for(vectors.spark, max((sizes["load"] or 0) / limits.tile_cells, sizes["n_rows"] / limits.tile_rows))
+    load = max((sizes["load"] or 0) / limits.tile_cells, sizes["n_rows"] / limits.tile_rows)
+    n_tiles = tiles_for(vectors.spark, load)
     members = members.withColumn("tile", part_of(n_tiles, "movie_id", "circle")).drop("signs")
-    block = part_of(parts_for(vectors.n_movies, limits.block_movies), "movie_id").alias("block")
-    packed = pack(vectors.rows, ["user_id", block], ["movie_id", "value"]).drop("block")
+    by_user = vectors.rows.repartition(shuffle_width(vectors.spark), "user_id").sortWithinPartitions("user_id")
+    packed = pack(by_user, ["user_id"])
     sent = lookup(members.select("user_id", "tile").distinct(), packed, "user_id", "inner")
 
     def kernel(member_side: pa.Table, vector_side: pa.Table) -> Iterator[Arrays]:

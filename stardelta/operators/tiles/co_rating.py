@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import part_of
 from stardelta.limits import Limits
-from stardelta.operators.profiles import Profiles, Sized
-from stardelta.operators.sparse import Arrays, Sparse, Sums, multiply
-from stardelta.operators.tiles import busy_tiles, parts_for, run_tiles, spread, to_arrays
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.grid import parts_for, spread, tiles_for
+from stardelta.operators.tiles.kernels import run_tiles, to_arrays
+from stardelta.operators.tiles.sparse import Arrays, Sparse, Sums, multiply
 
 CELL = ["movie_i", "movie_j"]
 
@@ -69,14 +71,16 @@ def _block_pairs(n_blocks: int) -> int:
 
 
 def _plan(profiles: Profiles) -> tuple[int, int]:
-    """Blocks and shards. Idle cores get more blocks, since more shards would mean more cells to add up."""
+    """Blocks and shards. A job of one shard uses idle cores for more blocks, which leaves no cells to add up."""
     limits = Limits.of(profiles.spark)
     n_blocks = parts_for(profiles.n_movies, limits.block_movies)
     n_shards = parts_for(profiles.n_rows * min(1, 2 / n_blocks), limits.tile_rows)
-    wanted = busy_tiles(profiles.spark, profiles.n_rows / limits.tile_rows, profiles.n_scenarios)
-    while _block_pairs(n_blocks + 1) * n_shards <= wanted:
+    n_tiles = tiles_for(profiles.spark, profiles.n_rows / limits.tile_rows, profiles.n_scenarios)
+    if n_shards > 1:
+        return n_blocks, max(n_shards, n_tiles // _block_pairs(n_blocks))
+    while _block_pairs(n_blocks + 1) <= n_tiles:
         n_blocks += 1
-    return n_blocks, n_shards
+    return n_blocks, 1
 
 
 def _tile_sums(table: pa.Table, sums: Sums, signed: Collection[str]) -> Iterator[Arrays]:

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import PAIR
-from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles, Sized
-from stardelta.operators.sparse import Arrays, Sparse, locate, position_in_group
-from stardelta.operators.tiles import Grid, pack, spread, to_arrays
+from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles
+from stardelta.operators.sized import Sized
+from stardelta.operators.tiles.grid import Grid, spread
+from stardelta.operators.tiles.kernels import pack, to_arrays
+from stardelta.operators.tiles.sparse import Arrays, Sparse, locate, position_in_group
 
 
 class _Sources(NamedTuple):
@@ -67,15 +69,17 @@ def strongest_sources(
     return _score(profiles, matrix, pairs, finish, ", ".join([fields, *cell_fields]))
 
 
-def _score(profiles: Profiles, matrix: Sized, pairs: Sized, finish: Callable[[_Sources], Arrays], fields: str) -> DataFrame:
+def _score(
+    profiles: Profiles, matrix: Sized, pairs: Sized, finish: Callable[[_Sources], Arrays], fields: str
+) -> DataFrame:
+    """Run ``finish`` on the sources of all pairs; it returns the pair and the given result ``fields``."""
     by = profiles.by
-    grid = Grid.plan(profiles.spark, profiles.n_rows + pairs.n_rows, matrix.n_rows, profiles.n_scenarios)
+    grid = Grid.plan(profiles.spark, profiles.n_rows + pairs.n_rows, matrix.n_rows, n_scenarios=profiles.n_scenarios)
     # A pair travels as a profile row without ratings.
     asked = pairs.rows.select(*by, *PAIR, F.lit(0).alias("n_ratings"), F.lit(0.0).alias("rating_sum"))
     asked = grid.in_own_stripe(asked, "movie_id")
     rated = spread(profiles.rows.select(*by, *PROFILE_COLUMNS), asked, [*by, "user_id"], "stripe", grid.n_stripes)
-    values = matrix.rows.drop("scenario", "movie_j").columns
-    cells = pack(grid.in_own_stripe(matrix.rows, "movie_i"), [*by, "stripe", "movie_j"], values)
+    cells = pack(grid.in_own_stripe(matrix.rows, "movie_i"), [*by, "stripe"])
 
     def kernel(user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
         return map(finish, _find_sources(to_arrays(user_side), to_arrays(movie_side)))
@@ -87,15 +91,14 @@ def _find_sources(rows: Arrays, cell_rows: Arrays) -> Iterator[_Sources]:
     is_rated = rows["n_ratings"] > 0
     rated = Sparse.of({name: column[is_rated] for name, column in rows.items()}, "user_id", "movie_id")
     cells = Sparse.of(cell_rows, "movie_j", "movie_i")
-    width = len(cells.column_ids)
-    cell_index = pd.Index(cells.rows * width + cells.columns)
+    find_cells = cells.finder()
     cell_row = locate(cells.row_ids, rated.column_ids)[rated.columns]
     users = locate(rated.row_ids, rows["user_id"][~is_rated])
     targets = locate(cells.column_ids, rows["movie_id"][~is_rated])
     known = (users >= 0) & (targets >= 0)
     users, targets = users[known], targets[known]
     for asked, entries in rated.entry_batches(users):
-        found = cell_index.get_indexer(cell_row[entries] * width + targets[asked])
+        found = find_cells(cell_row[entries], targets[asked])
         asked, entries, found = asked[found >= 0], entries[found >= 0], found[found >= 0]
         owners, answered = pd.factorize(asked)
         yield _Sources(

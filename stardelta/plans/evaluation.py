@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.metrics import as_reported, coverage_and_rmse, mae, or_zero
-from stardelta.operators import evaluation, uncertainty
 from stardelta.operators.catalogue import recommend
+from stardelta.operators.evaluation import measures, uncertainty
 from stardelta.operators.prediction import predict_pairs
 from stardelta.plans.definitions import ERRORS, MOVIE_GENRES, WITH_HOLDOUT, lists_of, precision_recall_of
 from stardelta.plans.inputs import holdout_model, scored_holdout
@@ -52,8 +52,8 @@ def rmse_confidence_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def precision_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall at several list lengths when each user's held-out movies are ranked."""
-    _, scored = scored_holdout(spark, tables_dir)
-    return evaluation.precision_recall_by_length(scored, LIST_LENGTHS)
+    holdout, model = holdout_model(spark, tables_dir)
+    return measures.precision_recall_by_length(holdout.test_ratings, predict_pairs(model, holdout.test), LIST_LENGTHS)
 
 
 PRECISION_RECALL_AT_K_SQL = WITH_HOLDOUT + " UNION ALL ".join(
@@ -64,7 +64,7 @@ PRECISION_RECALL_AT_K_SQL = WITH_HOLDOUT + " UNION ALL ".join(
 def precision_recall_all_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the real top-ten lists, which compete against the whole catalogue."""
     holdout, model = holdout_model(spark, tables_dir)
-    return evaluation.precision_recall_of_lists(recommend(model), holdout.test_ratings)
+    return measures.precision_recall_of_lists(recommend(model), holdout.test_ratings)
 
 
 PRECISION_RECALL_ALL_UNSEEN_SQL = f"""{WITH_HOLDOUT},
@@ -82,7 +82,7 @@ FROM users WHERE liked > 0"""
 def ranking_quality_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each user, how well the predictions order their held-out movies."""
     holdout, model = holdout_model(spark, tables_dir)
-    return evaluation.ranking_quality(holdout.pairs_beside(predict_pairs(model, holdout.test)))
+    return measures.ranking_quality(holdout.pairs_beside(predict_pairs(model, holdout.test)))
 
 
 RANKING_QUALITY_PER_USER_SQL = f"""{WITH_HOLDOUT},
@@ -100,7 +100,7 @@ FROM placed GROUP BY 1"""
 def rating_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ratings counted by actual and predicted stars: the table behind a heat map."""
     _, scored = scored_holdout(spark, tables_dir)
-    return evaluation.star_confusion(scored)
+    return measures.star_confusion(scored)
 
 
 RATING_HEATMAP_SQL = f"""{WITH_HOLDOUT}
@@ -114,7 +114,7 @@ FROM (
 def holdout_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The held-out pairs that the error figure silently omits, each with the reason."""
     holdout, model = holdout_model(spark, tables_dir)
-    return evaluation.coverage_gaps(holdout, predict_pairs(model, holdout.test))
+    return measures.coverage_gaps(holdout, predict_pairs(model, holdout.test))
 
 
 HOLDOUT_COVERAGE_GAPS_SQL = f"""{WITH_HOLDOUT}
@@ -131,7 +131,7 @@ GROUP BY ALL"""
 def error_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error and coverage by how active the user and how popular the movie is."""
     holdout, scored = scored_holdout(spark, tables_dir)
-    return evaluation.errors_by_activity(scored, holdout.train)
+    return measures.errors_by_activity(scored, holdout.train)
 
 
 _BAND = "list_max([1::BIGINT << bits FOR bits IN range(0, 62, 2) IF 1::BIGINT << bits <= n]) AS band"
@@ -146,7 +146,7 @@ GROUP BY 1, 2"""
 def error_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error, coverage and bias by genre."""
     _, scored = scored_holdout(spark, tables_dir)
-    return evaluation.errors_by_genre(scored, read_table(spark, tables_dir, "movies"))
+    return measures.errors_by_genre(scored, read_table(spark, tables_dir, "movies"))
 
 
 ERROR_BY_GENRE_SQL = f"""{WITH_HOLDOUT}
@@ -158,7 +158,7 @@ FROM scored LEFT JOIN {MOVIE_GENRES} g USING (movie_id) GROUP BY 1"""
 def error_by_viewer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error and coverage by gender and age group, with subtotals: does the model serve all audiences alike?"""
     _, scored = scored_holdout(spark, tables_dir)
-    return evaluation.errors_by_segment(scored, read_table(spark, tables_dir, "viewers"))
+    return measures.errors_by_segment(scored, read_table(spark, tables_dir, "viewers"))
 
 
 ERROR_BY_VIEWER_SEGMENT_SQL = f"""{WITH_HOLDOUT},

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stardelta.operators import experiments
+from stardelta.operators.evaluation import experiments
 from stardelta.plans.definitions import ERRORS, WITH_HOLDOUT, bucket, matrix_of, scored_of
 from stardelta.plans.inputs import standard_holdout
 from stardelta.sources.tables import read_valid_ratings

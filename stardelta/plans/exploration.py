@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stardelta.operators import audiences, statistics
 from stardelta.operators.changes import gives_rating, reduce_history
-from stardelta.operators.components import find_components
+from stardelta.operators.insights import audiences, statistics
+from stardelta.operators.insights.components import find_components
 from stardelta.operators.sampling import in_sample, label_sides, split
 from stardelta.plans.definitions import WITH_ALL_RATINGS, WITH_HOLDOUT, bucket
 from stardelta.plans.inputs import all_profiles

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.labels import genre_list
 from stardelta.operators import catalogue, recommendation
-from stardelta.plans.definitions import MOVIE_GENRES, WITH_ALL_RATINGS, WITH_HOLDOUT, lists_of, predictions_of, unseen_of
+from stardelta.plans.definitions import (
+    MOVIE_GENRES,
+    WITH_ALL_RATINGS,
+    WITH_HOLDOUT,
+    lists_of,
+    predictions_of,
+    unseen_of,
+)
 from stardelta.plans.inputs import full_model, holdout_model, standard_holdout
 from stardelta.sources.tables import read_table
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stardelta.functions.metrics import as_reported
-from stardelta.operators import baselines, factor_search, item_neighbours, user_neighbours
-from stardelta.operators.blending import predict_blended
-from stardelta.operators.comparison import DEVIATION_METHOD, compare_methods
-from stardelta.operators.factors import FactorModel, FactorSettings
+from stardelta.operators.rivals import baselines, factor_search, item_neighbours, user_neighbours
+from stardelta.operators.rivals.blending import predict_blended
+from stardelta.operators.rivals.comparison import DEVIATION_METHOD, compare_methods
+from stardelta.operators.rivals.factors import FactorModel, FactorSettings
 from stardelta.plans.definitions import WITH_HOLDOUT, clipped
 from stardelta.plans.inputs import all_profiles, holdout_model, scored_holdout, standard_holdout
 from stardelta.sources.scratch import scratch_path

@@ -5,12 +5,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stardelta.operators import matrix_reports
 from stardelta.operators.deviation import DeviationModel
-from stardelta.operators.experiments import FRACTIONS, sweep_fractions
+from stardelta.operators.evaluation.experiments import FRACTIONS, sweep_fractions
+from stardelta.operators.insights import matrix_reports
 from stardelta.operators.sampling import split
 from stardelta.plans.definitions import WITH_ALL_RATINGS, WITH_HOLDOUT, bucket, matrix_of
-from stardelta.plans.inputs import all_profiles, full_model
+from stardelta.plans.inputs import full_model
 from stardelta.sources import files
 from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_valid_ratings
@@ -82,7 +82,7 @@ FROM shifts GROUP BY 1"""
 
 def movie_scores_from_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One score per movie that, unlike its mean rating, is corrected for how generous its raters are."""
-    return matrix_reports.score_movies(all_profiles(spark, tables_dir))
+    return matrix_reports.score_movies(DeviationModel.fit(read_valid_ratings(spark, tables_dir)))
 
 
 _SCORE_STEPS = ",".join(

@@ -1,8 +1,6 @@
 """The rating service's Parquet tables, each stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stardelta.functions.ratings import is_valid_rating
 
@@ -23,9 +21,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with the columns and types of ``SCHEMAS``; nothing is cleaned."""
-    table = spark.read.parquet(f"{folder}/{name}.parquet")
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+    """One table with the columns and types of ``SCHEMAS``. Narrower numbers are widened; nothing is cleaned."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_valid_ratings(spark: SparkSession, folder: str) -> DataFrame:

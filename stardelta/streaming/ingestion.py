@@ -7,9 +7,9 @@ from stardelta.functions.ratings import PAIR
 from stardelta.jobs.ingest import ACCEPTED, RatingIntake, classify_lines
 from stardelta.jobs.upkeep import CurrentModel
 from stardelta.jobs.upserts import CurrentRatings
-from stardelta.operators.co_rating import CELL
 from stardelta.operators.deviation import deviation
 from stardelta.operators.profiles import mean_rating
+from stardelta.operators.tiles.co_rating import CELL
 from stardelta.sources.versioned import VersionedTable
 from stardelta.streaming.job import StreamingJob
 
