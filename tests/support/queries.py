@@ -1,0 +1,27 @@
+"""Finding the ready-made queries and their SQL definitions."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+import stardelta.plans
+
+SHARED_MODULES = ("definitions", "inputs")
+
+
+def all_queries() -> list[Callable]:
+    """Every public function of the query modules."""
+    names = (found.name for found in pkgutil.iter_modules(stardelta.plans.__path__))
+    modules = [importlib.import_module(f"stardelta.plans.{name}") for name in names if name not in SHARED_MODULES]
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
+def definition_of(query: Callable) -> str | None:
+    """The SQL that stands beside a query, if its result can be stated exactly."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

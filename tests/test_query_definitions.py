@@ -1,0 +1,37 @@
+"""Every query with a SQL definition returns what that SQL returns: on ordinary, odd and empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+from tests.support.compare import assert_same_rows, run_sql
+from tests.support.queries import all_queries, definition_of
+
+DEFINED_QUERIES = [query for query in all_queries() if definition_of(query)]
+SESSION_FOR = {"small_tables": "spark", "odd_tables": "tight_spark", "empty_tables": "spark"}
+
+
+@pytest.fixture(scope="module")
+def results(request) -> Iterator[dict[tuple, Future]]:
+    """The results of the selected cases. A tiny query leaves most cores idle, so several run side by side."""
+
+    def run(query, spark, tables_dir):
+        return query(spark, tables_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(max_workers=5), {}
+    for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+        query, tables = case["query"], case["tables"]
+        spark, tables_dir = request.getfixturevalue(SESSION_FOR[tables]), request.getfixturevalue(tables)
+        futures[query, tables] = pool.submit(run, query, spark, tables_dir)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SESSION_FOR)
+@pytest.mark.parametrize("query", DEFINED_QUERIES)
+def test_query_matches_its_definition(request, results, query, tables):
+    actual = results[query, tables].result()
+    expected = run_sql(request.getfixturevalue(tables), definition_of(query))
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
