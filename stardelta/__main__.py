@@ -1,46 +1,6 @@
-"""Command line of the batch run: ``python -m stardelta --data-dir data --results-dir results``."""
-
-import argparse
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
-
-from stardelta.jobs.recommend import RunSettings, run_on_folder
-
-
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """The folders, the master and the fields of ``RunSettings``."""
-    defaults = RunSettings()
-    parser = argparse.ArgumentParser(
-        prog="stardelta",
-        description="Train the deviation model on a folder of ratings and publish recommendations.",
-        formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-    )
-    parser.add_argument("--data-dir", required=True, help="folder with ratings and movies, as .dat or .csv")
-    parser.add_argument("--results-dir", required=True, help="folder for lists, metrics and finished stages")
-    parser.add_argument("--top-n", type=int, default=defaults.top_n, help="movies per user")
-    parser.add_argument("--skip-sweep", action="store_true", help="do not time the matrix on fractions of the data")
-    parser.add_argument("--train-share", type=float, default=defaults.train_share, help="share of pairs to train on")
-    parser.add_argument("--seed", type=int, default=defaults.seed, help="seed of the split")
-    parser.add_argument("--sample-user", type=int, default=defaults.sample_user, help="user whose list is logged")
-    parser.add_argument("--master", help="Spark master URL, if Spark's own settings should not decide")
-    return parser.parse_args(argv)
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job; a missing input ends the process with a one-line message."""
-    arguments = vars(parse_arguments(argv))
-    data_dir, results_dir, master = (arguments.pop(name) for name in ("data_dir", "results_dir", "master"))
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("stardelta").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("stardelta")
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    try:
-        run_on_folder(spark, data_dir, results_dir, RunSettings(**arguments))
-    except FileNotFoundError as missing:
-        raise SystemExit(f"stardelta: {missing}") from missing
+"""Entry point for ``python -m stardelta`` and for ``spark-submit``."""
 
+from stardelta.cli import main
 
 if __name__ == "__main__":
     main()

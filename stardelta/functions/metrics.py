@@ -1,4 +1,8 @@
-"""Aggregates over rows that hold a ``rating`` and a prediction, which is null where there is none."""
+"""Errors of predictions, which are null where a model has none.
+
+Some expressions take single ratings, with a ``rating``. Others take one row per user and movie,
+with the ``n_ratings``, ``rating_sum`` and ``scatter`` of that pair's ratings.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,24 +10,40 @@ from pyspark.sql import functions as F
 REPORTED_DECIMALS = 4
 
 
+def is_predicted() -> Column:
+    """True where the model has an answer."""
+    return F.col("predicted_rating").isNotNull()
+
+
 def error(prediction: str = "predicted_rating") -> Column:
-    """Rating minus prediction, for one row."""
+    """A single rating minus its prediction."""
     return F.col("rating") - F.col(prediction)
 
 
 def rmse(prediction: str = "predicted_rating") -> Column:
-    """Root mean squared error over the predicted rows; null if there are none."""
-    return F.sqrt(F.avg(error(prediction) * error(prediction)))
+    """Root mean squared error over the predicted single ratings; null if there are none."""
+    return F.sqrt(F.avg(error(prediction) ** 2))
 
 
 def mae(prediction: str = "predicted_rating") -> Column:
-    """Mean absolute error over the predicted rows; null if there are none."""
+    """Mean absolute error over the predicted single ratings; null if there are none."""
     return F.avg(F.abs(error(prediction)))
 
 
-def coverage_and_rmse(prediction: str = "predicted_rating") -> list[Column]:
-    """``n_test``, ``n_covered`` and ``rmse``: an error figure says little without the rows it leaves out."""
-    return [F.count("*").alias("n_test"), F.count(prediction).alias("n_covered"), rmse(prediction).alias("rmse")]
+def pair_squared_error() -> Column:
+    """The sum of a pair's squared errors: the scatter of its ratings plus, for each, the squared error of the mean."""
+    n_ratings = F.col("n_ratings")
+    return F.col("scatter") + n_ratings * (F.col("rating_sum") / n_ratings - F.col("predicted_rating")) ** 2
+
+
+def coverage_and_rmse() -> list[Column]:
+    """``n_test``, ``n_covered`` and ``rmse`` over pairs: an error says little without the ratings it leaves out."""
+    n_covered = F.sum(F.when(is_predicted(), F.col("n_ratings")))
+    return [
+        or_zero(F.sum("n_ratings")).alias("n_test"),
+        or_zero(n_covered).alias("n_covered"),
+        F.sqrt(F.sum(pair_squared_error()) / n_covered).alias("rmse"),
+    ]
 
 
 def or_zero(value: Column | str) -> Column:

@@ -8,7 +8,9 @@ MIN_RATING = 0.5
 MAX_RATING = 5.0
 LIKED_FROM = 3.5
 
+# The key of a rating, and of a cell in a movie-by-movie matrix.
 PAIR = ["user_id", "movie_id"]
+CELL = ["movie_i", "movie_j"]
 
 
 def has_ids() -> Column:

@@ -18,7 +18,7 @@ from stardelta.operators.deviation import DeviationModel, deviation_cells
 from stardelta.operators.evaluation.experiments import sweep_fractions
 from stardelta.operators.evaluation.measures import measure_quality
 from stardelta.operators.prediction import predict_pairs
-from stardelta.operators.profiles import Profiles, tally
+from stardelta.operators.profiles import Profiles, tally_for_testing
 from stardelta.operators.recommendation import with_titles
 from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, label_sides
 from stardelta.sources import files
@@ -45,6 +45,8 @@ class RunSettings:
     def __post_init__(self):
         if self.top_n < 1:
             raise ValueError(f"Lists need a length of at least 1, got {self.top_n}")
+        if not 0 < self.train_share <= 1:
+            raise ValueError(f"The share to train on must be above 0 and at most 1, got {self.train_share}")
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,9 @@ class RunResult:
     metrics: DataFrame
 
 
-def run_on_folder(spark: SparkSession, data_dir: str, results_dir: str, settings: RunSettings = RunSettings()) -> RunResult:
+def run_on_folder(
+    spark: SparkSession, data_dir: str, results_dir: str, settings: RunSettings = RunSettings()
+) -> RunResult:
     """The whole run on a folder of text exports.
 
     Raises:
@@ -82,7 +86,8 @@ def train(ratings: DataFrame, results_dir: str, settings: RunSettings = RunSetti
     stages = Stages(ratings.sparkSession, f"{results_dir}/stages", recipe)
     split = stages.get("split", lambda: label_sides(valid, *split_settings))
     log.info("Read %d ratings, of which %d are valid", recipe["ratings"]["n_rows"], split.table.n_rows)
-    profiles = stages.get("profiles", lambda: label_sides(tally(split.table.rows), *split_settings), Profiles)
+    pairs = tally_for_testing(split.table.rows)
+    profiles = stages.get("profiles", lambda: label_sides(pairs, *split_settings), Profiles)
     holdout = Holdout.divide(profiles.table, split.table.rows, F.col("side") == "train")
     matrix = stages.get("matrix", lambda: deviation_cells(holdout.train))
     log.info("%s the matrix of %d movie pairs", "Reused" if matrix.reused else "Built", matrix.table.n_rows)
@@ -109,8 +114,7 @@ def run(ratings: DataFrame, movies: DataFrame, results_dir: str, settings: RunSe
 
 
 def _evaluate(training: Training) -> DataFrame:
-    holdout = training.holdout
-    quality = measure_quality(holdout.test_ratings, predict_pairs(training.model, holdout.test))
+    quality = measure_quality(predict_pairs(training.model, training.holdout.test))
     train_size = (training.split.table.n_rows - F.col("n_test")).alias("train_size")
     metrics = quality.select(train_size, F.col("n_test").alias("test_size"), *QUALITY_MEASURES)
     return metrics.withColumns(as_reported(*QUALITY_MEASURES))
@@ -122,4 +126,5 @@ def _sweep(training: Training, settings: RunSettings) -> list[dict]:
 
 def _log_list(lists: DataFrame, settings: RunSettings) -> None:
     for pick in lists.where(F.col("user_id") == settings.sample_user).orderBy("rank").toLocalIterator():
-        log.info("User %d, rank %d: %s (%.2f)", pick.user_id, pick.rank, pick.title or pick.movie_id, pick.predicted_rating)
+        movie = pick.title or f"movie {pick.movie_id}"
+        log.info("User %d, rank %d: %s (%.2f)", pick.user_id, pick.rank, movie, pick.predicted_rating)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.metrics import or_zero
-from stardelta.functions.ratings import is_valid_rating
+from stardelta.functions.ratings import CELL, is_valid_rating
 from stardelta.jobs.upserts import INITIAL_BATCH, CurrentRatings
 from stardelta.operators.changes import event_versions, gives_rating, standing_ratings
 from stardelta.operators.deviation import (
@@ -23,7 +23,6 @@ from stardelta.operators.deviation import (
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import lookup, of_users
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.co_rating import CELL
 from stardelta.sources.scratch import short_lived_scratch, store
 from stardelta.sources.tables import SCHEMAS
 from stardelta.sources.versioned import VersionedTable
@@ -46,6 +45,10 @@ class StoredMatrix(VersionedTable):
             with short_lived_scratch(self.spark):
                 self.append(cell_changes(before, after), batch)
 
+    def cells(self) -> Sized:
+        """The present cells. Their number is at most that of the stored rows, which Parquet tells without reading."""
+        return Sized(rows=self.read(), n_rows=self.read_unmerged().count())
+
     def report(self, batch: str) -> DataFrame:
         """The cells that the latest batch changed, with their cardinality before and their values now."""
         changed = self.read_batch(batch).select(*CELL, F.col("cardinality").alias("gained"))
@@ -64,7 +67,8 @@ class HistoryModel:
 
     def start_from(self, ratings: DataFrame) -> None:
         """Store the valid ratings and train on them."""
-        self.ratings.replace(ratings.where(is_valid_rating()).withColumn("event_id", F.lit(None).cast("long")), INITIAL_BATCH)
+        valid = ratings.where(is_valid_rating())
+        self.ratings.replace(valid.withColumn("event_id", F.lit(None).cast("long")), INITIAL_BATCH)
         self.matrix.start_from(self.ratings.read())
 
     def add_events(self, events: DataFrame, batch: str) -> None:
@@ -93,7 +97,7 @@ class HistoryModel:
     def model(self, users: DataFrame | None = None) -> DeviationModel:
         """The present model, with the profiles of all users or only of the given ones."""
         ratings = self.ratings.read() if users is None else of_users(self.ratings.read(), users)
-        return DeviationModel(Profiles.of(ratings), Sized.store(self.matrix.read()))
+        return DeviationModel(Profiles.of(ratings), self.matrix.cells())
 
 
 class CurrentModel:

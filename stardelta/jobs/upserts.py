@@ -17,6 +17,7 @@ from stardelta.sources.tables import SCHEMAS
 from stardelta.sources.versioned import VersionedTable
 
 INITIAL_BATCH = "initial"
+SET_ASIDE_SCHEMA = f"{SCHEMAS['rating_feed']}, reason string"
 
 
 class CurrentRatings:
@@ -28,7 +29,7 @@ class CurrentRatings:
 
     def __init__(self, spark: SparkSession, path: str):
         self.versions = VersionedTable(spark, f"{path}/versions", VERSIONS_SCHEMA, newest_versions)
-        self.set_aside = VersionedTable(spark, f"{path}/set_aside", f"{SCHEMAS['rating_feed']}, reason string", DataFrame.distinct)
+        self.set_aside = VersionedTable(spark, f"{path}/set_aside", SET_ASIDE_SCHEMA, lambda events: events.distinct())
 
     def start_from(self, ratings: DataFrame) -> None:
         """Fill a new table with the latest valid rating of each pair in a history."""
@@ -84,8 +85,10 @@ class StoredLists:
     @staticmethod
     def _gather(lists: DataFrame) -> DataFrame:
         """One row per user, as long as their list."""
-        return lists.groupBy("user_id").agg(F.collect_list(F.struct("rank", "movie_id", "predicted_rating")).alias("picks"))
+        pick = F.struct("rank", "movie_id", "predicted_rating")
+        return lists.groupBy("user_id").agg(F.collect_list(pick).alias("picks"))
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(F.max("version").alias("version"), F.max_by("picks", "version").alias("picks"))
+        newest = F.max("version").alias("version"), F.max_by("picks", "version").alias("picks")
+        return rows.groupBy("user_id").agg(*newest)

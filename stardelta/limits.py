@@ -4,7 +4,9 @@ Each limit can be set on the session as ``spark.stardelta.<name>``. They change
 plan and the memory a task needs, never a result.
 """
 
+import math
 from dataclasses import dataclass, fields
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,11 @@ class Limits:
     broadcast_rows: int = 500_000
 
     @classmethod
-    def of(cls, spark: SparkSession) -> "Limits":
+    def of(cls, spark: SparkSession) -> Self:
         """The limits in force for a session."""
         return cls(*(int(spark.conf.get(SETTING_PREFIX + limit.name, str(limit.default))) for limit in fields(cls)))
+
+
+def parts_for(amount: float, limit: float) -> int:
+    """How many parts keep an amount within a limit per part."""
+    return max(1, math.ceil(amount / limit))

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.metrics import or_zero
-from stardelta.limits import Limits
+from stardelta.limits import Limits, parts_for
 from stardelta.operators.deviation import PREDICTION_SUMS, DeviationModel
 from stardelta.operators.profiles import PROFILE_COLUMNS
 from stardelta.operators.relational import top_per_group
-from stardelta.operators.tiles.grid import Grid, parts_for
-from stardelta.operators.tiles.kernels import pack, to_arrays
+from stardelta.operators.tiles.grid import Grid
+from stardelta.operators.tiles.kernels import to_arrays
+from stardelta.operators.tiles.packing import PACKED
 from stardelta.operators.tiles.sparse import Arrays, Sparse, locate, multiply, position_in_group, ranked_per_row
 from stardelta.sources.scratch import store_measured
 
@@ -160,7 +161,7 @@ def rank_movies(predictions: DataFrame, group: list[str], n: int) -> DataFrame:
 
 
 def _plan(model: DeviationModel, results_per_user: int = 0, min_tiles: int = 0) -> Grid:
-    profiles, n_cells = model.profiles, 2 * model.cells.n_rows
+    profiles, n_cells = model.profiles, model.matrix.n_cells
     result_rows = results_per_user * profiles.n_users
     return Grid.plan(profiles.spark, profiles.n_rows, n_cells, result_rows=result_rows, min_tiles=min_tiles)
 
@@ -169,18 +170,16 @@ def _score(
     model: DeviationModel, grid: Grid, reducer: _Reducer, schema: str, shelves: DataFrame | None = None
 ) -> DataFrame:
     """Run a reducer on the predictions of each tile. Shelves travel with the cells, as rows without any."""
-    matrix, scale = model.full_matrix().rows, model.scale
-    cell_columns = matrix.columns
-    movie_side = pack(grid.in_own_stripe(matrix, "movie_i"), ["stripe"])
+    movie_side, scale = model.matrix.in_stripes(grid), model.scale
     if shelves is not None:
-        movie_side = movie_side.unionByName(grid.in_own_stripe(shelves, "movie_id"), allowMissingColumns=True)
+        movie_side = movie_side.unionByName(grid.in_own_stripe(shelves), allowMissingColumns=True)
 
     def kernel(users: pa.Table, movies: pa.Table) -> Iterator[Arrays]:
         rated = Sparse.of(to_arrays(users), "user_id", "movie_id")
-        cells = Sparse.of(to_arrays(movies, cell_columns), "movie_j", "movie_i")
-        return reducer(_blocks(rated, cells, scale), movies.filter(movies["movie_j"].is_null()))
+        cells = Sparse.of(to_arrays(movies.select([PACKED])), "movie_j", "movie_i")
+        return reducer(_blocks(rated, cells, scale), movies.filter(movies[PACKED].is_null()))
 
-    return grid.run(kernel, schema, grid.in_every_stripe(model.profiles.rows.select(*PROFILE_COLUMNS)), movie_side)
+    return grid.run(kernel, schema, model.profiles.rows.select(*PROFILE_COLUMNS), movie_side)
 
 
 def _shelf_columns(shelved: pa.Table, movie_ids: np.ndarray) -> dict[str, np.ndarray]:

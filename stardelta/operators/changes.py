@@ -60,7 +60,9 @@ def standing_ratings(versions: DataFrame) -> DataFrame:
 def reduce_history(ratings: DataFrame) -> DataFrame:
     """Each pair's latest and first rating and its number of rows. Among equal times the higher rating is later."""
     version = F.struct("rated_at", "rating")
-    pairs = ratings.groupBy(*PAIR).agg(F.max(version).alias("last"), F.min(version).alias("first"), F.count("*").alias("n_rows"))
+    pairs = ratings.groupBy(*PAIR).agg(
+        F.max(version).alias("last"), F.min(version).alias("first"), F.count("*").alias("n_rows")
+    )
     return pairs.select(*PAIR, "last.rating", "last.rated_at", "n_rows", F.col("first.rating").alias("first_rating"))
 
 
@@ -69,7 +71,8 @@ def upsert_edition(movies: DataFrame, edition: DataFrame) -> DataFrame:
 
     ``edition`` has a ``line_id``; an id's last line sets both title and genres, even to null.
     """
-    old = movies.select("movie_id", F.struct(*(empty_to_null(F.col(name)).alias(name) for name in MOVIE_FIELDS)).alias("old"))
+    stored = F.struct(*(empty_to_null(F.col(name)).alias(name) for name in MOVIE_FIELDS))
+    old = movies.select("movie_id", stored.alias("old"))
     lines = edition.where(F.col("movie_id").isNotNull()).groupBy("movie_id")
     merged = old.join(lines.agg(F.max_by(F.struct(*MOVIE_FIELDS), "line_id").alias("new")), "movie_id", "full")
     outcome = (
@@ -78,4 +81,4 @@ def upsert_edition(movies: DataFrame, edition: DataFrame) -> DataFrame:
         .when(F.col("old") == F.col("new"), "unchanged")
         .otherwise("updated")
     )
-    return merged.select("movie_id", *(F.coalesce("new", "old")[name].alias(name) for name in MOVIE_FIELDS), outcome.alias("outcome"))
+    return merged.withColumn("final", F.coalesce("new", "old")).select("movie_id", "final.*", outcome.alias("outcome"))

@@ -13,13 +13,16 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stardelta.functions.ratings import MAX_RATING, MIN_RATING, PAIR, is_valid_rating
+from stardelta.functions.ratings import CELL, MAX_RATING, MIN_RATING, PAIR, is_valid_rating
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.co_rating import CELL, co_rating_sums, mirror, sized_cells
+from stardelta.operators.tiles.co_rating import co_rating_sums, sized_cells
+from stardelta.operators.tiles.half_matrix import HalfMatrix
 from stardelta.sources import files
 
 CELLS_SCHEMA = "movie_i long, movie_j long, diff_sum double, cardinality long"
+# The values of a cell that change sign when its two movies swap.
+SIGNED = ("diff_sum",)
 
 # The terms of a prediction, as (factor, value of the user's rated movie, value of the cell).
 # The prediction is numerator / support: the mean of deviation + rating, weighted by cardinality.
@@ -40,7 +43,7 @@ def _cells(profiles: Profiles, *products: tuple[str, str]) -> DataFrame:
     for i, j in products:
         sums["diff_sum"] += [(1.0, f"{i}rating_sum", f"{j}n_ratings"), (-1.0, f"{i}n_ratings", f"{j}rating_sum")]
         sums["cardinality"] += [(1.0, f"{i}n_ratings", f"{j}n_ratings")]
-    cells = co_rating_sums(profiles, sums, signed=["diff_sum"])
+    cells = co_rating_sums(profiles, sums, SIGNED)
     return cells.withColumn("cardinality", F.col("cardinality").cast("long"))
 
 
@@ -71,11 +74,6 @@ def add_cells(cells: DataFrame) -> DataFrame:
     return totals.where(F.col("cardinality") > 0)
 
 
-def both_directions(cells: DataFrame) -> DataFrame:
-    """The whole matrix from its stored half."""
-    return mirror(cells, signed=["diff_sum"])
-
-
 @dataclass(frozen=True)
 class DeviationModel:
     """What predictions are made from: user profiles, the half matrix, and the range to clip to."""
@@ -111,14 +109,19 @@ class DeviationModel:
         profiles = Profiles(rows=spark.read.parquet(f"{path}/profiles"), **sizes["profiles"])
         return cls(profiles, Sized(rows=spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells"), **sizes["cells"]))
 
+    @property
+    def matrix(self) -> HalfMatrix:
+        """The matrix, in whose cells ``movie_i`` is the movie to predict and ``movie_j`` the rated one."""
+        return HalfMatrix(self.cells, SIGNED)
+
     def with_profiles(self, rows: DataFrame) -> Self:
-        """The same matrix applied to other profile rows, such as those of a few or of new users."""
+        """The same matrix applied to other profile rows, such as those of new users."""
         return replace(self, profiles=Profiles.store(rows))
 
-    def full_matrix(self) -> Sized:
-        """The cells in both directions: ``movie_i`` is the movie to predict, ``movie_j`` the rated one."""
-        return replace(self.cells, rows=both_directions(self.cells.rows), n_rows=2 * self.cells.n_rows)
+    def for_users(self, users: Sized) -> Self:
+        """A model that gives the same answers for the users who occur in a table, and may have forgotten the rest."""
+        return replace(self, profiles=self.profiles.for_users(users))
 
     def deviations(self) -> DataFrame:
         """``movie_i, movie_j, deviation, cardinality`` in both directions."""
-        return self.full_matrix().rows.select(*CELL, deviation(), "cardinality")
+        return self.matrix.whole().select(*CELL, deviation(), "cardinality")

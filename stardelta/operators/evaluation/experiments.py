@@ -6,8 +6,8 @@ cluster stays full. Only the scalability sweep runs its builds one by one, becau
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import BUCKETS, bucket_limit
 from stardelta.functions.metrics import coverage_and_rmse, or_zero
-from stardelta.functions.ratings import PAIR
 from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
 from stardelta.operators.prediction import predict_pairs, predict_with_min_support
-from stardelta.operators.profiles import Profiles, tally
-from stardelta.operators.relational import copies, lookup, top_per_group
-from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, in_sample, with_bucket
+from stardelta.operators.profiles import Profiles, tally, tally_for_testing
+from stardelta.operators.relational import copies, top_per_group
+from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, sample_bucket, with_bucket
 from stardelta.operators.sized import Sized
-from stardelta.sources.scratch import store, store_measured
+from stardelta.sources.scratch import store
 
 FRACTIONS = (0.25, 0.5, 0.75, 1.0)
 
@@ -36,15 +35,16 @@ def _training_sizes(train: Profiles, name: str = "n_train") -> DataFrame:
     return train.rows.groupBy("scenario").agg(F.sum("n_ratings").alias(name))
 
 
-def _errors(model: DeviationModel, test_pairs: Sized, test_ratings: DataFrame) -> DataFrame:
-    scored = lookup(test_ratings, predict_pairs(model, test_pairs), ["scenario", *PAIR])
-    return scored.groupBy("scenario").agg(*coverage_and_rmse())
+def _errors(model: DeviationModel, test: Sized) -> DataFrame:
+    return predict_pairs(model, test).groupBy("scenario").agg(*coverage_and_rmse())
 
 
 def _report(name: str, labels: Sequence, *figures: DataFrame) -> DataFrame:
     """One row per scenario, also for an empty one, under its label and with 0 for absent counts."""
-    scenarios = figures[0].sparkSession.range(len(labels), numPartitions=1).select(F.col("id").cast("int").alias("scenario"))
-    report = reduce(lambda rows, more: rows.join(more, "scenario", "left"), figures, scenarios)
+    numbers = figures[0].sparkSession.range(len(labels), numPartitions=1)
+    report = numbers.select(F.col("id").cast("int").alias("scenario"))
+    for more in figures:
+        report = report.join(more, "scenario", "left")
     counts = {column: or_zero(column) for column, kind in report.dtypes if kind == "bigint"}
     return report.withColumns(counts | {"scenario": _per_scenario(labels)}).withColumnRenamed("scenario", name)
 
@@ -54,8 +54,7 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, seed: int = SEED) -> Da
     fold = F.floor(F.col("bucket") * n_folds / BUCKETS).cast("int")
     profiles = bucketed_profiles(ratings, seed).in_scenarios(n_folds)
     train, test = profiles.where(F.col("scenario") != fold), profiles.where(F.col("scenario") == fold)
-    errors = _errors(DeviationModel.from_profiles(train), test, with_bucket(ratings, seed).withColumn("scenario", fold))
-    return _report("fold", range(n_folds), _training_sizes(train), errors)
+    return _report("fold", range(n_folds), _training_sizes(train), _errors(DeviationModel.from_profiles(train), test))
 
 
 def measure_learning_curve(
@@ -65,23 +64,21 @@ def measure_learning_curve(
     holdout, n = Holdout.of(ratings, train_share, seed), len(fractions)
     limit = _per_scenario([bucket_limit(train_share * fraction) for fraction in fractions])
     train = holdout.train.in_scenarios(n).where(F.col("bucket") < limit)
-    test_ratings = copies(holdout.test_ratings, "scenario", n)
-    errors = _errors(DeviationModel.from_profiles(train), holdout.test.in_scenarios(n), test_ratings)
+    errors = _errors(DeviationModel.from_profiles(train), holdout.test.in_scenarios(n))
     return _report("fraction", fractions, _training_sizes(train), errors)
 
 
 def backtest(ratings: DataFrame, boundaries: Sequence[date]) -> DataFrame:
     """For each period between two boundaries (UTC), train on everything before it and test on the period."""
-    edges = [int(datetime(day.year, day.month, day.day, tzinfo=timezone.utc).timestamp()) for day in boundaries]
+    edges = [int(datetime(day.year, day.month, day.day, tzinfo=UTC).timestamp()) for day in boundaries]
     n = len(edges) - 1
     # -1 for ratings before the first period, which only ever train.
     period = sum((F.col("rated_at") >= edge).cast("int") for edge in edges) - 1
     dated = ratings.where(F.col("rated_at").between(1, edges[-1] - 1)).withColumn("scenario", period)
-    periods = Sized.store(tally(dated), n)
+    periods = Sized.store(tally_for_testing(dated), n)
     past = copies(periods.rows.withColumnRenamed("scenario", "period"), "scenario", n).where("period < scenario")
     train = Profiles.from_tallies(past, n)
-    in_period = F.col("scenario") >= 0
-    errors = _errors(DeviationModel.from_profiles(train), periods.where(in_period), dated.where(in_period))
+    errors = _errors(DeviationModel.from_profiles(train), periods.where(F.col("scenario") >= 0))
     return _report("period_start", boundaries[:-1], _training_sizes(train), errors)
 
 
@@ -90,8 +87,8 @@ def compare_min_support(holdout: Holdout, thresholds: Sequence[int]) -> DataFram
     model, n = DeviationModel.from_profiles(holdout.train, reused=True), len(thresholds)
     kept = copies(model.cells.rows, "scenario", n).where(F.col("cardinality") >= _per_scenario(thresholds))
     sizes = kept.groupBy("scenario").agg((2 * F.count("*")).alias("n_cells"))
-    predictions = F.posexplode(F.array(*(f"predicted_{t}" for t in thresholds))).alias("scenario", "predicted_rating")
-    scored = holdout.ratings_beside(predict_with_min_support(model, holdout.test, thresholds)).select("rating", predictions)
+    predictions = F.posexplode("predictions").alias("scenario", "predicted_rating")
+    scored = predict_with_min_support(model, holdout.test, thresholds).select("*", predictions)
     return _report("min_cardinality", thresholds, sizes, scored.groupBy("scenario").agg(*coverage_and_rmse()))
 
 
@@ -106,8 +103,7 @@ def compare_history_caps(holdout: Holdout, caps: Sequence[int]) -> DataFrame:
     kept = Profiles.of(copies(recent, "scenario", n).where(F.col("rank") <= _per_scenario(caps)), n)
     cells = DeviationModel.from_profiles(kept, reused=True).cells
     volumes = cells.rows.groupBy("scenario").agg((2 * F.sum("cardinality")).alias("n_pairs"))
-    model = DeviationModel(holdout.train.in_scenarios(n), cells)
-    errors = _errors(model, holdout.test.in_scenarios(n), copies(holdout.test_ratings, "scenario", n))
+    errors = _errors(DeviationModel(holdout.train.in_scenarios(n), cells), holdout.test.in_scenarios(n))
     return _report("max_history", caps, _training_sizes(kept, "n_kept"), volumes, errors)
 
 
@@ -123,17 +119,13 @@ def sweep_fractions(
     ratings: DataFrame, fractions: Sequence[float] = FRACTIONS, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> Sweep:
     """Build the matrix on the training side of growing samples, and time each build to its last cell."""
+    pairs = Profiles.store(with_bucket(tally(ratings), seed).withColumn("sample_bucket", sample_bucket(seed)))
     trains = F.col("bucket") < bucket_limit(train_share)
-    pairs = bucketed_profiles(ratings, seed)
+    samples = [F.col("sample_bucket") < bucket_limit(fraction) for fraction in fractions]
+    all_sizes = pairs.rows.agg(*(_sample_sizes(is_sampled, trains) for is_sampled in samples)).first()
     rows, timings = [], []
-    for fraction in fractions:
-        sample, sizes = store_measured(
-            pairs.rows.where(in_sample(fraction, seed)),
-            n_rows=F.count_if(trains),
-            n_ratings=or_zero(F.sum("n_ratings")),
-            n_train=or_zero(F.sum(F.when(trains, F.col("n_ratings")))),
-        )
-        train = Profiles(rows=sample.where(trains), **pairs.sizes | {"n_rows": sizes["n_rows"]})
+    for fraction, is_sampled, sizes in zip(fractions, samples, all_sizes):
+        train = replace(pairs.where(is_sampled & trains), n_rows=sizes.n_train_pairs)
         summary = deviation_cells(train).agg(
             F.lit(float(fraction)).alias("fraction"),
             *(F.lit(sizes[name]).cast("long").alias(name) for name in ("n_ratings", "n_train")),
@@ -144,5 +136,16 @@ def sweep_fractions(
         started = time.perf_counter()
         rows.append(store(summary))
         seconds = round(time.perf_counter() - started, 2)
-        timings.append({"fraction": fraction, "n_ratings": sizes["n_ratings"], "deviation_time_s": seconds})
+        timings.append({"fraction": fraction, "n_ratings": sizes.n_ratings, "deviation_time_s": seconds})
     return Sweep(reduce(DataFrame.unionByName, rows), timings)
+
+
+def _sample_sizes(is_sampled: Column, trains: Column) -> Column:
+    def ratings_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("n_ratings"))))
+
+    return F.struct(
+        ratings_where(is_sampled).alias("n_ratings"),
+        ratings_where(is_sampled & trains).alias("n_train"),
+        F.count_if(is_sampled & trains).alias("n_train_pairs"),
+    )

@@ -1,8 +1,9 @@
 """Measures of a model on held-out ratings.
 
-``scored`` always means every test rating, as ``user_id, movie_id, rating, predicted_rating``, with a
-null prediction where the model has none. Keeping those rows is what lets the measures be honest
-about coverage.
+``scored`` always means the rows of ``Holdout.test``, one per test pair, with a ``predicted_rating``
+that is null where the model has none. Keeping those rows is what lets the measures be honest about
+coverage. Only the few measures that a pair's tally cannot answer take ``scored_ratings``, with a
+row for every single test rating.
 """
 
 from collections.abc import Sequence
@@ -11,35 +12,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stardelta.functions.labels import activity_band, age_label, gender_label, genre_list
-from stardelta.functions.metrics import coverage_and_rmse, error, or_zero
+from stardelta.functions.metrics import coverage_and_rmse, is_predicted, mae, or_zero, rmse
 from stardelta.functions.ratings import LIKED_FROM, PAIR, nearest_half_star
-from stardelta.operators.profiles import Profiles
+from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup
-from stardelta.operators.sampling import Holdout
 
 NO_GENRE = "(none)"
 SUBTOTAL = "all"
 
 
-def _is_predicted() -> Column:
-    return F.col("predicted_rating").isNotNull()
-
-
-def _precision_and_recall(k: int) -> list[Column]:
-    """Means over the users who have relevant movies, from their ``n_relevant``, ``listed_<k>`` and ``hits_<k>``."""
-    counts = F.col("n_relevant") > 0
-    return [
-        F.avg(F.when(counts, or_zero(F.try_divide(f"hits_{k}", f"listed_{k}")))).alias(f"precision_at_{k}"),
-        F.avg(F.try_divide(f"hits_{k}", "n_relevant")).alias(f"recall_at_{k}"),
-    ]
+def measure_errors(scored_ratings: DataFrame) -> DataFrame:
+    """One row: the test ratings, those that are predicted, and their root mean squared and mean absolute error."""
+    n_test, n_covered = F.count("*").alias("n_test"), F.count("predicted_rating").alias("n_covered")
+    return scored_ratings.agg(n_test, n_covered, rmse().alias("rmse"), mae().alias("mae"))
 
 
 def measure_quality(
-    test_ratings: DataFrame,
-    predictions: DataFrame,
-    ks: Sequence[int] = (10,),
-    liked_from: float = LIKED_FROM,
-    by: Sequence[str] = (),
+    scored: DataFrame, ks: Sequence[int] = (10,), liked_from: float = LIKED_FROM, by: Sequence[str] = ()
 ) -> DataFrame:
     """Error and ranking quality in one pass: one row, or one per group of ``by``.
 
@@ -47,44 +36,28 @@ def measure_quality(
     A user's list is their k test movies with the highest predictions. A movie is relevant if some test
     rating of it reaches ``liked_from``, even if it cannot be predicted; ``n_users`` have such a movie.
     """
-    tested = test_ratings.groupBy(*by, *PAIR).agg(
-        F.count("*").alias("n_test"),
-        F.avg("rating").alias("rating"),
-        F.var_pop("rating").alias("variance"),
-        (F.max("rating") >= liked_from).alias("relevant"),
-    )
-    # The mean squared error of a pair's ratings is their variance plus the squared error of their mean.
-    pairs = tested.join(predictions, [*by, *PAIR], "left").withColumns(
-        {
-            "n_covered": F.when(_is_predicted(), F.col("n_test")),
-            "squared_error": F.col("n_test") * (F.col("variance") + error() * error()),
-        }
-    )
-    tallies = [F.sum(name).alias(name) for name in ("n_test", "n_covered", "squared_error")]
     order = Window.partitionBy(*by, "user_id").orderBy(F.desc_nulls_last("predicted_rating"), "movie_id")
-    place = F.when(_is_predicted(), F.row_number().over(order))
+    place, is_relevant = F.col("place"), F.col("top_rating") >= liked_from
     users = (
-        pairs.withColumn("place", place)
+        scored.withColumn("place", F.when(is_predicted(), F.row_number().over(order)))
         .groupBy(*by, "user_id")
         .agg(
-            *tallies,
-            F.count_if("relevant").alias("n_relevant"),
-            *(F.count_if(F.col("place") <= k).alias(f"listed_{k}") for k in ks),
-            *(F.count_if((F.col("place") <= k) & F.col("relevant")).alias(f"hits_{k}") for k in ks),
+            *coverage_and_rmse(),
+            F.count_if(is_relevant).alias("n_relevant"),
+            *(F.count_if(place <= k).alias(f"listed_{k}") for k in ks),
+            *(F.count_if((place <= k) & is_relevant).alias(f"hits_{k}") for k in ks),
         )
     )
     return users.groupBy(*by).agg(
         or_zero(F.sum("n_test")).alias("n_test"),
         or_zero(F.sum("n_covered")).alias("n_covered"),
-        F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n_covered"))).alias("rmse"),
+        F.sqrt(F.try_divide(F.sum(F.col("n_covered") * F.col("rmse") ** 2), F.sum("n_covered"))).alias("rmse"),
         F.count_if(F.col("n_relevant") > 0).alias("n_users"),
         *(measure for k in ks for measure in _precision_and_recall(k)),
     )
 
 
-def precision_recall_by_length(
-    test_ratings: DataFrame, predictions: DataFrame, ks: Sequence[int], liked_from: float = LIKED_FROM
-) -> DataFrame:
+def precision_recall_by_length(scored: DataFrame, ks: Sequence[int], liked_from: float = LIKED_FROM) -> DataFrame:
     """The precision and recall of ``measure_quality`` as one row per list length ``k``."""
     rows = (
         F.struct(
@@ -95,18 +68,17 @@ def precision_recall_by_length(
         )
         for k in ks
     )
-    return measure_quality(test_ratings, predictions, ks, liked_from).select(F.inline(F.array(*rows)))
+    return measure_quality(scored, ks, liked_from).select(F.inline(F.array(*rows)))
 
 
 def precision_recall_of_lists(
-    lists: DataFrame, test_ratings: DataFrame, k: int = 10, liked_from: float = LIKED_FROM
+    lists: DataFrame, test: Profiles, k: int = 10, liked_from: float = LIKED_FROM
 ) -> DataFrame:
     """How many of the held-out movies that users liked are on their published lists, as one row."""
     listed = lists.where(F.col("rank") <= k).select(*PAIR, F.lit(True).alias("listed"))
-    relevant = test_ratings.where(F.col("rating") >= liked_from).select(*PAIR, F.lit(True).alias("relevant"))
-    pairs = listed.unionByName(relevant, allowMissingColumns=True).groupBy(*PAIR)
+    relevant = test.rows.where(F.col("top_rating") >= liked_from).select(*PAIR, F.lit(True).alias("relevant"))
     users = (
-        pairs.agg(F.bool_or("listed").alias("listed"), F.bool_or("relevant").alias("relevant"))
+        listed.join(relevant, PAIR, "full")
         .groupBy("user_id")
         .agg(
             F.count_if("relevant").alias("n_relevant"),
@@ -118,12 +90,12 @@ def precision_recall_of_lists(
     return users.agg(n_users.alias("n_users"), n_hits.alias("n_hits"), *_precision_and_recall(k))
 
 
-def ranking_quality(scored_pairs: DataFrame, k: int = 10, liked_from: float = LIKED_FROM) -> DataFrame:
+def ranking_quality(scored: DataFrame, k: int = 10, liked_from: float = LIKED_FROM) -> DataFrame:
     """Per user, the normalised discounted gain and reciprocal rank of their predicted test movies.
 
-    ``scored_pairs`` has one row per predicted pair; its ``rating`` is the gain.
+    A movie's gain is the user's mean test rating of it.
     """
-    gain = F.col("rating")
+    gain = F.col("gain")
 
     def place_by(measure: str) -> Column:
         return F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(measure), "movie_id"))
@@ -131,33 +103,32 @@ def ranking_quality(scored_pairs: DataFrame, k: int = 10, liked_from: float = LI
     def discounted_gain(place: str) -> Column:
         return F.sum(F.when(F.col(place) <= k, gain / F.log2(F.col(place) + 1)))
 
-    placed = scored_pairs.withColumns({"place": place_by("predicted_rating"), "ideal_place": place_by("rating")})
     first_liked = F.min(F.when((F.col("place") <= k) & (gain >= liked_from), F.col("place")))
-    return placed.groupBy("user_id").agg(
-        F.count("*").alias("n_ranked"),
-        (discounted_gain("place") / discounted_gain("ideal_place")).alias(f"ndcg_at_{k}"),
-        or_zero(1 / first_liked).alias("reciprocal_rank"),
+    return (
+        scored.where(is_predicted())
+        .withColumn("gain", mean_rating())
+        .withColumns({"place": place_by("predicted_rating"), "ideal_place": place_by("gain")})
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_ranked"),
+            (discounted_gain("place") / discounted_gain("ideal_place")).alias(f"ndcg_at_{k}"),
+            or_zero(1 / first_liked).alias("reciprocal_rank"),
+        )
     )
 
 
-def star_confusion(scored: DataFrame) -> DataFrame:
+def star_confusion(scored_ratings: DataFrame) -> DataFrame:
     """Predicted test ratings counted by actual and predicted half stars, with shares per actual value."""
     stars = {"actual_stars": "rating", "predicted_stars": "predicted_rating"}
     rounded = (nearest_half_star(F.col(value)).alias(name) for name, value in stars.items())
-    cells = scored.where(_is_predicted()).groupBy(*rounded)
+    cells = scored_ratings.where(is_predicted()).groupBy(*rounded)
     row_total = F.sum("n_ratings").over(Window.partitionBy("actual_stars"))
     return cells.agg(F.count("*").alias("n_ratings")).withColumn("row_share", F.col("n_ratings") / row_total)
 
 
-def _with_training_counts(rows: DataFrame, train: Profiles) -> DataFrame:
-    """Add ``user_ratings`` and ``movie_ratings``, the numbers of training ratings; null if there are none."""
-    rows = train.annotate(rows, "user_id", F.col("n_ratings").alias("user_ratings"))
-    return train.annotate(rows, "movie_id", F.col("n_ratings").alias("movie_ratings"))
-
-
-def coverage_gaps(holdout: Holdout, predictions: DataFrame) -> DataFrame:
+def coverage_gaps(scored: DataFrame, train: Profiles) -> DataFrame:
     """The test pairs without a prediction, and whether the user, the movie or only a link is missing."""
-    gaps = _with_training_counts(holdout.test.rows.join(predictions, PAIR, "left_anti"), holdout.train)
+    gaps = _with_training_counts(scored.where(~is_predicted()), train)
     new_user, new_movie = F.col("user_ratings").isNull(), F.col("movie_ratings").isNull()
     reason = F.when(new_user & new_movie, "new_both").when(new_user, "new_user").when(new_movie, "new_movie")
     return gaps.select(*PAIR, F.col("n_ratings").alias("n_rows"), reason.otherwise("no_link").alias("reason"))
@@ -172,13 +143,14 @@ def errors_by_activity(scored: DataFrame, train: Profiles) -> DataFrame:
 def errors_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:
     """Error, coverage and bias per genre. A rating counts in each genre of its movie."""
     genres = movies.select("movie_id", F.explode(genre_list(F.col("genres"))).alias("genre"))
+    n_covered = F.when(is_predicted(), F.col("n_ratings"))
+    means = {"mean_rating": mean_rating(), "mean_prediction": F.col("predicted_rating")}
     return (
         lookup(scored, genres, "movie_id")
         .groupBy(F.coalesce("genre", F.lit(NO_GENRE)).alias("genre"))
         .agg(
             *coverage_and_rmse(),
-            F.avg(F.when(_is_predicted(), F.col("rating"))).alias("mean_rating"),
-            F.avg("predicted_rating").alias("mean_prediction"),
+            *((F.sum(n_covered * value) / F.sum(n_covered)).alias(name) for name, value in means.items()),
         )
     )
 
@@ -188,3 +160,18 @@ def errors_by_segment(scored: DataFrame, viewers: DataFrame) -> DataFrame:
     labels = {"gender": gender_label(F.col("gender")), "age_group": age_label(F.col("age_years"))}
     described = lookup(scored, viewers.select("user_id", "gender", "age_years"), "user_id").withColumns(labels)
     return described.cube(*labels).agg(*coverage_and_rmse()).fillna(SUBTOTAL, list(labels))
+
+
+def _precision_and_recall(k: int) -> list[Column]:
+    """Means over the users who have relevant movies, from their ``n_relevant``, ``listed_<k>`` and ``hits_<k>``."""
+    counts = F.col("n_relevant") > 0
+    return [
+        F.avg(F.when(counts, or_zero(F.try_divide(f"hits_{k}", f"listed_{k}")))).alias(f"precision_at_{k}"),
+        F.avg(F.try_divide(f"hits_{k}", "n_relevant")).alias(f"recall_at_{k}"),
+    ]
+
+
+def _with_training_counts(rows: DataFrame, train: Profiles) -> DataFrame:
+    """Add ``user_ratings`` and ``movie_ratings``, the numbers of training ratings; null if there are none."""
+    rows = train.annotate(rows, "user_id", F.col("n_ratings").alias("user_ratings"))
+    return train.annotate(rows, "movie_id", F.col("n_ratings").alias("movie_ratings"))

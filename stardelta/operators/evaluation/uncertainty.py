@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import uniform
-from stardelta.functions.metrics import error, or_zero
+from stardelta.functions.metrics import error, is_predicted, or_zero, pair_squared_error
 from stardelta.operators.relational import copies, shuffle_width
 from stardelta.operators.sampling import SEED
 
@@ -16,11 +16,11 @@ from stardelta.operators.sampling import SEED
 POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
 
-def error_quantiles(scored: DataFrame, quantiles: Sequence[float], rank_error: float = 1e-4) -> DataFrame:
+def error_quantiles(scored_ratings: DataFrame, quantiles: Sequence[float], rank_error: float = 1e-4) -> DataFrame:
     """Quantiles of the absolute error from a mergeable summary; each is off by at most ``rank_error`` in rank."""
     absolute = F.abs(error())
     estimates = F.percentile_approx(absolute, list(quantiles), round(1 / rank_error))
-    summary = scored.agg(F.count(absolute).alias("n_errors"), estimates.alias("estimates"))
+    summary = scored_ratings.agg(F.count(absolute).alias("n_errors"), estimates.alias("estimates"))
     rows = summary.select(F.posexplode(F.lit(list(quantiles))).alias("position", "quantile"), "n_errors", "estimates")
     return rows.select("quantile", "n_errors", F.get("estimates", "position").alias("abs_error"))
 
@@ -32,9 +32,9 @@ def bootstrap_rmse(scored: DataFrame, n_resamples: int = 500, confidence: float
     number of times, which needs no coordination between tasks and fills all resamples in one pass.
     """
     users = (
-        scored.where(F.col("predicted_rating").isNotNull())
+        scored.where(is_predicted())
         .groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.sum(error() * error()).alias("squared_error"))
+        .agg(F.sum("n_ratings").alias("n"), F.sum(pair_squared_error()).alias("squared_error"))
         .repartition(shuffle_width(scored.sparkSession), "user_id")
     )
     is_original = F.col("resample") == n_resamples

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.ratings import PAIR
+from stardelta.functions.ratings import CELL, PAIR
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import lookup
-from stardelta.operators.tiles.co_rating import CELL, co_rating_sums
+from stardelta.operators.tiles.co_rating import co_rating_sums
 
 # 2^13 HyperLogLog registers: at most 8 KiB per summary, with a standard error of about 1.2 percent.
 SKETCH_PRECISION = 13

@@ -2,14 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.metrics import or_zero
+from stardelta.functions.ratings import CELL
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.co_rating import CELL, mirror
+from stardelta.operators.tiles.half_matrix import mirror
 
 
 def find_components(profiles: Profiles) -> DataFrame:
@@ -20,7 +20,8 @@ def find_components(profiles: Profiles) -> DataFrame:
     left, which takes a logarithmic number of steps even for long chains.
     """
     anchors = profiles.rows.groupBy("user_id").agg(F.min("movie_id").alias("movie_j"))
-    stars = lookup(profiles.rows, anchors, "user_id", "inner", profiles.n_users).withColumnRenamed("movie_id", "movie_i")
+    rated = profiles.rows.select("user_id", F.col("movie_id").alias("movie_i"))
+    stars = lookup(rated, anchors, "user_id", "inner", profiles.n_users)
     own_anchor = F.count_if(F.col("movie_i") == F.col("movie_j")).alias("n_anchored")
     movies = stars.groupBy(F.col("movie_i").alias("movie_id")).agg(own_anchor).withColumn("island", F.col("movie_id"))
     links = _distinct_links(stars)
@@ -33,7 +34,7 @@ def find_components(profiles: Profiles) -> DataFrame:
 
     movies = Sized.store(movies)
     islands = movies.rows.groupBy("island").agg(
-        F.min("movie_id").alias("component_id"), F.count("*").alias("n_movies"), or_zero(F.sum("n_anchored")).alias("n_users")
+        F.min("movie_id").alias("component_id"), F.count("*").alias("n_movies"), F.sum("n_anchored").alias("n_users")
     )
     return lookup(movies.rows, islands, "island", "inner", movies.n_rows).drop("island", "n_anchored")
 
@@ -46,7 +47,7 @@ def _distinct_links(links: DataFrame) -> Sized:
 def _choose_leaders(links: DataFrame, step: int) -> Sized:
     """For each linked movie, whichever of itself and its neighbours drew the lowest lot in this step."""
 
-    def lot(movie: str):
+    def lot(movie: str) -> Column:
         return F.xxhash64(movie, F.lit(step))
 
     nearest = mirror(links).groupBy("movie_i").agg(F.min_by("movie_j", lot("movie_j")).alias("movie_j"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stardelta.functions.ratings import CELL
 from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
 from stardelta.operators.iteration import repeat
 from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.co_rating import CELL
 from stardelta.sources.scratch import store
 
 SERVING_SCHEMA = "movie_i long, neighbours array<struct<rank int, movie_j long, deviation double, cardinality long>>"
@@ -60,7 +60,7 @@ def score_movies(model: DeviationModel, n_iterations: int = 20) -> DataFrame:
     deviation plus score over the movie's neighbours. It reads only the matrix, whose size does not
     depend on the number of users.
     """
-    matrix = model.full_matrix().rows
+    matrix = model.matrix.whole()
     supports = matrix.groupBy(F.col("movie_i").alias("movie_id")).agg(F.sum("cardinality").alias("support"))
     movies = supports.join(model.profiles.totals("movie_id"), "movie_id")
     movies = Sized.store(movies.select("movie_id", "support", mean_rating().alias("mean_rating")))

@@ -82,7 +82,8 @@ def measure_pair_load(ratings: DataFrame) -> DataFrame:
     running counts; it is taken over a user's whole history, less the pairs within each movie.
     """
     n = F.col("n")
-    levels = ratings.groupingSets([["user_id", "rating"], [*PAIR, "rating"]], *PAIR, "rating").agg(F.count("*").alias("n"))
+    per_user_and_per_movie = ratings.groupingSets([["user_id", "rating"], [*PAIR, "rating"]], *PAIR, "rating")
+    levels = per_user_and_per_movie.agg(F.count("*").alias("n"))
     group = Window.partitionBy(*PAIR)
     reached = F.sum(n).over(group.orderBy("rating"))
     lower_minus_higher = (reached - n) - (F.sum(n).over(group) - reached)

@@ -11,46 +11,38 @@ from stardelta.operators.deviation import PREDICTION_SUMS, DeviationModel, devia
 from stardelta.operators.profiles import Profiles, distinct_pairs, mean_rating
 from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.pair_scoring import strongest_sources, sum_over_sources
-from stardelta.operators.tiles.sparse import Arrays
+from stardelta.operators.tiles.pair_scoring import Sources, strongest_sources, sum_over_sources
 
 
-def _weighted_terms(source: Arrays) -> Arrays:
-    return {name: sum(f * source[a] * source[b] for f, a, b in terms) for name, terms in PREDICTION_SUMS.items()}
-
-
-def _quotient(model: DeviationModel, numerator: str | Column, support: str | Column) -> Column:
-    return clip(F.try_divide(numerator, support), *model.scale)
-
+def predict(model: DeviationModel, rows: DataFrame) -> DataFrame:
+    """Every row with ``predicted_rating`` and ``support`` added: null and 0 where the model has no answer.
 
-def prediction_sums(model: DeviationModel, pairs: Sized) -> DataFrame:
-    """The ``numerator`` and ``support`` whose quotient is a pair's prediction before clipping."""
-    return sum_over_sources(model.profiles, model.full_matrix(), pairs, list(PREDICTION_SUMS), _weighted_terms)
+    Ids may be null and pairs may repeat; each pair is scored once. Only the profiles of the users who
+    occur are sent to tiles, so a small batch stays cheap on a large model.
+    """
+    pairs = distinct_pairs(rows)
+    scored = lookup(rows, predict_pairs(model.for_users(pairs), pairs), PAIR, table_rows=pairs.n_rows)
+    return scored.select(*rows.columns, "predicted_rating", or_zero("support").alias("support"))
 
 
 def predict_pairs(model: DeviationModel, pairs: Sized) -> DataFrame:
-    """``predicted_rating`` and ``support`` for those of the distinct pairs that the model can predict."""
+    """Like ``predict``, for rows that have both ids and are one to a pair. They need no join to get their answers."""
     predicted = _quotient(model, "numerator", "support").alias("predicted_rating")
-    return prediction_sums(model, pairs).select(*pairs.by, *PAIR, predicted, F.col("support").cast("long"))
-
+    return prediction_sums(model, pairs).select(*pairs.rows.columns, predicted, F.col("support").cast("long"))
 
-def predict(model: DeviationModel, rows: DataFrame) -> DataFrame:
-    """Every row with ``predicted_rating`` and ``support`` added: null and 0 where the model has no answer.
 
-    Only the profiles of the users who occur are shuffled, so a small batch stays cheap on a large model.
-    """
-    pairs = distinct_pairs(rows)
-    scored = lookup(rows, predict_pairs(model.with_profiles(model.profiles.rows_of(pairs.rows)), pairs), PAIR)
-    return scored.select(*rows.columns, "predicted_rating", or_zero("support").alias("support"))
+def prediction_sums(model: DeviationModel, pairs: Sized) -> DataFrame:
+    """The pairs with the ``numerator`` and ``support`` whose quotient is their prediction before clipping."""
+    return sum_over_sources(model.profiles, model.matrix, pairs, list(PREDICTION_SUMS), _weighted_terms)
 
 
 def explain_predictions(model: DeviationModel, pairs: Sized, k: int = 3) -> DataFrame:
     """The ``k`` rated movies that weigh most in each prediction, and the rating each one suggests."""
-    sources = strongest_sources(
-        model.profiles, model.full_matrix(), pairs, k, lambda source: source["n_ratings"] * source["cardinality"]
+    heaviest = strongest_sources(
+        model.profiles, model.matrix, pairs, k, lambda sources: sources["n_ratings"] * sources["cardinality"]
     )
     weight = F.col("n_ratings") * F.col("cardinality")
-    return sources.select(
+    return heaviest.select(
         *PAIR,
         "rank",
         "source_movie_id",
@@ -61,27 +53,31 @@ def explain_predictions(model: DeviationModel, pairs: Sized, k: int = 3) -> Data
 
 
 def predict_with_min_support(model: DeviationModel, pairs: Sized, thresholds: Sequence[int]) -> DataFrame:
-    """For each threshold t, ``predicted_<t>``: the prediction from the cells with a cardinality of t or more."""
+    """The pairs with ``predictions``: for each threshold, the one from the cells of at least that cardinality."""
 
-    def terms(source: Arrays) -> Arrays:
-        weighted = _weighted_terms(source)
-        return {f"{name}_{t}": term * (source["cardinality"] >= t) for t in thresholds for name, term in weighted.items()}
+    def terms(sources: Sources) -> dict:
+        return {
+            f"{name}_{threshold}": term * (sources["cardinality"] >= threshold)
+            for name, term in _weighted_terms(sources).items()
+            for threshold in thresholds
+        }
 
-    names = [f"{name}_{t}" for t in thresholds for name in PREDICTION_SUMS]
-    predictions = (_quotient(model, f"numerator_{t}", f"support_{t}").alias(f"predicted_{t}") for t in thresholds)
-    return sum_over_sources(model.profiles, model.full_matrix(), pairs, names, terms).select(*PAIR, *predictions)
+    names = [f"{name}_{threshold}" for name in PREDICTION_SUMS for threshold in set(thresholds)]
+    predictions = (_quotient(model, f"numerator_{threshold}", f"support_{threshold}") for threshold in thresholds)
+    sums = sum_over_sources(model.profiles, model.matrix, pairs, names, terms)
+    return sums.select(*pairs.rows.columns, F.array(*predictions).alias("predictions"))
 
 
 def predict_weighted_and_unweighted(model: DeviationModel, pairs: Sized) -> DataFrame:
-    """``weighted``, the usual prediction, beside ``unweighted``, which trusts every cell alike."""
+    """For the pairs that can be predicted, ``weighted``, as usual, beside ``unweighted``, which trusts cells alike."""
 
-    def terms(source: Arrays) -> Arrays:
-        suggested = source["n_ratings"] * source["diff_sum"] / source["cardinality"] + source["rating_sum"]
-        return _weighted_terms(source) | {"suggested": suggested, "n_sources": source["n_ratings"]}
+    def terms(sources: Sources) -> dict:
+        suggested = sources["n_ratings"] * sources["diff_sum"] / sources["cardinality"] + sources["rating_sum"]
+        return _weighted_terms(sources) | {"suggested": suggested, "n_sources": sources["n_ratings"]}
 
     names = [*PREDICTION_SUMS, "suggested", "n_sources"]
-    plain = sum_over_sources(model.profiles, model.full_matrix(), pairs, names, terms)
-    return plain.select(
+    sums = sum_over_sources(model.profiles, model.matrix, pairs.select(*PAIR), names, terms)
+    return sums.where(F.col("support") > 0).select(
         *PAIR,
         _quotient(model, "numerator", "support").alias("weighted"),
         _quotient(model, "suggested", "n_sources").alias("unweighted"),
@@ -94,9 +90,20 @@ def predict_bipolar(ratings: DataFrame, profiles: Profiles, pairs: Sized) -> Dat
     A rating is liked or disliked if it lies above or below its user's mean. ``profiles`` are those
     of ``ratings``; the single ratings are needed since repeats of one pair may fall on both sides.
     """
-    means = profiles.totals("user_id").select("user_id", mean_rating().alias("user_mean"))
-    decided = lookup(ratings, means, "user_id", "inner", profiles.n_users).where(F.col("rating") != F.col("user_mean"))
-    poles = decided.withColumn("scenario", (F.col("rating") > F.col("user_mean")).cast("int"))
+    rating, user_mean = F.col("rating"), F.col("user_mean")
+    decided = profiles.annotate(ratings, "user_id", mean_rating().alias("user_mean")).where(rating != user_mean)
+    poles = decided.withColumn("scenario", (rating > user_mean).cast("int"))
     model = DeviationModel.from_profiles(Profiles.of(poles, n_scenarios=2))
-    sums = prediction_sums(model, pairs.in_scenarios(2)).groupBy(*PAIR)
+    sums = prediction_sums(model, pairs.select(*PAIR).in_scenarios(2)).groupBy(*PAIR)
     return sums.agg(_quotient(model, F.sum("numerator"), F.sum("support")).alias("bipolar"))
+
+
+def _weighted_terms(sources: Sources) -> dict:
+    return {
+        name: sum(factor * sources[rated] * sources[cell] for factor, rated, cell in terms)
+        for name, terms in PREDICTION_SUMS.items()
+    }
+
+
+def _quotient(model: DeviationModel, numerator: str | Column, support: str | Column) -> Column:
+    return clip(F.try_divide(numerator, support), *model.scale)

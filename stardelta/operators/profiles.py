@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import PAIR, has_ids
+from stardelta.limits import Limits
 from stardelta.operators.relational import lookup, of_users
 from stardelta.operators.sized import Sized, scenario_columns
 
@@ -40,9 +41,11 @@ class Profiles(Sized):
         distinct = {"n_users": F.approx_count_distinct("user_id"), "n_movies": F.approx_count_distinct("movie_id")}
         return super()._measures(n_scenarios) | distinct
 
-    def rows_of(self, users: DataFrame) -> DataFrame:
-        """The profile rows of the users that occur in another table."""
-        return of_users(self.rows.select(*PROFILE_COLUMNS), users)
+    def for_users(self, users: Sized) -> Self:
+        """Profiles that cover the users who occur in another table. Those of other users go if they fill a tile."""
+        if self.n_rows <= Limits.of(self.spark).tile_rows:
+            return self
+        return self.store(of_users(self.rows.select(*PROFILE_COLUMNS), users.rows, users.n_rows))
 
     def totals(self, *keys: str) -> DataFrame:
         """``n_ratings`` and ``rating_sum`` per user, per movie or, without keys, overall."""
@@ -58,10 +61,19 @@ class Profiles(Sized):
         return self.totals().select(mean_rating()).first()[0]
 
 
-def tally(ratings: DataFrame) -> DataFrame:
-    """Profile rows from rating rows."""
+def tally(ratings: DataFrame, *more: Column) -> DataFrame:
+    """Profile rows from rating rows, with any ``more`` aggregates of each pair's ratings."""
     pairs = ratings.groupBy(*scenario_columns(ratings), *PAIR)
-    return pairs.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+    return pairs.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"), *more)
+
+
+def tally_for_testing(ratings: DataFrame) -> DataFrame:
+    """Profile rows from which errors and relevance can be measured without going back to the single ratings.
+
+    ``scatter`` sums the squared distances of a pair's ratings from their mean; ``top_rating`` is their highest.
+    """
+    scatter = F.greatest(F.sum(F.col("rating") ** 2) - F.sum("rating") ** 2 / F.count("*"), F.lit(0.0))
+    return tally(ratings, scatter.alias("scatter"), F.max("rating").alias("top_rating"))
 
 
 def add_tallies(rows: DataFrame, *keys: str) -> DataFrame:

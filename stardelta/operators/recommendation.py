@@ -6,13 +6,14 @@ A list has ``user_id, rank, movie_id, predicted_rating``; ``catalogue.recommend`
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.metrics import or_zero
+from stardelta.functions.metrics import is_predicted, or_zero
 from stardelta.functions.ratings import PAIR, clip, has_ids
 from stardelta.operators.catalogue import rank_movies, recommend
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict_pairs
 from stardelta.operators.profiles import Profiles, distinct_pairs
-from stardelta.operators.relational import copies, lookup, top_per_group
+from stardelta.operators.relational import copies, lookup, number_in_order, of_users, top_per_group
+from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import store, store_measured
 
 
@@ -30,7 +31,8 @@ def recommend_for_user(profiles: Profiles, user_id: int, n: int = 10) -> DataFra
     by the ``gap`` between the two on the movies they share.
     """
     count, total = F.col("n_ratings"), F.col("rating_sum")
-    own = profiles.rows.where(F.col("user_id") == user_id).select("movie_id", count.alias("own_n"), total.alias("own_sum"))
+    own = profiles.rows.where(F.col("user_id") == user_id)
+    own = own.select("movie_id", count.alias("own_n"), total.alias("own_sum"))
     peers = (
         lookup(profiles.rows, own, "movie_id", "inner", profiles.n_movies)
         .groupBy("user_id")
@@ -54,26 +56,25 @@ def recommend_with_fallback(model: DeviationModel, users: DataFrame, n: int = 10
 
     Predicted movies come first (``origin`` 'model'); the most rated unseen ones fill up ('popular').
     """
-    users = users.select("user_id")
     picks = store(recommend(model, n).join(users, "user_id", "left_semi"))
-    short = users.join(picks.where(F.col("rank") == n), "user_id", "left_anti")
-    taken = model.profiles.rows.select(*PAIR).unionByName(picks.select(*PAIR)).join(short, "user_id", "left_semi")
-    # Even if all that a user has seen or been given leads the chart, n more places are enough.
-    depths = short.join(taken.groupBy("user_id").count(), "user_id", "left")
-    depths, sizes = store_measured(depths.select("user_id", (or_zero("count") + n).alias("depth")), deepest=F.max("depth"))
-    deepest = sizes["deepest"] or 0
-    reached = lookup(copies(depths, "place", F.col("depth")), _chart(model.profiles, deepest), "place", "inner", deepest)
-    fillers = reached.join(taken, PAIR, "left_anti").select(*PAIR, (F.col("place") + n + 1).alias("place"))
-    ranked = top_per_group(picks.withColumnRenamed("rank", "place").unionByName(fillers, True), ["user_id"], ["place"], n)
-    origin = F.when(F.col("place") <= n, "model").otherwise("popular").alias("origin")
-    return ranked.select("user_id", "rank", "movie_id", origin, "predicted_rating")
-
-
-def _chart(profiles: Profiles, length: int) -> DataFrame:
-    """The ``length`` most rated movies with their ``place``, counted from 0."""
-    entries = profiles.totals("movie_id").select(F.struct(-F.col("n_ratings"), "movie_id").alias("entry"))
-    ordered = entries.orderBy("entry").limit(length).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    return ordered.select(F.posexplode("entries.movie_id").alias("place", "movie_id"))
+    short = users.select("user_id").join(picks.where(F.col("rank") == n), "user_id", "left_anti")
+    taken = model.profiles.rows.select(*PAIR).unionByName(picks.select(*PAIR))
+    fillers = _most_rated_except(model.profiles, Sized.store(short), taken, n).withColumn("origin", F.lit("popular"))
+    predicted = picks.withColumnRenamed("rank", "place").withColumn("origin", F.lit("model"))
+    candidates = predicted.unionByName(fillers, allowMissingColumns=True)
+    ranked = top_per_group(candidates, ["user_id"], [F.col("origin") == "popular", "place"], n)
+    return ranked.select("user_id", "rank", "movie_id", "origin", "predicted_rating")
+
+
+def _most_rated_except(profiles: Profiles, users: Sized, taken: DataFrame, n: int) -> DataFrame:
+    """For each user, at least the ``n`` most rated movies that are not ``taken``, with their ``place`` in the chart."""
+    chart = number_in_order(profiles.totals("movie_id"), [F.desc("n_ratings"), "movie_id"], "place")
+    taken = of_users(taken, users.rows, users.n_rows)
+    n_taken = users.rows.join(taken.groupBy("user_id").count(), "user_id", "left")
+    # Even if all that a user has taken leads the chart, n more places are enough.
+    places = copies(n_taken, "place", or_zero("count") + n)
+    reached = lookup(places, chart, "place", "inner", profiles.n_movies)
+    return reached.join(taken, PAIR, "left_anti").select(*PAIR, "place")
 
 
 def rerank(model: DeviationModel, candidates: DataFrame, n: int = 3) -> DataFrame:
@@ -81,7 +82,8 @@ def rerank(model: DeviationModel, candidates: DataFrame, n: int = 3) -> DataFram
     slates = candidates.where(has_ids() & F.col("slate_id").isNotNull()).select("slate_id", *PAIR).distinct()
     asked = distinct_pairs(slates)
     unseen = asked.with_rows(asked.rows.join(model.profiles.rows, PAIR, "left_anti"))
-    return rank_movies(lookup(slates, predict_pairs(model, unseen), PAIR, "inner"), ["slate_id", "user_id"], n)
+    predictions = predict_pairs(model, unseen).where(is_predicted())
+    return rank_movies(lookup(slates, predictions, PAIR, "inner", asked.n_rows), ["slate_id", "user_id"], n)
 
 
 def exposure(lists: DataFrame, profiles: Profiles, movies: DataFrame) -> DataFrame:
@@ -102,5 +104,6 @@ def exposure(lists: DataFrame, profiles: Profiles, movies: DataFrame) -> DataFra
 
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The movies whose rank differs between two editions of lists; a rank is null where the movie is absent."""
-    before, after = old.select(*PAIR, F.col("rank").alias("old_rank")), new.select(*PAIR, F.col("rank").alias("new_rank"))
+    before = old.select(*PAIR, F.col("rank").alias("old_rank"))
+    after = new.select(*PAIR, F.col("rank").alias("new_rank"))
     return before.join(after, PAIR, "full").where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stardelta.limits import Limits
+from stardelta.sources.scratch import store
 
 
 def lookup(
@@ -23,9 +24,9 @@ def lookup(
     return rows.join(table.hint("rebalance"), on, how)
 
 
-def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows whose ``user_id`` occurs in another table."""
-    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+def of_users(rows: DataFrame, users: DataFrame, n_users: int | None = None) -> DataFrame:
+    """The rows whose ``user_id`` occurs in another table, which has at most ``n_users`` of them."""
+    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi", n_users)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -37,6 +38,19 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:
+    """Number all rows from 0 in an order without ties.
+
+    Each range of the order is numbered by a task of its own, on top of the sizes of the ranges before it.
+    """
+    ranges = store(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = ranges.groupBy("range").count().select("range", before.alias("start"))
+    number = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    numbered = lookup(ranges, starts, "range", "inner", shuffle_width(rows.sparkSession))
+    return numbered.select(*rows.columns, number.alias(column))
+
+
 def copies(rows: DataFrame, column: str, n_copies: int | Column) -> DataFrame:
     """Each row ``n_copies`` times, numbered from 0 in a new column."""
     return rows.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(n_copies) - 1)))

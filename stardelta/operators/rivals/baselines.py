@@ -6,17 +6,18 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.metrics import mae, or_zero, rmse
+from stardelta.functions.metrics import is_predicted, mae, or_zero, rmse
 from stardelta.functions.ratings import PAIR, clip, has_ids
+from stardelta.limits import Limits, parts_for
 from stardelta.operators.iteration import repeat
 from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, shuffle_width
 from stardelta.operators.sized import Sized
 
 
-def compare_with_averages(scored: DataFrame, train: Profiles, model_name: str) -> DataFrame:
+def compare_with_averages(scored_ratings: DataFrame, train: Profiles, model_name: str) -> DataFrame:
     """The errors of a model and of three averages, all on the test ratings that the model predicts."""
-    rows = scored.where(F.col("predicted_rating").isNotNull()).withColumnRenamed("predicted_rating", model_name)
+    rows = scored_ratings.where(is_predicted()).withColumnRenamed("predicted_rating", model_name)
     rows = rows.withColumn("global_mean", F.lit(train.overall_mean()).cast("double"))
     rows = train.annotate(rows, "user_id", mean_rating().alias("user_mean"))
     rows = train.annotate(rows, "movie_id", mean_rating().alias("movie_mean"))
@@ -45,7 +46,10 @@ class OffsetModel:
         """
         mean, n = train.overall_mean(), F.col("n_ratings")
         surplus = (F.col("rating_sum") - n * (mean or 0.0)).alias("surplus")
-        rows = train.rows.select(*PAIR, n, surplus).where(has_ids()).repartition(shuffle_width(train.spark), "user_id")
+        # Enough partitions for the offsets of each one's users to fit a hash table.
+        width = max(shuffle_width(train.spark), parts_for(train.n_users, Limits.of(train.spark).tile_rows))
+        # With the null checks spelled out, all iterations have the same scan and share its shuffle.
+        rows = train.rows.select(*PAIR, n, surplus).where(has_ids()).repartition(width, "user_id")
 
         def offset_beside(other: str, damping: float) -> Column:
             return F.sum(F.col("surplus") - n * F.col(other)) / (F.sum(n) + damping)

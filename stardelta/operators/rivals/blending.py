@@ -15,7 +15,7 @@ from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import PAIR, clip, damped_mean
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import prediction_sums
-from stardelta.operators.profiles import PROFILE_COLUMNS, mean_rating
+from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles, mean_rating
 from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import store
@@ -26,53 +26,54 @@ RIDGE = 1.0
 
 
 def predict_blended(model: DeviationModel, pairs: Sized) -> DataFrame:
-    """``deviation_prediction`` (null if undefined) and the blend's ``predicted_rating`` for each distinct pair.
+    """The distinct pairs with ``deviation_prediction`` (null if undefined) and the blend's ``predicted_rating``.
 
     A pair that the model was trained on is predicted as if it had been left out.
     """
     mean = model.profiles.overall_mean()
-    inputs = store(_leave_one_out(model, pairs, F.lit(mean).cast("double")))
+    inputs = store(_leave_one_out(model, _with_movie_means(model.profiles, pairs, mean)))
     features, base = _features(mean or 0.0), F.col("movie_mean")
     weights = _ridge_regression(inputs.where(F.col("n_ratings") > 0), features, mean_rating() - base)
-    blend = base + sum(weight * feature for weight, feature in zip(weights, features))
-    return inputs.where("asked").select(*PAIR, "deviation_prediction", clip(blend, *model.scale).alias("predicted_rating"))
+    blend = clip(base + sum(weight * feature for weight, feature in zip(weights, features)), *model.scale)
+    return inputs.where("asked").select(*pairs.rows.columns, "deviation_prediction", blend.alias("predicted_rating"))
 
 
-def _leave_one_out(model: DeviationModel, pairs: Sized, mean: Column) -> DataFrame:
-    """The blend's inputs for all training pairs and all ``asked`` pairs, each without the pair's own ratings."""
-    train, n, total = model.profiles, F.col("n_ratings"), F.col("rating_sum")
-    asked = pairs.rows.select(*PAIR, F.lit(True).alias("asked"))
+def _with_movie_means(train: Profiles, pairs: Sized, mean: float | None) -> Profiles:
+    """All training pairs and all ``asked`` pairs, with the count and mean of their movie's other ratings."""
+    asked = pairs.rows.withColumn("asked", F.lit(True))
     rows = train.rows.select(*PROFILE_COLUMNS).join(asked, PAIR, "full").fillna({"n_ratings": 0, "rating_sum": 0.0})
-    movies = train.totals("movie_id").toDF("movie_id", "movie_n", "movie_sum")
-    rows = lookup(rows, movies, "movie_id", table_rows=train.n_movies)
-    movie_mean = damped_mean(or_zero("movie_sum") - total, or_zero("movie_n") - n, mean, MOVIE_DAMPING)
-    rows = Sized.store(rows.withColumns({"movie_mean": movie_mean, "movie_n": or_zero("movie_n") - n}))
+    rows = train.annotate(rows, "movie_id", F.struct("n_ratings", "rating_sum").alias("movie"))
+    count, total = (or_zero(f"movie.{name}") - F.col(name) for name in ("n_ratings", "rating_sum"))
+    movie_mean = damped_mean(total, count, F.lit(mean).cast("double"), MOVIE_DAMPING)
+    return Profiles.store(rows.withColumns({"movie_n": count, "movie_mean": movie_mean}).drop("movie"))
 
+
+def _leave_one_out(model: DeviationModel, pairs: Profiles) -> DataFrame:
+    """Add the user's count and offset and the deviation prediction, each without the pair's own ratings."""
+    n, total = F.col("n_ratings"), F.col("rating_sum")
     surplus = total - n * F.col("movie_mean")
-    users = rows.rows.groupBy("user_id").agg(
-        F.sum(n).alias("user_n"), F.sum(surplus).alias("user_surplus"), F.sum(n.cast("double") * n).alias("user_squares")
+    users = pairs.rows.groupBy("user_id").agg(
+        F.sum(n).alias("user_n"), F.sum(surplus).alias("user_surplus"), F.sum(n**2).alias("user_squares")
     )
-    joined = lookup(rows.rows.join(prediction_sums(model, rows), PAIR, "left"), users, "user_id")
     # Each of the pair's ratings met every other rating of its user, and was weighted by that one again.
-    own_weight = F.col("user_squares") - n.cast("double") * n
+    own_weight = F.col("user_squares") - n**2
     prediction = F.try_divide(F.col("numerator") - total * own_weight, F.col("support") - n * own_weight)
-    return joined.select(
-        *PROFILE_COLUMNS,
-        "asked",
-        "movie_n",
-        "movie_mean",
-        (F.col("user_n") - n).alias("user_n"),
-        ((F.col("user_surplus") - surplus) / (F.col("user_n") - n + USER_DAMPING)).alias("user_offset"),
-        clip(prediction, *model.scale).alias("deviation_prediction"),
-    )
+    inputs = {
+        "user_n": F.col("user_n") - n,
+        "user_offset": (F.col("user_surplus") - surplus) / (F.col("user_n") - n + USER_DAMPING),
+        "deviation_prediction": clip(prediction, *model.scale),
+    }
+    sums = lookup(prediction_sums(model, pairs), users, "user_id", table_rows=pairs.n_users)
+    return sums.select(*pairs.rows.columns, *(value.alias(name) for name, value in inputs.items()))
 
 
 def _features(mean: float) -> list[Column]:
-    lead = or_zero(F.col("deviation_prediction") - F.col("movie_mean"))
+    """Corrections to the movie's mean, some of them scaled by how much is known of the user or the movie."""
+    offset, lead = F.col("user_offset"), or_zero(F.col("deviation_prediction") - F.col("movie_mean"))
     user_trust = F.col("user_n") / (F.col("user_n") + USER_DAMPING)
     movie_trust = F.col("movie_n") / (F.col("movie_n") + MOVIE_DAMPING)
-    offset = F.col("user_offset")
-    return [F.lit(1.0), F.col("movie_mean") - mean, offset, offset * user_trust, lead, lead * user_trust, lead * movie_trust]
+    trusted = [offset * user_trust, lead * user_trust, lead * movie_trust]
+    return [F.lit(1.0), F.col("movie_mean") - mean, offset, lead, *trusted]
 
 
 def _ridge_regression(rows: DataFrame, features: list[Column], target: Column) -> list[float]:

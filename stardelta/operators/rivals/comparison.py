@@ -31,10 +31,12 @@ METHODS: Mapping[str, Method] = {
 
 def compare_methods(holdout: Holdout, methods: Mapping[str, Method] = METHODS, k: int = 10) -> DataFrame:
     """One row per ``method`` with the measures of ``measure_quality``."""
+    pairs = holdout.test.select(*PAIR)
     predicted = F.round("predicted_rating", RANKING_DECIMALS).alias("predicted_rating")
     predictions = (
-        method(holdout.train, holdout.test).select(F.lit(name).alias("method"), *PAIR, predicted)
+        method(holdout.train, pairs).select(F.lit(name).alias("method"), *PAIR, predicted)
         for name, method in methods.items()
     )
-    test_ratings = holdout.test_ratings.withColumn("method", F.explode(F.lit(list(methods))))
-    return measure_quality(test_ratings, reduce(DataFrame.unionByName, predictions), [k], by=["method"])
+    test = holdout.test.rows.withColumn("method", F.explode(F.lit(list(methods))))
+    scored = test.join(reduce(DataFrame.unionByName, predictions), ["method", *PAIR], "left")
+    return measure_quality(scored, [k], by=["method"])

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from stardelta.functions.hashing import bucket_limit
 from stardelta.functions.metrics import or_zero, rmse
 from stardelta.functions.ratings import PAIR
-from stardelta.limits import Limits
+from stardelta.limits import Limits, parts_for
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import top_per_group
-from stardelta.operators.rivals.factors import FactorModel, FactorSettings
+from stardelta.operators.rivals.factors import FactorModel
+from stardelta.operators.rivals.least_squares import FactorSettings
 from stardelta.operators.sampling import SEED, TRAIN_SHARE, bucketed_profiles, with_bucket
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.grid import Grid, parts_for
+from stardelta.operators.tiles.grid import Grid
 from stardelta.operators.tiles.kernels import to_matrix
+from stardelta.operators.tiles.packing import unpack
 from stardelta.operators.tiles.sparse import Arrays, locate, ranked_per_row, row_batches
 from stardelta.sources.scratch import store
 
@@ -73,7 +75,7 @@ def tune_factors(
     )
     is_chosen = F.col("candidate") == chosen
     report = test.select("*", F.inline(F.array(*described))).join(validation, "candidate", "left")
-    return report.select(
+    report = report.select(
         "n_factors",
         "regularisation",
         or_zero("n_validation").alias("n_validation"),
@@ -81,15 +83,16 @@ def tune_factors(
         "validation_rmse",
         F.when(is_chosen, F.col("test_rmse")).alias("test_rmse"),
         is_chosen.alias("chosen"),
-    ), winner
+    )
+    return report, winner
 
 
 def _highest_products(users: Sized, movies: DataFrame, excluded: Sized, model: FactorModel, n: int) -> DataFrame:
     """Exactly the ``n`` movies per user whose vectors give the highest product, but for the excluded pairs."""
 
     def best(user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
-        seekers = user_side.filter(user_side["vector"].is_valid())
-        barred = user_side.filter(user_side["vector"].is_null())
+        held = unpack(user_side)
+        seekers, barred = held.filter(held["vector"].is_valid()), held.filter(held["vector"].is_null())
         if not (seekers.num_rows and movie_side.num_rows):
             return
         offered = movie_side.sort_by("movie_id")
@@ -108,8 +111,7 @@ def _highest_products(users: Sized, movies: DataFrame, excluded: Sized, model: F
     cells = model.n_movies * model.settings[0].n_factors
     user_rows = users.n_rows + excluded.n_rows
     grid = Grid.plan(users.spark, user_rows, cells, result_rows=n * users.n_rows, min_tiles=n_tiles)
-    barred_pairs = grid.in_own_stripe(excluded.rows.select(*PAIR), "movie_id")
-    user_side = grid.in_every_stripe(users.rows).unionByName(barred_pairs, allowMissingColumns=True)
+    user_side = users.rows.unionByName(grid.in_own_stripe(excluded.rows.select(*PAIR)), allowMissingColumns=True)
     schema = "user_id long, rank int, movie_id long, score double"
-    found = grid.run(best, schema, user_side, grid.in_own_stripe(movies, "movie_id"))
+    found = grid.run(best, schema, user_side, grid.in_own_stripe(movies))
     return found if grid.n_stripes == 1 else top_per_group(found, ["user_id"], [F.desc("score"), "movie_id"], n)

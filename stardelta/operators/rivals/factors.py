@@ -1,48 +1,22 @@
-"""Matrix factorisation by alternating least squares (Zhou et al., 2008), with offsets.
+"""The factor model: a rating as the overall mean, two offsets and the product of two short vectors.
 
-A prediction is the overall mean plus the user's and the movie's offset plus the product of their
-factors. A ``vector`` holds the offset first and then the factors.
-
-MLlib's ALS needs 32-bit ids and gathers all ratings of a movie in one task. Here ratings stay in
-their user's shard: a shard solves its users and returns, per movie, its share of that movie's
-normal equations, which have a fixed size however popular the movie is.
+A ``vector`` holds its user's or movie's offset first and then the factors.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stardelta.functions.hashing import part_of, uniform
-from stardelta.functions.ratings import PAIR, clip
-from stardelta.limits import Limits
-from stardelta.operators.iteration import repeat
-from stardelta.operators.profiles import Profiles, mean_rating
-from stardelta.operators.relational import copies, lookup
+from stardelta.functions.metrics import or_zero
+from stardelta.functions.ratings import clip
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.relational import lookup
+from stardelta.operators.rivals.least_squares import FactorSettings, learn_vectors, vectors_schema
 from stardelta.operators.sampling import SEED
-from stardelta.operators.tiles.grid import tiles_for
-from stardelta.operators.tiles.kernels import run_tiles, to_arrays, to_matrix
-from stardelta.operators.tiles.sparse import Arrays, locate
 from stardelta.sources import files
-from stardelta.sources.scratch import store
-
-# Factors are penalised in proportion to their ratings plus this many, which restrains short histories.
-PRIOR_RATINGS = 20
-OFFSET_PENALTY = 3.0
-INITIAL_SPREAD = 0.5
-
-
-@dataclass(frozen=True)
-class FactorSettings:
-    """The size of a factor model and how strongly its factors are pulled towards 0."""
-
-    n_factors: int = 8
-    regularisation: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -58,49 +32,35 @@ class FactorModel:
 
     @classmethod
     def fit(
-        cls, train: Profiles, settings: Sequence[FactorSettings] = (FactorSettings(),), n_iterations: int = 6, seed: int = SEED
+        cls,
+        train: Profiles,
+        settings: Sequence[FactorSettings] = (FactorSettings(),),
+        n_iterations: int = 6,
+        seed: int = SEED,
     ) -> Self:
         """Learn one candidate for each of the settings; they share every pass over the profiles."""
-        spark, settings, mean = train.spark, tuple(settings), train.overall_mean() or 0.0
-        limits = Limits.of(spark)
-        equation_size = sum((each.n_factors + 1) * (each.n_factors + 2) for each in settings)
-        # A shard returns one equation per movie it holds, so with a large catalogue it must hold fewer rows.
-        small_catalogue = train.n_movies * equation_size <= 4 * limits.tile_cells
-        shard_rows = limits.tile_rows if small_catalogue else min(limits.tile_rows, 4 * limits.tile_cells / equation_size)
-        n_shards = tiles_for(spark, train.n_rows / shard_rows)
-        n_stripes = tiles_for(spark, min(train.n_rows, n_shards * train.n_movies) * equation_size / (4 * limits.tile_cells))
-
-        ratings = train.rows.select(*PAIR, (mean_rating() - mean).alias("surplus"), part_of(n_shards, "user_id").alias("tile"))
-        needs = None if small_catalogue else store(ratings.select("movie_id", "tile").distinct())
-
-        def in_shards(kernel, schema: str, movies: DataFrame) -> DataFrame:
-            sent = copies(movies, "tile", n_shards) if small_catalogue else lookup(needs, movies, "movie_id", "inner")
-            return run_tiles(lambda rated, vectors: kernel(rated, vectors, settings), schema, [ratings, sent], n_shards)
-
-        def step(movies: DataFrame) -> DataFrame:
-            shares = in_shards(_movie_equations, "candidate int, movie_id long, equations array<double>", movies)
-            shares = shares.withColumn("tile", part_of(n_stripes, "movie_id"))
-            return run_tiles(lambda table: _movie_vectors(table, settings), _vectors_schema("movie_id"), [shares], n_stripes)
-
-        movies = repeat(step, _initial_movies(train, settings, mean, seed), n_iterations)
-        users = store(in_shards(_user_vectors, _vectors_schema("user_id"), movies))
+        settings, mean = tuple(settings), train.overall_mean() or 0.0
+        users, movies = learn_vectors(train, mean, settings, n_iterations, seed)
         return cls(users, movies, settings, mean, train.n_users, train.n_movies)
 
     def only(self, candidate: int) -> Self:
         """The model that consists of one of the candidates."""
-        users, movies = (
-            vectors.where(F.col("candidate") == candidate).withColumn("candidate", F.lit(0))
-            for vectors in (self.users, self.movies)
-        )
-        return type(self)(users, movies, (self.settings[candidate],), self.mean, self.n_users, self.n_movies)
+
+        def of_candidate(vectors: DataFrame) -> DataFrame:
+            return vectors.where(F.col("candidate") == candidate).withColumn("candidate", F.lit(0))
+
+        settings = (self.settings[candidate],)
+        return replace(self, users=of_candidate(self.users), movies=of_candidate(self.movies), settings=settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and movie are known, once per ``candidate``, with its ``predicted_rating``."""
-        n = len(self.settings)
+        width = 1 + max(each.n_factors for each in self.settings)
+        # For the broadcast limit, every number in a vector counts as a row.
+        numbers = width * len(self.settings)
         users, movies = self.users.withColumnRenamed("vector", "user"), self.movies.withColumnRenamed("vector", "movie")
-        joined = lookup(rows, users, "user_id", "inner", n * self._width * self.n_users)
-        joined = lookup(joined, movies, ["candidate", "movie_id"], "inner", n * self._width * self.n_movies)
-        products = (F.coalesce(F.get("user", index) * F.get("movie", index), F.lit(0.0)) for index in range(1, self._width))
+        joined = lookup(rows, users, "user_id", "inner", numbers * self.n_users)
+        joined = lookup(joined, movies, ["candidate", "movie_id"], "inner", numbers * self.n_movies)
+        products = (or_zero(F.get("user", index) * F.get("movie", index)) for index in range(1, width))
         value = self.mean + F.col("user")[0] + F.col("movie")[0] + sum(products)
         return joined.select(*rows.columns, "candidate", clip(value).alias("predicted_rating"))
 
@@ -108,80 +68,19 @@ class FactorModel:
         """Store the vectors and the settings in a new folder."""
         self.users.write.parquet(f"{path}/users")
         self.movies.write.parquet(f"{path}/movies")
-        figures = {"mean": self.mean, "n_users": self.n_users, "n_movies": self.n_movies}
-        files.write_json(self.users.sparkSession, f"{path}/model.json", figures | {"settings": list(map(asdict, self.settings))})
+        description = {
+            "settings": [asdict(each) for each in self.settings],
+            "mean": self.mean,
+            "n_users": self.n_users,
+            "n_movies": self.n_movies,
+        }
+        files.write_json(self.users.sparkSession, f"{path}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Open a model that ``save`` stored."""
-        figures = files.read_json(spark, f"{path}/model.json")
-        settings = tuple(FactorSettings(**each) for each in figures.pop("settings"))
-        users = spark.read.schema(_vectors_schema("user_id")).parquet(f"{path}/users")
-        return cls(users, spark.read.schema(_vectors_schema("movie_id")).parquet(f"{path}/movies"), settings, **figures)
-
-    @property
-    def _width(self) -> int:
-        return 1 + max(each.n_factors for each in self.settings)
-
-
-def _vectors_schema(key: str) -> str:
-    return f"candidate int, {key} long, vector array<double>"
-
-
-def _initial_movies(train: Profiles, settings: Sequence[FactorSettings], mean: float, seed: int) -> DataFrame:
-    """Offsets start at the movie's damped mean, factors at small values that are drawn by hash."""
-    offset = (F.col("rating_sum") - F.col("n_ratings") * mean) / (F.col("n_ratings") + OFFSET_PENALTY)
-    n_factors = F.get(F.lit([each.n_factors for each in settings]), "candidate")
-    factors = F.transform(
-        F.sequence(F.lit(1), n_factors), lambda index: (uniform("movie_id", index, F.lit(seed)) - 0.5) * INITIAL_SPREAD
-    )
-    movies = copies(train.totals("movie_id"), "candidate", len(settings))
-    return movies.select("candidate", "movie_id", F.concat(F.array(offset), factors).alias("vector"))
-
-
-def _equations(owners: np.ndarray, partners: np.ndarray, surplus: np.ndarray) -> np.ndarray:
-    """Per owner, the normal equations [X'X | X'y] for its vector, given its partners' vectors as columns."""
-    width = len(partners)
-    columns = [np.ones(len(owners)), *partners[1:], surplus - partners[0]]
-    sums = np.empty((owners.max() + 1, width + 1, width + 1))
-    for a in range(width):
-        for b in range(a, width + 1):
-            sums[:, a, b] = sums[:, b, a] = np.bincount(owners, columns[a] * columns[b])
-    return sums[:, :width]
-
-
-def _solve(equations: np.ndarray, settings: FactorSettings) -> np.ndarray:
-    penalty = settings.regularisation * (equations[:, 0, 0] + PRIOR_RATINGS)
-    ridge = penalty[:, None, None] * np.eye(settings.n_factors + 1)
-    ridge[:, 0, 0] = OFFSET_PENALTY
-    return np.linalg.solve(equations[:, :, :-1] + ridge, equations[:, :, -1:])[:, :, 0]
-
-
-def _solve_shard(rated: pa.Table, movies: pa.Table, settings: Sequence[FactorSettings]) -> Iterator[tuple[Arrays, np.ndarray]]:
-    """For each candidate, the shard's users with their vectors, and the position of each rating's user."""
-    ratings = to_arrays(rated)
-    user_ids, owners = np.unique(ratings["user_id"], return_inverse=True)
-    for candidate, each in enumerate(settings if len(owners) else ()):
-        own = movies.filter(pc.equal(movies["candidate"], candidate))
-        partners = to_matrix(own["vector"]).T.take(locate(own["movie_id"].to_numpy(), ratings["movie_id"]), axis=1)
-        vectors = _solve(_equations(owners, partners, ratings["surplus"]), each)
-        yield {"candidate": candidate, "user_id": user_ids, "vector": vectors}, owners
-
-
-def _user_vectors(rated: pa.Table, movies: pa.Table, settings: Sequence[FactorSettings]) -> Iterator[Arrays]:
-    return (users for users, _ in _solve_shard(rated, movies, settings))
-
-
-def _movie_equations(rated: pa.Table, movies: pa.Table, settings: Sequence[FactorSettings]) -> Iterator[Arrays]:
-    movie_ids, owners = np.unique(rated["movie_id"].to_numpy(), return_inverse=True)
-    for users, raters in _solve_shard(rated, movies, settings):
-        equations = _equations(owners, users["vector"].T.take(raters, axis=1), rated["surplus"].to_numpy())
-        yield {"candidate": users["candidate"], "movie_id": movie_ids, "equations": equations.reshape(len(movie_ids), -1)}
-
-
-def _movie_vectors(shares: pa.Table, settings: Sequence[FactorSettings]) -> Iterator[Arrays]:
-    for candidate, each in enumerate(settings):
-        own = shares.filter(pc.equal(shares["candidate"], candidate)).sort_by("movie_id")
-        movie_ids, starts = np.unique(own["movie_id"].to_numpy(), return_index=True)
-        equations = np.add.reduceat(to_matrix(own["equations"]), starts).reshape(len(movie_ids), each.n_factors + 1, -1)
-        yield {"candidate": candidate, "movie_id": movie_ids, "vector": _solve(equations, each)}
+        description = files.read_json(spark, f"{path}/model.json")
+        settings = tuple(FactorSettings(**each) for each in description.pop("settings"))
+        users = spark.read.schema(vectors_schema("user_id")).parquet(f"{path}/users")
+        movies = spark.read.schema(vectors_schema("movie_id")).parquet(f"{path}/movies")
+        return cls(users, movies, settings, **description)

@@ -1,15 +1,15 @@
 """Item-based collaborative filtering: movies are alike if the same users rate them alike."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.ratings import PAIR
+from stardelta.functions.ratings import CELL, PAIR
 from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.co_rating import CELL, co_rating_sums, mirror, sized_cells
-from stardelta.operators.tiles.pair_scoring import strongest_sources
+from stardelta.operators.tiles.co_rating import co_rating_sums, sized_cells
+from stardelta.operators.tiles.half_matrix import HalfMatrix, mirror
+from stardelta.operators.tiles.pair_scoring import Sources, sum_over_sources
 
 # Similarities are ranked at this many decimals, so that rounding noise cannot decide a tie.
 RANKING_DECIMALS = 9
@@ -17,7 +17,7 @@ RANKING_DECIMALS = 9
 
 def cosine_cells(profiles: Profiles) -> DataFrame:
     """For ``movie_i < movie_j`` with users in common: ``n_common`` and the cosine of their mean ratings."""
-    vectors = profiles.with_rows(profiles.rows.select(*PAIR, mean_rating().alias("value"), F.lit(True).alias("rated")))
+    vectors = profiles.select(*PAIR, mean_rating().alias("value"), F.lit(True).alias("rated"))
     cells = co_rating_sums(vectors, {"product": [(1.0, "value", "value")], "n_common": [(1.0, "rated", "rated")]})
     norms = vectors.rows.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))))
     for movie, norm in zip(CELL, ("norm_i", "norm_j")):
@@ -35,9 +35,21 @@ def nearest_movies(profiles: Profiles, k: int = 20) -> DataFrame:
 
 
 def predict_item_based(profiles: Profiles, pairs: Sized, k: int = 20) -> DataFrame:
-    """Predict a pair by the user's ratings of the ``k`` rated movies most similar to the one asked about."""
-    half = sized_cells(cosine_cells(profiles).drop("n_common"), profiles)
-    matrix = Sized(rows=mirror(half.rows), n_rows=2 * half.n_rows)
-    sources = strongest_sources(profiles, matrix, pairs, k, lambda cell: np.round(cell["similarity"], RANKING_DECIMALS))
-    predicted = F.sum(F.col("similarity") * mean_rating()) / F.sum("similarity")
-    return sources.groupBy(*PAIR).agg(F.count("*").alias("n_neighbours"), predicted.alias("predicted_rating"))
+    """Predict a pair by the user's ratings of the ``k`` rated movies most similar to the one asked about.
+
+    Returns the pairs that have such a movie, with ``n_neighbours`` and ``predicted_rating`` added.
+    """
+
+    def terms(sources: Sources) -> dict:
+        is_near = sources.ranks(sources["similarity"].round(RANKING_DECIMALS)) <= k
+        weight = sources["similarity"] * is_near
+        rating = sources["rating_sum"] / sources["n_ratings"]
+        return {"n_neighbours": is_near, "weight": weight, "weighted_rating": weight * rating}
+
+    matrix = HalfMatrix(sized_cells(cosine_cells(profiles).drop("n_common"), profiles))
+    sums = sum_over_sources(profiles, matrix, pairs, ["n_neighbours", "weight", "weighted_rating"], terms)
+    return sums.where(F.col("n_neighbours") > 0).select(
+        *pairs.rows.columns,
+        F.col("n_neighbours").cast("long"),
+        (F.col("weighted_rating") / F.col("weight")).alias("predicted_rating"),
+    )

@@ -1,10 +1,11 @@
 """User-based collaborative filtering: users are alike if they rate the same movies alike.
 
-Comparing everybody is quadratic, so users meet only within circles (see ``user_circles``). Every
+Comparing everybody is quadratic, so users meet only within circles (see ``tiles.circles``). Every
 similarity is exact; approximate is only who meets whom among the raters of very popular movies.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,46 +16,35 @@ from stardelta.functions.ratings import PAIR, clip
 from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.circles import UserVectors, compare_in_circles
+from stardelta.operators.tiles.circles import N_SIGNS, UserVectors, compare_in_circles
 from stardelta.operators.tiles.sparse import Arrays, best_per_row
 from stardelta.sources.scratch import store
 
-N_SIGNS = 2
 # Differences from a mean, and similarities, are cut to this many decimals so that noise counts as 0 or as a tie.
 DECIMALS = 12
 
 
-def _leading(rows: DataFrame, item: Column, order: list[Column], k: int) -> DataFrame:
-    """Per user, the ``leading`` array of their first ``k`` items."""
-    ranked = top_per_group(rows, ["user_id"], order, k).groupBy("user_id")
-    return ranked.agg(F.sort_array(F.collect_list(F.struct("rank", item.alias("item"))))["item"].alias("leading"))
-
-
 def nearest_users(profiles: Profiles, k: int = 10, n_probes: int = 6, circle_size: int = 1_000) -> DataFrame:
     """For each user, ``k`` users with nearly the highest Jaccard similarity of their rated movies.
 
     A user joins the circles of ``n_probes`` of their movies: those that come first in one random order
-    of all movies, which similar users are likely to agree on (a bottom-k MinHash). Most users have no
-    more movies than that and join all their circles. More probes or larger circles find more.
+    of all movies, which similar users are likely to agree on (a bottom-k MinHash). More probes or
+    larger circles find more. The similarity of two users who meet is taken over their whole histories.
     """
-
-    def compare(members: Arrays, vectors: UserVectors) -> Iterator[Arrays]:
-        ids, lengths = members["user_id"], members["length"]
-        for batch, common in vectors.products(members["position"], members["position"]):
-            similarity = common / (lengths[batch, None] + lengths - common)
-            np.fill_diagonal(similarity[:, batch], -np.inf)
-            at = best_per_row(similarity, k)
-            yield {"user_id": ids[batch][at[0]], "neighbour_id": ids[at[1]], "similarity": similarity[at]}
-
     lengths = profiles.rows.groupBy("user_id").agg(F.count("*").alias("length"))
-    probes = _leading(profiles.rows, F.col("movie_id"), [F.xxhash64("movie_id")], n_probes).join(lengths, "user_id")
-    others = F.transform(F.array_remove("leading", F.col("movie_id")), lambda other: F.xxhash64("movie_id", other))
-    members = probes.withColumn("movie_id", F.explode("leading")).select(
-        *PAIR, "length", F.slice(F.sort_array(others), 1, N_SIGNS).alias("signs")
+    probes = _leading(profiles.rows, F.col("movie_id"), [F.xxhash64("movie_id")], n_probes, "probes")
+    other_probes = F.transform(F.array_remove("probes", F.col("movie_id")), lambda other: F.xxhash64("movie_id", other))
+    members = (
+        probes.join(lengths, "user_id")
+        .withColumn("movie_id", F.explode("probes"))
+        .select(*PAIR, "length", F.slice(F.sort_array(other_probes), 1, N_SIGNS).alias("signs"))
     )
-    vectors = profiles.with_rows(profiles.rows.select(*PAIR, F.lit(True).alias("value")))
-    met = compare_in_circles(vectors, members, circle_size, compare, "user_id long, neighbour_id long, similarity double")
-    ranked = top_per_group(met.repartition("user_id").distinct(), ["user_id"], [F.desc("similarity"), "neighbour_id"], k)
+    vectors = profiles.select(*PAIR, F.lit(True).alias("value"))
+    schema = "user_id long, neighbour_id long, similarity double"
+    met = compare_in_circles(vectors, members, circle_size, partial(_most_alike, k), schema)
+    # A user has at most k candidates per probe, so one shuffle by user serves both steps.
+    candidates = met.repartition("user_id").distinct()
+    ranked = top_per_group(candidates, ["user_id"], [F.desc("similarity"), "neighbour_id"], k)
     return ranked.select("user_id", "rank", "neighbour_id", "similarity")
 
 
@@ -62,33 +52,60 @@ def predict_user_based(profiles: Profiles, pairs: Sized, k: int = 50, circle_siz
     """Predict a pair by how the movie's ``k`` most like-minded raters departed from their own means.
 
     Users are compared by the cosine of their mean-centred ratings. Every pair of a known user gets a
-    prediction, their own mean if nobody agrees with them. It is exact for movies whose raters and
-    askers fit one circle; beyond that, users meet those who share their strongest likes and dislikes.
+    ``predicted_rating``, their own mean if nobody agrees with them. It is exact for movies whose raters
+    and askers fit one circle; beyond that, users meet those who share their strongest likes and dislikes.
     """
-
-    def compare(members: Arrays, vectors: UserVectors) -> Iterator[Arrays]:
-        asks = np.isnan(members["departure"])
-        askers, raters = ({name: column[chosen] for name, column in members.items()} for chosen in (asks, ~asks))
-        for batch, cosine in vectors.products(askers["position"], raters["position"]):
-            cosine = cosine.round(DECIMALS)
-            agrees = (cosine > 0) & (askers["user_id"][batch, None] != raters["user_id"])
-            rows, columns = best_per_row(np.where(agrees, cosine, -np.inf), k)
-            weight = np.bincount(rows, cosine[rows, columns], len(cosine))
-            pull = np.bincount(rows, cosine[rows, columns] * raters["departure"][columns], len(cosine))
-            yield {name: askers[name][batch] for name in PAIR} | {"departure": pull / np.where(weight > 0, weight, 1)}
-
     rated = profiles.rows.select(*PAIR, mean_rating().alias("rating"))
-    norm = F.sqrt(F.var_pop("rating") * F.count("*"))
-    users = store(rated.groupBy("user_id").agg(F.avg("rating").alias("mean"), norm.alias("norm"), F.count("*").alias("length")))
+    users = store(
+        rated.groupBy("user_id").agg(
+            F.avg("rating").alias("mean"),
+            F.sqrt(F.var_pop("rating") * F.count("*")).alias("norm"),
+            F.count("*").alias("length"),
+        )
+    )
+    # A user who rates everything alike has no direction, and is similar to nobody.
     opinionated = users.where(F.col("norm") > 10.0**-DECIMALS)
     centred = lookup(rated, opinionated, "user_id", "inner", profiles.n_users)
     centred = centred.withColumn("departure", F.col("rating") - F.col("mean"))
-    opinion = F.xxhash64("movie_id", F.col("departure") > 0)
-    signs = _leading(centred, opinion, [F.abs("departure").desc(), F.xxhash64("movie_id")], N_SIGNS)
-    described = signs.withColumnRenamed("leading", "signs").join(users.select("user_id", "length"), "user_id")
-    visits = centred.select(*PAIR, "departure").unionByName(pairs.rows.select(*PAIR), allowMissingColumns=True)
-    members = lookup(visits, described, "user_id", "inner", profiles.n_users)
+
+    opinion, strongest_first = F.xxhash64("movie_id", F.col("departure") > 0), F.abs("departure").desc()
+    signs = _leading(centred, opinion, [strongest_first, F.xxhash64("movie_id")], N_SIGNS, "signs")
+    described = signs.join(users.select("user_id", "length"), "user_id")
+    visitors = centred.select(*PAIR, "departure").unionByName(pairs.rows.select(*PAIR), allowMissingColumns=True)
+    members = lookup(visitors, described, "user_id", "inner", profiles.n_users)
+
     vectors = profiles.with_rows(centred.select(*PAIR, (F.col("departure") / F.col("norm")).alias("value")))
-    departures = compare_in_circles(vectors, members, circle_size, compare, "user_id long, movie_id long, departure double")
-    known = lookup(pairs.rows.select(*PAIR), users, "user_id", "inner", profiles.n_users).join(departures, PAIR, "left")
-    return known.select(*PAIR, clip(F.col("mean") + or_zero("departure")).alias("predicted_rating"))
+    schema = "user_id long, movie_id long, departure double"
+    departures = compare_in_circles(vectors, members, circle_size, partial(_expected_departures, k), schema)
+    known = lookup(pairs.rows, users, "user_id", "inner", profiles.n_users).join(departures, PAIR, "left")
+    return known.select(*pairs.rows.columns, clip(F.col("mean") + or_zero("departure")).alias("predicted_rating"))
+
+
+def _leading(rows: DataFrame, item: Column, order: list[Column], k: int, name: str) -> DataFrame:
+    """Per user, an array of their first ``k`` items."""
+    ranked = top_per_group(rows, ["user_id"], order, k).groupBy("user_id")
+    return ranked.agg(F.sort_array(F.collect_list(F.struct("rank", item.alias("item"))))["item"].alias(name))
+
+
+def _most_alike(k: int, members: Arrays, vectors: UserVectors) -> Iterator[Arrays]:
+    """Each member's ``k`` most similar fellow members of one circle."""
+    ids, lengths = members["user_id"], members["length"]
+    for batch, common in vectors.products(members["position"], members["position"]):
+        similarity = common / (lengths[batch, None] + lengths - common)
+        np.fill_diagonal(similarity[:, batch], -np.inf)
+        rows, columns = best_per_row(similarity, k)
+        yield {"user_id": ids[batch][rows], "neighbour_id": ids[columns], "similarity": similarity[rows, columns]}
+
+
+def _expected_departures(k: int, members: Arrays, vectors: UserVectors) -> Iterator[Arrays]:
+    """For each member of one circle who has no ``departure``, the weighted mean of their ``k`` nearest raters'."""
+    asks = np.isnan(members["departure"])
+    askers = {name: column[asks] for name, column in members.items()}
+    raters = {name: column[~asks] for name, column in members.items()}
+    for batch, products in vectors.products(askers["position"], raters["position"]):
+        cosine = products.round(DECIMALS)
+        agrees = (cosine > 0) & (askers["user_id"][batch, None] != raters["user_id"])
+        rows, columns = best_per_row(np.where(agrees, cosine, -np.inf), k)
+        weight = np.bincount(rows, cosine[rows, columns], len(cosine))
+        pull = np.bincount(rows, cosine[rows, columns] * raters["departure"][columns], len(cosine))
+        yield {name: askers[name][batch] for name in PAIR} | {"departure": pull / np.where(weight > 0, weight, 1)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import bucket_limit, pair_bucket
 from stardelta.functions.ratings import PAIR
-from stardelta.operators.profiles import Profiles, mean_rating, tally
+from stardelta.operators.profiles import Profiles, mean_rating, tally_for_testing
 from stardelta.operators.relational import lookup
 
 SEED = 42
@@ -30,9 +30,14 @@ def split(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
     return ratings.where(trains), ratings.where(~trains)
 
 
-def in_sample(fraction: float, seed: int = SEED) -> Column:
-    """True for about ``fraction`` of all pairs. Samples are nested, and independent of the split."""
-    return pair_bucket(f"sample{seed}") < bucket_limit(fraction)
+def sample_bucket(seed: int = SEED) -> Column:
+    """The bucket that samples are cut from. It is independent of the split's."""
+    return pair_bucket(f"sample{seed}")
+
+
+def sample(ratings: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
+    """The ratings of about ``fraction`` of all pairs. A sample lies within that of any larger fraction."""
+    return ratings.where(sample_bucket(seed) < bucket_limit(fraction))
 
 
 def with_bucket(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -42,12 +47,16 @@ def with_bucket(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 def bucketed_profiles(ratings: DataFrame, seed: int = SEED) -> Profiles:
     """Profiles with the split's ``bucket``, hashed once per pair instead of once per rating."""
-    return Profiles.store(with_bucket(tally(ratings), seed))
+    return Profiles.store(with_bucket(tally_for_testing(ratings), seed))
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """Valid ratings split for evaluation: both sides as profiles and as single ratings."""
+    """Valid ratings split for evaluation.
+
+    ``train`` and ``test`` have one stored row per pair, as ``tally_for_testing`` makes it. The single
+    ratings are read from their source again by the few jobs that need them.
+    """
 
     train: Profiles
     test: Profiles
@@ -67,13 +76,9 @@ class Holdout:
         return cls(profiles.where(trains), profiles.where(~trains), ratings.where(trains), test_ratings)
 
     def ratings_beside(self, predictions: DataFrame) -> DataFrame:
-        """Every test rating with its pair's prediction, which is null where there is none."""
-        return lookup(self.test_ratings, predictions, PAIR)
-
-    def test_pairs(self) -> DataFrame:
-        """Every test pair with the mean of its ratings as ``rating``."""
-        return self.test.rows.select(*PAIR, mean_rating().alias("rating"))
+        """Every single test rating with its pair's prediction, which is null where there is none."""
+        return lookup(self.test_ratings, predictions.select(*PAIR, "predicted_rating"), PAIR)
 
-    def pairs_beside(self, predictions: DataFrame) -> DataFrame:
-        """The test pairs that have a prediction, with it."""
-        return self.test_pairs().join(predictions, PAIR)
+    def test_pairs(self) -> Profiles:
+        """Every test pair with nothing but the mean of its ratings as ``rating``."""
+        return self.test.select(*PAIR, mean_rating().alias("rating"))

@@ -57,6 +57,10 @@ class Sized:
         """The rows that meet a condition."""
         return self.with_rows(self.rows.where(condition))
 
+    def select(self, *columns: str | Column) -> Self:
+        """The rows with other columns; the ``scenario`` stays."""
+        return self.with_rows(self.rows.select(*self.by, *columns))
+
     def in_scenarios(self, n_scenarios: int) -> Self:
         """A copy of the rows for each scenario."""
         return replace(self, rows=copies(self.rows, "scenario", n_scenarios), n_scenarios=n_scenarios)

@@ -2,7 +2,12 @@
 
 Written as a join and a sum, training makes a row for every two ratings of a user, and scoring
 makes one for every rating and neighbouring movie. Here Spark shuffles just the inputs into tiles,
-each a share of the users against a share of the movies, a small NumPy kernel returns the tile's
-sums, and Spark merges them. A popular movie is spread over all shares of the users, and the work
-of a prolific user over all shares of the movies.
+a small NumPy kernel returns each tile's sums, and Spark merges them.
+
+The words used throughout:
+
+* A *shard* is a share of the users, chosen by hash. A popular movie is spread over all shards.
+* A *block* (in training) or a *stripe* (in scoring) is a share of the movies, chosen by hash.
+  The work of a prolific user is spread over all of them.
+* A *tile* is what one kernel call sees: a shard with two blocks, or a shard with one stripe.
 """

@@ -19,10 +19,13 @@ from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import lookup, shuffle_width
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.grid import tiles_for
-from stardelta.operators.tiles.kernels import pack, run_tiles, to_arrays
+from stardelta.operators.tiles.kernels import run_tiles, to_arrays
+from stardelta.operators.tiles.packing import pack
 from stardelta.operators.tiles.sparse import Arrays, Sparse, locate, multiply
 from stardelta.sources.scratch import store_measured
 
+# How many signs a crowd is divided by, one after the other.
+N_SIGNS = 2
 # Crowds are cut into parts of this share of the limit, which leaves room for uneven hashing.
 PART_FILL = 0.75
 
@@ -58,15 +61,15 @@ def compare_in_circles(
     Args:
         vectors: ``user_id, movie_id, value``.
         members: ``movie_id`` (whose circle the user joins), ``user_id``, ``length`` (of the user's
-            vector), ``signs`` (an array, most telling first) and whatever else ``compare`` needs.
+            vector), ``signs`` (an array of hashes, most telling first) and whatever else ``compare`` needs.
         max_size: the number of members above which a circle is divided.
         compare: gets the columns of one circle's members, by ascending user id and with the
             ``position`` of their vectors, and yields result columns.
         schema: of the results.
     """
     limits = Limits.of(vectors.spark)
-    members, sizes = store_measured(members, load=F.sum("length"), n_rows=F.count("*"), n_signs=F.max(F.size("signs")))
-    members = _divide_crowds(members, sizes["n_signs"] or 0, max_size)
+    members, sizes = store_measured(members, load=F.sum("length"), n_rows=F.count("*"))
+    members = _divide_crowds(members, max_size)
     load = max((sizes["load"] or 0) / limits.tile_cells, sizes["n_rows"] / limits.tile_rows)
     n_tiles = tiles_for(vectors.spark, load)
     members = members.withColumn("tile", part_of(n_tiles, "movie_id", "circle")).drop("signs")
@@ -85,10 +88,10 @@ def compare_in_circles(
     return run_tiles(kernel, schema, [members, sent], n_tiles)
 
 
-def _divide_crowds(members: DataFrame, n_signs: int, max_size: int) -> DataFrame:
+def _divide_crowds(members: DataFrame, max_size: int) -> DataFrame:
     """Give members a ``circle`` within their movie. Users whose signs are all equal are finally told apart by id."""
     members = members.withColumn("circle", F.lit(0).cast("long"))
-    for sign in [*(F.get("signs", index) for index in range(n_signs)), F.col("user_id")]:
+    for sign in [*(F.get("signs", index) for index in range(N_SIGNS)), F.col("user_id")]:
         crowds = Sized.store(members.groupBy("movie_id", "circle").count().where(F.col("count") > max_size))
         if not crowds.n_rows:
             break

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import part_of
-from stardelta.limits import Limits
+from stardelta.functions.ratings import CELL, PAIR
+from stardelta.limits import Limits, parts_for
 from stardelta.operators.profiles import Profiles
+from stardelta.operators.relational import copies
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.grid import parts_for, spread, tiles_for
+from stardelta.operators.tiles.grid import FEW_PARTS, copy_where_needed, tiles_for
 from stardelta.operators.tiles.kernels import run_tiles, to_arrays
+from stardelta.operators.tiles.packing import pack_if_few
 from stardelta.operators.tiles.sparse import Arrays, Sparse, Sums, multiply
 
-CELL = ["movie_i", "movie_j"]
-
 
 def co_rating_sums(profiles: Profiles, sums: Sums, signed: Collection[str] = ()) -> DataFrame:
     """For ``movie_i < movie_j``, sums over their common users of (value on i) x (value on j).
@@ -32,14 +33,7 @@ def co_rating_sums(profiles: Profiles, sums: Sums, signed: Collection[str] = ())
     """
     n_blocks, n_shards = _plan(profiles)
     values = sorted({name for terms in sums.values() for _, *names in terms for name in names})
-    user = [*profiles.by, "user_id"]
-    rows = profiles.rows.select(*user, "movie_id", *values, part_of(n_blocks, "movie_id").alias("block"))
-    rows = spread(rows, rows.withColumnRenamed("block", "partner"), user, "partner", n_blocks)
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    tile = (F.shiftright(high * (high + 1), 1) + low) * n_shards + part_of(n_shards, "user_id")
-    side = F.signum(F.col("block") - F.col("partner")).cast("byte")
-    rows = rows.withColumns({"tile": tile, "side": side}).drop("block", "partner")
-
+    rows = _in_tiles(profiles, values, n_blocks, n_shards)
     schema = ", ".join(["movie_i long", "movie_j long", *(f"{name} double" for name in sums)])
     n_tiles = _block_pairs(n_blocks) * n_shards
     cells = run_tiles(lambda table: _tile_sums(table, sums, signed), schema, [rows], n_tiles, profiles.n_scenarios)
@@ -59,39 +53,52 @@ def sized_cells(cells: DataFrame, profiles: Profiles, reused: bool = False) -> S
     return Sized(rows=cells, n_rows=profiles.n_movies**2 // 2, n_scenarios=profiles.n_scenarios)
 
 
-def mirror(cells: DataFrame, signed: Collection[str] = ()) -> DataFrame:
-    """Each cell in both directions, in one pass over the half matrix."""
-    swapped = {"movie_i": F.col("movie_j"), "movie_j": F.col("movie_i")} | {name: 0.0 - F.col(name) for name in signed}
-    backwards = F.struct(*(swapped.get(name, F.col(name)).alias(name) for name in cells.columns))
-    return cells.select(F.inline(F.array(F.struct(*cells.columns), backwards)))
-
-
 def _block_pairs(n_blocks: int) -> int:
     return n_blocks * (n_blocks + 1) // 2
 
 
 def _plan(profiles: Profiles) -> tuple[int, int]:
-    """Blocks and shards. A job of one shard uses idle cores for more blocks, which leaves no cells to add up."""
+    """Blocks and shards. A few more blocks are preferred to a second shard, as one shard leaves no cells to add up."""
     limits = Limits.of(profiles.spark)
-    n_blocks = parts_for(profiles.n_movies, limits.block_movies)
-    n_shards = parts_for(profiles.n_rows * min(1, 2 / n_blocks), limits.tile_rows)
+    min_blocks = parts_for(profiles.n_movies, limits.block_movies)
     n_tiles = tiles_for(profiles.spark, profiles.n_rows / limits.tile_rows, profiles.n_scenarios)
-    if n_shards > 1:
-        return n_blocks, max(n_shards, n_tiles // _block_pairs(n_blocks))
-    while _block_pairs(n_blocks + 1) <= n_tiles:
-        n_blocks += 1
-    return n_blocks, 1
+
+    def shards_for(n_blocks: int) -> int:
+        return parts_for(profiles.n_rows * min(1, 2 / n_blocks), limits.tile_rows)
+
+    for n_blocks in range(min_blocks, FEW_PARTS + 1):
+        if shards_for(n_blocks) == 1 and _block_pairs(n_blocks + 1) > n_tiles:
+            return n_blocks, 1
+    return min_blocks, max(shards_for(min_blocks), n_tiles // _block_pairs(min_blocks))
+
+
+def _in_tiles(profiles: Profiles, values: list[str], n_blocks: int, n_shards: int) -> DataFrame:
+    """The profile rows, each copied to the ``tile`` of its own block with every partner block that it needs.
+
+    ``side`` is -1 in the tile's first block, 1 in its second, and 0 if the two are the same.
+    """
+    places = {"block": part_of(n_blocks, "movie_id"), "shard": part_of(n_shards, "user_id")}
+    rows = profiles.rows.select(*profiles.by, *PAIR, *values).withColumns(places)
+    if n_blocks <= FEW_PARTS:
+        packed = pack_if_few(rows, [*profiles.by, *places], profiles.n_scenarios * n_blocks * n_shards)
+        rows = copies(packed, "partner", n_blocks)
+    else:
+        rows = copy_where_needed(rows, rows.withColumnRenamed("block", "partner"), "partner")
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    block_pair = F.shiftright(high * (high + 1), 1) + low
+    side = F.signum(F.col("block") - F.col("partner")).cast("byte")
+    return rows.withColumns({"tile": block_pair * n_shards + F.col("shard"), "side": side}).drop(*places, "partner")
 
 
 def _tile_sums(table: pa.Table, sums: Sums, signed: Collection[str]) -> Iterator[Arrays]:
-    """``side`` is -1 in the tile's first block, 1 in its second, and 0 if the two are the same."""
     rows = to_arrays(table)
     side = rows.pop("side")
     left = Sparse.of({name: column[side <= 0] for name, column in rows.items()}, "movie_id", "user_id")
     right = Sparse.of({name: column[side >= 0] for name, column in rows.items()}, "user_id", "movie_id")
+    is_one_block = side[0] == 0
     for batch, blocks in multiply(left, right, sums):
         filled = np.logical_or.reduce([block != 0 for block in blocks.values()])
-        if side[0] == 0:
+        if is_one_block:
             filled &= left.row_ids[batch, None] < right.column_ids
         at = np.nonzero(filled)
         first, second = left.row_ids[batch][at[0]], right.column_ids[at[1]]

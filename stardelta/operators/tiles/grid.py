@@ -5,27 +5,23 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import part_of
-from stardelta.limits import Limits
+from stardelta.limits import Limits, parts_for
 from stardelta.operators.relational import copies, lookup, shuffle_width
 from stardelta.operators.sized import scenario_columns
 from stardelta.operators.tiles.kernels import TASKS_PER_CORE, Kernel, run_tiles
+from stardelta.operators.tiles.packing import pack_if_few
 from stardelta.sources.scratch import store_measured
 
-# Up to this many parts, copying a row to all of them is cheaper than finding out which need it.
-FEW_PARTS = 4
+# Up to this many blocks or stripes, copying a row to all of them is cheaper than finding out which need it.
+FEW_PARTS = 8
 # Tiles are not cut below this share of their limit merely to occupy idle cores.
 SMALLEST_TILE = 1 / 64
-# Merging a result row with those of other stripes costs about as much as shuffling this many rows.
-MERGE_COST = 2
-
-
-def parts_for(amount: float, limit: int) -> int:
-    """How many parts keep an amount within a limit per part."""
-    return max(1, math.ceil(amount / limit))
+# Merging a result row with those of other stripes costs about as much as sending this many rows to a tile.
+MERGE_COST = 12
 
 
 def tiles_for(spark: SparkSession, load: float, n_scenarios: int = 1) -> int:
@@ -34,11 +30,12 @@ def tiles_for(spark: SparkSession, load: float, n_scenarios: int = 1) -> int:
     return min(cores * parts_for(load, cores), parts_for(load / SMALLEST_TILE, 1))
 
 
-def spread(rows: DataFrame, needs: DataFrame, on: list[str], part: str, n_parts: int) -> DataFrame:
-    """Copy each row to (at least) every ``part`` that occurs with its key in ``needs``."""
-    if n_parts <= FEW_PARTS:
-        return copies(rows, part, n_parts)
-    return lookup(rows, needs.select(*on, part).distinct(), on, "inner")
+def copy_where_needed(rows: DataFrame, needs: DataFrame, part: str) -> DataFrame:
+    """Copy each user's rows to every ``part`` that occurs with that user in ``needs``."""
+    user, width = [*scenario_columns(rows), "user_id"], shuffle_width(rows.sparkSession)
+    # The join multiplies its input, so it gets a fixed width that adaptive execution will not narrow.
+    parts = needs.select(*user, part).repartition(width, *user).distinct()
+    return rows.repartition(width, *user).join(parts.hint("merge"), user)
 
 
 @dataclass(frozen=True)
@@ -66,47 +63,60 @@ class Grid:
         result per user, which has to be merged across stripes if there are several.
         """
         limits = Limits.of(spark)
-        user_load, result_load = user_rows / limits.tile_rows, result_rows / limits.tile_rows
-        movie_load = cells / limits.tile_cells
-        min_shards, min_stripes = parts_for(user_load + result_load, 1), parts_for(movie_load, 1)
-        load = max((user_load + result_load) * min_stripes, movie_load, min_tiles)
-        n_tiles = tiles_for(spark, load, n_scenarios)
+        user_load, movie_load = (user_rows + result_rows) / limits.tile_rows, cells / limits.tile_cells
+        min_shards, min_stripes = parts_for(user_load, 1), parts_for(movie_load, 1)
+        n_tiles = tiles_for(spark, max(user_load * min_stripes, movie_load, min_tiles), n_scenarios)
 
-        def moved(grid: Self) -> float:
-            merged = MERGE_COST * result_load if grid.n_stripes > 1 else 0
-            return (user_load + merged) * grid.n_stripes + movie_load * grid.n_shards
+        def rows_moved(grid: Self) -> int:
+            merged = MERGE_COST * result_rows if grid.n_stripes > 1 else 0
+            return (user_rows + merged) * grid.n_stripes + cells * grid.n_shards
 
-        stripe_counts = (min_stripes << doublings for doublings in range(n_tiles.bit_length()))
-        return min((cls(max(min_shards, parts_for(n_tiles, n)), n, n_scenarios) for n in stripe_counts), key=moved)
+        most_stripes = max(min_stripes, n_tiles // min_shards)
+        stripe_counts = (min(min_stripes << doublings, most_stripes) for doublings in range(n_tiles.bit_length()))
+        grids = (cls(max(min_shards, parts_for(n_tiles, n)), n, n_scenarios) for n in stripe_counts)
+        return min(grids, key=rows_moved)
 
-    def in_own_stripe(self, rows: DataFrame, movie: str) -> DataFrame:
-        """The rows with the ``stripe`` of their movie."""
-        return rows.withColumn("stripe", part_of(self.n_stripes, F.col(movie).cast("long")))
+    def stripe_of(self, movie: str) -> Column:
+        """The stripe that the movies in a column belong to."""
+        return part_of(self.n_stripes, F.col(movie).cast("long"))
 
-    def in_every_stripe(self, rows: DataFrame) -> DataFrame:
-        """A copy of the rows for each ``stripe``."""
-        return copies(rows, "stripe", self.n_stripes)
+    def in_own_stripe(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``stripe`` of their ``movie_id``."""
+        return rows.withColumn("stripe", self.stripe_of("movie_id"))
 
     def run(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
-        """Run a kernel on every tile. Both sides have a ``stripe``; the movie side goes to all its shards."""
-        sides = (side.withColumn("n_shards", F.lit(self.n_shards)) for side in (user_side, movie_side))
-        return self._run(kernel, schema, *sides, stride=self.n_shards)
+        """Run a kernel on every tile.
+
+        A row of the movie side goes to all shards of its ``stripe``. A row of the user side goes to its
+        user's shard: in its ``stripe`` if it has one, otherwise in all stripes.
+        """
+        if "stripe" not in user_side.columns:
+            user_side = user_side.withColumn("stripe", F.lit(None).cast("long"))
+        users = pack_if_few(
+            user_side.withColumn("shard", part_of(self.n_shards, "user_id")),
+            [*scenario_columns(user_side), "stripe", "shard"],
+            self.n_scenarios * self.n_stripes * self.n_shards,
+        )
+        stripes = F.sequence(F.coalesce("stripe", F.lit(0)), F.coalesce("stripe", F.lit(self.n_stripes - 1)))
+        sides = users.withColumn("stripe", F.explode(stripes)), copies(movie_side, "shard", self.n_shards)
+        return self._run(kernel, schema, sides, stride=self.n_shards)
 
     def run_by_load(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
-        """Like ``run``, where each user needs only some stripes: a stripe gets the shards its load calls for."""
-        if self.n_stripes <= FEW_PARTS or self.n_shards == 1:
-            return self.run(kernel, schema, user_side, movie_side)
+        """Like ``run``, for user rows that all have a ``stripe``: each stripe gets the shards its load calls for."""
         spark, keys = user_side.sparkSession, [*scenario_columns(user_side), "stripe"]
-        n_shards = F.ceil(F.count("*") / Limits.of(spark).tile_rows).alias("n_shards")
-        loads = user_side.groupBy(*keys).agg(n_shards)
+        loads = user_side.groupBy(*keys).agg(F.ceil(F.count("*") / Limits.of(spark).tile_rows).alias("n_shards"))
         loads, sizes = store_measured(loads, n_rows=F.count("*"), most=F.max("n_shards"))
+        users, movies = (lookup(side, loads, keys, "inner", sizes["n_rows"]) for side in (user_side, movie_side))
+        sides = (
+            users.withColumn("shard", part_of(F.col("n_shards"), "user_id")).drop("n_shards"),
+            copies(movies, "shard", F.col("n_shards")).drop("n_shards"),
+        )
         # Most stripes use only their first few numbers; a stride without a common factor still reaches every task.
-        stride = next(n for n in count(sizes["most"] or 1) if math.gcd(n, shuffle_width(spark, TASKS_PER_CORE)) == 1)
-        sides = (lookup(side, loads, keys, "inner", sizes["n_rows"]) for side in (user_side, movie_side))
-        return self._run(kernel, schema, *sides, stride=stride)
-
-    def _run(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame, stride: int) -> DataFrame:
-        n_shards, tile = F.col("n_shards"), F.col("stripe").cast("long") * stride + F.col("shard")
-        sharded = user_side.withColumn("shard", part_of(n_shards, "user_id")), copies(movie_side, "shard", n_shards)
-        sides = [side.withColumn("tile", tile).drop("stripe", "shard", "n_shards") for side in sharded]
-        return run_tiles(kernel, schema, sides, self.n_stripes * stride, self.n_scenarios)
+        n_tasks = shuffle_width(spark, TASKS_PER_CORE)
+        stride = next(n for n in count(sizes["most"] or 1) if math.gcd(n, n_tasks) == 1)
+        return self._run(kernel, schema, sides, stride)
+
+    def _run(self, kernel: Kernel, schema: str, sides: tuple[DataFrame, DataFrame], stride: int) -> DataFrame:
+        tile = F.col("stripe") * stride + F.col("shard")
+        numbered = [side.withColumn("tile", tile).drop("stripe", "shard") for side in sides]
+        return run_tiles(kernel, schema, numbered, self.n_stripes * stride, self.n_scenarios)

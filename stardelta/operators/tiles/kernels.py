@@ -1,11 +1,11 @@
 """Handing tiles to NumPy kernels through Arrow, and turning what they return into DataFrames."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 import stardelta.operators
 from stardelta.operators.relational import shuffle_width
 from stardelta.operators.sized import scenario_columns
+from stardelta.operators.tiles.packing import unpack
 from stardelta.operators.tiles.sparse import Arrays
 
 # Kernels travel with their tasks, so executors need not have this package installed.
@@ -32,8 +33,8 @@ def run_tiles(kernel: Kernel, schema: str, sides: Sequence[DataFrame], n_tiles:
     """
     by, n_groups = scenario_columns(sides[0]), n_tiles * n_scenarios
     n_tasks = min(n_groups, shuffle_width(sides[0].sparkSession, TASKS_PER_CORE))
-    number = F.col("tile").cast("long") * n_scenarios + (F.col("scenario") if by else 0)
-    # Every column costs time on the way to Python, so the number doubles as the task id while it fits one.
+    number = F.col("tile").cast("long") * n_scenarios + F.col("scenario") if by else F.col("tile")
+    # Task ids have 32 bits. While the number fits them, it saves a column by being its own task id.
     if n_groups <= MAX_INT:
         keys = {"tile": number.cast("int")}
     else:
@@ -47,7 +48,7 @@ def run_tiles(kernel: Kernel, schema: str, sides: Sequence[DataFrame], n_tiles:
         results = kernel(*(table.drop_columns(key_names) for table in tables))
         return pa.Table.from_batches([_to_batch(labels | result, arrow_schema) for result in results], arrow_schema)
 
-    def grouped(side: DataFrame):
+    def grouped(side: DataFrame) -> GroupedData:
         keyed = side.withColumns(keys).drop(*by)
         # Fresh names keep the two sides of a cogroup apart when both come from one table.
         return keyed.toDF(*keyed.columns).repartitionById(n_tasks, key_names[-1]).groupBy(*key_names)
@@ -58,33 +59,10 @@ def run_tiles(kernel: Kernel, schema: str, sides: Sequence[DataFrame], n_tiles:
     return both.applyInArrow(lambda key, left, right: run(key, left, right), result_schema)
 
 
-def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold rows of equal keys into one with an array per other column, which is far cheaper to copy to many tiles.
-
-    Each Arrow batch is folded on its own. Nothing is shuffled, and no array outgrows a batch.
-    """
-    keys, kinds = list(keys), dict(rows.dtypes)
-    values = [name for name in kinds if name not in keys]
-
-    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "list") for name in values])
-            ordered = groups.select([*keys, *(f"{name}_list" for name in values)])
-            yield from ordered.rename_columns([*keys, *values]).to_batches()
-
-    fields = [*(f"{name} {kinds[name]}" for name in keys), *(f"{name} array<{kinds[name]}>" for name in values)]
-    return rows.mapInArrow(fold, ", ".join(fields))
-
-
-def to_arrays(table: pa.Table, names: Iterable[str] | None = None) -> Arrays:
+def to_arrays(table: pa.Table) -> Arrays:
     """The columns of a tile's side as NumPy arrays, with packed rows unpacked."""
-    columns = {name: table[name].combine_chunks() for name in names or table.column_names}
-    packed = {name: column for name, column in columns.items() if pa.types.is_list(column.type)}
-    if packed and len(packed) < len(columns):
-        owners = next(iter(packed.values())).value_parent_indices()
-        columns |= {name: column.take(owners) for name, column in columns.items() if name not in packed}
-    columns |= {name: column.flatten() for name, column in packed.items()}
-    return {name: column.to_numpy(zero_copy_only=False) for name, column in columns.items()}
+    rows = unpack(table)
+    return {name: rows[name].to_numpy() for name in rows.column_names}
 
 
 def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -94,11 +72,13 @@ def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     """Single values are repeated, and two-dimensional arrays become array columns."""
-    length = next(len(column) for column in columns.values() if np.ndim(column))
+    length = next(len(column) for column in columns.values() if not np.isscalar(column))
 
     def convert(column, kind: pa.DataType) -> pa.Array:
-        if np.ndim(column) == 0:
+        if np.isscalar(column):
             return pa.repeat(pa.scalar(column, kind), length)
+        if isinstance(column, pa.ChunkedArray):
+            return column.combine_chunks().cast(kind)
         if column.ndim == 2:
             return pa.FixedSizeListArray.from_arrays(column.ravel(), column.shape[1]).cast(kind)
         return pa.array(column).cast(kind)

@@ -1,15 +1,14 @@
 """Scoring chosen user and movie pairs against a movie-by-movie matrix.
 
 A pair's sources are the movies in the user's profile that have a cell with the pair's movie.
-Each pair goes to the tile of its user and movie, a profile only to the stripes in which its
-user asks for something, and sources are looked up inside the tile.
+Each pair goes to the tile of its user and movie, where it meets the profile and the cells, and
+its sources are looked up inside the tile.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,96 +16,123 @@ from pyspark.sql import functions as F
 from stardelta.functions.ratings import PAIR
 from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.grid import Grid, spread
-from stardelta.operators.tiles.kernels import pack, to_arrays
+from stardelta.operators.tiles.grid import FEW_PARTS, Grid, copy_where_needed
+from stardelta.operators.tiles.half_matrix import HalfMatrix
+from stardelta.operators.tiles.kernels import to_arrays
+from stardelta.operators.tiles.packing import unpack
 from stardelta.operators.tiles.sparse import Arrays, Sparse, locate, position_in_group
 
 
-class _Sources(NamedTuple):
-    """A batch of pairs, and their sources with the position of the pair that each belongs to."""
+@dataclass(frozen=True)
+class Sources:
+    """All sources of some pairs.
+
+    Attributes:
+        owners: for each source, the position of its pair in the tile; ascending.
+        columns: ``source_movie_id``, and the profile and cell columns of each source.
+    """
 
-    pairs: Arrays
     owners: np.ndarray
-    values: Arrays
+    columns: Arrays
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.columns[name]
+
+    def ranks(self, strengths: np.ndarray) -> np.ndarray:
+        """Each source's rank within its pair, from 1 for the strongest; ties go to the smaller movie id."""
+        ranks = np.empty(len(self.owners), np.int64)
+        ranks[np.lexsort((self["source_movie_id"], -strengths, self.owners))] = position_in_group(self.owners) + 1
+        return ranks
 
 
 def sum_over_sources(
-    profiles: Profiles, matrix: Sized, pairs: Sized, names: Sequence[str], terms: Callable[[Arrays], Arrays]
+    profiles: Profiles, matrix: HalfMatrix, pairs: Sized, names: Sequence[str], terms: Callable[[Sources], Arrays]
 ) -> DataFrame:
-    """For each of the distinct ``pairs`` that has sources, sums over them.
+    """Every row of the distinct ``pairs`` with all its columns and with sums over its sources, 0 if it has none.
 
-    ``terms`` gets the profile and cell columns of many sources and returns an array for each name.
+    ``terms`` returns, for each of the ``names``, what every source adds to that sum.
     """
 
-    def finish(sources: _Sources) -> Arrays:
-        return sources.pairs | {name: np.bincount(sources.owners, term) for name, term in terms(sources.values).items()}
+    def add_up(asked: pa.Table, batches: Iterator[Sources]) -> Iterator[Arrays]:
+        sums = {name: np.zeros(asked.num_rows) for name in names}
+        for sources in batches:
+            for name, term in terms(sources).items():
+                sums[name] += np.bincount(sources.owners, term, asked.num_rows)
+        yield dict(zip(asked.column_names, asked.columns)) | sums
 
-    return _score(profiles, matrix, pairs, finish, ", ".join(f"{name} double" for name in names))
+    own_fields = [f"`{name}` {kind}" for name, kind in pairs.rows.dtypes if name not in pairs.by]
+    return _score(profiles, matrix, pairs, add_up, [*own_fields, *(f"{name} double" for name in names)])
 
 
 def strongest_sources(
-    profiles: Profiles, matrix: Sized, pairs: Sized, k: int, strength: Callable[[Arrays], np.ndarray]
+    profiles: Profiles, matrix: HalfMatrix, pairs: Sized, k: int, strength: Callable[[Sources], np.ndarray]
 ) -> DataFrame:
-    """Each pair's ``k`` strongest sources with their profile and cell columns; ties go to the smaller id.
+    """Each pair's ``k`` strongest sources with their ``rank`` and their profile and cell columns.
 
     ``total_strength`` is the sum over all of the pair's sources, also those that are not returned.
     """
 
-    def finish(sources: _Sources) -> Arrays:
-        strengths = strength(sources.values)
-        order = np.lexsort((sources.values["source_movie_id"], -strengths, sources.owners))
-        ranks = position_in_group(sources.owners) + 1
-        kept = order[ranks <= k]
-        per_pair = sources.pairs | {"total_strength": np.bincount(sources.owners, strengths)}
-        return {
-            "rank": ranks[ranks <= k],
-            **{name: column[sources.owners[kept]] for name, column in per_pair.items()},
-            **{name: column[kept] for name, column in sources.values.items()},
-        }
-
-    cell_fields = (f"{name} {kind}" for name, kind in matrix.rows.drop("scenario", "movie_i", "movie_j").dtypes)
-    fields = "rank int, source_movie_id long, total_strength double, n_ratings long, rating_sum double"
-    return _score(profiles, matrix, pairs, finish, ", ".join([fields, *cell_fields]))
+    def choose(asked: pa.Table, batches: Iterator[Sources]) -> Iterator[Arrays]:
+        for sources in batches:
+            strengths = strength(sources)
+            ranks = sources.ranks(strengths)
+            kept = ranks <= k
+            owners = sources.owners[kept]
+            yield {
+                **{name: asked[name].take(owners) for name in PAIR},
+                **{name: column[kept] for name, column in sources.columns.items()},
+                "rank": ranks[kept],
+                "total_strength": np.bincount(sources.owners, strengths)[owners],
+            }
+
+    fields = [
+        "user_id long, movie_id long, rank int, total_strength double",
+        "source_movie_id long, n_ratings long, rating_sum double",
+        *matrix.value_fields,
+    ]
+    return _score(profiles, matrix, pairs.select(*PAIR), choose, fields)
 
 
 def _score(
-    profiles: Profiles, matrix: Sized, pairs: Sized, finish: Callable[[_Sources], Arrays], fields: str
+    profiles: Profiles,
+    matrix: HalfMatrix,
+    pairs: Sized,
+    finish: Callable[[pa.Table, Iterator[Sources]], Iterator[Arrays]],
+    fields: Sequence[str],
 ) -> DataFrame:
-    """Run ``finish`` on the sources of all pairs; it returns the pair and the given result ``fields``."""
-    by = profiles.by
-    grid = Grid.plan(profiles.spark, profiles.n_rows + pairs.n_rows, matrix.n_rows, n_scenarios=profiles.n_scenarios)
-    # A pair travels as a profile row without ratings.
-    asked = pairs.rows.select(*by, *PAIR, F.lit(0).alias("n_ratings"), F.lit(0.0).alias("rating_sum"))
-    asked = grid.in_own_stripe(asked, "movie_id")
-    rated = spread(profiles.rows.select(*by, *PROFILE_COLUMNS), asked, [*by, "user_id"], "stripe", grid.n_stripes)
-    cells = pack(grid.in_own_stripe(matrix.rows, "movie_i"), [*by, "stripe"])
+    """Run ``finish`` on the pairs of each tile and their sources; it yields the given result ``fields``."""
 
     def kernel(user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
-        return map(finish, _find_sources(to_arrays(user_side), to_arrays(movie_side)))
-
-    return grid.run_by_load(kernel, f"user_id long, movie_id long, {fields}", rated.unionByName(asked), cells)
-
-
-def _find_sources(rows: Arrays, cell_rows: Arrays) -> Iterator[_Sources]:
-    is_rated = rows["n_ratings"] > 0
-    rated = Sparse.of({name: column[is_rated] for name, column in rows.items()}, "user_id", "movie_id")
+        rows = unpack(user_side)
+        asked = rows.filter(rows["is_asked"].is_valid())
+        rated = rows.filter(rows["is_asked"].is_null()).select(PROFILE_COLUMNS)
+        return finish(asked, _find_sources(to_arrays(asked.select(PAIR)), to_arrays(rated), to_arrays(movie_side)))
+
+    grid = Grid.plan(profiles.spark, profiles.n_rows + pairs.n_rows, matrix.n_cells, n_scenarios=profiles.n_scenarios)
+    asked_rows = grid.in_own_stripe(pairs.rows).withColumn("is_asked", F.lit(True))
+    rated_rows, run = profiles.select(*PROFILE_COLUMNS).rows, grid.run
+    if grid.n_stripes > FEW_PARTS:
+        rated_rows, run = copy_where_needed(rated_rows, asked_rows, "stripe"), grid.run_by_load
+    user_rows = rated_rows.unionByName(asked_rows, allowMissingColumns=True)
+    return run(kernel, ", ".join(fields), user_rows, matrix.in_stripes(grid))
+
+
+def _find_sources(pairs: Arrays, profile_rows: Arrays, cell_rows: Arrays) -> Iterator[Sources]:
+    """The sources of the pairs, in batches of bounded size that never divide a pair."""
+    rated = Sparse.of(profile_rows, "user_id", "movie_id")
     cells = Sparse.of(cell_rows, "movie_j", "movie_i")
     find_cells = cells.finder()
     cell_row = locate(cells.row_ids, rated.column_ids)[rated.columns]
-    users = locate(rated.row_ids, rows["user_id"][~is_rated])
-    targets = locate(cells.column_ids, rows["movie_id"][~is_rated])
-    known = (users >= 0) & (targets >= 0)
-    users, targets = users[known], targets[known]
-    for asked, entries in rated.entry_batches(users):
-        found = find_cells(cell_row[entries], targets[asked])
-        asked, entries, found = asked[found >= 0], entries[found >= 0], found[found >= 0]
-        owners, answered = pd.factorize(asked)
-        yield _Sources(
-            {"user_id": rated.row_ids[users[answered]], "movie_id": cells.column_ids[targets[answered]]},
-            owners,
-            {
-                "source_movie_id": rated.column_ids[rated.columns[entries]],
-                **{name: column[entries] for name, column in rated.values.items()},
-                **{name: column[found] for name, column in cells.values.items()},
-            },
-        )
+    users, targets = locate(rated.row_ids, pairs["user_id"]), locate(cells.column_ids, pairs["movie_id"])
+    known = np.flatnonzero((users >= 0) & (targets >= 0))
+    for positions, entries in rated.entry_batches(users[known]):
+        owners = known[positions]
+        found = find_cells(cell_row[entries], targets[owners])
+        linked = found >= 0
+        entries, found = entries[linked], found[linked]
+        columns = {
+            "source_movie_id": rated.column_ids[rated.columns[entries]],
+            **{name: column[entries] for name, column in rated.values.items()},
+            **{name: column[found] for name, column in cells.values.items()},
+        }
+        yield Sources(owners[linked], columns)

@@ -1,14 +1,12 @@
 """How well the deviation model does on the held-out fifth of the ratings, and where it does not."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stardelta.functions.metrics import as_reported, coverage_and_rmse, mae, or_zero
+from stardelta.functions.metrics import as_reported, is_predicted, or_zero
 from stardelta.operators.catalogue import recommend
 from stardelta.operators.evaluation import measures, uncertainty
-from stardelta.operators.prediction import predict_pairs
 from stardelta.plans.definitions import ERRORS, MOVIE_GENRES, WITH_HOLDOUT, lists_of, precision_recall_of
-from stardelta.plans.inputs import holdout_model, scored_holdout
+from stardelta.plans.inputs import holdout_model, scored_pairs, scored_ratings
 from stardelta.sources.tables import read_table
 
 LIST_LENGTHS = (1, 3, 5, 10)
@@ -17,8 +15,8 @@ ERROR_QUANTILES = (0.5, 0.9, 0.95, 0.99)
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each held-out rating that the model can predict, beside its prediction."""
-    _, scored = scored_holdout(spark, tables_dir)
-    return scored.where(F.col("predicted_rating").isNotNull())
+    _, scored = scored_ratings(spark, tables_dir)
+    return scored.where(is_predicted())
 
 
 HOLDOUT_PREDICTIONS_SQL = f"""{WITH_HOLDOUT}
@@ -27,10 +25,9 @@ SELECT user_id, movie_id, rating, predicted_rating FROM scored WHERE predicted_r
 
 def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row with the size of both sides, the held-out ratings covered, and the error on those."""
-    holdout, scored = scored_holdout(spark, tables_dir)
+    holdout, scored = scored_ratings(spark, tables_dir)
     n_train = holdout.train.totals().select(or_zero("n_ratings")).scalar().alias("n_train")
-    errors = scored.agg(*coverage_and_rmse(), mae().alias("mae"))
-    return errors.select(n_train, "*").withColumns(as_reported("rmse", "mae"))
+    return measures.measure_errors(scored).select(n_train, "*").withColumns(as_reported("rmse", "mae"))
 
 
 HOLDOUT_RMSE_SQL = f"""{WITH_HOLDOUT}
@@ -40,20 +37,20 @@ FROM (SELECT {ERRORS}, avg(abs(rating - predicted_rating)) AS mae FROM scored)""
 
 def approx_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The median and the tail of the absolute error, estimated without sorting the errors."""
-    _, scored = scored_holdout(spark, tables_dir)
+    _, scored = scored_ratings(spark, tables_dir)
     return uncertainty.error_quantiles(scored, ERROR_QUANTILES)
 
 
 def rmse_confidence_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The held-out error with a 95 percent interval from 500 resamples of users."""
-    _, scored = scored_holdout(spark, tables_dir)
+    _, scored = scored_pairs(spark, tables_dir)
     return uncertainty.bootstrap_rmse(scored)
 
 
 def precision_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall at several list lengths when each user's held-out movies are ranked."""
-    holdout, model = holdout_model(spark, tables_dir)
-    return measures.precision_recall_by_length(holdout.test_ratings, predict_pairs(model, holdout.test), LIST_LENGTHS)
+    _, scored = scored_pairs(spark, tables_dir)
+    return measures.precision_recall_by_length(scored, LIST_LENGTHS)
 
 
 PRECISION_RECALL_AT_K_SQL = WITH_HOLDOUT + " UNION ALL ".join(
@@ -64,7 +61,7 @@ PRECISION_RECALL_AT_K_SQL = WITH_HOLDOUT + " UNION ALL ".join(
 def precision_recall_all_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the real top-ten lists, which compete against the whole catalogue."""
     holdout, model = holdout_model(spark, tables_dir)
-    return measures.precision_recall_of_lists(recommend(model), holdout.test_ratings)
+    return measures.precision_recall_of_lists(recommend(model), holdout.test)
 
 
 PRECISION_RECALL_ALL_UNSEEN_SQL = f"""{WITH_HOLDOUT},
@@ -81,8 +78,8 @@ FROM users WHERE liked > 0"""
 
 def ranking_quality_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each user, how well the predictions order their held-out movies."""
-    holdout, model = holdout_model(spark, tables_dir)
-    return measures.ranking_quality(holdout.pairs_beside(predict_pairs(model, holdout.test)))
+    _, scored = scored_pairs(spark, tables_dir)
+    return measures.ranking_quality(scored)
 
 
 RANKING_QUALITY_PER_USER_SQL = f"""{WITH_HOLDOUT},
@@ -99,7 +96,7 @@ FROM placed GROUP BY 1"""
 
 def rating_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ratings counted by actual and predicted stars: the table behind a heat map."""
-    _, scored = scored_holdout(spark, tables_dir)
+    _, scored = scored_ratings(spark, tables_dir)
     return measures.star_confusion(scored)
 
 
@@ -113,8 +110,8 @@ FROM (
 
 def holdout_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The held-out pairs that the error figure silently omits, each with the reason."""
-    holdout, model = holdout_model(spark, tables_dir)
-    return measures.coverage_gaps(holdout, predict_pairs(model, holdout.test))
+    holdout, scored = scored_pairs(spark, tables_dir)
+    return measures.coverage_gaps(scored, holdout.train)
 
 
 HOLDOUT_COVERAGE_GAPS_SQL = f"""{WITH_HOLDOUT}
@@ -130,7 +127,7 @@ GROUP BY ALL"""
 
 def error_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error and coverage by how active the user and how popular the movie is."""
-    holdout, scored = scored_holdout(spark, tables_dir)
+    holdout, scored = scored_pairs(spark, tables_dir)
     return measures.errors_by_activity(scored, holdout.train)
 
 
@@ -145,7 +142,7 @@ GROUP BY 1, 2"""
 
 def error_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error, coverage and bias by genre."""
-    _, scored = scored_holdout(spark, tables_dir)
+    _, scored = scored_pairs(spark, tables_dir)
     return measures.errors_by_genre(scored, read_table(spark, tables_dir, "movies"))
 
 
@@ -157,7 +154,7 @@ FROM scored LEFT JOIN {MOVIE_GENRES} g USING (movie_id) GROUP BY 1"""
 
 def error_by_viewer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error and coverage by gender and age group, with subtotals: does the model serve all audiences alike?"""
-    _, scored = scored_holdout(spark, tables_dir)
+    _, scored = scored_pairs(spark, tables_dir)
     return measures.errors_by_segment(scored, read_table(spark, tables_dir, "viewers"))
 
 

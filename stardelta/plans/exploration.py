@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stardelta.operators.changes import gives_rating, reduce_history
 from stardelta.operators.insights import audiences, statistics
 from stardelta.operators.insights.components import find_components
-from stardelta.operators.sampling import in_sample, label_sides, split
+from stardelta.operators.sampling import label_sides, sample, split
 from stardelta.plans.definitions import WITH_ALL_RATINGS, WITH_HOLDOUT, bucket
 from stardelta.plans.inputs import all_profiles
 from stardelta.sources.scratch import store
@@ -14,7 +14,8 @@ from stardelta.sources.tables import read_table, read_valid_ratings
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of sizes, unusable rows, repeats, rating scale and sparsity, to check data before training."""
-    return statistics.summarise_dataset(read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies"))
+    ratings, movies = read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies")
+    return statistics.summarise_dataset(ratings, movies)
 
 
 DATASET_SUMMARY_SQL = f"""{WITH_ALL_RATINGS}
@@ -37,7 +38,7 @@ SPLIT_TRAIN_TEST_SQL = f"{WITH_HOLDOUT} SELECT *, 'train' AS side FROM train UNI
 
 def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible quarter of the valid ratings, for trial runs."""
-    return read_valid_ratings(spark, tables_dir).where(in_sample(0.25))
+    return sample(read_valid_ratings(spark, tables_dir), 0.25)
 
 
 SAMPLE_RATINGS_SQL = f"{WITH_ALL_RATINGS} SELECT * FROM valid WHERE {bucket('sample42')} < 2500"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stardelta.functions.ratings import PAIR
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict_pairs
 from stardelta.operators.profiles import Profiles
@@ -26,10 +27,16 @@ def holdout_model(spark: SparkSession, tables_dir: str) -> tuple[Holdout, Deviat
     return holdout, DeviationModel.from_profiles(holdout.train)
 
 
-def scored_holdout(spark: SparkSession, tables_dir: str) -> tuple[Holdout, DataFrame]:
-    """The standard split, and every test rating with the model's prediction or null."""
+def scored_pairs(spark: SparkSession, tables_dir: str) -> tuple[Holdout, DataFrame]:
+    """The standard split, and every test pair with the model's prediction or null."""
     holdout, model = holdout_model(spark, tables_dir)
-    return holdout, holdout.ratings_beside(predict_pairs(model, holdout.test).drop("support"))
+    return holdout, predict_pairs(model, holdout.test)
+
+
+def scored_ratings(spark: SparkSession, tables_dir: str) -> tuple[Holdout, DataFrame]:
+    """The standard split, and every single test rating with the model's prediction or null."""
+    holdout, model = holdout_model(spark, tables_dir)
+    return holdout, holdout.ratings_beside(predict_pairs(model, holdout.test.select(*PAIR)))
 
 
 def full_model(spark: SparkSession, tables_dir: str) -> DeviationModel:

@@ -58,7 +58,9 @@ LOAD_MOVIES_CSV_SQL = f"SELECT movie_id, title, genres FROM {CSV_MOVIES}"
 def load_data_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which format the loader picks, and how many records it finds, in complete and incomplete data folders."""
     root = scratch_path(spark, "data")
-    folders = {name: restore_folder(spark, tables_dir, f"{root}/{name}", held) for name, held in FOLDER_CONTENTS.items()}
+    folders = {name: f"{root}/{name}" for name in FOLDER_CONTENTS}
+    for name, exports in FOLDER_CONTENTS.items():
+        restore_folder(spark, tables_dir, folders[name], exports)
     return describe_folders(spark, folders)
 
 

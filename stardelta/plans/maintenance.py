@@ -25,7 +25,8 @@ from stardelta.streaming.replay import cut_in_order
 FEED_BATCH = "feed"
 
 _WITH_FEED_ADDED = f"""{WITH_ALL_RATINGS},
-grown AS (SELECT user_id, movie_id, rating FROM valid UNION ALL SELECT user_id, movie_id, rating FROM {GIVEN_RATINGS})"""
+grown AS (
+    SELECT user_id, movie_id, rating FROM valid UNION ALL SELECT user_id, movie_id, rating FROM {GIVEN_RATINGS})"""
 
 
 def _changed_cells_sql(before: str, after: str) -> str:

@@ -45,7 +45,8 @@ def top_n_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOP_N_WITH_FALLBACK_SQL = f"""{WITH_ALL_RATINGS},
 candidates AS (
-    SELECT user_id, unnest((SELECT list(DISTINCT movie_id) FROM valid)) AS movie_id FROM viewers WHERE closed_at IS NULL)
+    SELECT user_id, unnest((SELECT list(DISTINCT movie_id) FROM valid)) AS movie_id
+    FROM viewers WHERE closed_at IS NULL)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY predicted_rating DESC NULLS LAST,
         CASE WHEN predicted_rating IS NULL THEN popularity END DESC, movie_id)::INT AS rank,
     movie_id, CASE WHEN predicted_rating IS NULL THEN 'popular' ELSE 'model' END AS origin, predicted_rating
@@ -57,7 +58,8 @@ QUALIFY rank <= 10"""
 
 def top_n_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's three best unseen movies on each genre's shelf."""
-    shelves = read_table(spark, tables_dir, "movies").select("movie_id", F.explode(genre_list(F.col("genres"))).alias("shelf"))
+    genre = F.explode(genre_list(F.col("genres")))
+    shelves = read_table(spark, tables_dir, "movies").select("movie_id", genre.alias("shelf"))
     return catalogue.recommend_per_shelf(full_model(spark, tables_dir), shelves).withColumnRenamed("shelf", "genre")
 
 

@@ -6,9 +6,10 @@ from stardelta.functions.metrics import as_reported
 from stardelta.operators.rivals import baselines, factor_search, item_neighbours, user_neighbours
 from stardelta.operators.rivals.blending import predict_blended
 from stardelta.operators.rivals.comparison import DEVIATION_METHOD, compare_methods
-from stardelta.operators.rivals.factors import FactorModel, FactorSettings
+from stardelta.operators.rivals.factors import FactorModel
+from stardelta.operators.rivals.least_squares import FactorSettings
 from stardelta.plans.definitions import WITH_HOLDOUT, clipped
-from stardelta.plans.inputs import all_profiles, holdout_model, scored_holdout, standard_holdout
+from stardelta.plans.inputs import all_profiles, holdout_model, scored_ratings, standard_holdout
 from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_valid_ratings
 
@@ -27,7 +28,7 @@ cosines AS (
 
 def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the deviation model beats the overall, user and movie averages on the same held-out ratings."""
-    holdout, scored = scored_holdout(spark, tables_dir)
+    holdout, scored = scored_ratings(spark, tables_dir)
     return baselines.compare_with_averages(scored, holdout.train, DEVIATION_METHOD)
 
 
@@ -47,7 +48,7 @@ FROM (SELECT rating - {prediction} AS miss FROM scored s WHERE predicted_rating
 def bias_baseline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every held-out pair predicted by the overall mean plus fitted user and movie offsets."""
     holdout = standard_holdout(spark, tables_dir)
-    return baselines.OffsetModel.fit(holdout.train).predict(holdout.test_pairs())
+    return baselines.OffsetModel.fit(holdout.train).predict(holdout.test_pairs().rows)
 
 
 _OFFSET_STEPS = ",".join(
@@ -72,7 +73,7 @@ FROM (
 def blended_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every held-out pair predicted by a learned blend of the deviation model with user and movie averages."""
     holdout, model = holdout_model(spark, tables_dir)
-    return holdout.pairs_beside(predict_blended(model, holdout.test))
+    return predict_blended(model, holdout.test_pairs())
 
 
 def item_cosine_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def item_cosine_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ITEM_COSINE_NEIGHBOURS_SQL = f"""{_WITH_COSINES}
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
+SELECT movie_id,
+    row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
     neighbour_id, similarity, n_common
 FROM cosines QUALIFY rank <= 20"""
 
@@ -89,7 +91,7 @@ FROM cosines QUALIFY rank <= 20"""
 def item_based_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out pairs predicted from the twenty most similar movies that the user has rated."""
     holdout = standard_holdout(spark, tables_dir)
-    return holdout.pairs_beside(item_neighbours.predict_item_based(holdout.train, holdout.test))
+    return item_neighbours.predict_item_based(holdout.train, holdout.test_pairs())
 
 
 ITEM_BASED_PREDICTIONS_SQL = f"""{_WITH_COSINES}
@@ -98,7 +100,8 @@ FROM (
     SELECT t.*, similarity, x
     FROM {_TEST_PAIRS} t JOIN means r ON r.user_id = t.user_id
     JOIN cosines c ON c.movie_id = t.movie_id AND neighbour_id = r.movie_id
-    QUALIFY row_number() OVER (PARTITION BY t.user_id, t.movie_id ORDER BY round(similarity, 9) DESC, neighbour_id) <= 20)
+    QUALIFY row_number() OVER (
+        PARTITION BY t.user_id, t.movie_id ORDER BY round(similarity, 9) DESC, neighbour_id) <= 20)
 GROUP BY 1, 2, 3"""
 
 
@@ -110,14 +113,14 @@ def approx_user_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_based_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out pairs predicted from the fifty most like-minded users who rated the movie."""
     holdout = standard_holdout(spark, tables_dir)
-    return holdout.pairs_beside(user_neighbours.predict_user_based(holdout.train, holdout.test))
+    return user_neighbours.predict_user_based(holdout.train, holdout.test_pairs())
 
 
 def factor_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out pairs of known users and movies, predicted from the stored copy of a factor model."""
     holdout, path = standard_holdout(spark, tables_dir), scratch_path(spark, "factor-model")
     FactorModel.fit(holdout.train).save(path)
-    return FactorModel.load(spark, path).predict(holdout.test_pairs()).drop("candidate")
+    return FactorModel.load(spark, path).predict(holdout.test_pairs().rows).drop("candidate")
 
 
 def factor_model_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ from stardelta.streaming.monitoring import DailyErrorStream, OutcomeStream, Tren
 from stardelta.streaming.replay import DELIVERIES, replay
 from stardelta.streaming.serving import ListStream, ScoringStream
 
+# The feed is replayed in order of arrival, so event ids can be forgotten after this long without losing an event.
+MAX_DELIVERY_DELAY = "2 days"
+
 _EVENT_DAY = "DATE '1970-01-01' + floor(epoch_us(event_time) / 86400e6)::INT"
 
 
@@ -55,7 +58,8 @@ def stream_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STREAM_CURRENT_RATINGS_SQL = f"""
-SELECT user_id, movie_id, event_id, make_timestamp(epoch_us(event_time)) AS event_time, rating IS NULL AS withdrawn, rating
+SELECT user_id, movie_id, event_id, make_timestamp(epoch_us(event_time)) AS event_time,
+    rating IS NULL AS withdrawn, rating
 FROM {LATEST_EVENTS}"""
 
 
@@ -86,7 +90,8 @@ LEFT JOIN (SELECT movie_id, avg(rating) AS movie_mean FROM valid GROUP BY 1) USI
 
 def stream_user_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lists that follow each user's new ratings at once, new users included, without retraining."""
-    return replay(ListStream(deployed_model(spark, tables_dir), scratch_path(spark, "lists")), _feed(spark, tables_dir))
+    model, path = deployed_model(spark, tables_dir), scratch_path(spark, "lists")
+    return replay(ListStream(model, path, max_delivery_delay=MAX_DELIVERY_DELAY), _feed(spark, tables_dir))
 
 
 STREAM_USER_TOP_N_SQL = f"""{WITH_ALL_RATINGS},
@@ -97,7 +102,7 @@ SELECT * FROM {lists_of("profile", "matrix")}"""
 
 def stream_daily_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A deployed model's error and coverage on each day's incoming ratings."""
-    job = DailyErrorStream(deployed_model(spark, tables_dir), scratch_path(spark, "daily-error"))
+    job = DailyErrorStream(deployed_model(spark, tables_dir), scratch_path(spark, "daily-error"), MAX_DELIVERY_DELAY)
     return replay(job, _feed(spark, tables_dir))
 
 
@@ -110,7 +115,8 @@ FROM (
 
 def stream_trending_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most rated movies of every sliding week: a live list for users without history."""
-    return replay(TrendingStream(spark, scratch_path(spark, "trending")), _feed(spark, tables_dir))
+    job = TrendingStream(spark, scratch_path(spark, "trending"), max_delivery_delay=MAX_DELIVERY_DELAY)
+    return replay(job, _feed(spark, tables_dir))
 
 
 STREAM_TRENDING_MOVIES_SQL = f"""

@@ -1,6 +1,6 @@
 """Training the deviation matrix, and reading things off it."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_valid_ratings
 from stardelta.sources.versioned import VersionedTable
 
-DRIFT_TURNING_POINT = int(datetime(2023, 1, 1, tzinfo=timezone.utc).timestamp())
+DRIFT_TURNING_POINT = int(datetime(2023, 1, 1, tzinfo=UTC).timestamp())
 
 
 def deviation_matrix(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:

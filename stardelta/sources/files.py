@@ -32,13 +32,13 @@ def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> It
     return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
 
-def footprint(spark: SparkSession, path: str) -> list[int]:
-    """The number of files and of bytes below a path; zeros if it is absent."""
+def footprint(spark: SparkSession, path: str) -> dict[str, int]:
+    """The number of ``files`` and of ``bytes`` below a path; zeros if it is absent."""
     storage, location = _open(spark, path)
     if not storage.exists(location):
-        return [0, 0]
+        return {"files": 0, "bytes": 0}
     summary = storage.getContentSummary(location)
-    return [summary.getFileCount(), summary.getLength()]
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

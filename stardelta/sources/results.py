@@ -1,6 +1,6 @@
 """Published recommendation lists, as CSV that spreadsheets and other services can read."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ def publish_lists(lists: DataFrame, results_dir: str) -> None:
     published, draft = f"{results_dir}/{LISTS_NAME}", f"{results_dir}/{unique_name('draft')}"
     lists.orderBy("user_id", "rank").write.options(**CSV_DIALECT).csv(draft, header=True)
     if files.exists(spark, published):
-        edition = unique_name(datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ"))
+        edition = unique_name(datetime.now(UTC).strftime("%Y%m%dT%H%M%SZ"))
         files.move(spark, published, f"{results_dir}/previous/{edition}")
     files.move(spark, draft, published)
 

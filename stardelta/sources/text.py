@@ -4,8 +4,10 @@ Files are read line by line and every field is typed on its own. A broken field
 without costing the rest of its line, and the raw line stays at hand for a quarantine.
 """
 
+import csv
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +20,57 @@ DAT_ENCODING = "ISO-8859-1"
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+class Field(NamedTuple):
+    """A column, its heading in CSV files, how its text is typed, and whether a header may lack it."""
+
+    name: str
+    heading: str
+    parse: Callable[[Column], Column]
+    optional: bool = False
+
+
 @dataclass(frozen=True)
 class Layout:
-    """One kind of export: its file name without suffix, its CSV header and its fields in file order."""
+    """One kind of export: its file name without suffix, and its fields in their usual order."""
 
     name: str
-    header: str
-    fields: dict[str, Callable[[Column], Column]]
+    fields: tuple[Field, ...]
+    own_header: str | None = None
 
+    @property
+    def header(self) -> str:
+        """The line that CSV files start with."""
+        return self.own_header or ",".join(field.heading for field in self.fields)
 
+    @property
+    def headings(self) -> list[str]:
+        """The names in the header."""
+        return [heading.strip() for heading in next(csv.reader([self.header]))]
+
+    def under(self, first_line: str) -> Self:
+        """The layout of a CSV file that starts with this line: by its headings if it has them, else the usual one."""
+        found = replace(self, own_header=first_line)
+        needed = {field.heading for field in self.fields if not field.optional}
+        return found if all(heading in first_line for heading in needed) and needed <= set(found.headings) else self
+
+
+# The fields of the two exports, in file order, with the headings that their CSV editions use.
 RATINGS = Layout(
     "ratings",
-    "userId,movieId,rating,timestamp",
-    {"user_id": parse_integer, "movie_id": parse_integer, "rating": parse_decimal, "rated_at": parse_integer},
+    (
+        Field("user_id", "userId", parse_integer),
+        Field("movie_id", "movieId", parse_integer),
+        Field("rating", "rating", parse_decimal),
+        Field("rated_at", "timestamp", parse_integer, optional=True),
+    ),
 )
 MOVIES = Layout(
     "movies",
-    "movieId,title,genres",
-    {"movie_id": parse_integer, "title": empty_to_null, "genres": empty_to_null},
+    (
+        Field("movie_id", "movieId", parse_integer),
+        Field("title", "title", empty_to_null),
+        Field("genres", "genres", empty_to_null),
+    ),
 )
 
 
@@ -48,26 +83,29 @@ def holds_no_record(layout: Layout, file_format: str) -> Column:
 def parse_lines(lines: DataFrame, layout: Layout, file_format: str) -> DataFrame:
     """Add the layout's typed fields to rows that have a ``line_text``. Surplus fields are ignored."""
     if file_format == "dat":
-        fields = F.split("line_text", DAT_SEPARATOR, len(layout.fields) + 1)
-        raw = {name: F.get("fields", position) for position, name in enumerate(layout.fields)}
+        split = F.split("line_text", DAT_SEPARATOR, len(layout.fields) + 1)
+        texts = {field.heading: F.get("split", position) for position, field in enumerate(layout.fields)}
     elif file_format == "csv":
-        fields = F.from_csv("line_text", ", ".join(f"{name} string" for name in layout.fields), CSV_DIALECT)
-        raw = {name: F.col("fields")[name] for name in layout.fields}
+        schema = ", ".join(f"field_{position} string" for position in range(len(layout.headings)))
+        split = F.from_csv("line_text", schema, CSV_DIALECT)
+        texts = {heading: F.col(f"split.field_{position}") for position, heading in enumerate(layout.headings)}
     else:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
-    typed = {name: parse(raw[name]) for name, parse in layout.fields.items()}
-    return lines.withColumn("fields", fields).withColumns(typed).drop("fields")
+    absent = F.lit(None).cast("string")
+    typed = {field.name: field.parse(texts.get(field.heading, absent)) for field in layout.fields}
+    return lines.withColumn("split", split).withColumns(typed).drop("split")
 
 
 def read_export(spark: SparkSession, path: str, layout: Layout, file_format: str) -> DataFrame:
     """Read a file, or all files below a folder, into typed rows.
 
-    A 'dat' file is Latin-1 and gives a row for every line. A 'csv' file is UTF-8 and gives a row
-    for every line but its headers and blank lines.
+    A 'dat' file is Latin-1 and gives a row for every line. A 'csv' file is UTF-8 and gives a row for
+    every line but its headers and blank lines. Its columns may stand in any order that its header names.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
     if file_format == "dat":
         lines = lines.select(F.decode(F.col("line_text").cast("binary"), DAT_ENCODING).alias("line_text"))
-    else:
+    elif first := lines.first():
+        layout = layout.under(first.line_text)
         lines = lines.where(~holds_no_record(layout, file_format))
-    return parse_lines(lines, layout, file_format).select(*layout.fields)
+    return parse_lines(lines, layout, file_format).select(*(field.name for field in layout.fields))

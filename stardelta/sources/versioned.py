@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stardelta.sources import files
 from stardelta.sources.scratch import unique_name
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
-COMPACT_AFTER = 16
+# After every so many batches the table is compacted, if they have grown to this share of the snapshot's bytes.
+COMPACT_EVERY = 16
+COMPACT_FROM_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -29,8 +32,8 @@ class VersionedTable:
 
     A folder counts only once a marker in ``_commits`` names it, so readers never see half a batch
     and a batch that is offered again is recognised by its name. Adding a batch writes that batch
-    only. ``merge`` says how rows of different batches combine; it is applied on reading, and
-    every ``COMPACT_AFTER`` batches its result becomes the new snapshot.
+    only. ``merge`` says how rows of different batches combine; it is applied on reading, and its
+    result becomes the new snapshot once the batches are large enough to be worth a rewrite.
     """
 
     def __init__(
@@ -38,7 +41,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._written: dict[str, files.OwnFolder] = {}
 
@@ -67,7 +70,7 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch of changes, unless a batch of that name is already in."""
         self._commit(rows, CHANGES, batch)
-        if self._merge and len(self._live()) > COMPACT_AFTER:
+        if self._merge and self._is_worth_compacting():
             self.compact()
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -86,12 +89,21 @@ class VersionedTable:
         present = files.names_descending(self.spark, self.path, "[0-9]*")
         return [f"{self.path}/{name}" for name in present if name not in live]
 
+    def _is_worth_compacting(self) -> bool:
+        live = self._live()
+        if len(live) % COMPACT_EVERY:
+            return False
+        sizes = {SNAPSHOT: 0, CHANGES: 0}
+        for commit in live:
+            sizes[commit.kind] += files.footprint(self.spark, f"{self.path}/{commit.name}")["bytes"]
+        return sizes[CHANGES] >= COMPACT_FROM_SHARE * sizes[SNAPSHOT]
+
     def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
         if self.has(batch):
             return
         commit = _Commit(f"{self.next_version():010d}", kind, batch, unique_name("attempt"))
         folder = self._written[commit.name] = files.OwnFolder(self.spark, f"{self.path}/{commit.name}")
-        rows.to(self._scan([]).schema).write.mode("append").parquet(folder.path)
+        rows.to(self._schema).write.mode("append").parquet(folder.path)
         files.write_json(self.spark, f"{self.path}/_commits/{commit.name}", commit._asdict())
 
     def _commits(self, batch: str | None = None) -> Iterator[_Commit]:

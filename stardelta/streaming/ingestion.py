@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stardelta.functions.ratings import PAIR
+from stardelta.functions.ratings import CELL, PAIR
 from stardelta.jobs.ingest import ACCEPTED, RatingIntake, classify_lines
 from stardelta.jobs.upkeep import CurrentModel
 from stardelta.jobs.upserts import CurrentRatings
 from stardelta.operators.deviation import deviation
 from stardelta.operators.profiles import mean_rating
-from stardelta.operators.tiles.co_rating import CELL
 from stardelta.sources.versioned import VersionedTable
 from stardelta.streaming.job import StreamingJob
 
@@ -30,8 +29,8 @@ class RatingFileStream(StreamingJob):
         self._totals = VersionedTable(spark, f"{path}/totals", schema, self._add_up)
         self._file_format = file_format
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return classify_lines(stream, self._file_format)
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return classify_lines(lines, self._file_format)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self.intake.add(rows, batch)

@@ -5,7 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stardelta.operators.changes import gives_rating
 from stardelta.sources.scratch import scratch_path, short_lived_scratch
 
 
@@ -32,8 +31,9 @@ class StreamingJob(ABC):
         """Process all that has arrived since the last run, then stop."""
         self.start(*streams).awaitTermination()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as streaming operators; by default none."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The part of the job that runs as streaming operators; by default one stream is passed on as it is."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
@@ -50,17 +50,6 @@ class StreamingJob(ABC):
         with short_lived_scratch(self.spark):
             path = scratch_path(self.spark, "batch")
             rows.write.parquet(path)
-            self.process(self.spark.read.schema(rows.schema).parquet(path), f"batch-{number}")
-
-
-def given_ratings(feed: DataFrame, max_delivery_delay: str | None = None) -> DataFrame:
-    """The events of a feed that give a valid rating, each once.
-
-    By default every event id is remembered, so the result is exact whenever copies come. If the
-    transport bounds the time from ``arrived_at`` to an event's first delivery, say to '2 days', passing
-    that bound lets older ids be forgotten. How late an event was logged (``event_time``) never matters.
-    """
-    ratings = feed.where(gives_rating())
-    if max_delivery_delay is None:
-        return ratings.dropDuplicates(["event_id"])
-    return ratings.withWatermark("arrived_at", max_delivery_delay).dropDuplicates(["event_id", "arrived_at"])
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+            if not stored.isEmpty():
+                self.process(stored, f"batch-{number}")

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.labels import utc_day
-from stardelta.functions.metrics import error
+from stardelta.functions.metrics import error, is_predicted
 from stardelta.functions.ratings import LIKED_FROM, PAIR, has_ids
+from stardelta.operators.changes import gives_rating
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict
 from stardelta.operators.relational import top_per_group
 from stardelta.sources.versioned import VersionedTable
-from stardelta.streaming.job import StreamingJob, given_ratings
+from stardelta.streaming.deliveries import first_deliveries, given_ratings
+from stardelta.streaming.job import StreamingJob
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -21,16 +23,17 @@ class DailyErrorStream(StreamingJob):
 
     def __init__(self, model: DeviationModel, path: str, max_delivery_delay: str | None = None):
         super().__init__(model.profiles.spark, path)
-        self._model, self._max_delivery_delay = model, max_delivery_delay
+        self._model = model
+        self._max_delivery_delay = max_delivery_delay
         schema = "event_day date, n_events long, n_covered long, squared_error double"
         self._days = VersionedTable(self.spark, f"{path}/days", schema, self._add_up)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        ratings = given_ratings(stream.where(F.col("event_time").isNotNull()), self._max_delivery_delay)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        ratings = given_ratings(feed.where(F.col("event_time").isNotNull()), self._max_delivery_delay)
         return ratings.select(*PAIR, "rating", utc_day(F.col("event_time")).alias("event_day"))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        singles = {"n_events": F.lit(1), "n_covered": error().isNotNull().cast("int"), "squared_error": error() * error()}
+        singles = {"n_events": F.lit(1), "n_covered": is_predicted().cast("int"), "squared_error": error() ** 2}
         self._days.append(self._add_up(predict(self._model, rows).withColumns(singles)), batch)
 
     def result(self) -> DataFrame:
@@ -40,7 +43,8 @@ class DailyErrorStream(StreamingJob):
 
     @staticmethod
     def _add_up(days: DataFrame) -> DataFrame:
-        return days.groupBy("event_day").agg(*(F.sum(name).alias(name) for name in ("n_events", "n_covered", "squared_error")))
+        sums = (F.sum(name).alias(name) for name in ("n_events", "n_covered", "squared_error"))
+        return days.groupBy("event_day").agg(*sums)
 
 
 class TrendingStream(StreamingJob):
@@ -55,16 +59,25 @@ class TrendingStream(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, n: int = 10, days: int = 7, stale_hours: int = 72):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        n: int = 10,
+        days: int = 7,
+        stale_hours: int = 72,
+        max_delivery_delay: str | None = None,
+    ):
         super().__init__(spark, path)
         self._n, self._days, self._stale_hours = n, days, stale_hours
+        self._max_delivery_delay = max_delivery_delay
         schema = "window_start date, rank int, movie_id long, n_ratings long, mean_rating double"
         self._leaders = VersionedTable(spark, f"{path}/leaders", schema, self._merge_leaders)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
         return (
-            given_ratings(stream.where(lag <= self._stale_hours * MICROS_PER_HOUR))
+            given_ratings(feed.where(lag <= self._stale_hours * MICROS_PER_HOUR), self._max_delivery_delay)
             .groupBy(F.window("event_time", f"{self._days} days", "1 day"), "movie_id")
             .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
             .withColumn("window_start", utc_day(F.col("window.start")))
@@ -90,31 +103,41 @@ class TrendingStream(StreamingJob):
 class OutcomeStream(StreamingJob):
     """Matches each candidate shown to a user with their ratings of it in the following ``hours``.
 
-    It takes two streams: the requests and the feed. Either side may come first and at any delay,
-    so the join keeps both without a watermark.
+    It takes two streams: the requests and the feed. By default either side may come at any delay, so
+    the join keeps both for good. With ``max_lateness``, such as '14 days', rows that lag further behind
+    the newest are dropped, and so is the state that only they could have matched.
     """
 
-    def __init__(self, spark: SparkSession, path: str, hours: int = 24):
+    def __init__(self, spark: SparkSession, path: str, hours: int = 24, max_lateness: str | None = None):
         super().__init__(spark, path)
-        self._span = hours * MICROS_PER_HOUR
-        schema = "request_id long, event_id long, user_id long, movie_id long, rating double, delay_s long, liked boolean"
+        self._hours = hours
+        self._max_lateness = max_lateness
+        schema = (
+            "request_id long, event_id long, user_id long, movie_id long, rating double, delay_s long, liked boolean"
+        )
         self._matches = VersionedTable(spark, f"{path}/matches", schema)
 
     def prepare(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
         # A match lies in the request's time slot or the next. With the slot in the join key, a pair
         # that is shown and rated all the time is spread over tasks and meets only nearby rows.
-        shown, rated = F.unix_micros("requested_at"), F.unix_micros("event_time")
-        first_slot = F.floor(shown / self._span)
-        candidates = (
-            requests.where(has_ids())
-            .dropDuplicates(["request_id"])
-            .select("request_id", *PAIR, "requested_at", F.explode(F.array(first_slot, first_slot + 1)).alias("slot"))
+        shown, rated = F.col("requested_at"), F.col("event_time")
+        shown_slot, rated_slot = (F.floor(F.unix_micros(at) / (self._hours * MICROS_PER_HOUR)) for at in (shown, rated))
+        candidates = first_deliveries(requests.where(has_ids()), "request_id", "requested_at", self._max_lateness)
+        candidates = candidates.withColumn("slot", F.explode(F.array(shown_slot, shown_slot + 1)))
+        timed_ratings = feed.where(gives_rating() & rated.isNotNull())
+        ratings = first_deliveries(timed_ratings, "event_id", "event_time", self._max_lateness)
+        return (
+            candidates.join(ratings.withColumn("slot", rated_slot), [*PAIR, "slot"])
+            .where(rated.between(shown, shown + F.expr(f"INTERVAL {self._hours} HOURS")))
+            .select(
+                "request_id",
+                "event_id",
+                *PAIR,
+                "rating",
+                F.floor((F.unix_micros(rated) - F.unix_micros(shown)) / MICROS_PER_SECOND).alias("delay_s"),
+                (F.col("rating") >= LIKED_FROM).alias("liked"),
+            )
         )
-        ratings = given_ratings(feed.where(F.col("event_time").isNotNull()))
-        ratings = ratings.select("event_id", *PAIR, "rating", "event_time", F.floor(rated / self._span).alias("slot"))
-        matches = candidates.join(ratings, [*PAIR, "slot"]).where((rated - shown).between(0, self._span))
-        delay = F.floor((rated - shown) / MICROS_PER_SECOND).alias("delay_s")
-        return matches.select("request_id", "event_id", *PAIR, "rating", delay, (F.col("rating") >= LIKED_FROM).alias("liked"))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self._matches.append(rows, batch)

@@ -25,7 +25,9 @@ def replay(job: StreamingJob, *logs: tuple[DataFrame, str], n_deliveries: int =
     """
     landings = [scratch_path(job.spark, "landing") for _ in logs]
     for delivery in zip(*(cut_in_order(rows, time_column, n_deliveries) for rows, time_column in logs)):
+        streams = []
         for part, landing in zip(delivery, landings):
             part.write.mode("append").parquet(landing)
-        job.catch_up(*(job.spark.readStream.schema(part.schema).parquet(landing) for part, landing in zip(delivery, landings)))
+            streams.append(job.spark.readStream.schema(part.schema).parquet(landing))
+        job.catch_up(*streams)
     return job.result()

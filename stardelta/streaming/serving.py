@@ -3,38 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stardelta.functions.metrics import is_predicted
 from stardelta.functions.ratings import PAIR
 from stardelta.jobs.upserts import StoredLists
 from stardelta.operators.catalogue import recommend
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict
-from stardelta.operators.profiles import add_tallies, mean_rating, tally
+from stardelta.operators.profiles import PROFILE_COLUMNS, add_tallies, mean_rating, tally
 from stardelta.operators.relational import lookup, of_users
 from stardelta.sources.scratch import store_measured
 from stardelta.sources.versioned import VersionedTable
-from stardelta.streaming.job import StreamingJob, given_ratings
+from stardelta.streaming.deliveries import first_deliveries, given_ratings
+from stardelta.streaming.job import StreamingJob
 
 
 class ScoringStream(StreamingJob):
-    """Answers each request once: by the model, else by the movie's mean, else by the overall mean."""
+    """Answers each request once: by the model, else by the movie's mean, else by the overall mean.
 
-    def __init__(self, model: DeviationModel, path: str):
+    Requests carry no time of arrival, so by default all their ids are remembered. With ``max_lateness``,
+    such as '7 days', older requests go unanswered and their ids are forgotten.
+    """
+
+    def __init__(self, model: DeviationModel, path: str, max_lateness: str | None = None):
         super().__init__(model.profiles.spark, path)
         self._model = model
+        self._max_lateness = max_lateness
         schema = "request_id long, user_id long, movie_id long, score double, origin string"
         self._answers = VersionedTable(self.spark, f"{path}/answers", schema)
-        self._movies, overall = store_measured(model.profiles.totals("movie_id"), mean=F.sum("rating_sum") / F.sum("n_ratings"))
+        mean = F.sum("rating_sum") / F.sum("n_ratings")
+        self._movies, overall = store_measured(model.profiles.totals("movie_id"), mean=mean)
         self._overall_mean = overall["mean"]
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Requests carry no time of arrival and may be any age, so no watermark could expire an id safely.
-        return stream.select("request_id", *PAIR).dropDuplicates(["request_id"])
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return first_deliveries(requests, "request_id", "requested_at", self._max_lateness).select("request_id", *PAIR)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         scored = lookup(predict(self._model, rows), self._movies, "movie_id", table_rows=self._model.profiles.n_movies)
         score = F.coalesce("predicted_rating", mean_rating(), F.lit(self._overall_mean))
         origin = (
-            F.when(F.col("predicted_rating").isNotNull(), "model")
+            F.when(is_predicted(), "model")
             .when(mean_rating().isNotNull(), "movie_mean")
             .otherwise("global_mean")
         )
@@ -55,13 +62,14 @@ class ListStream(StreamingJob):
         self._added = VersionedTable(self.spark, f"{path}/added", schema, lambda rows: add_tallies(rows, *PAIR))
         self._lists = StoredLists(self.spark, f"{path}/lists")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return given_ratings(stream, self._max_delivery_delay).select(*PAIR, "rating")
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return given_ratings(feed, self._max_delivery_delay).select(*PAIR, "rating")
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self._added.append(tally(rows), batch)
-        tallies = self._model.profiles.rows_of(rows).unionByName(of_users(self._added.read_unmerged(), rows))
-        lists = recommend(self._model.with_profiles(add_tallies(tallies, *PAIR)), self._n)
+        tallies = self._model.profiles.rows.select(*PROFILE_COLUMNS).unionByName(self._added.read_unmerged())
+        profiles = add_tallies(of_users(tallies, rows, rows.count()), *PAIR)
+        lists = recommend(self._model.with_profiles(profiles), self._n)
         self._lists.replace_for(rows.select("user_id").distinct(), lists, batch)
 
     def result(self) -> DataFrame:

@@ -20,7 +20,7 @@ def run_sql(tables_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in STORED_TYPES:
             connection.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: Rows) -> list[tuple]:

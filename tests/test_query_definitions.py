@@ -5,10 +5,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from stardelta.plans.registry import all_queries, definition_of
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.queries import all_queries, definition_of
 
-DEFINED_QUERIES = [query for query in all_queries() if definition_of(query)]
+DEFINED_QUERIES = [query for query in all_queries().values() if definition_of(query)]
 SESSION_FOR = {"small_tables": "spark", "odd_tables": "tight_spark", "empty_tables": "spark"}
 
 
