@@ -3,6 +3,7 @@
 An update reads only the ratings of the users concerned and stores the difference it makes. That
 difference is committed before the ratings are, under the same batch name: a job that dies between
 the two and is run again finds the ratings unchanged, skips the matrix, and completes the batch.
+Until then no other batch is taken.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,11 @@ from stardelta.sources.versioned import VersionedTable
 
 
 class StoredMatrix(VersionedTable):
-    """The half matrix as a snapshot plus the differences that batches made to it."""
+    """The half matrix of the ratings in ``source``, as a snapshot plus the differences that batches made to it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, CELLS_SCHEMA, add_cells)
+    def __init__(self, source: VersionedTable, path: str):
+        super().__init__(source.spark, path, CELLS_SCHEMA, add_cells)
+        self._source = source
 
     def start_from(self, ratings: DataFrame) -> None:
         """Fill a new table with the matrix of valid ratings."""
@@ -41,9 +43,13 @@ class StoredMatrix(VersionedTable):
 
     def update(self, before: DataFrame, after: DataFrame, batch: str) -> None:
         """Take some users' ratings ``before`` out of the matrix and put their ratings ``after`` in."""
-        if not self.has(batch):
-            with short_lived_scratch(self.spark):
-                self.append(cell_changes(before, after), batch)
+        if self.has(batch):
+            return
+        previous = self.last_appended()
+        if previous and not self._source.has(previous):
+            raise RuntimeError(f"Batch {previous!r} was interrupted; run it again before {batch!r}")
+        with short_lived_scratch(self.spark):
+            self.append(cell_changes(before, after), batch)
 
     def cells(self) -> Sized:
         """The present cells. Their number is at most that of the stored rows, which Parquet tells without reading."""
@@ -63,7 +69,7 @@ class HistoryModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.ratings = VersionedTable(spark, f"{path}/ratings", f"{SCHEMAS['ratings']}, event_id long")
-        self.matrix = StoredMatrix(spark, f"{path}/matrix")
+        self.matrix = StoredMatrix(self.ratings, f"{path}/matrix")
 
     def start_from(self, ratings: DataFrame) -> None:
         """Store the valid ratings and train on them."""
@@ -105,7 +111,7 @@ class CurrentModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.ratings = CurrentRatings(spark, f"{path}/ratings")
-        self.matrix = StoredMatrix(spark, f"{path}/matrix")
+        self.matrix = StoredMatrix(self.ratings.versions, f"{path}/matrix")
 
     def start_from(self, ratings: DataFrame) -> None:
         """Store the latest ratings of a history and train on them. Without this the model starts empty."""

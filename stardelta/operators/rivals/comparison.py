@@ -30,7 +30,7 @@ METHODS: Mapping[str, Method] = {
 
 
 def compare_methods(holdout: Holdout, methods: Mapping[str, Method] = METHODS, k: int = 10) -> DataFrame:
-    """One row per ``method`` with the measures of ``measure_quality``."""
+    """One row per ``method`` with the measures of ``measure_quality``, even if nothing is held out."""
     pairs = holdout.test.select(*PAIR)
     predicted = F.round("predicted_rating", RANKING_DECIMALS).alias("predicted_rating")
     predictions = (
@@ -39,4 +39,6 @@ def compare_methods(holdout: Holdout, methods: Mapping[str, Method] = METHODS, k
     )
     test = holdout.test.rows.withColumn("method", F.explode(F.lit(list(methods))))
     scored = test.join(reduce(DataFrame.unionByName, predictions), ["method", *PAIR], "left")
-    return measure_quality(scored, [k], by=["method"])
+    names = holdout.test.spark.range(1).select(F.explode(F.lit(list(methods))).alias("method"))
+    report = names.join(measure_quality(scored, [k], by=["method"]), "method", "left")
+    return report.fillna(0, ["n_test", "n_covered", "n_users"])

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -61,13 +62,22 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
+    """Read a small JSON file.
+
+    Raises:
+        FileNotFoundError: if it is not there.
+        ValueError: if it is half written or otherwise damaged.
+    """
     storage, location = _open(spark, path)
     if not storage.exists(location):
         raise FileNotFoundError(path)
     stream = storage.open(location)
     try:
         return json.loads(stream.readAllBytes())
+    except Py4JJavaError as failure:
+        if failure.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} does not match its checksum") from failure
+        raise
     finally:
         stream.close()
 

@@ -53,6 +53,10 @@ class VersionedTable:
         """The number that the next commit will get; it rises with every commit."""
         return next((int(commit.number) + 1 for commit in self._commits()), 0)
 
+    def last_appended(self) -> str | None:
+        """The name of the latest batch of changes, if there is one."""
+        return next((commit.batch for commit in self._commits() if commit.kind == CHANGES), None)
+
     def read(self) -> DataFrame:
         """The table's present rows."""
         live = self._live()
