@@ -21,8 +21,8 @@ from stardelta.operators.deviation import (
     deviation,
     deviation_cells,
 )
-from stardelta.operators.profiles import Profiles
-from stardelta.operators.relational import lookup, of_users
+from stardelta.operators.profiles import Profiles, distinct_users, of_users
+from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import short_lived_scratch, store
 from stardelta.sources.tables import SCHEMAS
@@ -79,12 +79,11 @@ class HistoryModel:
 
     def add_events(self, events: DataFrame, batch: str) -> None:
         """Add the ratings that feed events give. An event that is already in, from any batch, is passed over."""
-        history = self.ratings.read()
-        known = history.where(F.col("event_id").isNotNull())
-        new = events.where(gives_rating()).distinct().join(known, "event_id", "left_anti")
         with short_lived_scratch(self.ratings.spark):
-            new = store(new.withColumn("rated_at", F.unix_seconds("event_time")).select(*history.columns))
-            before = of_users(history, new)
+            given = Sized.store(events.where(gives_rating()).distinct())
+            before = store(of_users(self.ratings.read(), given))
+            new = given.rows.join(before.where(F.col("event_id").isNotNull()), "event_id", "left_anti")
+            new = new.withColumn("rated_at", F.unix_seconds("event_time")).select(*before.columns)
             self.matrix.update(before, before.unionByName(new), batch)
             self.ratings.append(new, batch)
 
@@ -94,13 +93,14 @@ class HistoryModel:
         Returns the folders, written by earlier runs, that still hold outdated copies of the ratings.
         The library does not remove what it did not write itself; erasure is complete once they are gone.
         """
-        history = self.ratings.read()
-        self.matrix.update(of_users(history, users), history.limit(0), batch)
-        self.matrix.compact()
-        self.ratings.replace(lookup(history, users.select("user_id"), "user_id", "left_anti"), batch)
+        with short_lived_scratch(self.ratings.spark):
+            history, leaving = self.ratings.read(), distinct_users(users)
+            self.matrix.update(of_users(history, leaving), history.limit(0), batch)
+            self.matrix.compact()
+            self.ratings.replace(lookup(history, leaving.rows, "user_id", "left_anti", leaving.n_rows), batch)
         return self.ratings.remove_superseded()
 
-    def model(self, users: DataFrame | None = None) -> DeviationModel:
+    def model(self, users: Sized | None = None) -> DeviationModel:
         """The present model, with the profiles of all users or only of the given ones."""
         ratings = self.ratings.read() if users is None else of_users(self.ratings.read(), users)
         return DeviationModel(Profiles.of(ratings), self.matrix.cells())
@@ -122,6 +122,6 @@ class CurrentModel:
         """Give, change and withdraw ratings, and correct the matrix accordingly."""
         versions, news = self.ratings.versions, event_versions(events)
         with short_lived_scratch(versions.spark):
-            known = store(of_users(versions.read_unmerged(), news))
+            known = store(of_users(versions.read_unmerged(), distinct_users(news)))
             self.matrix.update(standing_ratings(known), standing_ratings(known.unionByName(news)), batch)
         self.ratings.merge(events, batch)

@@ -91,9 +91,10 @@ def predict_bipolar(ratings: DataFrame, profiles: Profiles, pairs: Sized) -> Dat
     of ``ratings``; the single ratings are needed since repeats of one pair may fall on both sides.
     """
     rating, user_mean = F.col("rating"), F.col("user_mean")
-    decided = profiles.annotate(ratings, "user_id", mean_rating().alias("user_mean")).where(rating != user_mean)
+    levels = ratings.groupBy(*PAIR, "rating").agg(F.count("*").alias("n_ratings"), F.sum(rating).alias("rating_sum"))
+    decided = profiles.annotate(levels, "user_id", mean_rating().alias("user_mean")).where(rating != user_mean)
     poles = decided.withColumn("scenario", (rating > user_mean).cast("int"))
-    model = DeviationModel.from_profiles(Profiles.of(poles, n_scenarios=2))
+    model = DeviationModel.from_profiles(Profiles.from_tallies(poles, n_scenarios=2))
     sums = prediction_sums(model, pairs.select(*PAIR).in_scenarios(2)).groupBy(*PAIR)
     return sums.agg(_quotient(model, F.sum("numerator"), F.sum("support")).alias("bipolar"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import PAIR, has_ids
 from stardelta.limits import Limits
-from stardelta.operators.relational import lookup, of_users
+from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized, scenario_columns
 
 PROFILE_COLUMNS = [*PAIR, "n_ratings", "rating_sum"]
@@ -45,7 +45,7 @@ class Profiles(Sized):
         """Profiles that cover the users who occur in another table. Those of other users go if they fill a tile."""
         if self.n_rows <= Limits.of(self.spark).tile_rows:
             return self
-        return self.store(of_users(self.rows.select(*PROFILE_COLUMNS), users.rows, users.n_rows))
+        return self.store(of_users(self.rows.select(*PROFILE_COLUMNS), users))
 
     def totals(self, *keys: str) -> DataFrame:
         """``n_ratings`` and ``rating_sum`` per user, per movie or, without keys, overall."""
@@ -86,6 +86,16 @@ def mean_rating() -> Column:
     return F.try_divide("rating_sum", "n_ratings")
 
 
+def of_users(rows: DataFrame, users: Sized) -> DataFrame:
+    """The rows whose ``user_id`` occurs in another table. For a small one, the rows are not shuffled."""
+    return lookup(rows, users.rows.select("user_id").distinct(), "user_id", "left_semi", users.n_rows)
+
+
+def distinct_users(rows: DataFrame) -> Sized:
+    """The different users in a table."""
+    return Sized.store(rows.select("user_id").distinct())
+
+
 def distinct_pairs(rows: DataFrame) -> Sized:
     """The different user and movie pairs in a table, without those that lack an id."""
     return Sized.store(rows.where(has_ids()).select(*PAIR).distinct())

@@ -12,8 +12,7 @@ from stardelta.operators.catalogue import rank_movies, recommend
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict_pairs
 from stardelta.operators.profiles import Profiles, distinct_pairs
-from stardelta.operators.relational import copies, lookup, number_in_order, of_users, top_per_group
-from stardelta.operators.sized import Sized
+from stardelta.operators.relational import copies, lookup, number_in_order, top_per_group
 from stardelta.sources.scratch import store, store_measured
 
 
@@ -59,22 +58,24 @@ def recommend_with_fallback(model: DeviationModel, users: DataFrame, n: int = 10
     picks = store(recommend(model, n).join(users, "user_id", "left_semi"))
     short = users.select("user_id").join(picks.where(F.col("rank") == n), "user_id", "left_anti")
     taken = model.profiles.rows.select(*PAIR).unionByName(picks.select(*PAIR))
-    fillers = _most_rated_except(model.profiles, Sized.store(short), taken, n).withColumn("origin", F.lit("popular"))
+    fillers = _most_rated_except(model.profiles, short, taken, n).withColumn("origin", F.lit("popular"))
     predicted = picks.withColumnRenamed("rank", "place").withColumn("origin", F.lit("model"))
     candidates = predicted.unionByName(fillers, allowMissingColumns=True)
     ranked = top_per_group(candidates, ["user_id"], [F.col("origin") == "popular", "place"], n)
     return ranked.select("user_id", "rank", "movie_id", "origin", "predicted_rating")
 
 
-def _most_rated_except(profiles: Profiles, users: Sized, taken: DataFrame, n: int) -> DataFrame:
+def _most_rated_except(profiles: Profiles, users: DataFrame, taken: DataFrame, n: int) -> DataFrame:
     """For each user, at least the ``n`` most rated movies that are not ``taken``, with their ``place`` in the chart."""
-    chart = number_in_order(profiles.totals("movie_id"), [F.desc("n_ratings"), "movie_id"], "place")
-    taken = of_users(taken, users.rows, users.n_rows)
-    n_taken = users.rows.join(taken.groupBy("user_id").count(), "user_id", "left")
     # Even if all that a user has taken leads the chart, n more places are enough.
-    places = copies(n_taken, "place", or_zero("count") + n)
-    reached = lookup(places, chart, "place", "inner", profiles.n_movies)
-    return reached.join(taken, PAIR, "left_anti").select(*PAIR, "place")
+    n_taken = users.join(taken.groupBy("user_id").count(), "user_id", "left")
+    depths = n_taken.select("user_id", (or_zero("count") + n).alias("depth"))
+    depths, sizes = store_measured(depths, n_users=F.count("*"), deepest=or_zero(F.max("depth")))
+    chart = number_in_order(profiles.totals("movie_id"), [F.desc("n_ratings"), "movie_id"], "place")
+    top_of_chart = chart.where(F.col("place") < sizes["deepest"]).select("place", "movie_id")
+    reached = lookup(copies(depths, "place", F.col("depth")), top_of_chart, "place", "inner", sizes["deepest"])
+    in_the_way = lookup(taken, depths, "user_id", "left_semi", sizes["n_users"])
+    return reached.join(in_the_way, PAIR, "left_anti").select(*PAIR, "place")
 
 
 def rerank(model: DeviationModel, candidates: DataFrame, n: int = 3) -> DataFrame:

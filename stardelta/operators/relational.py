@@ -16,17 +16,15 @@ def lookup(
 
     The table is broadcast only if ``table_rows``, a measured bound on its size, is within the
     limit. Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
-    It cannot do so while the join reuses the partitioning of the aggregate that made the table,
-    which is why the table is rebalanced first.
     """
     if table_rows is not None and table_rows <= Limits.of(rows.sparkSession).broadcast_rows:
         return rows.join(F.broadcast(table), on, how)
-    return rows.join(table.hint("rebalance"), on, how)
-
-
-def of_users(rows: DataFrame, users: DataFrame, n_users: int | None = None) -> DataFrame:
-    """The rows whose ``user_id`` occurs in another table, which has at most ``n_users`` of them."""
-    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi", n_users)
+    # Spark does not split a join whose partitioning is shared with an aggregate before or after it.
+    # One more key, derived from the others, changes no match but gives the join a partitioning of its own.
+    keys = [on] if isinstance(on, str) else on
+    own_key = F.hash(*(F.col(key).cast("string") for key in keys))
+    joined = rows.withColumn("own_key", own_key).join(table.withColumn("own_key", own_key), [*keys, "own_key"], how)
+    return joined.drop("own_key")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import bucket_limit
-from stardelta.functions.metrics import or_zero, rmse
+from stardelta.functions.metrics import coverage_and_rmse, or_zero
 from stardelta.functions.ratings import PAIR
 from stardelta.limits import Limits, parts_for
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import top_per_group
 from stardelta.operators.rivals.factors import FactorModel
 from stardelta.operators.rivals.least_squares import FactorSettings
-from stardelta.operators.sampling import SEED, TRAIN_SHARE, bucketed_profiles, with_bucket
+from stardelta.operators.sampling import SEED, TRAIN_SHARE, bucketed_profiles
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.grid import Grid
 from stardelta.operators.tiles.kernels import to_matrix
@@ -61,14 +61,14 @@ def tune_factors(
     """
     settings = sorted(settings, key=lambda each: (each.n_factors, each.regularisation))
     learns, tests = F.col("bucket") < bucket_limit(train_share**2), F.col("bucket") >= bucket_limit(train_share)
-    ratings = with_bucket(ratings, seed)
-    model = FactorModel.fit(bucketed_profiles(ratings, seed).where(learns), settings)
-    validation = model.predict(ratings.where(~learns & ~tests)).groupBy("candidate")
-    validation = store(validation.agg(F.count("*").alias("n_validation"), rmse().alias("validation_rmse")))
+    pairs = bucketed_profiles(ratings, seed)
+    model = FactorModel.fit(pairs.where(learns), settings)
+    validation = model.predict(pairs.rows.where(~learns & ~tests)).groupBy("candidate").agg(*coverage_and_rmse())
+    validation = store(validation.withColumnsRenamed({"n_test": "n_validation", "rmse": "validation_rmse"}))
     best = validation.orderBy("validation_rmse", "candidate").first()
     chosen = best.candidate if best else 0
     winner = model.only(chosen)
-    test = winner.predict(ratings.where(tests)).agg(F.count("*").alias("n_test"), rmse().alias("test_rmse"))
+    test = winner.predict(pairs.rows.where(tests)).agg(*coverage_and_rmse())
     described = (
         F.struct(F.lit(index).alias("candidate"), *(F.lit(value).alias(name) for name, value in vars(each).items()))
         for index, each in enumerate(settings)
@@ -81,7 +81,7 @@ def tune_factors(
         or_zero("n_validation").alias("n_validation"),
         "n_test",
         "validation_rmse",
-        F.when(is_chosen, F.col("test_rmse")).alias("test_rmse"),
+        F.when(is_chosen, F.col("rmse")).alias("test_rmse"),
         is_chosen.alias("chosen"),
     )
     return report, winner

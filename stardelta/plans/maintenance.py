@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stardelta.jobs.upkeep import CurrentModel, HistoryModel
 from stardelta.jobs.upserts import Catalogue, CurrentRatings, StoredLists
 from stardelta.operators.catalogue import recommend
+from stardelta.operators.profiles import distinct_users, of_users
 from stardelta.operators.recommendation import rank_changes
-from stardelta.operators.relational import of_users
 from stardelta.plans.definitions import (
     CSV_MOVIES,
     GIVEN_RATINGS,
@@ -130,8 +130,8 @@ def top_n_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists.replace_all(recommend(history.model()))
     old_lists = lists.read()
     history.add_events(read_table(spark, tables_dir, "rating_feed"), FEED_BATCH)
-    raters = history.ratings.read_batch(FEED_BATCH).select("user_id").distinct()
-    lists.replace_for(raters, recommend(history.model(raters)), FEED_BATCH)
+    raters = distinct_users(history.ratings.read_batch(FEED_BATCH))
+    lists.replace_for(raters.rows, recommend(history.model(raters)), FEED_BATCH)
     return rank_changes(of_users(old_lists, raters), of_users(lists.read(), raters))
 
 

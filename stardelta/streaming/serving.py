@@ -9,8 +9,8 @@ from stardelta.jobs.upserts import StoredLists
 from stardelta.operators.catalogue import recommend
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict
-from stardelta.operators.profiles import PROFILE_COLUMNS, add_tallies, mean_rating, tally
-from stardelta.operators.relational import lookup, of_users
+from stardelta.operators.profiles import PROFILE_COLUMNS, add_tallies, distinct_users, mean_rating, of_users, tally
+from stardelta.operators.relational import lookup
 from stardelta.sources.scratch import store_measured
 from stardelta.sources.versioned import VersionedTable
 from stardelta.streaming.deliveries import first_deliveries, given_ratings
@@ -68,9 +68,9 @@ class ListStream(StreamingJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         self._added.append(tally(rows), batch)
         tallies = self._model.profiles.rows.select(*PROFILE_COLUMNS).unionByName(self._added.read_unmerged())
-        profiles = add_tallies(of_users(tallies, rows, rows.count()), *PAIR)
-        lists = recommend(self._model.with_profiles(profiles), self._n)
-        self._lists.replace_for(rows.select("user_id").distinct(), lists, batch)
+        raters = distinct_users(rows)
+        model = self._model.with_profiles(add_tallies(of_users(tallies, raters), *PAIR))
+        self._lists.replace_for(raters.rows, recommend(model, self._n), batch)
 
     def result(self) -> DataFrame:
         """The lists of all users who have rated since the stream began."""

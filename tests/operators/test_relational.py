@@ -29,10 +29,10 @@ def test_only_tables_of_a_known_small_size_are_broadcast(unaided_spark, capsys,
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(unaided_spark, capsys):
+def test_a_key_with_a_third_of_the_rows_is_split_even_between_two_aggregates(unaided_spark, capsys):
     numbers = unaided_spark.range(90_000, numPartitions=8)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key", "load").sum("count")
     assert joined.toArrow().num_rows == 90_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
