@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stardelta.limits import Limits
+from stardelta.limits import Limits, parts_for
 from stardelta.sources.scratch import store
 
+# The most copies of its input that a task writes when a small table is handed out to many places.
+MAX_FAN_OUT = 32
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left", table_rows: int | None = None
@@ -54,6 +57,20 @@ def copies(rows: DataFrame, column: str, n_copies: int | Column) -> DataFrame:
     return rows.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(n_copies) - 1)))
 
 
+def fan_out(rows: DataFrame, column: str, n_copies: int | Column, most: int, by: Sequence[str]) -> DataFrame:
+    """Like ``copies``, for a small table of which up to ``most`` copies are wanted.
+
+    The few tasks that hold the table would be a bottleneck if they wrote them all. They write a few
+    copies, which are spread over the cluster by their number and ``by``, and copied further from there.
+    """
+    if most <= MAX_FAN_OUT:
+        return copies(rows, column, n_copies)
+    relays = fan_out(rows, column, F.ceil(F.lit(n_copies) / MAX_FAN_OUT), parts_for(most, MAX_FAN_OUT), by)
+    first = F.col(column) * MAX_FAN_OUT
+    numbers = F.sequence(first, F.least(first + MAX_FAN_OUT, F.lit(n_copies)) - 1)
+    return relays.repartition(shuffle_width(rows.sparkSession), column, *by).withColumn(column, F.explode(numbers))
+
+
 def shuffle_width(spark: SparkSession, tasks_per_core: int = 1) -> int:
     """Partitions for a step whose work is larger than its input suggests to adaptive execution."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from stardelta.functions.ratings import PAIR
 from stardelta.limits import Limits
 from stardelta.operators.iteration import repeat
 from stardelta.operators.profiles import Profiles, mean_rating
-from stardelta.operators.relational import copies, lookup
+from stardelta.operators.relational import copies, fan_out, lookup
 from stardelta.operators.tiles.grid import tiles_for
 from stardelta.operators.tiles.kernels import run_tiles, to_arrays, to_matrix
 from stardelta.operators.tiles.packing import pack_if_few
@@ -101,7 +101,7 @@ class _Shards:
 
     def _run(self, kernel: Callable[..., Iterator[Arrays]], schema: str, movies: DataFrame) -> DataFrame:
         if self._needs is None:
-            sent = copies(movies, "tile", self._n_shards)
+            sent = fan_out(movies, "tile", self._n_shards, most=self._n_shards, by=["movie_id"])
         else:
             sent = lookup(self._needs, movies, "movie_id", "inner")
         return run_tiles(partial(kernel, self._settings), schema, [self._ratings, sent], self._n_shards)

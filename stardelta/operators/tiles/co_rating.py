@@ -1,21 +1,19 @@
 """Sums over the users that two movies share, for all pairs of movies that share any."""
 
 from collections.abc import Collection, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.hashing import part_of
 from stardelta.functions.ratings import CELL, PAIR
-from stardelta.limits import Limits, parts_for
+from stardelta.limits import Limits
 from stardelta.operators.profiles import Profiles
-from stardelta.operators.relational import copies
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.grid import FEW_PARTS, copy_where_needed, tiles_for
+from stardelta.operators.tiles.blocks import cut_into_tiles
 from stardelta.operators.tiles.kernels import run_tiles, to_arrays
-from stardelta.operators.tiles.packing import pack_if_few
 from stardelta.operators.tiles.sparse import Arrays, Sparse, Sums, multiply
 
 
@@ -31,13 +29,11 @@ def co_rating_sums(profiles: Profiles, sums: Sums, signed: Collection[str] = ())
         sums: the results and their terms. Cells in which all of them are 0 may be left out.
         signed: the results that change sign when the two movies swap; the others are symmetric.
     """
-    n_blocks, n_shards = _plan(profiles)
     values = sorted({name for terms in sums.values() for _, *names in terms for name in names})
-    rows = _in_tiles(profiles, values, n_blocks, n_shards)
+    tiles = cut_into_tiles(profiles.select(*PAIR, *values))
     schema = ", ".join(["movie_i long", "movie_j long", *(f"{name} double" for name in sums)])
-    n_tiles = _block_pairs(n_blocks) * n_shards
-    cells = run_tiles(lambda table: _tile_sums(table, sums, signed), schema, [rows], n_tiles, profiles.n_scenarios)
-    if n_shards == 1:
+    cells = run_tiles(partial(_tile_sums, sums, signed), schema, [tiles.rows], tiles.n_tiles, profiles.n_scenarios)
+    if not tiles.is_sharded:
         return cells
     return cells.groupBy(*profiles.by, *CELL).agg(*(F.sum(name).alias(name) for name in sums))
 
@@ -53,55 +49,18 @@ def sized_cells(cells: DataFrame, profiles: Profiles, reused: bool = False) -> S
     return Sized(rows=cells, n_rows=profiles.n_movies**2 // 2, n_scenarios=profiles.n_scenarios)
 
 
-def _block_pairs(n_blocks: int) -> int:
-    return n_blocks * (n_blocks + 1) // 2
-
-
-def _plan(profiles: Profiles) -> tuple[int, int]:
-    """Blocks and shards. A few more blocks are preferred to a second shard, as one shard leaves no cells to add up."""
-    limits = Limits.of(profiles.spark)
-    min_blocks = parts_for(profiles.n_movies, limits.block_movies)
-    n_tiles = tiles_for(profiles.spark, profiles.n_rows / limits.tile_rows, profiles.n_scenarios)
-
-    def shards_for(n_blocks: int) -> int:
-        return parts_for(profiles.n_rows * min(1, 2 / n_blocks), limits.tile_rows)
-
-    for n_blocks in range(min_blocks, FEW_PARTS + 1):
-        if shards_for(n_blocks) == 1 and _block_pairs(n_blocks + 1) > n_tiles:
-            return n_blocks, 1
-    return min_blocks, max(shards_for(min_blocks), n_tiles // _block_pairs(min_blocks))
-
-
-def _in_tiles(profiles: Profiles, values: list[str], n_blocks: int, n_shards: int) -> DataFrame:
-    """The profile rows, each copied to the ``tile`` of its own block with every partner block that it needs.
-
-    ``side`` is -1 in the tile's first block, 1 in its second, and 0 if the two are the same.
-    """
-    places = {"block": part_of(n_blocks, "movie_id"), "shard": part_of(n_shards, "user_id")}
-    rows = profiles.rows.select(*profiles.by, *PAIR, *values).withColumns(places)
-    if n_blocks <= FEW_PARTS:
-        packed = pack_if_few(rows, [*profiles.by, *places], profiles.n_scenarios * n_blocks * n_shards)
-        rows = copies(packed, "partner", n_blocks)
-    else:
-        rows = copy_where_needed(rows, rows.withColumnRenamed("block", "partner"), "partner")
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    block_pair = F.shiftright(high * (high + 1), 1) + low
-    side = F.signum(F.col("block") - F.col("partner")).cast("byte")
-    return rows.withColumns({"tile": block_pair * n_shards + F.col("shard"), "side": side}).drop(*places, "partner")
-
-
-def _tile_sums(table: pa.Table, sums: Sums, signed: Collection[str]) -> Iterator[Arrays]:
+def _tile_sums(sums: Sums, signed: Collection[str], table: pa.Table) -> Iterator[Arrays]:
     rows = to_arrays(table)
     side = rows.pop("side")
     left = Sparse.of({name: column[side <= 0] for name, column in rows.items()}, "movie_id", "user_id")
     right = Sparse.of({name: column[side >= 0] for name, column in rows.items()}, "user_id", "movie_id")
     is_one_block = side[0] == 0
-    for batch, blocks in multiply(left, right, sums):
-        filled = np.logical_or.reduce([block != 0 for block in blocks.values()])
+    for batch, products in multiply(left, right, sums):
+        filled = np.logical_or.reduce([product != 0 for product in products.values()])
         if is_one_block:
             filled &= left.row_ids[batch, None] < right.column_ids
         at = np.nonzero(filled)
         first, second = left.row_ids[batch][at[0]], right.column_ids[at[1]]
-        cells = {name: block[at] for name, block in blocks.items()}
+        cells = {name: product[at] for name, product in products.items()}
         cells |= {name: np.where(first < second, cells[name], 0.0 - cells[name]) for name in signed}
         yield {"movie_i": np.minimum(first, second), "movie_j": np.maximum(first, second), **cells}

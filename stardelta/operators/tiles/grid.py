@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import part_of
 from stardelta.limits import Limits, parts_for
-from stardelta.operators.relational import copies, lookup, shuffle_width
+from stardelta.operators.relational import fan_out, lookup, shuffle_width
 from stardelta.operators.sized import scenario_columns
 from stardelta.operators.tiles.kernels import TASKS_PER_CORE, Kernel, run_tiles
 from stardelta.operators.tiles.packing import pack_if_few
@@ -30,6 +30,16 @@ def tiles_for(spark: SparkSession, load: float, n_scenarios: int = 1) -> int:
     return min(cores * parts_for(load, cores), parts_for(load / SMALLEST_TILE, 1))
 
 
+def stride_for(spark: SparkSession, most_shards: int) -> int:
+    """How many tile numbers to reserve for each stripe or pair of blocks, if they have up to ``most_shards`` shards.
+
+    Most use only their first few numbers. A stride that has no factor in common with the number of
+    tasks still brings those to every task.
+    """
+    n_tasks = shuffle_width(spark, TASKS_PER_CORE)
+    return next(stride for stride in count(most_shards) if math.gcd(stride, n_tasks) == 1)
+
+
 def copy_where_needed(rows: DataFrame, needs: DataFrame, part: str) -> DataFrame:
     """Copy each user's rows to every ``part`` that occurs with that user in ``needs``."""
     user, width = [*scenario_columns(rows), "user_id"], shuffle_width(rows.sparkSession)
@@ -98,7 +108,10 @@ class Grid:
             self.n_scenarios * self.n_stripes * self.n_shards,
         )
         stripes = F.sequence(F.coalesce("stripe", F.lit(0)), F.coalesce("stripe", F.lit(self.n_stripes - 1)))
-        sides = users.withColumn("stripe", F.explode(stripes)), copies(movie_side, "shard", self.n_shards)
+        sides = (
+            users.withColumn("stripe", F.explode(stripes)),
+            fan_out(movie_side, "shard", self.n_shards, most=self.n_shards, by=["stripe"]),
+        )
         return self._run(kernel, schema, sides, stride=self.n_shards)
 
     def run_by_load(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
@@ -106,15 +119,13 @@ class Grid:
         spark, keys = user_side.sparkSession, [*scenario_columns(user_side), "stripe"]
         loads = user_side.groupBy(*keys).agg(F.ceil(F.count("*") / Limits.of(spark).tile_rows).alias("n_shards"))
         loads, sizes = store_measured(loads, n_rows=F.count("*"), most=F.max("n_shards"))
+        most_shards = sizes["most"] or 1
         users, movies = (lookup(side, loads, keys, "inner", sizes["n_rows"]) for side in (user_side, movie_side))
         sides = (
             users.withColumn("shard", part_of(F.col("n_shards"), "user_id")).drop("n_shards"),
-            copies(movies, "shard", F.col("n_shards")).drop("n_shards"),
+            fan_out(movies, "shard", F.col("n_shards"), most_shards, by=keys).drop("n_shards"),
         )
-        # Most stripes use only their first few numbers; a stride without a common factor still reaches every task.
-        n_tasks = shuffle_width(spark, TASKS_PER_CORE)
-        stride = next(n for n in count(sizes["most"] or 1) if math.gcd(n, n_tasks) == 1)
-        return self._run(kernel, schema, sides, stride)
+        return self._run(kernel, schema, sides, stride_for(spark, most_shards))
 
     def _run(self, kernel: Kernel, schema: str, sides: tuple[DataFrame, DataFrame], stride: int) -> DataFrame:
         tile = F.col("stripe") * stride + F.col("shard")

@@ -1,17 +1,22 @@
 """Turning streams that deliver a row at least once into streams that hold it exactly once."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stardelta.operators.changes import gives_rating
 
 
 def first_deliveries(stream: DataFrame, key: str, time_column: str, max_delay: str | None) -> DataFrame:
-    """Each row once, where rows with the same ``key`` are copies of each other.
+    """Each row once, where ``key`` is never null and rows that share it are copies of each other.
 
     Without ``max_delay`` every key is remembered, so the result is exact whenever rows come. With it,
     such as '2 days', a row whose time lags further behind the newest is dropped and such keys are
     forgotten. That bounds the state, and is still exact if only copies come so late.
     """
+    stream = _thin_out_copies(stream, key)
     if max_delay is None:
         return stream.dropDuplicates([key])
     return stream.withWatermark(time_column, max_delay).dropDuplicates([key, time_column])
@@ -24,3 +29,18 @@ def given_ratings(feed: DataFrame, max_delivery_delay: str | None = None) -> Dat
     How long before that the user acted (``event_time``) never matters.
     """
     return first_deliveries(feed.where(gives_rating()), "event_id", "arrived_at", max_delivery_delay)
+
+
+def _thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies of one
+    row would otherwise land on one task.
+    """
+
+    def one_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(one_per_key, stream.schema)

@@ -10,8 +10,8 @@ from stardelta.limits import SETTING_PREFIX
 from tests.support.odd_tables import odd_rows
 from tests.support.tables import write_tables
 
-# So low that a few hundred ratings are cut into many tiles and nothing is broadcast, as on a large cluster.
-TIGHT_LIMITS = {"tile_rows": 150, "tile_cells": 200, "block_movies": 8, "broadcast_rows": 0}
+# So low that a few dozen movies count as a large catalogue and nothing is broadcast, as on a large cluster.
+TIGHT_LIMITS = {"tile_rows": 150, "tile_cells": 120, "block_movies": 4, "broadcast_rows": 0}
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from stardelta.limits import SETTING_PREFIX
 from stardelta.operators.catalogue import predict_catalogue, recommend
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import explain_predictions, predict
@@ -89,7 +90,17 @@ def test_a_stored_model_answers_like_the_trained_one(spark, model, tmp_path):
         DeviationModel.load(spark, f"{tmp_path}/other")
 
 
-def test_predictions_are_equal_to_the_last_bit_however_the_work_is_cut(spark, tight_spark, odd_tables):
-    whole = DeviationModel.fit(read_table(spark, odd_tables, "ratings"))
-    tiled = DeviationModel.fit(read_table(tight_spark, odd_tables, "ratings").repartition(7))
-    assert rows_of(predict_catalogue(tiled)) == rows_of(predict_catalogue(whole))
+@pytest.mark.parametrize(
+    "limits",
+    [{"tile_rows": 8}, {"tile_rows": 60, "tile_cells": 400, "block_movies": 16}, {"tile_cells": 50, "block_movies": 3}],
+    ids=["many users", "some of both", "many movies"],
+)
+def test_predictions_are_equal_to_the_last_bit_however_the_work_is_cut(spark, odd_tables, limits):
+    session = spark.newSession()
+    for name, limit in limits.items():
+        session.conf.set(SETTING_PREFIX + name, limit)
+    whole = predict_catalogue(DeviationModel.fit(read_table(spark, odd_tables, "ratings"))).toArrow()
+    tiled = DeviationModel.fit(read_table(session, odd_tables, "ratings").repartition(7))
+    assert rows_of(predict_catalogue(tiled)) == rows_of(whole)
+    pairs = session.createDataFrame(whole.select(["user_id", "movie_id"]))
+    assert rows_of(predict(tiled, pairs).drop("support")) == rows_of(whole.drop_columns(["seen", "clipped"]))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stardelta.limits import Limits
-from stardelta.operators.relational import lookup, number_in_order
+from stardelta.operators.relational import MAX_FAN_OUT, fan_out, lookup, number_in_order
 from stardelta.operators.sampling import sample, split
 from stardelta.sources.tables import read_valid_ratings
 from tests.support.compare import rows_of
@@ -38,6 +38,14 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_between_two_aggregates(una
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_many_copies_of_a_small_table_are_complete_and_made_by_many_tasks(unaided_spark):
+    wanted = [1, MAX_FAN_OUT, MAX_FAN_OUT + 1, 3 * MAX_FAN_OUT**2 + 5]
+    rows = unaided_spark.createDataFrame([(n,) for n in wanted], "n long").coalesce(1)
+    copied = fan_out(rows, "copy", F.col("n"), most=max(wanted), by=["n"])
+    assert rows_of(copied) == [(n, copy) for n in wanted for copy in range(n)]
+    assert max(size for _, size in rows_of(copied.groupBy(F.spark_partition_id()).count())) < sum(wanted) / 10
+
+
 def test_rows_are_numbered_in_order_across_ranges(unaided_spark):
     unaided_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = unaided_spark.range(500).withColumn("score", F.col("id") % 7)

@@ -6,12 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stardelta.limits import Limits
+from stardelta.operators.profiles import Profiles
 from stardelta.operators.tiles import sparse
+from stardelta.operators.tiles.blocks import cut_into_tiles
 from stardelta.operators.tiles.grid import Grid
 from stardelta.operators.tiles.kernels import to_arrays
 from stardelta.operators.tiles.packing import MAX_SCATTERED_KEYS, pack, pack_if_few, unpack
 from stardelta.operators.tiles.sparse import Sparse, multiply, ranked_per_row
 from tests.support.compare import rows_of
+from tests.support.tables import table
 
 sizes, seeds, fills = st.integers(1, 60), st.integers(0, 10_000), st.sampled_from([0.0, 0.01, 0.05, 0.3, 1.0])
 
@@ -74,6 +77,14 @@ def test_planned_tiles_stay_within_the_limits(spark, user_rows, cells):
     assert cells / grid.n_stripes <= limits.tile_cells
 
 
+def test_neither_a_hit_nor_a_prolific_user_overfills_a_training_tile(tight_spark):
+    fans = [(user, movie, 3.0) for user in range(1, 2_000) for movie in (0, 1 + user % 200)]
+    prolific = [(0, movie, 3.0) for movie in range(200)]
+    tiles = cut_into_tiles(Profiles.of(table(tight_spark, "ratings", fans + prolific)))
+    fullest = max(size for _, size in rows_of(tiles.rows.groupBy("tile").count()))
+    assert fullest <= Limits.of(tight_spark).tile_rows
+
+
 @pytest.mark.parametrize("n_shards", [6, MAX_SCATTERED_KEYS], ids=["packed", "unpacked"])
 def test_a_movie_that_everybody_rated_is_spread_over_all_tiles(spark, n_shards):
     grid = Grid(n_shards, n_stripes=2)
