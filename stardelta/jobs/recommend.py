@@ -91,7 +91,7 @@ def train(ratings: DataFrame, results_dir: str, settings: RunSettings = RunSetti
     holdout = Holdout.divide(profiles.table, split.table.rows, F.col("side") == "train")
     matrix = stages.get("matrix", lambda: deviation_cells(holdout.train))
     log.info("%s the matrix of %d movie pairs", "Reused" if matrix.reused else "Built", matrix.table.n_rows)
-    return Training(split, matrix, holdout, DeviationModel(holdout.train, matrix.table))
+    return Training(split, matrix, holdout, DeviationModel.from_cells(holdout.train, matrix.table))
 
 
 def run(ratings: DataFrame, movies: DataFrame, results_dir: str, settings: RunSettings = RunSettings()) -> RunResult:

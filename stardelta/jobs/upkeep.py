@@ -103,7 +103,7 @@ class HistoryModel:
     def model(self, users: Sized | None = None) -> DeviationModel:
         """The present model, with the profiles of all users or only of the given ones."""
         ratings = self.ratings.read() if users is None else of_users(self.ratings.read(), users)
-        return DeviationModel(Profiles.of(ratings), self.matrix.cells())
+        return DeviationModel.from_cells(Profiles.of(ratings), self.matrix.cells())
 
 
 class CurrentModel:

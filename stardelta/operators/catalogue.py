@@ -170,7 +170,7 @@ def _score(
     model: DeviationModel, grid: Grid, reducer: _Reducer, schema: str, shelves: DataFrame | None = None
 ) -> DataFrame:
     """Run a reducer on the predictions of each tile. Shelves travel with the cells, as rows without any."""
-    movie_side, scale = model.matrix.in_stripes(grid), model.scale
+    movie_side, scale = model.matrix.in_stripes(grid.n_stripes), model.scale
     if shelves is not None:
         movie_side = movie_side.unionByName(grid.in_own_stripe(shelves), allowMissingColumns=True)
 

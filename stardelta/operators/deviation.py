@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 from stardelta.functions.ratings import CELL, MAX_RATING, MIN_RATING, PAIR, is_valid_rating
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.co_rating import co_rating_sums, sized_cells
+from stardelta.operators.tiles.co_rating import CellFormula, co_rating_matrix, co_rating_sums
 from stardelta.operators.tiles.half_matrix import HalfMatrix
 from stardelta.sources import files
 
 CELLS_SCHEMA = "movie_i long, movie_j long, diff_sum double, cardinality long"
-# The values of a cell that change sign when its two movies swap.
-SIGNED = ("diff_sum",)
+
+# What one user adds to a cell, as (factor, value of their movie i, value of their movie j).
+DEVIATION_CELL = CellFormula(
+    {
+        "diff_sum": [(1.0, "rating_sum", "n_ratings"), (-1.0, "n_ratings", "rating_sum")],
+        "cardinality": [(1.0, "n_ratings", "n_ratings")],
+    },
+    counts=["cardinality"],
+    signed=["diff_sum"],
+)
 
 # The terms of a prediction, as (factor, value of the user's rated movie, value of the cell).
 # The prediction is numerator / support: the mean of deviation + rating, weighted by cardinality.
@@ -32,54 +40,18 @@ PREDICTION_SUMS = {
 }
 
 
-def deviation() -> Column:
-    """A cell's mean rating difference; null for a cell without support."""
-    return F.try_divide("diff_sum", "cardinality").alias("deviation")
-
-
-def _cells(profiles: Profiles, *products: tuple[str, str]) -> DataFrame:
-    """Cells that pair two sets of tallies, told apart by the prefixes of their columns, for each product."""
-    sums = {"diff_sum": [], "cardinality": []}
-    for i, j in products:
-        sums["diff_sum"] += [(1.0, f"{i}rating_sum", f"{j}n_ratings"), (-1.0, f"{i}n_ratings", f"{j}rating_sum")]
-        sums["cardinality"] += [(1.0, f"{i}n_ratings", f"{j}n_ratings")]
-    cells = co_rating_sums(profiles, sums, SIGNED)
-    return cells.withColumn("cardinality", F.col("cardinality").cast("long"))
-
-
-def deviation_cells(profiles: Profiles) -> DataFrame:
-    """The half matrix of the given profiles."""
-    return _cells(profiles, ("", ""))
-
-
-def cell_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What must be added to a matrix when some users' ratings go from ``before`` to ``after``.
-
-    Both tables hold all ratings of those users and of no others. As after x after - before x before
-    equals change x after + before x change, a cell between two unchanged movies is exactly 0.
-    """
-    sides = (rows.select(*PAIR, "rating", F.lit(sign).alias("sign")) for rows, sign in ((before, -1), (after, 1)))
-    sign = F.col("sign")
-    weights = {"before_": (sign < 0).cast("int"), "after_": (sign > 0).cast("int"), "change_": sign}
-    counts = [F.sum(weight).alias(f"{prefix}n_ratings") for prefix, weight in weights.items()]
-    totals = [F.sum(weight * F.col("rating")).alias(f"{prefix}rating_sum") for prefix, weight in weights.items()]
-    profiles = Profiles.store(DataFrame.unionByName(*sides).groupBy(*PAIR).agg(*counts, *totals))
-    changes = _cells(profiles, ("change_", "after_"), ("before_", "change_"))
-    return changes.where((F.col("cardinality") != 0) | (F.col("diff_sum") != 0))
-
-
-def add_cells(cells: DataFrame) -> DataFrame:
-    """Add up a matrix and its changes. Cells that are left without support disappear."""
-    totals = cells.groupBy(*CELL).agg(F.sum("diff_sum").alias("diff_sum"), F.sum("cardinality").alias("cardinality"))
-    return totals.where(F.col("cardinality") > 0)
-
-
 @dataclass(frozen=True)
 class DeviationModel:
-    """What predictions are made from: user profiles, the half matrix, and the range to clip to."""
+    """What predictions are made from.
+
+    Attributes:
+        profiles: what each user has rated.
+        matrix: in its cells, ``movie_i`` is the movie to predict and ``movie_j`` the rated one.
+        scale: the range that predictions are clipped to.
+    """
 
     profiles: Profiles
-    cells: Sized
+    matrix: HalfMatrix
     scale: tuple[float, float] = (MIN_RATING, MAX_RATING)
 
     @classmethod
@@ -92,36 +64,69 @@ class DeviationModel:
         cells = Sized.store(deviation_cells(profiles), path=path and f"{path}/cells")
         if path:
             files.write_json(profiles.spark, f"{path}/model.json", {"profiles": profiles.sizes, "cells": cells.sizes})
-        return cls(profiles, cells)
-
-    @classmethod
-    def from_profiles(cls, profiles: Profiles, reused: bool = False) -> Self:
-        """Train on profiles that are already at hand, one model per scenario.
-
-        Say ``reused`` if the cells will be read more than once, so that they are computed only once.
-        """
-        return cls(profiles, sized_cells(deviation_cells(profiles), profiles, reused))
+        return cls.from_cells(profiles, cells)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Open a model that ``fit`` stored. One that was not written to the end is not found."""
         sizes = files.read_json(spark, f"{path}/model.json")
         profiles = Profiles(rows=spark.read.parquet(f"{path}/profiles"), **sizes["profiles"])
-        return cls(profiles, Sized(rows=spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells"), **sizes["cells"]))
+        cells = Sized(rows=spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells"), **sizes["cells"])
+        return cls.from_cells(profiles, cells)
 
-    @property
-    def matrix(self) -> HalfMatrix:
-        """The matrix, in whose cells ``movie_i`` is the movie to predict and ``movie_j`` the rated one."""
-        return HalfMatrix(self.cells, SIGNED)
+    @classmethod
+    def from_profiles(cls, profiles: Profiles, reused: bool = False) -> Self:
+        """Train on profiles that are already at hand, one model per scenario.
 
-    def with_profiles(self, rows: DataFrame) -> Self:
-        """The same matrix applied to other profile rows, such as those of new users."""
-        return replace(self, profiles=Profiles.store(rows))
+        Say ``reused`` if the matrix will be read more than once, so that it is computed only once.
+        """
+        return cls(profiles, co_rating_matrix(profiles, DEVIATION_CELL, reused))
+
+    @classmethod
+    def from_cells(cls, profiles: Profiles, cells: Sized) -> Self:
+        """The model of a half matrix that was computed earlier."""
+        return cls(profiles, HalfMatrix(cells, DEVIATION_CELL.signed))
 
-    def for_users(self, users: Sized) -> Self:
-        """A model that gives the same answers for the users who occur in a table, and may have forgotten the rest."""
-        return replace(self, profiles=self.profiles.for_users(users))
+    def with_profiles(self, profiles: Profiles) -> Self:
+        """The same matrix applied to other profiles, such as those of a few or of new users."""
+        return replace(self, profiles=profiles)
 
     def deviations(self) -> DataFrame:
         """``movie_i, movie_j, deviation, cardinality`` in both directions."""
         return self.matrix.whole().select(*CELL, deviation(), "cardinality")
+
+
+def deviation() -> Column:
+    """A cell's mean rating difference; null for a cell without support."""
+    return F.try_divide("diff_sum", "cardinality").alias("deviation")
+
+
+def deviation_cells(profiles: Profiles) -> DataFrame:
+    """The half matrix of the given profiles."""
+    return co_rating_sums(profiles, DEVIATION_CELL)
+
+
+def cell_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What must be added to a matrix when some users' ratings go from ``before`` to ``after``.
+
+    Both tables hold all ratings of those users and of no others. As after x after - before x before
+    equals change x after + before x change, a cell between two unchanged movies is exactly 0.
+    """
+    sides = (rows.select(*PAIR, "rating", F.lit(sign).alias("sign")) for rows, sign in ((before, -1), (after, 1)))
+    sign = F.col("sign")
+    weights = {"before": (sign < 0).cast("int"), "after": (sign > 0).cast("int"), "change": sign}
+    counts = [F.sum(weight).alias(f"{state}_n_ratings") for state, weight in weights.items()]
+    totals = [F.sum(weight * F.col("rating")).alias(f"{state}_rating_sum") for state, weight in weights.items()]
+    profiles = Profiles.store(DataFrame.unionByName(*sides).groupBy(*PAIR).agg(*counts, *totals))
+    products = [("change", "after"), ("before", "change")]
+    sums = {
+        name: [(factor, f"{left}_{i}", f"{right}_{j}") for left, right in products for factor, i, j in terms]
+        for name, terms in DEVIATION_CELL.sums.items()
+    }
+    return co_rating_sums(profiles, replace(DEVIATION_CELL, sums=sums))
+
+
+def add_cells(cells: DataFrame) -> DataFrame:
+    """Add up a matrix and its changes. Cells that are left without support disappear."""
+    totals = cells.groupBy(*CELL).agg(F.sum("diff_sum").alias("diff_sum"), F.sum("cardinality").alias("cardinality"))
+    return totals.where(F.col("cardinality") > 0)

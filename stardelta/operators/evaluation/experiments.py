@@ -85,7 +85,7 @@ def backtest(ratings: DataFrame, boundaries: Sequence[date]) -> DataFrame:
 def compare_min_support(holdout: Holdout, thresholds: Sequence[int]) -> DataFrame:
     """Model size, coverage and error when cells below each cardinality are dropped. One matrix serves all."""
     model, n = DeviationModel.from_profiles(holdout.train, reused=True), len(thresholds)
-    kept = copies(model.cells.rows, "scenario", n).where(F.col("cardinality") >= _per_scenario(thresholds))
+    kept = copies(model.matrix.half(), "scenario", n).where(F.col("cardinality") >= _per_scenario(thresholds))
     sizes = kept.groupBy("scenario").agg((2 * F.count("*")).alias("n_cells"))
     predictions = F.posexplode("predictions").alias("scenario", "predicted_rating")
     scored = predict_with_min_support(model, holdout.test, thresholds).select("*", predictions)
@@ -101,9 +101,9 @@ def compare_history_caps(holdout: Holdout, caps: Sequence[int]) -> DataFrame:
     newest_first = [F.desc_nulls_last("rated_at"), "movie_id", F.desc("rating")]
     recent = top_per_group(holdout.train_ratings, ["user_id"], newest_first, max(caps))
     kept = Profiles.of(copies(recent, "scenario", n).where(F.col("rank") <= _per_scenario(caps)), n)
-    cells = DeviationModel.from_profiles(kept, reused=True).cells
-    volumes = cells.rows.groupBy("scenario").agg((2 * F.sum("cardinality")).alias("n_pairs"))
-    errors = _errors(DeviationModel(holdout.train.in_scenarios(n), cells), holdout.test.in_scenarios(n))
+    model = DeviationModel.from_profiles(kept, reused=True)
+    volumes = model.matrix.half().groupBy("scenario").agg((2 * F.sum("cardinality")).alias("n_pairs"))
+    errors = _errors(model.with_profiles(holdout.train.in_scenarios(n)), holdout.test.in_scenarios(n))
     return _report("max_history", caps, _training_sizes(kept, "n_kept"), volumes, errors)
 
 

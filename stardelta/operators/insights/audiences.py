@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.ratings import CELL, PAIR
+from stardelta.functions.ratings import PAIR
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.relational import lookup
-from stardelta.operators.tiles.co_rating import co_rating_sums
+from stardelta.operators.tiles.co_rating import CellFormula, co_rating_sums
 
 # 2^13 HyperLogLog registers: at most 8 KiB per summary, with a standard error of about 1.2 percent.
 SKETCH_PRECISION = 13
@@ -34,5 +34,5 @@ def frequent_pairs(profiles: Profiles, min_share: float = 0.01) -> DataFrame:
     popular = profiles.rows.groupBy("movie_id").count().where(F.col("count") >= needed)
     rows = lookup(profiles.rows, popular, "movie_id", "left_semi", profiles.n_movies)
     candidates = Profiles.store(rows.select(*PAIR, F.lit(True).alias("rated")))
-    cells = co_rating_sums(candidates, {"n_users": [(1.0, "rated", "rated")]})
-    return cells.where(F.col("n_users") >= needed).select(*CELL, F.col("n_users").cast("long"))
+    cells = co_rating_sums(candidates, CellFormula({"n_users": [(1.0, "rated", "rated")]}, counts=["n_users"]))
+    return cells.where(F.col("n_users") >= needed)

@@ -21,7 +21,8 @@ def predict(model: DeviationModel, rows: DataFrame) -> DataFrame:
     occur are sent to tiles, so a small batch stays cheap on a large model.
     """
     pairs = distinct_pairs(rows)
-    scored = lookup(rows, predict_pairs(model.for_users(pairs), pairs), PAIR, table_rows=pairs.n_rows)
+    answers = predict_pairs(model.with_profiles(model.profiles.for_users(pairs)), pairs)
+    scored = lookup(rows, answers, PAIR, table_rows=pairs.n_rows)
     return scored.select(*rows.columns, "predicted_rating", or_zero("support").alias("support"))
 
 

@@ -3,32 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.ratings import CELL, PAIR
 from stardelta.operators.profiles import Profiles, mean_rating
 from stardelta.operators.relational import lookup, top_per_group
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.co_rating import co_rating_sums, sized_cells
-from stardelta.operators.tiles.half_matrix import HalfMatrix, mirror
+from stardelta.operators.tiles.co_rating import CellFormula, co_rating_matrix, co_rating_sums
+from stardelta.operators.tiles.half_matrix import mirror
 from stardelta.operators.tiles.pair_scoring import Sources, sum_over_sources
 
 # Similarities are ranked at this many decimals, so that rounding noise cannot decide a tie.
 RANKING_DECIMALS = 9
 
-
-def cosine_cells(profiles: Profiles) -> DataFrame:
-    """For ``movie_i < movie_j`` with users in common: ``n_common`` and the cosine of their mean ratings."""
-    vectors = profiles.select(*PAIR, mean_rating().alias("value"), F.lit(True).alias("rated"))
-    cells = co_rating_sums(vectors, {"product": [(1.0, "value", "value")], "n_common": [(1.0, "rated", "rated")]})
-    norms = vectors.rows.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))))
-    for movie, norm in zip(CELL, ("norm_i", "norm_j")):
-        cells = lookup(cells, norms.toDF(movie, norm), movie, "inner", profiles.n_movies)
-    similarity = F.col("product") / (F.col("norm_i") * F.col("norm_j"))
-    return cells.select(*CELL, similarity.alias("similarity"), F.col("n_common").cast("long"))
+# Over ratings that are scaled to unit length per movie, the sum of products is the cosine.
+COSINE = {"similarity": [(1.0, "scaled", "scaled")]}
+COMMON_USERS = {"n_common": [(1.0, "rated", "rated")]}
 
 
 def nearest_movies(profiles: Profiles, k: int = 20) -> DataFrame:
-    """Each movie's ``k`` most similar movies; ties go to the smaller id."""
-    cells = mirror(cosine_cells(profiles).withColumn("closeness", F.round("similarity", RANKING_DECIMALS)))
+    """Each movie's ``k`` most similar movies, with the number of users they share; ties go to the smaller id."""
+    half = co_rating_sums(_unit_vectors(profiles), CellFormula(COSINE | COMMON_USERS, counts=COMMON_USERS))
+    cells = mirror(half.withColumn("closeness", F.round("similarity", RANKING_DECIMALS)))
     ranked = top_per_group(cells, ["movie_i"], [F.desc("closeness"), "movie_j"], k)
     names = {"movie_i": "movie_id", "movie_j": "neighbour_id"}
     return ranked.select("movie_i", "rank", "movie_j", "similarity", "n_common").withColumnsRenamed(names)
@@ -46,10 +39,17 @@ def predict_item_based(profiles: Profiles, pairs: Sized, k: int = 20) -> DataFra
         rating = sources["rating_sum"] / sources["n_ratings"]
         return {"n_neighbours": is_near, "weight": weight, "weighted_rating": weight * rating}
 
-    matrix = HalfMatrix(sized_cells(cosine_cells(profiles).drop("n_common"), profiles))
+    matrix = co_rating_matrix(_unit_vectors(profiles), CellFormula(COSINE))
     sums = sum_over_sources(profiles, matrix, pairs, ["n_neighbours", "weight", "weighted_rating"], terms)
     return sums.where(F.col("n_neighbours") > 0).select(
         *pairs.rows.columns,
         F.col("n_neighbours").cast("long"),
         (F.col("weighted_rating") / F.col("weight")).alias("predicted_rating"),
     )
+
+
+def _unit_vectors(profiles: Profiles) -> Profiles:
+    """Each pair's mean rating, ``scaled`` so that the squares of a movie's values add up to 1."""
+    norms = profiles.rows.groupBy("movie_id").agg(F.sqrt(F.sum(mean_rating() ** 2)).alias("norm"))
+    rows = lookup(profiles.rows, norms, "movie_id", "inner", profiles.n_movies)
+    return profiles.with_rows(rows.withColumns({"scaled": mean_rating() / F.col("norm"), "rated": F.lit(True)}))

@@ -1,6 +1,12 @@
-"""Sums over the users that two movies share, for all pairs of movies that share any."""
+"""Sums over the users that two movies share, for all pairs of movies that share any.
+
+Movies are hashed into blocks and users into shards. A tile holds one shard's rows in two blocks
+and multiplies them as matrices, so pairs of ratings never exist as rows, and a user's history is
+only ever held two blocks at a time. Spark adds up the shards.
+"""
 
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -13,54 +19,75 @@ from stardelta.limits import Limits
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.blocks import cut_into_tiles
+from stardelta.operators.tiles.half_matrix import HalfMatrix
 from stardelta.operators.tiles.kernels import run_tiles, to_arrays
 from stardelta.operators.tiles.sparse import Arrays, Sparse, Sums, multiply
 
 
-def co_rating_sums(profiles: Profiles, sums: Sums, signed: Collection[str] = ()) -> DataFrame:
-    """For ``movie_i < movie_j``, sums over their common users of (value on i) x (value on j).
-
-    Movies are hashed into blocks and users into shards. A tile holds one shard's rows in two
-    blocks and multiplies them as matrices, so pairs of ratings never exist as rows, and a user's
-    history is only ever held two blocks at a time. Spark adds up the shards.
+@dataclass(frozen=True)
+class CellFormula:
+    """What a cell holds.
 
-    Args:
-        profiles: rows with the value columns that ``sums`` names.
-        sums: the results and their terms. Cells in which all of them are 0 may be left out.
+    Attributes:
+        sums: the results and their terms, each (factor, profile value on i, profile value on j).
+        counts: the results that are whole numbers.
         signed: the results that change sign when the two movies swap; the others are symmetric.
     """
-    values = sorted({name for terms in sums.values() for _, *names in terms for name in names})
-    tiles = cut_into_tiles(profiles.select(*PAIR, *values))
-    schema = ", ".join(["movie_i long", "movie_j long", *(f"{name} double" for name in sums)])
-    cells = run_tiles(partial(_tile_sums, sums, signed), schema, [tiles.rows], tiles.n_tiles, profiles.n_scenarios)
-    if not tiles.is_sharded:
-        return cells
-    return cells.groupBy(*profiles.by, *CELL).agg(*(F.sum(name).alias(name) for name in sums))
 
+    sums: Sums
+    counts: Collection[str] = ()
+    signed: Collection[str] = ()
+
+
+def co_rating_sums(profiles: Profiles, formula: CellFormula) -> DataFrame:
+    """For ``movie_i < movie_j``, a row with the formula's sums over their common users, unless all of them are 0."""
+    return _cells(profiles, formula, may_pack=False)
 
-def sized_cells(cells: DataFrame, profiles: Profiles, reused: bool = False) -> Sized:
-    """A half matrix with a bound on its size.
+
+def co_rating_matrix(profiles: Profiles, formula: CellFormula, reused: bool = False) -> HalfMatrix:
+    """The cells of ``co_rating_sums`` with a bound on their number, ready to be scored against.
 
     If even a full matrix of the profiles' movies would fit a tile, that is the bound, and the cells flow
     straight into their one use. Otherwise they are stored and counted, as large matrices are sparse.
     """
     if reused or profiles.n_movies**2 > Limits.of(profiles.spark).tile_cells:
-        return Sized.store(cells, profiles.n_scenarios)
-    return Sized(rows=cells, n_rows=profiles.n_movies**2 // 2, n_scenarios=profiles.n_scenarios)
+        return HalfMatrix(Sized.store(co_rating_sums(profiles, formula), profiles.n_scenarios), formula.signed)
+    rows = _cells(profiles, formula, may_pack=True)
+    cells = Sized(rows=rows, n_rows=profiles.n_movies**2 // 2, n_scenarios=profiles.n_scenarios)
+    return HalfMatrix(cells, formula.signed)
+
+
+def _cells(profiles: Profiles, formula: CellFormula, may_pack: bool) -> DataFrame:
+    """With ``may_pack``, cells that Spark need not add up leave their tiles packed."""
+    values = sorted({name for terms in formula.sums.values() for _, *names in terms for name in names})
+    tiles = cut_into_tiles(profiles.select(*PAIR, *values))
+    results = (f"{name} {'long' if name in formula.counts else 'double'}" for name in formula.sums)
+    cells = run_tiles(
+        partial(_tile_sums, formula),
+        ", ".join(["movie_i long", "movie_j long", *results]),
+        [tiles.rows],
+        tiles.n_tiles,
+        profiles.n_scenarios,
+        pack_by="movie_i" if may_pack and not tiles.is_sharded else None,
+    )
+    if not tiles.is_sharded:
+        return cells
+    totals = cells.groupBy(*profiles.by, *CELL).agg(*(F.sum(name).alias(name) for name in formula.sums))
+    return totals.where(" OR ".join(f"{name} != 0" for name in formula.sums))
 
 
-def _tile_sums(sums: Sums, signed: Collection[str], table: pa.Table) -> Iterator[Arrays]:
+def _tile_sums(formula: CellFormula, table: pa.Table) -> Iterator[Arrays]:
     rows = to_arrays(table)
     side = rows.pop("side")
     left = Sparse.of({name: column[side <= 0] for name, column in rows.items()}, "movie_id", "user_id")
     right = Sparse.of({name: column[side >= 0] for name, column in rows.items()}, "user_id", "movie_id")
     is_one_block = side[0] == 0
-    for batch, products in multiply(left, right, sums):
+    for batch, products in multiply(left, right, formula.sums):
         filled = np.logical_or.reduce([product != 0 for product in products.values()])
         if is_one_block:
             filled &= left.row_ids[batch, None] < right.column_ids
         at = np.nonzero(filled)
         first, second = left.row_ids[batch][at[0]], right.column_ids[at[1]]
         cells = {name: product[at] for name, product in products.items()}
-        cells |= {name: np.where(first < second, cells[name], 0.0 - cells[name]) for name in signed}
+        cells |= {name: np.where(first < second, cells[name], 0.0 - cells[name]) for name in formula.signed}
         yield {"movie_i": np.minimum(first, second), "movie_j": np.maximum(first, second), **cells}

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,13 @@ FEW_PARTS = 8
 SMALLEST_TILE = 1 / 64
 # Merging a result row with those of other stripes costs about as much as sending this many rows to a tile.
 MERGE_COST = 12
+# A prime, and a multiplier near its golden section, which together scatter regular ids.
+HASH_PRIME, HASH_MULTIPLIER = 2_147_483_647, 1_327_217_885
+
+
+def stripe_of[Ids: (Column, np.ndarray)](movie_ids: Ids, n_stripes: int) -> Ids:
+    """The stripes of 64-bit movie ids, by plain arithmetic so that Spark and NumPy agree."""
+    return (movie_ids % HASH_PRIME + HASH_PRIME) * HASH_MULTIPLIER % HASH_PRIME % n_stripes
 
 
 def tiles_for(spark: SparkSession, load: float, n_scenarios: int = 1) -> int:
@@ -86,13 +94,9 @@ class Grid:
         grids = (cls(max(min_shards, parts_for(n_tiles, n)), n, n_scenarios) for n in stripe_counts)
         return min(grids, key=rows_moved)
 
-    def stripe_of(self, movie: str) -> Column:
-        """The stripe that the movies in a column belong to."""
-        return part_of(self.n_stripes, F.col(movie).cast("long"))
-
     def in_own_stripe(self, rows: DataFrame) -> DataFrame:
         """The rows with the ``stripe`` of their ``movie_id``."""
-        return rows.withColumn("stripe", self.stripe_of("movie_id"))
+        return rows.withColumn("stripe", stripe_of(F.col("movie_id").cast("long"), self.n_stripes))
 
     def run(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
         """Run a kernel on every tile.

@@ -4,14 +4,14 @@ from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import CELL
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.grid import Grid
-from stardelta.operators.tiles.packing import fold, packed_schema
+from stardelta.operators.tiles.grid import stripe_of
+from stardelta.operators.tiles.kernels import to_arrays
+from stardelta.operators.tiles.packing import fold, packed_schema, single_rows
 
 
 def mirror(cells: DataFrame, signed: Collection[str] = ()) -> DataFrame:
@@ -23,7 +23,7 @@ def mirror(cells: DataFrame, signed: Collection[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class HalfMatrix:
-    """The ``cells`` with ``movie_i < movie_j``, and which of their columns change sign in the other half."""
+    """The ``cells`` with ``movie_i < movie_j``, packed or not, and the columns that change sign in the other half."""
 
     cells: Sized
     signed: Collection[str] = ()
@@ -36,27 +36,30 @@ class HalfMatrix:
     @property
     def value_fields(self) -> list[str]:
         """The name and type of each value that a cell holds."""
-        return [f"{name} {kind}" for name, kind in self.cells.rows.dtypes if name not in [*self.cells.by, *CELL]]
+        return [f"{name} {kind}" for name, kind in self.half().drop(*self.cells.by, *CELL).dtypes]
+
+    def half(self) -> DataFrame:
+        """One row per cell with ``movie_i < movie_j``."""
+        return single_rows(self.cells.rows)
 
     def whole(self) -> DataFrame:
-        """The cells of both halves."""
-        return mirror(self.cells.rows, self.signed)
+        """One row per cell of either half."""
+        return mirror(self.half(), self.signed)
 
-    def in_stripes(self, grid: Grid) -> DataFrame:
+    def in_stripes(self, n_stripes: int) -> DataFrame:
         """The cells of both halves, packed by the ``stripe`` of their ``movie_i``.
 
         The second half is made while packing, so its cells never exist as rows of their own.
         """
-        cells = self.cells.rows.withColumn("stripe", grid.stripe_of("movie_i"))
-        names, keys, signed = cells.columns, [*self.cells.by, "stripe"], self.signed
-        swapped = {"movie_i": "movie_j", "movie_j": "movie_i", "stripe": "mirror_stripe"}
+        schema = self.half().withColumn("stripe", F.col("movie_i")).schema
+        names, keys, signed = schema.names, [*self.cells.by, "stripe"], self.signed
 
         def both_halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({name: batch[name] for name in names})
-                negated = {name: pc.negate(batch[name]) for name in signed}
-                yield pa.record_batch({name: batch[swapped.get(name, name)] for name in names} | negated)
+                forwards = to_arrays(pa.table(batch))
+                backwards = forwards | {"movie_i": forwards["movie_j"], "movie_j": forwards["movie_i"]}
+                backwards |= {name: -forwards[name] for name in signed}
+                for cells in (forwards, backwards):
+                    yield pa.record_batch(cells | {"stripe": stripe_of(cells["movie_i"], n_stripes)}).select(names)
 
-        with_both_stripes = cells.withColumn("mirror_stripe", grid.stripe_of("movie_j"))
-        schema = packed_schema(cells.schema, keys)
-        return with_both_stripes.mapInArrow(lambda batches: fold(both_halves(batches), keys), schema)
+        return self.cells.rows.mapInArrow(lambda batches: fold(both_halves(batches), keys), packed_schema(schema, keys))

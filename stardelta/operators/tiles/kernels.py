@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 import stardelta.operators
 from stardelta.operators.relational import shuffle_width
 from stardelta.operators.sized import scenario_columns
-from stardelta.operators.tiles.packing import unpack
+from stardelta.operators.tiles.packing import fold, packed_schema, unpack
 from stardelta.operators.tiles.sparse import Arrays
 
 # Kernels travel with their tasks, so executors need not have this package installed.
@@ -23,40 +23,42 @@ cloudpickle.register_pickle_by_value(stardelta.operators)
 Kernel = Callable[..., Iterable[Arrays]]
 
 TASKS_PER_CORE = 4
-MAX_INT = 2**31 - 1
-
-
-def run_tiles(kernel: Kernel, schema: str, sides: Sequence[DataFrame], n_tiles: int, n_scenarios: int = 1) -> DataFrame:
-    """Run a kernel on each ``tile`` (a number below ``n_tiles``) of one or two tables, scenario by scenario.
-
-    Tiles are dealt to tasks in turn; hashing would leave some tasks with several and others idle.
+GROUP_KEYS = ["tile", "task"]
+
+
+def run_tiles(
+    kernel: Kernel,
+    schema: str,
+    sides: Sequence[DataFrame],
+    n_tiles: int,
+    n_scenarios: int = 1,
+    pack_by: str | None = None,
+) -> DataFrame:
+    """Run a kernel on each tile of one or two tables, scenario by scenario.
+
+    Args:
+        kernel: gets each side's rows in the tile, without their ``tile`` and ``scenario``.
+        schema: of the columns that the kernel yields; a ``scenario`` is added if the sides have one.
+        sides: rows with a ``tile``.
+        n_tiles: a bound on the tile numbers.
+        n_scenarios: a bound on the scenario numbers.
+        pack_by: a result column by which the results are packed, if they should be.
     """
-    by, n_groups = scenario_columns(sides[0]), n_tiles * n_scenarios
-    n_tasks = min(n_groups, shuffle_width(sides[0].sparkSession, TASKS_PER_CORE))
-    number = F.col("tile").cast("long") * n_scenarios + F.col("scenario") if by else F.col("tile")
-    # Task ids have 32 bits. While the number fits them, it saves a column by being its own task id.
-    if n_groups <= MAX_INT:
-        keys = {"tile": number.cast("int")}
-    else:
-        keys = {"tile": number, "task": (number % n_tasks).cast("int")}
-    key_names = list(keys)
+    by = scenario_columns(sides[0])
     result_schema = StructType.fromDDL(f"scenario int, {schema}" if by else schema)
-    arrow_schema = to_arrow_schema(result_schema)
+    output_schema = packed_schema(result_schema, [*by, pack_by]) if pack_by else result_schema
+    result_fields, output_fields = to_arrow_schema(result_schema), to_arrow_schema(output_schema)
 
     def run(key: tuple, *tables: pa.Table) -> pa.Table:
         labels = {"scenario": key[0].as_py() % n_scenarios}
-        results = kernel(*(table.drop_columns(key_names) for table in tables))
-        return pa.Table.from_batches([_to_batch(labels | result, arrow_schema) for result in results], arrow_schema)
+        results = kernel(*(table.drop_columns(GROUP_KEYS) for table in tables))
+        batches = (_to_batch(labels | result, result_fields) for result in results)
+        return pa.Table.from_batches(fold(batches, [*by, pack_by]) if pack_by else batches, output_fields)
 
-    def grouped(side: DataFrame) -> GroupedData:
-        keyed = side.withColumns(keys).drop(*by)
-        # Fresh names keep the two sides of a cogroup apart when both come from one table.
-        return keyed.toDF(*keyed.columns).repartitionById(n_tasks, key_names[-1]).groupBy(*key_names)
-
-    if len(sides) == 1:
-        return grouped(sides[0]).applyInArrow(lambda key, table: run(key, table), result_schema)
-    both = grouped(sides[0]).cogroup(grouped(sides[1]))
-    return both.applyInArrow(lambda key, left, right: run(key, left, right), result_schema)
+    groups = [_group_by_tile(side, n_tiles, n_scenarios) for side in sides]
+    if len(groups) == 1:
+        return groups[0].applyInArrow(lambda key, table: run(key, table), output_schema)
+    return groups[0].cogroup(groups[1]).applyInArrow(lambda key, left, right: run(key, left, right), output_schema)
 
 
 def to_arrays(table: pa.Table) -> Arrays:
@@ -70,6 +72,16 @@ def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _group_by_tile(rows: DataFrame, n_tiles: int, n_scenarios: int) -> GroupedData:
+    """Tiles are dealt to tasks in turn; hashing would leave some tasks with several and others idle."""
+    by = scenario_columns(rows)
+    n_tasks = min(n_tiles * n_scenarios, shuffle_width(rows.sparkSession, TASKS_PER_CORE))
+    number = F.col("tile").cast("long") * n_scenarios + (F.col("scenario") if by else 0)
+    keyed = rows.withColumns({"tile": number, "task": (number % n_tasks).cast("int")}).drop(*by)
+    # Fresh names keep the two sides of a cogroup apart when both come from one table.
+    return keyed.toDF(*keyed.columns).repartitionById(n_tasks, "task").groupBy(*GROUP_KEYS)
+
+
 def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     """Single values are repeated, and two-dimensional arrays become array columns."""
     length = next(len(column) for column in columns.values() if not np.isscalar(column))

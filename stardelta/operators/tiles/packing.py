@@ -10,12 +10,13 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 # The struct column of a packed row, with an array for each column of the rows it holds.
 PACKED = "packed"
-# Arrow batches that are folded together. No packed row outgrows them, however common its key is.
-BATCHES_PER_FOLD = 16
+# So many batches of at most so many rows are folded together. No packed row outgrows that, however common its key.
+BATCHES_PER_FOLD, ROWS_PER_BATCH = 16, 16_384
 # Among more keys than this, rows in no particular order hardly ever meet another of their key.
 MAX_SCATTERED_KEYS = 10_000
 
@@ -34,6 +35,14 @@ def pack_if_few(rows: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
     return pack(rows, keys) if n_keys <= MAX_SCATTERED_KEYS else rows
 
 
+def single_rows(rows: DataFrame) -> DataFrame:
+    """The rows one by one, whether they are packed or not."""
+    if PACKED not in rows.columns:
+        return rows
+    arrays = (F.col(PACKED)[name].alias(name) for name in rows.schema[PACKED].dataType.names)
+    return rows.select(*(key for key in rows.columns if key != PACKED), F.inline(F.arrays_zip(*arrays)))
+
+
 def packed_schema(schema: StructType, keys: Sequence[str]) -> StructType:
     """The schema that rows have once they are packed."""
     arrays = [StructField(field.name, ArrayType(field.dataType)) for field in schema if field.name not in keys]
@@ -42,7 +51,8 @@ def packed_schema(schema: StructType, keys: Sequence[str]) -> StructType:
 
 def fold(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """What ``pack`` does inside a task."""
-    for some in batched(batches, BATCHES_PER_FOLD):
+    small_batches = (part for batch in batches for part in pa.table(batch).to_batches(ROWS_PER_BATCH))
+    for some in batched(small_batches, BATCHES_PER_FOLD):
         rows = pa.Table.from_batches(some)
         numbered = rows.select(keys).append_column("position", pa.array(np.arange(rows.num_rows)))
         groups = numbered.group_by(keys, use_threads=False).aggregate([("position", "list")])
@@ -54,7 +64,7 @@ def fold(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
 
 
 def unpack(table: pa.Table) -> pa.Table:
-    """The single rows of a table, whether it is packed or not."""
+    """What ``single_rows`` does, inside a task."""
     if PACKED not in table.column_names:
         return table
     packed = table[PACKED].combine_chunks()

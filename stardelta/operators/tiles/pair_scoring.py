@@ -114,7 +114,7 @@ def _score(
     if grid.n_stripes > FEW_PARTS:
         rated_rows, run = copy_where_needed(rated_rows, asked_rows, "stripe"), grid.run_by_load
     user_rows = rated_rows.unionByName(asked_rows, allowMissingColumns=True)
-    return run(kernel, ", ".join(fields), user_rows, matrix.in_stripes(grid))
+    return run(kernel, ", ".join(fields), user_rows, matrix.in_stripes(grid.n_stripes))
 
 
 def _find_sources(pairs: Arrays, profile_rows: Arrays, cell_rows: Arrays) -> Iterator[Sources]:

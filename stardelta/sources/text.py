@@ -18,6 +18,9 @@ FILE_FORMATS = ("dat", "csv")
 DAT_SEPARATOR = "::"
 DAT_ENCODING = "ISO-8859-1"
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# One CSV field, quoted or plain, and the number of fields in a line at which Spark's parser fails the job.
+CSV_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+CSV_FIELD_LIMIT = 20_480
 
 
 class Field(NamedTuple):
@@ -38,20 +41,22 @@ class Layout:
     own_header: str | None = None
 
     @property
-    def header(self) -> str:
-        """The line that CSV files start with."""
-        return self.own_header or ",".join(field.heading for field in self.fields)
+    def headers(self) -> list[str]:
+        """The lines that are a header rather than a CSV record; the first says which field is where."""
+        usual = ",".join(field.heading for field in self.fields)
+        return [self.own_header, usual] if self.own_header else [usual]
 
     @property
     def headings(self) -> list[str]:
         """The names in the header."""
-        return [heading.strip() for heading in next(csv.reader([self.header]))]
+        return [heading.strip() for heading in next(csv.reader(self.headers[:1]))]
 
     def under(self, first_line: str) -> Self:
         """The layout of a CSV file that starts with this line: by its headings if it has them, else the usual one."""
         found = replace(self, own_header=first_line)
         needed = {field.heading for field in self.fields if not field.optional}
-        return found if all(heading in first_line for heading in needed) and needed <= set(found.headings) else self
+        is_header = len(first_line) < CSV_FIELD_LIMIT and needed <= set(found.headings)
+        return found if is_header else self
 
 
 # The fields of the two exports, in file order, with the headings that their CSV editions use.
@@ -77,7 +82,7 @@ MOVIES = Layout(
 def holds_no_record(layout: Layout, file_format: str) -> Column:
     """True where ``line_text`` is blank or a CSV header. Joined exports repeat their header anywhere."""
     line = F.col("line_text")
-    return is_blank(line) | (line == layout.header) if file_format == "csv" else is_blank(line)
+    return is_blank(line) | line.isin(layout.headers) if file_format == "csv" else is_blank(line)
 
 
 def parse_lines(lines: DataFrame, layout: Layout, file_format: str) -> DataFrame:
@@ -86,8 +91,7 @@ def parse_lines(lines: DataFrame, layout: Layout, file_format: str) -> DataFrame
         split = F.split("line_text", DAT_SEPARATOR, len(layout.fields) + 1)
         texts = {field.heading: F.get("split", position) for position, field in enumerate(layout.fields)}
     elif file_format == "csv":
-        schema = ", ".join(f"field_{position} string" for position in range(len(layout.headings)))
-        split = F.from_csv("line_text", schema, CSV_DIALECT)
+        split = _csv_fields(F.col("line_text"), len(layout.headings))
         texts = {heading: F.col(f"split.field_{position}") for position, heading in enumerate(layout.headings)}
     else:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
@@ -109,3 +113,10 @@ def read_export(spark: SparkSession, path: str, layout: Layout, file_format: str
         layout = layout.under(first.line_text)
         lines = lines.where(~holds_no_record(layout, file_format))
     return parse_lines(lines, layout, file_format).select(*(field.name for field in layout.fields))
+
+
+def _csv_fields(line: Column, n_fields: int) -> Column:
+    """The first fields of a line as a struct of text. A line that may have too many loses its surplus ones first."""
+    without_surplus = F.regexp_replace(line, rf"(?s)\A((?:{CSV_FIELD},){{{n_fields}}}).*", "$1")
+    record = F.when(F.octet_length(line) < CSV_FIELD_LIMIT, line).otherwise(without_surplus)
+    return F.from_csv(record, ", ".join(f"field_{position} string" for position in range(n_fields)), CSV_DIALECT)

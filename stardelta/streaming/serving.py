@@ -9,7 +9,15 @@ from stardelta.jobs.upserts import StoredLists
 from stardelta.operators.catalogue import recommend
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict
-from stardelta.operators.profiles import PROFILE_COLUMNS, add_tallies, distinct_users, mean_rating, of_users, tally
+from stardelta.operators.profiles import (
+    PROFILE_COLUMNS,
+    Profiles,
+    add_tallies,
+    distinct_users,
+    mean_rating,
+    of_users,
+    tally,
+)
 from stardelta.operators.relational import lookup
 from stardelta.sources.scratch import store_measured
 from stardelta.sources.versioned import VersionedTable
@@ -69,7 +77,7 @@ class ListStream(StreamingJob):
         self._added.append(tally(rows), batch)
         tallies = self._model.profiles.rows.select(*PROFILE_COLUMNS).unionByName(self._added.read_unmerged())
         raters = distinct_users(rows)
-        model = self._model.with_profiles(add_tallies(of_users(tallies, raters), *PAIR))
+        model = self._model.with_profiles(Profiles.from_tallies(of_users(tallies, raters)))
         self._lists.replace_for(raters.rows, recommend(model, self._n), batch)
 
     def result(self) -> DataFrame:

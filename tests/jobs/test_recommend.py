@@ -54,11 +54,11 @@ def test_a_restart_reuses_the_matrix_and_can_skip_the_sweep(spark, odd_tables, r
 
 @pytest.mark.parametrize("damaged", ["matrix-*/part-*", "matrix.json"])
 def test_a_half_written_stage_is_redone(ratings, tmp_path, damaged):
-    cells = rows_of(recommend.train(ratings, str(tmp_path)).model.cells.rows)
+    cells = rows_of(recommend.train(ratings, str(tmp_path)).model.matrix.half())
     next((tmp_path / "stages").glob(damaged)).write_text("{")
     restarted = recommend.train(ratings, str(tmp_path))
     assert (restarted.split.reused, restarted.matrix.reused) == (True, False)
-    assert rows_of(restarted.model.cells.rows) == cells
+    assert rows_of(restarted.model.matrix.half()) == cells
 
 
 def test_stages_of_other_ratings_or_settings_are_not_reused(ratings, tmp_path):

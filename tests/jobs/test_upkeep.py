@@ -25,7 +25,7 @@ def history(spark, tmp_path) -> HistoryModel:
 
 
 def rebuilt_cells(spark, ratings: list[tuple]) -> list[tuple]:
-    return rows_of(DeviationModel.fit(table(spark, "ratings", ratings)).cells.rows)
+    return rows_of(DeviationModel.fit(table(spark, "ratings", ratings)).matrix.half())
 
 
 def test_intake_accounts_for_every_line_and_ignores_a_second_delivery(spark, tmp_path):

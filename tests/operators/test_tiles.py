@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stardelta.limits import Limits
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.tiles import sparse
 from stardelta.operators.tiles.blocks import cut_into_tiles
-from stardelta.operators.tiles.grid import Grid
+from stardelta.operators.tiles.grid import Grid, stripe_of
 from stardelta.operators.tiles.kernels import to_arrays
 from stardelta.operators.tiles.packing import MAX_SCATTERED_KEYS, pack, pack_if_few, unpack
 from stardelta.operators.tiles.sparse import Sparse, multiply, ranked_per_row
@@ -77,6 +78,14 @@ def test_planned_tiles_stay_within_the_limits(spark, user_rows, cells):
     assert cells / grid.n_stripes <= limits.tile_cells
 
 
+@pytest.mark.parametrize("step", [1, -7, 1_000, 2**32, 2**51])
+def test_regular_ids_are_spread_evenly_over_the_same_stripes_in_spark_and_numpy(spark, step):
+    ids = np.arange(-2_000, 2_000) * step
+    in_spark = spark.range(-2_000, 2_000).select(F.col("id") * step, stripe_of(F.col("id") * step, 8))
+    assert rows_of(in_spark) == sorted(zip(ids, stripe_of(ids, 8)))
+    assert np.bincount(stripe_of(ids, 8)).max() < 1.2 * len(ids) / 8
+
+
 def test_neither_a_hit_nor_a_prolific_user_overfills_a_training_tile(tight_spark):
     fans = [(user, movie, 3.0) for user in range(1, 2_000) for movie in (0, 1 + user % 200)]
     prolific = [(0, movie, 3.0) for movie in range(200)]

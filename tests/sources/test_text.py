@@ -41,6 +41,12 @@ def test_csv_quoting_is_undone_in_spite_of_byte_order_mark_and_carriage_returns(
     assert rows_of(movies) == [(1, '東京, "Night"', None), (2, " a\\b ", "War")]
 
 
+def test_a_csv_line_may_have_any_number_of_commas(load):
+    title = 'a,"' * 50_000
+    assert rows_of(load("movies.csv", '1,"' + title.replace('"', '""') + '"\n')) == [(1, title, None)]
+    assert rows_of(load("ratings.csv", f"1,10,4.5,7{',x' * 100_000}\n")) == [(1, 10, 4.5, 7)]
+
+
 def test_csv_columns_are_found_by_their_headings(load):
     assert rows_of(load("ratings.csv", '"rating",device,movieId,userId\n4.5,tv,10,1\n')) == [(1, 10, 4.5, None)]
 
