@@ -91,6 +91,11 @@ class DeviationModel:
         """The same matrix applied to other profiles, such as those of a few or of new users."""
         return replace(self, profiles=profiles)
 
+    def pruned(self, min_cardinality: int) -> Self:
+        """The model without the cells that fewer pairs of ratings support."""
+        kept = self.matrix.half().where(F.col("cardinality") >= min_cardinality)
+        return replace(self, matrix=replace(self.matrix, cells=self.matrix.cells.with_rows(kept)))
+
     def deviations(self) -> DataFrame:
         """``movie_i, movie_j, deviation, cardinality`` in both directions."""
         return self.matrix.whole().select(*CELL, deviation(), "cardinality")

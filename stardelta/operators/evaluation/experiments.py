@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stardelta.functions.hashing import BUCKETS, bucket_limit
 from stardelta.functions.metrics import coverage_and_rmse, or_zero
 from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
-from stardelta.operators.prediction import predict_pairs, predict_with_min_support
+from stardelta.operators.prediction import predict_left_out, predict_pairs, predict_with_min_support
 from stardelta.operators.profiles import Profiles, tally, tally_for_testing
 from stardelta.operators.relational import copies, top_per_group
 from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, sample_bucket, with_bucket
@@ -57,6 +57,12 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, seed: int = SEED) -> Da
     return _report("fold", range(n_folds), _training_sizes(train), _errors(DeviationModel.from_profiles(train), test))
 
 
+def leave_one_out(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Error and coverage when every pair is tested against a model of all other pairs, from one training run."""
+    profiles = Profiles.store(tally_for_testing(ratings))
+    return predict_left_out(DeviationModel.from_profiles(profiles), profiles).groupBy(*by).agg(*coverage_and_rmse())
+
+
 def measure_learning_curve(
     ratings: DataFrame, fractions: Sequence[float] = FRACTIONS, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:

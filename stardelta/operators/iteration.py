@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stardelta.sources.scratch import store
 
-STORE_EVERY = 4
+STORE_EVERY = 6
 
 
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, n_iterations: int) -> DataFrame:

@@ -29,12 +29,23 @@ def predict(model: DeviationModel, rows: DataFrame) -> DataFrame:
 def predict_pairs(model: DeviationModel, pairs: Sized) -> DataFrame:
     """Like ``predict``, for rows that have both ids and are one to a pair. They need no join to get their answers."""
     predicted = _quotient(model, "numerator", "support").alias("predicted_rating")
-    return prediction_sums(model, pairs).select(*pairs.rows.columns, predicted, F.col("support").cast("long"))
+    return _prediction_sums(model, pairs).select(*pairs.rows.columns, predicted, F.col("support").cast("long"))
 
 
-def prediction_sums(model: DeviationModel, pairs: Sized) -> DataFrame:
-    """The pairs with the ``numerator`` and ``support`` whose quotient is their prediction before clipping."""
-    return sum_over_sources(model.profiles, model.matrix, pairs, list(PREDICTION_SUMS), _weighted_terms)
+def predict_left_out(model: DeviationModel, pairs: Sized) -> DataFrame:
+    """Each pair with the ``predicted_rating`` of a model that was trained on everything but that pair.
+
+    The pairs bring the ``n_ratings`` and ``rating_sum`` that they had in training. The model consists of
+    sums, so their share is simply subtracted, and nothing is trained again.
+    """
+    n_ratings = F.col("n_ratings")
+    squares = model.profiles.rows.groupBy("user_id").agg(F.sum(n_ratings**2).alias("user_squares"))
+    sums = lookup(_prediction_sums(model, pairs), squares, "user_id", table_rows=model.profiles.n_users)
+    # Each of the pair's ratings met every other rating of its user, and was weighted by that one again.
+    own_weight = F.col("user_squares") - n_ratings**2
+    numerator = F.col("numerator") - F.col("rating_sum") * own_weight
+    support = F.col("support") - n_ratings * own_weight
+    return sums.select(*pairs.rows.columns, _quotient(model, numerator, support).alias("predicted_rating"))
 
 
 def explain_predictions(model: DeviationModel, pairs: Sized, k: int = 3) -> DataFrame:
@@ -96,10 +107,15 @@ def predict_bipolar(ratings: DataFrame, profiles: Profiles, pairs: Sized) -> Dat
     decided = profiles.annotate(levels, "user_id", mean_rating().alias("user_mean")).where(rating != user_mean)
     poles = decided.withColumn("scenario", (rating > user_mean).cast("int"))
     model = DeviationModel.from_profiles(Profiles.from_tallies(poles, n_scenarios=2))
-    sums = prediction_sums(model, pairs.select(*PAIR).in_scenarios(2)).groupBy(*PAIR)
+    sums = _prediction_sums(model, pairs.select(*PAIR).in_scenarios(2)).groupBy(*PAIR)
     return sums.agg(_quotient(model, F.sum("numerator"), F.sum("support")).alias("bipolar"))
 
 
+def _prediction_sums(model: DeviationModel, pairs: Sized) -> DataFrame:
+    """The pairs with the ``numerator`` and ``support`` whose quotient is their prediction before clipping."""
+    return sum_over_sources(model.profiles, model.matrix, pairs, list(PREDICTION_SUMS), _weighted_terms)
+
+
 def _weighted_terms(sources: Sources) -> dict:
     return {
         name: sum(factor * sources[rated] * sources[cell] for factor, rated, cell in terms)

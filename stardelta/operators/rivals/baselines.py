@@ -11,7 +11,7 @@ from stardelta.functions.ratings import PAIR, clip, has_ids
 from stardelta.limits import Limits, parts_for
 from stardelta.operators.iteration import repeat
 from stardelta.operators.profiles import Profiles, mean_rating
-from stardelta.operators.relational import lookup, shuffle_width
+from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
 
 
@@ -46,8 +46,9 @@ class OffsetModel:
         """
         mean, n = train.overall_mean(), F.col("n_ratings")
         surplus = (F.col("rating_sum") - n * (mean or 0.0)).alias("surplus")
-        # Enough partitions for the offsets of each one's users to fit a hash table.
-        width = max(shuffle_width(train.spark), parts_for(train.n_users, Limits.of(train.spark).tile_rows))
+        # Enough partitions for all cores, and for the offsets of each one's users to fit a hash table.
+        cores = train.spark.sparkContext.defaultParallelism
+        width = max(cores, parts_for(train.n_users, Limits.of(train.spark).tile_rows))
         # With the null checks spelled out, all iterations have the same scan and share its shuffle.
         rows = train.rows.select(*PAIR, n, surplus).where(has_ids()).repartition(width, "user_id")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import PAIR, clip, damped_mean
 from stardelta.operators.deviation import DeviationModel
-from stardelta.operators.prediction import prediction_sums
+from stardelta.operators.prediction import predict_left_out
 from stardelta.operators.profiles import PROFILE_COLUMNS, Profiles, mean_rating
 from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
@@ -31,7 +31,9 @@ def predict_blended(model: DeviationModel, pairs: Sized) -> DataFrame:
     A pair that the model was trained on is predicted as if it had been left out.
     """
     mean = model.profiles.overall_mean()
-    inputs = store(_leave_one_out(model, _with_movie_means(model.profiles, pairs, mean)))
+    all_pairs = _with_movie_means(model.profiles, pairs, mean)
+    predicted = predict_left_out(model, all_pairs).withColumnRenamed("predicted_rating", "deviation_prediction")
+    inputs = store(_with_user_offsets(predicted, all_pairs))
     features, base = _features(mean or 0.0), F.col("movie_mean")
     weights = _ridge_regression(inputs.where(F.col("n_ratings") > 0), features, mean_rating() - base)
     blend = clip(base + sum(weight * feature for weight, feature in zip(weights, features)), *model.scale)
@@ -48,23 +50,14 @@ def _with_movie_means(train: Profiles, pairs: Sized, mean: float | None) -> Prof
     return Profiles.store(rows.withColumns({"movie_n": count, "movie_mean": movie_mean}).drop("movie"))
 
 
-def _leave_one_out(model: DeviationModel, pairs: Profiles) -> DataFrame:
-    """Add the user's count and offset and the deviation prediction, each without the pair's own ratings."""
-    n, total = F.col("n_ratings"), F.col("rating_sum")
-    surplus = total - n * F.col("movie_mean")
-    users = pairs.rows.groupBy("user_id").agg(
-        F.sum(n).alias("user_n"), F.sum(surplus).alias("user_surplus"), F.sum(n**2).alias("user_squares")
-    )
-    # Each of the pair's ratings met every other rating of its user, and was weighted by that one again.
-    own_weight = F.col("user_squares") - n**2
-    prediction = F.try_divide(F.col("numerator") - total * own_weight, F.col("support") - n * own_weight)
-    inputs = {
-        "user_n": F.col("user_n") - n,
-        "user_offset": (F.col("user_surplus") - surplus) / (F.col("user_n") - n + USER_DAMPING),
-        "deviation_prediction": clip(prediction, *model.scale),
-    }
-    sums = lookup(prediction_sums(model, pairs), users, "user_id", table_rows=pairs.n_users)
-    return sums.select(*pairs.rows.columns, *(value.alias(name) for name, value in inputs.items()))
+def _with_user_offsets(rows: DataFrame, pairs: Profiles) -> DataFrame:
+    """Add the count of the user's other ratings, and how far those lie above the means of their movies."""
+    surplus = F.col("rating_sum") - F.col("n_ratings") * F.col("movie_mean")
+    users = pairs.rows.groupBy("user_id").agg(F.sum("n_ratings").alias("user_n"), F.sum(surplus).alias("user_surplus"))
+    count = F.col("user_n") - F.col("n_ratings")
+    offset = (F.col("user_surplus") - surplus) / (count + USER_DAMPING)
+    joined = lookup(rows, users, "user_id", table_rows=pairs.n_users)
+    return joined.withColumn("user_offset", offset).withColumn("user_n", count).drop("user_surplus")
 
 
 def _features(mean: float) -> list[Column]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stardelta.functions.hashing import part_of
 from stardelta.limits import Limits
 from stardelta.operators.profiles import Profiles
-from stardelta.operators.relational import lookup, shuffle_width
+from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.grid import tiles_for
 from stardelta.operators.tiles.kernels import run_tiles, to_arrays
@@ -73,7 +73,7 @@ def compare_in_circles(
     load = max((sizes["load"] or 0) / limits.tile_cells, sizes["n_rows"] / limits.tile_rows)
     n_tiles = tiles_for(vectors.spark, load)
     members = members.withColumn("tile", part_of(n_tiles, "movie_id", "circle")).drop("signs")
-    by_user = vectors.rows.repartition(shuffle_width(vectors.spark), "user_id").sortWithinPartitions("user_id")
+    by_user = vectors.rows.repartition("user_id").sortWithinPartitions("user_id")
     packed = pack(by_user, ["user_id"])
     sent = lookup(members.select("user_id", "tile").distinct(), packed, "user_id", "inner")
 

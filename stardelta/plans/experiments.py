@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stardelta.operators.evaluation import experiments
-from stardelta.plans.definitions import ERRORS, WITH_HOLDOUT, bucket, matrix_of, scored_of
+from stardelta.plans.definitions import ERRORS, WITH_ALL_RATINGS, WITH_HOLDOUT, bucket, clipped, matrix_of, scored_of
 from stardelta.plans.inputs import standard_holdout
 from stardelta.sources.tables import read_valid_ratings
 
@@ -31,6 +31,24 @@ CROSS_VALIDATION_SQL = WITH_HOLDOUT + " UNION ALL ".join(
 )
 
 
+def leave_one_out_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's error over all their ratings, each left out in turn: erratic or shared accounts stand out."""
+    return experiments.leave_one_out(read_valid_ratings(spark, tables_dir), by=["user_id"])
+
+
+LEAVE_ONE_OUT_BY_USER_SQL = f"""{WITH_ALL_RATINGS},
+own AS (
+    SELECT user_id, a.movie_id AS movie_i, b.movie_id AS movie_j, sum(a.rating - b.rating) AS own_sum, count(*) AS own_n
+    FROM valid a JOIN valid b USING (user_id) WHERE a.movie_id <> b.movie_id GROUP BY ALL),
+left_out AS (
+    SELECT own.user_id, movie_i AS movie_id,
+        sum(diff_sum - own_sum + r.rating * (cardinality - own_n)) / nullif(sum(cardinality - own_n), 0) AS unclipped,
+        {clipped("unclipped")} AS predicted_rating
+    FROM own JOIN matrix USING (movie_i, movie_j) JOIN valid r ON r.user_id = own.user_id AND r.movie_id = movie_j
+    GROUP BY 1, 2)
+SELECT user_id, {ERRORS} FROM valid LEFT JOIN left_out USING (user_id, movie_id) GROUP BY 1"""
+
+
 def temporal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly retraining replayed over 2023: each quarter is predicted from the past alone."""
     report = experiments.backtest(read_valid_ratings(spark, tables_dir), QUARTER_BOUNDARIES)

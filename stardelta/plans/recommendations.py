@@ -16,6 +16,8 @@ from stardelta.plans.definitions import (
 from stardelta.plans.inputs import full_model, holdout_model, standard_holdout
 from stardelta.sources.tables import read_table
 
+WELL_SUPPORTED_FROM = 5
+
 
 def top_n_titled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's ten best unseen movies, with title and genres."""
@@ -37,6 +39,16 @@ def top_n_one_user(spark: SparkSession, tables_dir: str, user_id: int = 1) -> Da
 TOP_N_ONE_USER_SQL = f"{TOP_N_TITLED_SQL} WHERE user_id = 1"
 
 
+def top_n_well_supported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's ten best unseen movies by well-supported cells only, so that no lone opinion tops a list."""
+    return catalogue.recommend(full_model(spark, tables_dir).pruned(WELL_SUPPORTED_FROM))
+
+
+TOP_N_WELL_SUPPORTED_SQL = f"""{WITH_ALL_RATINGS},
+supported AS (SELECT * FROM matrix WHERE cardinality >= {WELL_SUPPORTED_FROM})
+SELECT * FROM {lists_of("valid", "supported")}"""
+
+
 def top_n_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten movies for every open account, filled up with popular ones where the model knows too little."""
     open_accounts = read_table(spark, tables_dir, "viewers").where(F.col("closed_at").isNull())
