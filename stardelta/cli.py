@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("stardelta").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         raise SystemExit(f"stardelta: {problem}") from problem
 
 
@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=registry.all_queries(), metavar="NAME", help="see the 'list' command")
     query.add_argument("--tables-dir", required=True, help="folder with ratings.parquet and the other tables")
     query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
+    query.add_argument("--keep-dir", help="folder for the model or tables that the query stores on the way")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
@@ -66,7 +67,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = registry.all_queries()[arguments.name](_session(arguments), arguments.tables_dir)
+    query = registry.all_queries()[arguments.name]
+    options = {"keep_dir": arguments.keep_dir} if arguments.keep_dir else {}
+    if options and "keep_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"{arguments.name} stores nothing that could be kept")
+    result = query(_session(arguments), arguments.tables_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

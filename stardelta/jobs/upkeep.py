@@ -59,7 +59,8 @@ class StoredMatrix(VersionedTable):
         """The cells that the latest batch changed, with their cardinality before and their values now."""
         changed = self.read_batch(batch).select(*CELL, F.col("cardinality").alias("gained"))
         now = or_zero("cardinality")
-        return changed.join(self.read(), CELL, "left").select(
+        # Parquet shrinks cells so much that Spark could take millions of them for a table worth broadcasting.
+        return changed.join(self.read().hint("merge"), CELL, "left").select(
             *CELL, (now - F.col("gained")).alias("old_cardinality"), now.alias("cardinality"), deviation()
         )
 

@@ -211,7 +211,7 @@ def _blocks(rated: Sparse, cells: Sparse, scale: tuple[float, float]) -> Iterato
     own_column = locate(cells.column_ids, rated.column_ids)[rated.columns]
     for rows, sums in multiply(rated, cells, PREDICTION_SUMS):
         unclipped = sums["numerator"] / np.maximum(sums["support"], 1)
-        entries = np.arange(rated.starts[rows.start], rated.starts[rows.stop])
+        entries = rated.entries_between(rows)
         entries = entries[own_column[entries] >= 0]
         seen = np.zeros(unclipped.shape, bool)
         seen[rated.rows[entries] - rows.start, own_column[entries]] = True

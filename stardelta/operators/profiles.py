@@ -42,7 +42,7 @@ class Profiles(Sized):
         return super()._measures(n_scenarios) | distinct
 
     def for_users(self, users: Sized) -> Self:
-        """Profiles that cover the users who occur in another table. Those of other users go if they fill a tile."""
+        """The profiles of at least the users who occur in another table. Small profiles are not worth narrowing."""
         if self.n_rows <= Limits.of(self.spark).tile_rows:
             return self
         return self.store(of_users(self.rows.select(*PROFILE_COLUMNS), users))

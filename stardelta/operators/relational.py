@@ -33,7 +33,7 @@ def lookup(
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
-    Spark cuts each group to ``k`` rows before the shuffle, so a huge group never meets in one task.
+    For a ``k`` of up to a thousand, Spark cuts each group before the shuffle, so a huge one never meets in one task.
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -45,6 +45,7 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], column: str)
     Each range of the order is numbered by a task of its own, on top of the sizes of the ranges before it.
     """
     ranges = store(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    # This window has one row per partition of the shuffle.
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     starts = ranges.groupBy("range").count().select("range", before.alias("start"))
     number = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1

@@ -1,6 +1,7 @@
 """Searching with a factor model: the best movies for a user, the nearest movies, the best settings."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from stardelta.operators.rivals.least_squares import FactorSettings
 from stardelta.operators.sampling import SEED, TRAIN_SHARE, bucketed_profiles
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.grid import Grid
-from stardelta.operators.tiles.kernels import to_matrix
+from stardelta.operators.tiles.kernels import to_arrays, to_matrix
 from stardelta.operators.tiles.packing import unpack
 from stardelta.operators.tiles.sparse import Arrays, locate, ranked_per_row, row_batches
 from stardelta.sources.scratch import store
@@ -30,6 +31,7 @@ PRODUCTS_PER_CELL = 64
 def recommend_by_factors(model: FactorModel, seen: Profiles, n: int = 10) -> DataFrame:
     """Each user's ``n`` unseen movies with the highest unclipped ``score``, by the model's first candidate."""
     model = model.only(0)
+    # With a 1 opposite each offset, the plain product of two vectors is the whole prediction.
     offset, factors = F.col("vector")[0], F.slice("vector", 2, model.settings[0].n_factors)
     users = model.users.select("user_id", F.concat(F.array(offset + model.mean, F.lit(1.0)), factors).alias("vector"))
     movies = model.movies.select("movie_id", F.concat(F.array(F.lit(1.0), offset), factors).alias("vector"))
@@ -46,6 +48,7 @@ def similar_by_factors(model: FactorModel, n: int = 10) -> DataFrame:
     length = F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, value: total + value * value))
     direction = F.transform(factors, lambda value: or_zero(F.try_divide(value, "length")))
     movies = model.movies.withColumn("length", length).select("movie_id", direction.alias("vector"))
+    # Each movie searches like a user who has seen nothing but that movie.
     seekers = Sized(rows=movies.withColumnRenamed("movie_id", "user_id"), n_rows=model.n_movies)
     itself = seekers.with_rows(movies.select(F.col("movie_id").alias("user_id"), "movie_id"))
     nearest = _highest_products(seekers, movies, itself, model, n)
@@ -89,29 +92,34 @@ def tune_factors(
 
 def _highest_products(users: Sized, movies: DataFrame, excluded: Sized, model: FactorModel, n: int) -> DataFrame:
     """Exactly the ``n`` movies per user whose vectors give the highest product, but for the excluded pairs."""
-
-    def best(user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
-        held = unpack(user_side)
-        seekers, barred = held.filter(held["vector"].is_valid()), held.filter(held["vector"].is_null())
-        if not (seekers.num_rows and movie_side.num_rows):
-            return
-        offered = movie_side.sort_by("movie_id")
-        user_ids, movie_ids = seekers["user_id"].to_numpy(), offered["movie_id"].to_numpy()
-        user_vectors, movie_vectors = to_matrix(seekers["vector"]), to_matrix(offered["vector"])
-        rows, columns = locate(user_ids, barred["user_id"].to_numpy()), locate(movie_ids, barred["movie_id"].to_numpy())
-        barred_cells = np.sort((rows * len(movie_ids) + columns)[(rows >= 0) & (columns >= 0)])
-        for batch in row_batches(len(user_ids), len(movie_ids)):
-            scores = user_vectors[batch] @ movie_vectors.T
-            bounds = np.array([batch.start, batch.stop]) * len(movie_ids)
-            scores.flat[barred_cells[slice(*barred_cells.searchsorted(bounds))] - bounds[0]] = -np.inf
-            *at, ranks = ranked_per_row(scores, n)
-            yield {"user_id": user_ids[batch][at[0]], "rank": ranks, "movie_id": movie_ids[at[1]], "score": scores[*at]}
-
     n_tiles = parts_for(users.n_rows * model.n_movies, PRODUCTS_PER_CELL * Limits.of(users.spark).tile_cells)
     cells = model.n_movies * model.settings[0].n_factors
     user_rows = users.n_rows + excluded.n_rows
     grid = Grid.plan(users.spark, user_rows, cells, result_rows=n * users.n_rows, min_tiles=n_tiles)
     user_side = users.rows.unionByName(grid.in_own_stripe(excluded.rows.select(*PAIR)), allowMissingColumns=True)
     schema = "user_id long, rank int, movie_id long, score double"
-    found = grid.run(best, schema, user_side, grid.in_own_stripe(movies))
+    found = grid.run(partial(_best_in_tile, n), schema, user_side, grid.in_own_stripe(movies))
     return found if grid.n_stripes == 1 else top_per_group(found, ["user_id"], [F.desc("score"), "movie_id"], n)
+
+
+def _best_in_tile(n: int, user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
+    """The user side holds users with their ``vector``, and excluded pairs without one."""
+    user_rows = unpack(user_side)
+    users, movies = user_rows.filter(user_rows["vector"].is_valid()), movie_side.sort_by("movie_id")
+    if not (users.num_rows and movies.num_rows):
+        return
+    user_ids, user_vectors = users["user_id"].to_numpy(), to_matrix(users["vector"])
+    movie_ids, movie_vectors = movies["movie_id"].to_numpy(), to_matrix(movies["vector"])
+
+    pairs = to_arrays(user_rows.filter(user_rows["vector"].is_null()).select(PAIR))
+    excluded_rows, excluded_columns = locate(user_ids, pairs["user_id"]), locate(movie_ids, pairs["movie_id"])
+    known = (excluded_rows >= 0) & (excluded_columns >= 0)
+    excluded_cells = np.sort(excluded_rows[known] * len(movie_ids) + excluded_columns[known])
+
+    for batch in row_batches(len(user_ids), len(movie_ids)):
+        scores, first_cell = user_vectors[batch] @ movie_vectors.T, batch.start * len(movie_ids)
+        start, stop = excluded_cells.searchsorted([first_cell, first_cell + scores.size])
+        scores.flat[excluded_cells[start:stop] - first_cell] = -np.inf
+        rows, columns, ranks = ranked_per_row(scores, n)
+        chosen = {"user_id": user_ids[batch][rows], "movie_id": movie_ids[columns]}
+        yield chosen | {"rank": ranks, "score": scores[rows, columns]}

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,13 @@ def row_batches(n_rows: int, width: int) -> Iterator[slice]:
 
 
 class Sparse:
-    """Named values on distinct (row id, column id) entries, grouped by row, with ids in ascending order."""
+    """Named values on distinct (row id, column id) entries, grouped by row.
+
+    Attributes:
+        row_ids, column_ids: the ids that occur, ascending; a "row" or "column" is a position in them.
+        rows, columns, values: of each entry.
+        starts, lengths: where each row's entries begin, and how many they are.
+    """
 
     def __init__(self, row_ids: np.ndarray, column_ids: np.ndarray, values: Arrays):
         rows, self.row_ids = pd.factorize(row_ids, sort=True)
@@ -43,7 +50,7 @@ class Sparse:
         self.starts = np.concatenate(([0], np.cumsum(self.lengths)))
 
     @classmethod
-    def of(cls, table: Arrays, row: str, column: str) -> "Sparse":
+    def of(cls, table: Arrays, row: str, column: str) -> Self:
         """Two columns of a table as the ids and all others as values."""
         return cls(table[row], table[column], {name: table[name] for name in table.keys() - {row, column}})
 
@@ -53,6 +60,10 @@ class Sparse:
         owners = np.repeat(np.arange(len(rows)), lengths)
         return owners, (self.starts[rows + 1] - np.cumsum(lengths))[owners] + np.arange(len(owners))
 
+    def entries_between(self, rows: slice) -> np.ndarray:
+        """All entries of a range of rows."""
+        return np.arange(self.starts[rows.start], self.starts[rows.stop])
+
     def entry_batches(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``entries`` in batches of about ``BATCH`` that never divide a row."""
         cuts = np.flatnonzero(np.diff(np.cumsum(self.lengths[rows]) // BATCH, prepend=-1))
@@ -77,30 +88,42 @@ def multiply(left: Sparse, right: Sparse, sums: Sums) -> Iterator[tuple[slice, A
     Yields a range of left rows and, for each of ``sums``, a dense block over all right columns.
     The fullest right rows are spread out for BLAS; the long tail is added entry by entry.
     """
-    width, names = len(right.column_ids), sorted({name for terms in sums.values() for _, _, name in terms})
-    fullest = np.argsort(-right.lengths)[: DENSE_LIMIT // max(1, width)]
-    fullest = fullest[right.lengths[fullest] >= DENSE_FROM * width]
+    width = len(right.column_ids)
+    names = sorted({name for terms in sums.values() for _, _, name in terms})
+    dense, slots = _spread_out_fullest(right, names)
+    right_row_of = locate(right.row_ids, left.column_ids)[left.columns]
+    for rows in row_batches(len(left.row_ids), width):
+        entries = left.entries_between(rows)
+        entries = entries[right_row_of[entries] >= 0]
+        owners, partners = left.rows[entries] - rows.start, right_row_of[entries]
+        weights, is_dense = _weights(left, entries, sums, names), slots[partners] >= 0
+        blocks = np.zeros((len(sums), rows.stop - rows.start, width))
+        _fill_from_dense(blocks, owners[is_dense], weights[is_dense], dense, slots[partners[is_dense]])
+        _add_from_sparse(blocks, owners[~is_dense], weights[~is_dense], right, names, partners[~is_dense])
+        yield rows, dict(zip(sums, blocks))
+
+
+def _spread_out_fullest(matrix: Sparse, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The fullest rows as an array over (slot, value, column), and the slot of every row, -1 if it has none."""
+    width = len(matrix.column_ids)
+    fullest = np.argsort(-matrix.lengths)[: DENSE_LIMIT // max(1, width)]
+    fullest = fullest[matrix.lengths[fullest] >= DENSE_FROM * width]
+    slots = locate(fullest, np.arange(len(matrix.row_ids)))
+    entries = np.flatnonzero(slots[matrix.rows] >= 0)
+    first_cells = slots[matrix.rows[entries]] * len(names) * width + matrix.columns[entries]
     dense = np.zeros((len(fullest), len(names), width))
-    slots = locate(fullest, np.arange(len(right.row_ids)))
-    filled = np.flatnonzero(slots[right.rows] >= 0)
-    first_cells = slots[right.rows[filled]] * len(names) * width + right.columns[filled]
     for position, name in enumerate(names):
-        dense.ravel()[first_cells + position * width] = right.values[name][filled]
+        dense.ravel()[first_cells + position * width] = matrix.values[name][entries]
+    return dense, slots
 
-    partners = locate(right.row_ids, left.column_ids)[left.columns]
-    for rows in row_batches(len(left.row_ids), width):
-        entries = np.arange(left.starts[rows.start], left.starts[rows.stop])
-        entries = entries[partners[entries] >= 0]
-        # What each left entry multiplies each value of its right row by, for each result.
-        weights = np.zeros((len(entries), len(sums), len(names)))
-        for result, terms in enumerate(sums.values()):
-            for factor, left_name, right_name in terms:
-                weights[:, result, names.index(right_name)] += factor * left.values[left_name][entries]
-        owners, partner = left.rows[entries] - rows.start, partners[entries]
-        blocks, full = np.zeros((len(sums), rows.stop - rows.start, width)), slots[partner] >= 0
-        _fill_from_dense(blocks, owners[full], weights[full], dense, slots[partner[full]])
-        _add_from_sparse(blocks, owners[~full], weights[~full], right, names, partner[~full])
-        yield rows, dict(zip(sums, blocks))
+
+def _weights(left: Sparse, entries: np.ndarray, sums: Sums, names: list[str]) -> np.ndarray:
+    """What left entries multiply their right rows by, as an array over (entry, result, right value)."""
+    weights = np.zeros((len(entries), len(sums), len(names)))
+    for result, terms in enumerate(sums.values()):
+        for factor, left_name, right_name in terms:
+            weights[:, result, names.index(right_name)] += factor * left.values[left_name][entries]
+    return weights
 
 
 def _fill_from_dense(

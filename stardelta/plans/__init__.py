@@ -1,5 +1,8 @@
 """Ready-made queries. Each takes a session and a folder of Parquet tables and returns a DataFrame.
 
+A query that stores something on the way, such as a model, also takes a ``keep_dir`` for it; without
+one, that goes to scratch. The folder must be new unless the query says what a second run does.
+
 Where a result can be stated exactly, a ``*_SQL`` constant beside the query defines it in plain
 DuckDB SQL over the same tables: the slow, obvious way, with which the tests compare the query.
 """

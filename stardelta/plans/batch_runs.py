@@ -1,9 +1,12 @@
-"""The batch run from end to end, on each kind of input."""
+"""The batch run from end to end, on each kind of input.
+
+``keep_dir`` is the results folder, in which a second run replaces the lists and the metrics.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stardelta.jobs import recommend
-from stardelta.jobs.recommend import RunResult, RunSettings
+from stardelta.jobs.recommend import RunSettings
 from stardelta.plans.definitions import (
     CSV_RATINGS,
     DAT_MOVIES,
@@ -19,15 +22,15 @@ from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_table
 
 
-def _run_on_exports(spark: SparkSession, tables_dir: str, file_format: str, settings: RunSettings) -> RunResult:
+def _data_folder(spark: SparkSession, tables_dir: str, file_format: str) -> str:
     names = [f"ratings.{file_format}", f"movies.{file_format}"]
-    data_dir = restore_folder(spark, tables_dir, scratch_path(spark, "data"), names)
-    return recommend.run_on_folder(spark, data_dir, scratch_path(spark, "results"), settings)
+    return restore_folder(spark, tables_dir, scratch_path(spark, "data"), names)
 
 
-def recommend_job_dat(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_job_dat(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The full run, sweep included, on the '::' exports. Returns the lists that it published."""
-    return _run_on_exports(spark, tables_dir, "dat", RunSettings()).lists
+    data_dir, results_dir = _data_folder(spark, tables_dir, "dat"), keep_dir or scratch_path(spark, "results")
+    return recommend.run_on_folder(spark, data_dir, results_dir).lists
 
 
 RECOMMEND_JOB_DAT_SQL = f"""{with_holdout(DAT_RATINGS)}
@@ -35,9 +38,10 @@ SELECT user_id, rank, movie_id, title, genres, predicted_rating
 FROM {lists_of("train", "matrix")} LEFT JOIN {DAT_MOVIES} USING (movie_id)"""
 
 
-def recommend_job_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_job_csv(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The run without the sweep on the CSV exports. Returns the metrics that it measured."""
-    return _run_on_exports(spark, tables_dir, "csv", RunSettings(skip_sweep=True)).metrics
+    data_dir, results_dir = _data_folder(spark, tables_dir, "csv"), keep_dir or scratch_path(spark, "results")
+    return recommend.run_on_folder(spark, data_dir, results_dir, RunSettings(skip_sweep=True)).metrics
 
 
 RECOMMEND_JOB_CSV_SQL = f"""{with_holdout(CSV_RATINGS)},
@@ -48,10 +52,10 @@ SELECT (SELECT count(*) FROM train) AS train_size, (SELECT n_test FROM errors) A
 FROM {precision_recall_of("scored", 10)}"""
 
 
-def recommend_job_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_job_restart(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """A run that stops once the matrix is stored, and a second one that picks it up and publishes lists of five."""
     ratings, movies = read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies")
-    results_dir, settings = scratch_path(spark, "results"), RunSettings(top_n=5, skip_sweep=True)
+    results_dir, settings = keep_dir or scratch_path(spark, "results"), RunSettings(top_n=5, skip_sweep=True)
     recommend.train(ratings, results_dir, settings)
     return recommend.run(ratings, movies, results_dir, settings).lists
 

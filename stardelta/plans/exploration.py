@@ -7,7 +7,7 @@ from stardelta.operators.insights import audiences, statistics
 from stardelta.operators.insights.components import find_components
 from stardelta.operators.sampling import label_sides, sample, split
 from stardelta.plans.definitions import WITH_ALL_RATINGS, WITH_HOLDOUT, bucket
-from stardelta.plans.inputs import all_profiles
+from stardelta.plans.inputs import all_profiles, new_folder
 from stardelta.sources.scratch import store
 from stardelta.sources.tables import read_table, read_valid_ratings
 
@@ -83,11 +83,11 @@ SELECT user_id, movie_id, first(v.rating ORDER BY v.rated_at DESC NULLS LAST, v.
 FROM valid v GROUP BY 1, 2"""
 
 
-def approx_movie_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_movie_audience(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Each movie's distinct raters over history and feed, estimated from stored summaries of the two."""
     history = audiences.sketch_audiences(read_valid_ratings(spark, tables_dir), "history")
     feed = audiences.sketch_audiences(read_table(spark, tables_dir, "rating_feed").where(gives_rating()), "feed")
-    return audiences.estimate_audiences(store(history.unionByName(feed)))
+    return audiences.estimate_audiences(store(history.unionByName(feed), new_folder(spark, keep_dir)))
 
 
 def approx_frequent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

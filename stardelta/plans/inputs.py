@@ -7,10 +7,18 @@ from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict_pairs
 from stardelta.operators.profiles import Profiles
 from stardelta.operators.sampling import Holdout
+from stardelta.sources import files
 from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_valid_ratings
 
 
+def new_folder(spark: SparkSession, keep_dir: str | None) -> str:
+    """Where a query that starts from nothing stores its tables: the given folder, which must be new, or scratch."""
+    if keep_dir and files.exists(spark, keep_dir):
+        raise FileExistsError(f"{keep_dir} exists already")
+    return keep_dir or scratch_path(spark, "query")
+
+
 def all_profiles(spark: SparkSession, tables_dir: str) -> Profiles:
     """The profiles of all valid ratings."""
     return Profiles.of(read_valid_ratings(spark, tables_dir))
@@ -44,8 +52,8 @@ def full_model(spark: SparkSession, tables_dir: str) -> DeviationModel:
     return DeviationModel.from_profiles(all_profiles(spark, tables_dir))
 
 
-def deployed_model(spark: SparkSession, tables_dir: str) -> DeviationModel:
-    """A model of all valid ratings, stored and opened again as a serving job would open it."""
-    path = scratch_path(spark, "model")
+def deployed_model(spark: SparkSession, tables_dir: str, folder: str) -> DeviationModel:
+    """A model of all valid ratings, stored below a folder and opened again as a serving job would open it."""
+    path = f"{folder}/model"
     DeviationModel.fit(read_valid_ratings(spark, tables_dir), path)
     return DeviationModel.load(spark, path)

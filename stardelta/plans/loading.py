@@ -75,10 +75,13 @@ UNION ALL SELECT 'movies_only', 'ratings', 'missing', NULL
 UNION ALL SELECT 'movies_only', 'movies', 'csv', count(*) FROM {CSV_MOVIES}"""
 
 
-def ingest_ratings_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the good rating lines of both formats, quarantine the bad, and account for every line by file."""
+def ingest_ratings_validated(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
+    """Store the good rating lines of both formats, quarantine the bad, and account for every line by file.
+
+    A second run with the same lines and ``keep_dir`` changes nothing; one with other lines adds them.
+    """
     lines = {file_format: read_table(spark, tables_dir, f"rating_{file_format}_lines") for file_format in FILE_FORMATS}
-    return RatingIntake(spark, scratch_path(spark, "intake")).ingest(lines)
+    return RatingIntake(spark, keep_dir or scratch_path(spark, "intake")).ingest(lines)
 
 
 INGEST_RATINGS_VALIDATED_SQL = f"""

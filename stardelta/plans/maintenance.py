@@ -17,7 +17,7 @@ from stardelta.plans.definitions import (
     lists_of,
     matrix_of,
 )
-from stardelta.sources.scratch import scratch_path
+from stardelta.plans.inputs import new_folder
 from stardelta.sources.tables import read_table
 from stardelta.sources.text import MOVIES, parse_lines
 from stardelta.streaming.replay import cut_in_order
@@ -37,15 +37,15 @@ FROM {matrix_of(before)} was FULL JOIN {matrix_of(after)} now USING (movie_i, mo
 WHERE movie_i < movie_j AND (was.cardinality IS DISTINCT FROM now.cardinality OR was.diff_sum <> now.diff_sum)"""
 
 
-def _stored_history(spark: SparkSession, tables_dir: str) -> HistoryModel:
-    history = HistoryModel(spark, scratch_path(spark, "history"))
+def _stored_history(spark: SparkSession, tables_dir: str, path: str) -> HistoryModel:
+    history = HistoryModel(spark, path)
     history.start_from(read_table(spark, tables_dir, "ratings"))
     return history
 
 
-def merge_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_rating_feed(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The table of current ratings after the feed has been merged into it, batch by batch in order of arrival."""
-    current = CurrentRatings(spark, scratch_path(spark, "current-ratings"))
+    current = CurrentRatings(spark, new_folder(spark, keep_dir))
     current.start_from(read_table(spark, tables_dir, "ratings"))
     # The stored table knows whole seconds only, so within one second the later-logged event wins.
     whole_seconds = F.timestamp_seconds(F.unix_seconds("event_time"))
@@ -62,9 +62,9 @@ QUALIFY rating IS NOT NULL AND row_number() OVER (
     PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, event_id DESC NULLS LAST, rating DESC) = 1"""
 
 
-def merge_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_movie_catalogue(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The stored catalogue after a newer CSV edition has been merged into it, with what happened to each movie."""
-    catalogue = Catalogue(spark, scratch_path(spark, "catalogue"))
+    catalogue = Catalogue(spark, new_folder(spark, keep_dir))
     catalogue.movies.replace(read_table(spark, tables_dir, "movies"))
     return catalogue.merge(parse_lines(read_table(spark, tables_dir, "movie_csv_lines"), MOVIES, "csv"))
 
@@ -82,9 +82,9 @@ SELECT e.movie_id, e.title, e.genres,
 FROM edition e LEFT JOIN stored s ON s.movie_id = e.movie_id"""
 
 
-def deviation_matrix_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deviation_matrix_append(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The cells of a stored matrix that grow when the feed's new ratings are added to it."""
-    history = _stored_history(spark, tables_dir)
+    history = _stored_history(spark, tables_dir, new_folder(spark, keep_dir))
     history.add_events(read_table(spark, tables_dir, "rating_feed"), FEED_BATCH)
     return history.matrix.report(FEED_BATCH)
 
@@ -92,9 +92,9 @@ def deviation_matrix_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEVIATION_MATRIX_APPEND_SQL = _WITH_FEED_ADDED + _changed_cells_sql("valid", "grown")
 
 
-def deviation_matrix_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deviation_matrix_corrections(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The cells of a stored matrix of current ratings that change when users change or withdraw ratings."""
-    model = CurrentModel(spark, scratch_path(spark, "current-model"))
+    model = CurrentModel(spark, new_folder(spark, keep_dir))
     model.start_from(read_table(spark, tables_dir, "ratings"))
     model.apply_events(read_table(spark, tables_dir, "rating_feed"), FEED_BATCH)
     model.matrix.compact()
@@ -112,9 +112,9 @@ decided AS (
 later AS (SELECT * FROM decided WHERE rating IS NOT NULL) {_changed_cells_sql("earlier", "later")}"""
 
 
-def forget_closed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forget_closed_accounts(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Erase closed accounts from stored ratings and matrix, and return the cells that they had a part in."""
-    history, batch = _stored_history(spark, tables_dir), "closed-accounts"
+    history, batch = _stored_history(spark, tables_dir, new_folder(spark, keep_dir)), "closed-accounts"
     history.forget(read_table(spark, tables_dir, "viewers").where(F.col("closed_at").isNotNull()), batch)
     return history.matrix.report(batch)
 
@@ -124,9 +124,10 @@ remaining AS (SELECT * FROM valid WHERE user_id NOT IN (SELECT user_id FROM view
 {_changed_cells_sql("valid", "remaining")}"""
 
 
-def top_n_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_n_refresh(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Renew the stored lists of the users who rated in the feed, and return the ranks that changed for them."""
-    history, lists = _stored_history(spark, tables_dir), StoredLists(spark, scratch_path(spark, "lists"))
+    path = new_folder(spark, keep_dir)
+    history, lists = _stored_history(spark, tables_dir, path), StoredLists(spark, f"{path}/lists")
     lists.replace_all(recommend(history.model()))
     old_lists = lists.read()
     history.add_events(read_table(spark, tables_dir, "rating_feed"), FEED_BATCH)

@@ -9,8 +9,7 @@ from stardelta.operators.rivals.comparison import DEVIATION_METHOD, compare_meth
 from stardelta.operators.rivals.factors import FactorModel
 from stardelta.operators.rivals.least_squares import FactorSettings
 from stardelta.plans.definitions import WITH_HOLDOUT, clipped
-from stardelta.plans.inputs import all_profiles, holdout_model, scored_ratings, standard_holdout
-from stardelta.sources.scratch import scratch_path
+from stardelta.plans.inputs import all_profiles, holdout_model, new_folder, scored_ratings, standard_holdout
 from stardelta.sources.tables import read_valid_ratings
 
 FACTOR_GRID = tuple(FactorSettings(n_factors, penalty) for n_factors in (5, 10) for penalty in (0.05, 0.1, 0.2))
@@ -116,9 +115,9 @@ def user_based_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_neighbours.predict_user_based(holdout.train, holdout.test_pairs())
 
 
-def factor_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def factor_model_predictions(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Held-out pairs of known users and movies, predicted from the stored copy of a factor model."""
-    holdout, path = standard_holdout(spark, tables_dir), scratch_path(spark, "factor-model")
+    path, holdout = new_folder(spark, keep_dir), standard_holdout(spark, tables_dir)
     FactorModel.fit(holdout.train).save(path)
     return FactorModel.load(spark, path).predict(holdout.test_pairs().rows).drop("candidate")
 
@@ -129,10 +128,11 @@ def factor_model_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factor_search.recommend_by_factors(FactorModel.fit(train), train)
 
 
-def factor_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def factor_model_tuning(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Six factor models compared on a validation set; the winner alone is tested, and is stored."""
+    path = new_folder(spark, keep_dir)
     report, winner = factor_search.tune_factors(read_valid_ratings(spark, tables_dir), FACTOR_GRID)
-    winner.save(scratch_path(spark, "factor-model"))
+    winner.save(path)
     return report
 
 

@@ -14,9 +14,8 @@ from stardelta.plans.definitions import (
     matrix_of,
     scored_of,
 )
-from stardelta.plans.inputs import deployed_model
+from stardelta.plans.inputs import deployed_model, new_folder
 from stardelta.sources.archive import restore_lines
-from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_table
 from stardelta.streaming.ingestion import CurrentRatingStream, MatrixStream, RatingFileStream, watch_text_files
 from stardelta.streaming.monitoring import DailyErrorStream, OutcomeStream, TrendingStream
@@ -37,10 +36,10 @@ def _requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     return read_table(spark, tables_dir, "score_requests"), "requested_at"
 
 
-def stream_ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_rating_files(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Running totals per movie from rating files that are taken in exactly once as they land in a folder."""
-    lines, landing = read_table(spark, tables_dir, "rating_dat_lines"), scratch_path(spark, "landing")
-    job = RatingFileStream(spark, scratch_path(spark, "intake"))
+    job = RatingFileStream(spark, new_folder(spark, keep_dir))
+    lines, landing = read_table(spark, tables_dir, "rating_dat_lines"), f"{job.path}/landing"
     for delivery in range(DELIVERIES):
         restore_lines(lines.where(part_of(DELIVERIES, "file_name") == delivery), landing)
         job.catch_up(watch_text_files(spark, landing))
@@ -52,9 +51,9 @@ SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating, max(rated_at
 FROM {DAT_RATINGS} WHERE {VALID} GROUP BY 1"""
 
 
-def stream_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Each pair's latest event, kept from a feed with late, repeated and withdrawn ratings."""
-    return replay(CurrentRatingStream(spark, scratch_path(spark, "current-ratings")), _feed(spark, tables_dir))
+    return replay(CurrentRatingStream(spark, new_folder(spark, keep_dir)), _feed(spark, tables_dir))
 
 
 STREAM_CURRENT_RATINGS_SQL = f"""
@@ -63,9 +62,9 @@ SELECT user_id, movie_id, event_id, make_timestamp(epoch_us(event_time)) AS even
 FROM {LATEST_EVENTS}"""
 
 
-def stream_deviation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_deviation_matrix(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The half matrix, maintained online from nothing as ratings are given, changed and withdrawn."""
-    return replay(MatrixStream(spark, scratch_path(spark, "online-model")), _feed(spark, tables_dir))
+    return replay(MatrixStream(spark, new_folder(spark, keep_dir)), _feed(spark, tables_dir))
 
 
 STREAM_DEVIATION_MATRIX_SQL = f"""
@@ -73,10 +72,10 @@ WITH standing AS (SELECT * FROM {LATEST_EVENTS} WHERE rating IS NOT NULL)
 SELECT movie_i, movie_j, deviation, cardinality FROM {matrix_of("standing")} WHERE movie_i < movie_j"""
 
 
-def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """A score for every live request from a fixed model, falling back to averages."""
-    job = ScoringStream(deployed_model(spark, tables_dir), scratch_path(spark, "scoring"))
-    return replay(job, _requests(spark, tables_dir))
+    path = new_folder(spark, keep_dir)
+    return replay(ScoringStream(deployed_model(spark, tables_dir, path), path), _requests(spark, tables_dir))
 
 
 STREAM_SCORE_REQUESTS_SQL = f"""{WITH_ALL_RATINGS}
@@ -88,10 +87,11 @@ FROM {scored_of("score_requests", "valid", "matrix")}
 LEFT JOIN (SELECT movie_id, avg(rating) AS movie_mean FROM valid GROUP BY 1) USING (movie_id)"""
 
 
-def stream_user_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_top_n(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Lists that follow each user's new ratings at once, new users included, without retraining."""
-    model, path = deployed_model(spark, tables_dir), scratch_path(spark, "lists")
-    return replay(ListStream(model, path, max_delivery_delay=MAX_DELIVERY_DELAY), _feed(spark, tables_dir))
+    path = new_folder(spark, keep_dir)
+    job = ListStream(deployed_model(spark, tables_dir, path), path, max_delivery_delay=MAX_DELIVERY_DELAY)
+    return replay(job, _feed(spark, tables_dir))
 
 
 STREAM_USER_TOP_N_SQL = f"""{WITH_ALL_RATINGS},
@@ -100,9 +100,10 @@ profile AS (SELECT user_id, movie_id, rating FROM valid SEMI JOIN given USING (u
 SELECT * FROM {lists_of("profile", "matrix")}"""
 
 
-def stream_daily_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_error(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """A deployed model's error and coverage on each day's incoming ratings."""
-    job = DailyErrorStream(deployed_model(spark, tables_dir), scratch_path(spark, "daily-error"), MAX_DELIVERY_DELAY)
+    path = new_folder(spark, keep_dir)
+    job = DailyErrorStream(deployed_model(spark, tables_dir, path), path, MAX_DELIVERY_DELAY)
     return replay(job, _feed(spark, tables_dir))
 
 
@@ -113,9 +114,9 @@ FROM (
     WHERE event_time IS NOT NULL GROUP BY 1)"""
 
 
-def stream_trending_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_trending_movies(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The ten most rated movies of every sliding week: a live list for users without history."""
-    job = TrendingStream(spark, scratch_path(spark, "trending"), max_delivery_delay=MAX_DELIVERY_DELAY)
+    job = TrendingStream(spark, new_folder(spark, keep_dir), max_delivery_delay=MAX_DELIVERY_DELAY)
     return replay(job, _feed(spark, tables_dir))
 
 
@@ -128,9 +129,9 @@ FROM (
 GROUP BY window_start, movie_id QUALIFY rank <= 10"""
 
 
-def stream_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_request_outcomes(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The candidates that their user rated within a day of being shown, for online evaluation."""
-    job = OutcomeStream(spark, scratch_path(spark, "outcomes"))
+    job = OutcomeStream(spark, new_folder(spark, keep_dir))
     return replay(job, _requests(spark, tables_dir), _feed(spark, tables_dir))
 
 

@@ -10,7 +10,7 @@ from stardelta.operators.evaluation.experiments import FRACTIONS, sweep_fraction
 from stardelta.operators.insights import matrix_reports
 from stardelta.operators.sampling import split
 from stardelta.plans.definitions import WITH_ALL_RATINGS, WITH_HOLDOUT, bucket, matrix_of
-from stardelta.plans.inputs import full_model
+from stardelta.plans.inputs import full_model, new_folder
 from stardelta.sources import files
 from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_valid_ratings
@@ -19,23 +19,25 @@ from stardelta.sources.versioned import VersionedTable
 DRIFT_TURNING_POINT = int(datetime(2023, 1, 1, tzinfo=UTC).timestamp())
 
 
-def deviation_matrix(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def deviation_matrix(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Train on the training side and return every co-rated pair of movies, in both directions.
 
-    The model is stored in ``model_dir`` or a scratch folder, where ``DeviationModel.load`` finds it.
+    Later jobs open the stored model with ``DeviationModel.load(spark, keep_dir)``.
     """
-    model_dir = model_dir or scratch_path(spark, "model")
     train, _ = split(read_valid_ratings(spark, tables_dir))
-    return DeviationModel.fit(train, model_dir).deviations()
+    return DeviationModel.fit(train, new_folder(spark, keep_dir)).deviations()
 
 
 DEVIATION_MATRIX_SQL = f"{WITH_HOLDOUT} SELECT movie_i, movie_j, deviation, cardinality FROM matrix"
 
 
-def scalability_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How pairs and cells grow with the share of ratings used. The build times go to a JSON file."""
+def scalability_sweep(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
+    """How pairs and cells grow with the share of ratings used.
+
+    The build times go to ``scalability.json`` in ``keep_dir``, which a second run replaces.
+    """
     sweep = sweep_fractions(read_valid_ratings(spark, tables_dir))
-    files.write_json(spark, f"{scratch_path(spark, 'results')}/scalability.json", sweep.timings)
+    files.write_json(spark, f"{keep_dir or scratch_path(spark, 'results')}/scalability.json", sweep.timings)
     return sweep.sizes
 
 
@@ -50,9 +52,12 @@ FROM {matrix_of(f"(SELECT * FROM train WHERE {sampled})")}"""
 )
 
 
-def pruned_model_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export each movie's fifty best-supported deviations as one record, and return the cells read back."""
-    export = VersionedTable(spark, scratch_path(spark, "serving-model"), matrix_reports.SERVING_SCHEMA)
+def pruned_model_export(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
+    """Export each movie's fifty best-supported deviations as one record, and return the cells read back.
+
+    A second run replaces the export in ``keep_dir``, without readers ever seeing half of one.
+    """
+    export = VersionedTable(spark, keep_dir or scratch_path(spark, "serving-model"), matrix_reports.SERVING_SCHEMA)
     export.replace(matrix_reports.serving_records(full_model(spark, tables_dir)))
     return export.read().select("movie_i", F.inline("neighbours"))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.sources.scratch import scratch_path
 from stardelta.streaming.job import StreamingJob
 
 DELIVERIES = 2
@@ -20,10 +19,10 @@ def cut_in_order(rows: DataFrame, time_column: str, n_parts: int = DELIVERIES) -
 def replay(job: StreamingJob, *logs: tuple[DataFrame, str], n_deliveries: int = DELIVERIES) -> DataFrame:
     """Feed a job one stream per (table, time column), and return its result.
 
-    The rows land in time order, in several deliveries. The job stops after each one and resumes
-    from its checkpoint for the next, as a stream that is run on a schedule does.
+    The rows land below the job's folder in time order, in several deliveries. The job stops after each
+    one and resumes from its checkpoint for the next, as a stream that is run on a schedule does.
     """
-    landings = [scratch_path(job.spark, "landing") for _ in logs]
+    landings = [f"{job.path}/landing-{number}" for number in range(len(logs))]
     for delivery in zip(*(cut_in_order(rows, time_column, n_deliveries) for rows, time_column in logs)):
         streams = []
         for part, landing in zip(delivery, landings):

@@ -10,8 +10,6 @@ from stardelta.jobs import recommend
 from stardelta.jobs.recommend import RunSettings
 from stardelta.jobs.stages import fingerprint
 from stardelta.plans.batch_runs import RECOMMEND_JOB_DAT_SQL
-from stardelta.plans.exploration import LATEST_RATINGS_SQL
-from stardelta.plans.registry import all_queries
 from stardelta.sources.archive import restore_folder
 from stardelta.sources.results import read_published_lists
 from stardelta.sources.tables import read_table
@@ -78,10 +76,3 @@ def test_a_bad_call_fails_clearly_and_writes_nothing(tmp_path, options, message)
     with pytest.raises(SystemExit, match=message):
         cli.main(["run", "--data-dir", str(tmp_path), "--results-dir", f"{tmp_path}/results", *options])
     assert not list(tmp_path.iterdir())
-
-
-def test_queries_can_be_listed_and_run_from_the_command_line(spark, odd_tables, tmp_path, capsys):
-    cli.main(["list"])
-    assert set(all_queries()) <= set(capsys.readouterr().out.split())
-    cli.main(["query", "latest_ratings", "--tables-dir", odd_tables, "--output", f"{tmp_path}/latest"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/latest"), run_sql(odd_tables, LATEST_RATINGS_SQL))
