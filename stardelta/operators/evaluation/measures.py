@@ -4,6 +4,8 @@
 that is null where the model has none. Keeping those rows is what lets the measures be honest about
 coverage. Only the few measures that a pair's tally cannot answer take ``scored_ratings``, with a
 row for every single test rating.
+
+Windows run over one user's pairs, which are at most one per movie however many ratings that user has.
 """
 
 from collections.abc import Sequence

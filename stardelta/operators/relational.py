@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stardelta.limits import Limits, parts_for
 from stardelta.sources.scratch import store
 
-# The most copies of its input that a task writes when a small table is handed out to many places.
+# When a small table is handed out: the most copies that its own tasks write, and the copies made from each relay.
 MAX_FAN_OUT = 32
+RELAY_FAN_OUT = 8
 
 
 def lookup(
@@ -62,13 +63,13 @@ def fan_out(rows: DataFrame, column: str, n_copies: int | Column, most: int, by:
     """Like ``copies``, for a small table of which up to ``most`` copies are wanted.
 
     The few tasks that hold the table would be a bottleneck if they wrote them all. They write a few
-    copies, which are spread over the cluster by their number and ``by``, and copied further from there.
+    relays, which are spread over the cluster by their number and ``by``, and copied further from there.
     """
     if most <= MAX_FAN_OUT:
         return copies(rows, column, n_copies)
-    relays = fan_out(rows, column, F.ceil(F.lit(n_copies) / MAX_FAN_OUT), parts_for(most, MAX_FAN_OUT), by)
-    first = F.col(column) * MAX_FAN_OUT
-    numbers = F.sequence(first, F.least(first + MAX_FAN_OUT, F.lit(n_copies)) - 1)
+    relays = fan_out(rows, column, F.ceil(F.lit(n_copies) / RELAY_FAN_OUT), parts_for(most, RELAY_FAN_OUT), by)
+    first = F.col(column) * RELAY_FAN_OUT
+    numbers = F.sequence(first, F.least(first + RELAY_FAN_OUT, F.lit(n_copies)) - 1)
     return relays.repartition(shuffle_width(rows.sparkSession), column, *by).withColumn(column, F.explode(numbers))
 
 
