@@ -15,7 +15,7 @@ SETTING_PREFIX = "spark.stardelta."
 
 @dataclass(frozen=True)
 class Limits:
-    """The defaults keep a Python worker at a few hundred megabytes.
+    """With the defaults a tile's input is at most about 200 megabytes; a Python worker needs a few times that.
 
     Attributes:
         tile_rows: user and movie pairs that one tile works on.

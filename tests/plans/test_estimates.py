@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stardelta.operators.rivals.factors import FactorModel
+from stardelta.operators.rivals.least_squares import FactorSettings
 from stardelta.plans import evaluation, exploration, rivals
-from stardelta.plans.definitions import ERRORS, VALID, WITH_HOLDOUT, precision_recall_of
+from stardelta.plans.definitions import ERRORS, VALID, WITH_HOLDOUT, bucket, precision_recall_of
 from stardelta.plans.registry import all_queries, definition_of
 from tests.support import brute_force
 from tests.support.brute_force import PAIR, holdout_table, rmse
@@ -68,6 +70,13 @@ def test_bootstrap_interval_agrees_with_the_standard_error(spark, medium_tables)
     assert high == pytest.approx(exact + 1.96 * standard_error, abs=0.75 * standard_error)
 
 
+def test_bootstrap_interval_surrounds_the_exact_error_in_spite_of_a_dominant_user(tight_spark, odd_tables):
+    [(n_covered, measured, low, high)] = rows_of(evaluation.rmse_confidence_interval(tight_spark, odd_tables))
+    exact = run_sql(odd_tables, f"{WITH_HOLDOUT} SELECT {ERRORS} FROM scored").drop_columns("n_test")
+    assert_same_rows([(n_covered, measured)], exact)
+    assert 0 < low < measured < high
+
+
 def test_user_neighbours_are_exactly_measured_and_nearly_the_best(case):
     exact = brute_force.jaccard_matrix(holdout_table(case[1], "valid"))
     found = run(rivals.approx_user_neighbours, *case)
@@ -111,6 +120,13 @@ def test_factor_model_beats_the_mean(spark, medium_tables):
     assert rmse(predicted.rating, predicted.predicted_rating) <= 0.92 * rmse(predicted.rating, mean)
 
 
+def test_factor_lists_are_short_only_where_unseen_movies_run_out(spark, odd_tables):
+    train, lists = holdout_table(odd_tables, "train"), run(rivals.factor_model_top_n, spark, odd_tables)
+    n_unseen = train.movie_id.nunique() - train.groupby("user_id").movie_id.nunique()
+    assert lists.groupby("user_id").size().to_dict() == n_unseen.clip(upper=10).to_dict()
+    assert lists.merge(train, on=PAIR).empty and np.isfinite(lists.score).all()
+
+
 def test_factor_lists_hold_unseen_movies_that_users_go_on_to_like(spark, medium_tables):
     train, test = holdout_table(medium_tables, "train"), holdout_table(medium_tables, "test")
     lists = run(rivals.factor_model_top_n, spark, medium_tables)
@@ -129,6 +145,18 @@ def test_tuning_tests_only_the_best_validated_model(spark, medium_tables):
     assert winner.test_rmse <= 0.95 * rmse(holdout_table(medium_tables, "test").rating, mean)
 
 
+def test_tuning_stores_the_winner_and_reports_its_error_on_single_ratings(spark, odd_tables, tmp_path):
+    winner = rivals.factor_model_tuning(spark, odd_tables, f"{tmp_path}/model").where("chosen").first()
+    stored = FactorModel.load(spark, f"{tmp_path}/model")
+    assert stored.settings == (FactorSettings(winner.n_factors, winner.regularisation),)
+    known_sql = f"""{WITH_HOLDOUT}, learned AS (FROM valid WHERE {bucket()} < 6400)
+        FROM test SEMI JOIN learned a USING (user_id) SEMI JOIN learned b USING (movie_id)"""
+    known = run_sql(odd_tables, known_sql)
+    scored = stored.predict(spark.createDataFrame(known)).toArrow().to_pandas()
+    assert winner.n_test == known.num_rows
+    assert winner.test_rmse == pytest.approx(rmse(scored.rating, scored.predicted_rating))
+
+
 def test_every_rated_movie_gets_ten_similar_ones(tight_spark, odd_tables):
     similar = run(rivals.factor_similar_movies, tight_spark, odd_tables)
     rated = holdout_table(odd_tables, "valid").movie_id
