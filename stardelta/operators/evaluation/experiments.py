@@ -32,10 +32,12 @@ def _per_scenario(values: Sequence) -> Column:
 
 
 def _training_sizes(train: Profiles, name: str = "n_train") -> DataFrame:
+    """The number of ratings that each scenario trains on."""
     return train.rows.groupBy("scenario").agg(F.sum("n_ratings").alias(name))
 
 
 def _errors(model: DeviationModel, test: Sized) -> DataFrame:
+    """The coverage and error of each scenario's model on its own test pairs."""
     return predict_pairs(model, test).groupBy("scenario").agg(*coverage_and_rmse())
 
 

@@ -20,8 +20,10 @@ from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import store
 
+# Averages start out with this many neutral ratings, so that one or two real ones cannot swing them.
 MOVIE_DAMPING = 5
 USER_DAMPING = 3
+# The penalty on the blend's weights, which keeps them solvable on very few ratings.
 RIDGE = 1.0
 
 

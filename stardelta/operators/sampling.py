@@ -15,6 +15,7 @@ from stardelta.functions.ratings import PAIR
 from stardelta.operators.profiles import Profiles, mean_rating, tally_for_testing
 from stardelta.operators.relational import lookup
 
+# The standard split: its seed, and the share of pairs on the training side.
 SEED = 42
 TRAIN_SHARE = 0.8
 

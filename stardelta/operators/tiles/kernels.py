@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(stardelta.operators)
 # Takes one Arrow table per side of a tile and yields batches of result columns.
 Kernel = Callable[..., Iterable[Arrays]]
 
+# Tiles differ in cost, so several tasks per core let the quick ones make up for the slow.
 TASKS_PER_CORE = 4
 GROUP_KEYS = ["tile", "task"]
 
