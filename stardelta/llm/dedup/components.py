@@ -34,7 +34,8 @@ def find_components(links: Sized, step: int = 0) -> Sized:
 
 def relabel(rows: DataFrame, node: str, components: Sized, into: str | None = None) -> DataFrame:
     """Put each node's component in its place or ``into`` another column. A node without links is its own."""
-    labelled = attach(rows, components.with_rows(components.rows.toDF(node, "found")), node, "left")
+    labels = components.select(F.col("node").alias(node), F.col("component").alias("found"))
+    labelled = attach(rows, labels, node, "left")
     return labelled.withColumn(into or node, F.coalesce("found", node)).drop("found")
 
 
