@@ -47,7 +47,7 @@ class QualitySettings:
     max_positives: int = 20_000
     shard_rows: int = 40_000
     n_steps: int = 300
-    l2: float = 1e-4
+    l2: float = 2e-3
     prior_margin: float = 0.05
 
 

@@ -34,6 +34,11 @@ STRETCH_WORDS = 256
 # The log odds of toxicity before anything is learned.
 PRIOR_LOGIT = -3.0
 THRESHOLD = 0.3
+# A feature is taken to be in so many more clean texts than seen, so that a few chance occurrences prove no lift.
+UNSEEN_CLEAN_TEXTS = 2
+
+# The numbers of a text's features, and their values.
+SparseRow = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,7 @@ class ToxicitySettings:
         max_weights: the bound on the size of the model; should the penalty leave more, the largest stay.
         shard_bytes: text that one task learns from.
         n_passes: over a shard.
+        min_lift: how many times as frequent in toxic as in other texts a feature must be to get a weight.
         dropout: share of features hidden in each step, so that all telling words get weight, not just enough of them.
         phrase_value: of a feature of several words beside that of one; there are many more, so they need more proof.
     """
@@ -53,6 +59,7 @@ class ToxicitySettings:
     max_weights: int = 500_000
     shard_bytes: int = 16 << 20
     n_passes: int = 16
+    min_lift: float = 6.0
     dropout: float = 0.5
     phrase_value: float = 0.3
     ftrl: FtrlSettings = FtrlSettings()
@@ -130,20 +137,30 @@ def _admit_features(toxic_texts: pa.ChunkedArray) -> np.ndarray:
     return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
 
 
-def _sparse_rows(all_texts: pa.ChunkedArray, index: HashIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sparse_rows(all_texts: pa.ChunkedArray, index: HashIndex) -> Iterator[SparseRow]:
     for (texts,) in portions(all_texts):
         owners, features, values = _find_features(texts, index)
         for start, end in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1))):
             yield features[start:end], values[start:end]
 
 
+def _without_neutral(rows: list[SparseRow], labels: np.ndarray, min_lift: float) -> list[SparseRow]:
+    """Small weights on everyday words would add up in a long text, which holds them all."""
+    columns = np.concatenate([features for features, _ in rows])
+    toxic = np.repeat(labels, [len(features) for features, _ in rows])
+    toxic_rate = np.bincount(columns, toxic) / (labels.sum() + 1)
+    clean_rate = (np.bincount(columns, 1 - toxic) + UNSEEN_CLEAN_TEXTS) / ((1 - labels).sum() + 1)
+    is_telling = toxic_rate >= min_lift * clean_rate
+    return [(features[is_telling[features]], values[is_telling[features]]) for features, values in rows]
+
+
 def _learn_shard(shard: pa.Table, settings: ToxicitySettings) -> pa.Table:
     """The weights that one shard gives; the bias has a null ``feature``. The order of arrival does not matter."""
     shard = shard.sort_by("text")
     labels = shard["toxic"].to_numpy()
     admitted = _admit_features(shard["text"].filter(pc.greater(shard["toxic"], 0)))
     scales = np.where(admitted & 1, 1.0, settings.phrase_value)
-    rows = list(_sparse_rows(shard["text"], HashIndex(admitted)))
+    rows = _without_neutral(list(_sparse_rows(shard["text"], HashIndex(admitted))), labels, settings.min_lift)
 
     bias = len(admitted)
     learner = Ftrl(np.append(np.zeros(bias), -np.inf), settings.ftrl)
