@@ -1,7 +1,6 @@
-"""Restore text exports from the tables in which their lines are archived, byte for byte.
+"""Restore text exports from the tables in which their lines are archived.
 
-Every task writes the lines it holds, so a restored file is a folder of parts and even the
-largest export never passes through a single task.
+A restored file is a folder of parts, so even the largest export never passes through a single task.
 """
 
 from collections.abc import Iterable
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stardelta.sources import files
 from stardelta.sources.tables import read_table
+from stardelta.sources.text import MOVIES, RATINGS
 
 ARCHIVE_TABLES = {
     "ratings.dat": "rating_dat_lines",
@@ -18,11 +18,19 @@ ARCHIVE_TABLES = {
     "movies.dat": "movie_dat_lines",
     "movies.csv": "movie_csv_lines",
 }
+HEADERS = {f"{layout.name}.csv": layout.headers[0] for layout in (RATINGS, MOVIES)}
+LINES_PER_PART = 2_000_000
 
 
-def restore_lines(lines: DataFrame, path: str) -> None:
-    """Add archived lines to the text files below ``path``, in order, with a subfolder per ``file_name``."""
+def restore_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
+    """Add archived lines to the text files below ``path``, in order, with a subfolder per ``file_name``.
+
+    With a ``header``, every part starts with that line, so each is a CSV file in its own right.
+    """
     by_file = ["file_name"] if "file_name" in lines.columns else []
+    if header:
+        by_file.append("part")
+        lines = _with_headers(lines.withColumn("part", F.floor(F.col("line_id") / LINES_PER_PART)), by_file, header)
     content = F.col("line_bytes").cast("string") if "line_bytes" in lines.columns else F.col("line_text")
     ordered = lines.sortWithinPartitions(*by_file, "line_id").select(*by_file, content.alias("value"))
     ordered.write.mode("append").partitionBy(by_file).text(path)
@@ -33,5 +41,12 @@ def restore_folder(spark: SparkSession, tables_dir: str, folder: str, names: Ite
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     for name in names:
-        restore_lines(read_table(spark, tables_dir, ARCHIVE_TABLES[name]), f"{folder}/{name}")
+        restore_lines(read_table(spark, tables_dir, ARCHIVE_TABLES[name]), f"{folder}/{name}", HEADERS.get(name))
     return folder
+
+
+def _with_headers(lines: DataFrame, part: list[str], header: str) -> DataFrame:
+    """The lines of each part in one task, after a header without a ``line_id`` where the first of them is none."""
+    starts = lines.groupBy(*part).agg(F.min_by("line_text", "line_id").alias("line_text"))
+    missing = starts.where(F.col("line_text") != header).withColumn("line_text", F.lit(header))
+    return lines.unionByName(missing, allowMissingColumns=True).repartition(*part)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.sources import files
-from stardelta.sources.text import FILE_FORMATS, MOVIES, RATINGS, Layout, read_export
+from stardelta.sources.text import FILE_FORMATS, MOVIES, RATINGS, Layout, read_export, read_lines
 
 
 def find_format(spark: SparkSession, folder: str, layout: Layout) -> str:
@@ -17,19 +17,25 @@ def find_format(spark: SparkSession, folder: str, layout: Layout) -> str:
     raise FileNotFoundError(f"{folder} holds neither {layout.name}.dat nor {layout.name}.csv")
 
 
-def load_dataset(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+def load_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The unparsed lines of one dataset of a folder."""
+    file_format = find_format(spark, folder, layout)
+    return read_lines(spark, f"{folder}/{layout.name}.{file_format}", file_format)
+
+
+def load_dataset(spark: SparkSession, folder: str, layout: Layout, by_headings: bool = False) -> DataFrame:
     """One dataset of a folder, in whichever format it is there."""
     file_format = find_format(spark, folder, layout)
-    return read_export(spark, f"{folder}/{layout.name}.{file_format}", layout, file_format)
+    return read_export(spark, f"{folder}/{layout.name}.{file_format}", layout, file_format, by_headings)
 
 
-def load_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def load_folder(spark: SparkSession, folder: str, by_headings: bool = False) -> tuple[DataFrame, DataFrame]:
     """The ratings and the movies of a folder, typed but not cleaned.
 
     Raises:
         FileNotFoundError: if either dataset is missing.
     """
-    return load_dataset(spark, folder, RATINGS), load_dataset(spark, folder, MOVIES)
+    return load_dataset(spark, folder, RATINGS, by_headings), load_dataset(spark, folder, MOVIES, by_headings)
 
 
 def describe_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:

@@ -7,6 +7,8 @@ without costing the rest of its line, and the raw line stays at hand for a quara
 import csv
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from stardelta.functions.parsing import empty_to_null, is_blank, parse_decimal, parse_integer
 
 FILE_FORMATS = ("dat", "csv")
+LINE_END = "\n"
 DAT_SEPARATOR = "::"
 DAT_ENCODING = "ISO-8859-1"
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -51,12 +54,17 @@ class Layout:
         """The names in the header."""
         return [heading.strip() for heading in next(csv.reader(self.headers[:1]))]
 
-    def under(self, first_line: str) -> Self:
-        """The layout of a CSV file that starts with this line: by its headings if it has them, else the usual one."""
-        found = replace(self, own_header=first_line)
-        needed = {field.heading for field in self.fields if not field.optional}
-        is_header = len(first_line) < CSV_FIELD_LIMIT and needed <= set(found.headings)
-        return found if is_header else self
+    def under_header_of(self, lines: DataFrame) -> Self:
+        """The layout that the header among some CSV lines names, or the usual one if they have none.
+
+        Raises:
+            ValueError: if there are different headers, as no one layout then fits all lines.
+        """
+        names = (rf'(^|,) *"?{field.heading}"? *(,|$)' for field in self.fields if not field.optional)
+        headers = lines.where(reduce(and_, map(F.col("line_text").rlike, names))).distinct().head(2)
+        if len(headers) > 1:
+            raise ValueError(f"The {self.name} have different headers: {sorted(row.line_text for row in headers)}")
+        return replace(self, own_header=headers[0].line_text) if headers else self
 
 
 # The fields of the two exports, in file order, with the headings that their CSV editions use.
@@ -100,17 +108,28 @@ def parse_lines(lines: DataFrame, layout: Layout, file_format: str) -> DataFrame
     return lines.withColumn("split", split).withColumns(typed).drop("split")
 
 
-def read_export(spark: SparkSession, path: str, layout: Layout, file_format: str) -> DataFrame:
+def line_text(file_format: str) -> Column:
+    """The ``value`` that was read up to a line feed, decoded and without a carriage return at its end."""
+    line = F.decode(F.col("value").cast("binary"), DAT_ENCODING) if file_format == "dat" else F.col("value")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")
+
+
+def read_lines(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """The ``line_text`` of a file, or of all files below a folder. 'dat' files are Latin-1, and 'csv' files UTF-8."""
+    return spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True).select(line_text(file_format))
+
+
+def read_export(
+    spark: SparkSession, path: str, layout: Layout, file_format: str, by_headings: bool = False
+) -> DataFrame:
     """Read a file, or all files below a folder, into typed rows.
 
-    A 'dat' file is Latin-1 and gives a row for every line. A 'csv' file is UTF-8 and gives a row for
-    every line but its headers and blank lines. Its columns may stand in any order that its header names.
+    A 'dat' file gives a row for every line, and a 'csv' file for every line but headers and blank lines.
+    Fields stand in their usual order or, ``by_headings``, in that of the one header that all files share.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
-    if file_format == "dat":
-        lines = lines.select(F.decode(F.col("line_text").cast("binary"), DAT_ENCODING).alias("line_text"))
-    elif first := lines.first():
-        layout = layout.under(first.line_text)
+    lines = read_lines(spark, path, file_format)
+    if file_format == "csv":
+        layout = layout.under_header_of(lines) if by_headings else layout
         lines = lines.where(~holds_no_record(layout, file_format))
     return parse_lines(lines, layout, file_format).select(*(field.name for field in layout.fields))
 

@@ -9,14 +9,15 @@ from stardelta.jobs.upkeep import CurrentModel
 from stardelta.jobs.upserts import CurrentRatings
 from stardelta.operators.deviation import deviation
 from stardelta.operators.profiles import mean_rating
+from stardelta.sources.text import LINE_END, line_text
 from stardelta.sources.versioned import VersionedTable
 from stardelta.streaming.job import StreamingJob
 
 
-def watch_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def watch_text_files(spark: SparkSession, folder: str, file_format: str = "dat") -> DataFrame:
     """The ``file_name`` and ``line_text`` of every file that lands anywhere below a folder."""
-    lines = spark.readStream.text(folder, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    lines = spark.readStream.text(folder, lineSep=LINE_END, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), line_text(file_format))
 
 
 class RatingFileStream(StreamingJob):

@@ -4,17 +4,19 @@ import gzip
 
 import pytest
 
+from stardelta.sources import archive
 from stardelta.sources.folder import find_format, load_dataset, load_folder
 from stardelta.sources.results import LISTS_NAME, LISTS_SCHEMA, publish_lists, read_published_lists
 from stardelta.sources.text import MOVIES, RATINGS, read_export
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import table
 
 
 @pytest.fixture
 def load(spark, tmp_path):
-    def write_and_load(name: str, content: str, encoding: str = "utf-8"):
+    def write_and_load(name: str, content: str, encoding: str = "utf-8", **options):
         (tmp_path / name).write_bytes(content.encode(encoding))
-        return load_dataset(spark, tmp_path.as_uri(), RATINGS if name.startswith("ratings") else MOVIES)
+        return load_dataset(spark, tmp_path.as_uri(), RATINGS if name.startswith("ratings") else MOVIES, **options)
 
     return write_and_load
 
@@ -47,8 +49,33 @@ def test_a_csv_line_may_have_any_number_of_commas(load):
     assert rows_of(load("ratings.csv", f"1,10,4.5,7{',x' * 100_000}\n")) == [(1, 10, 4.5, 7)]
 
 
-def test_csv_columns_are_found_by_their_headings(load):
-    assert rows_of(load("ratings.csv", '"rating",device,movieId,userId\n4.5,tv,10,1\n')) == [(1, 10, 4.5, None)]
+def test_only_a_line_feed_ends_a_line(load):
+    assert rows_of(load("movies.dat", "1::Caf\ré::War\r\n", "latin-1")) == [(1, "Caf\ré", "War")]
+    assert rows_of(load("ratings.csv", "1,10,4.5,7,a\rb\n2,\r,3,8\n")) == [(1, 10, 4.5, 7), (2, None, 3.0, 8)]
+
+
+def test_csv_columns_are_found_by_their_headings_on_request(load):
+    ratings = load("ratings.csv", '"rating",device,movieId,userId\n4.5,tv,10,1\n', by_headings=True)
+    assert rows_of(ratings) == [(1, 10, 4.5, None)]
+
+
+def test_an_unusual_first_line_is_a_record_and_does_not_reorder_any_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("movieId,userId,rating,timestamp\n1,10,4,6\n")
+    (tmp_path / "b.csv").write_text('"userId","movieId","rating","timestamp"\n2,20,3,7\n')
+    expected = [(1, 10, 4.0, 6), (2, 20, 3.0, 7), *[(None, None, None, None)] * 2]
+    assert rows_of(read_export(spark, str(tmp_path), RATINGS, "csv")) == expected
+    with pytest.raises(ValueError, match="different headers"):
+        read_export(spark, str(tmp_path), RATINGS, "csv", by_headings=True)
+
+
+def test_every_restored_part_starts_with_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "LINES_PER_PART", 5)
+    header, records = RATINGS.headers[0], [f"{user},10,4,7" for user in range(18)]
+    lines = table(spark, "rating_csv_lines", [(at, "a.csv", text) for at, text in enumerate([header, *records])])
+    archive.restore_lines(lines.repartition(4), str(tmp_path), header)
+    parts = [part.read_text().splitlines() for part in sorted(tmp_path.rglob("part-*"))]
+    assert [part[0] for part in parts] == [header] * 4
+    assert [line for part in parts for line in part[1:]] == records
 
 
 def test_csv_without_a_header_is_read_in_the_usual_order(load):
