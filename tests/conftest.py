@@ -14,6 +14,12 @@ from tests.support.tables import write_tables
 TIGHT_LIMITS = {"tile_rows": 150, "tile_cells": 120, "block_movies": 4, "broadcast_rows": 0}
 
 
+def shared_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -46,13 +52,13 @@ def tight_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """Enough ratings for models to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,39 +1,11 @@
 """Results do not change when finished work is lost halfway, as it is with an executor."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
-from pyspark.sql import SparkSession
 
 from stardelta.plans import evaluation, maintenance, recommendations
 from stardelta.plans.registry import definition_of
 from tests.support.compare import assert_same_rows, run_sql
-
-POLL_SECONDS = 0.01
-
-
-@contextmanager
-def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
-    """Make Spark forget all shuffle output once in every job. Yields the stages that were seen running."""
-    status, outputs = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    jobs, stages, done = set(), set(), threading.Event()
-
-    def strike() -> None:
-        while not done.wait(POLL_SECONDS):
-            stages.update(status.getActiveStageIds())
-            if new_jobs := set(status.getActiveJobsIds()) - jobs:
-                jobs.update(new_jobs)
-                outputs.removeOutputsOnExecutor(spark.sparkContext.getConf().get("spark.executor.id"))
-
-    striker = threading.Thread(target=strike)
-    striker.start()
-    try:
-        yield stages
-    finally:
-        done.set()
-        striker.join()
+from tests.support.failures import losing_shuffle_output
 
 
 @pytest.mark.parametrize(

@@ -1,8 +1,16 @@
-"""Making a job die at a chosen step."""
+"""Making a job die at a chosen step, or lose finished work."""
 
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
+from stardelta.sources import versioned
+
+POLL_SECONDS = 0.01
+
 
 class Crash(Exception):
     """Stands for the death of a job."""
@@ -11,3 +19,30 @@ class Crash(Exception):
 def crash_in(owner: object, method: str) -> AbstractContextManager:
     """Within the block, calling the method raises ``Crash``."""
     return patch.object(owner, method, side_effect=Crash("made-up crash"))
+
+
+def another_run() -> AbstractContextManager:
+    """What stored tables write within the block is afterwards no longer known as this run's own."""
+    return patch.object(versioned, "_written", {})
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Make Spark forget all shuffle output once in every job. Yields the stages that were seen running."""
+    status, outputs = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    jobs, stages, done = set(), set(), threading.Event()
+
+    def strike() -> None:
+        while not done.wait(POLL_SECONDS):
+            stages.update(status.getActiveStageIds())
+            if new_jobs := set(status.getActiveJobsIds()) - jobs:
+                jobs.update(new_jobs)
+                outputs.removeOutputsOnExecutor(spark.sparkContext.getConf().get("spark.executor.id"))
+
+    striker = threading.Thread(target=strike)
+    striker.start()
+    try:
+        yield stages
+    finally:
+        done.set()
+        striker.join()
