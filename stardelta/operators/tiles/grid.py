@@ -13,7 +13,7 @@ from stardelta.functions.hashing import part_of
 from stardelta.limits import Limits, parts_for
 from stardelta.operators.relational import fan_out, lookup, shuffle_width
 from stardelta.operators.sized import scenario_columns
-from stardelta.operators.tiles.kernels import TASKS_PER_CORE, Kernel, run_tiles
+from stardelta.operators.tiles.kernels import TASKS_PER_CORE, Kernel, run_lanes, run_tiles
 from stardelta.operators.tiles.packing import pack_if_few
 from stardelta.sources.scratch import store_measured
 
@@ -103,6 +103,9 @@ class Grid:
 
         A row of the movie side goes to all shards of its ``stripe``. A row of the user side goes to its
         user's shard: in its ``stripe`` if it has one, otherwise in all stripes.
+
+        With far more tiles than tasks, the shards of a stripe share a few lanes, each with one copy of
+        the stripe. The copies then grow with the cluster, not with the number of users.
         """
         if "stripe" not in user_side.columns:
             user_side = user_side.withColumn("stripe", F.lit(None).cast("long"))
@@ -112,11 +115,15 @@ class Grid:
             self.n_scenarios * self.n_stripes * self.n_shards,
         )
         stripes = F.sequence(F.coalesce("stripe", F.lit(0)), F.coalesce("stripe", F.lit(self.n_stripes - 1)))
-        sides = (
-            users.withColumn("stripe", F.explode(stripes)),
-            fan_out(movie_side, "shard", self.n_shards, most=self.n_shards, by=["stripe"]),
-        )
-        return self._run(kernel, schema, sides, stride=self.n_shards)
+        users = users.withColumn("stripe", F.explode(stripes))
+        n_lanes = parts_for(shuffle_width(users.sparkSession, TASKS_PER_CORE), self.n_stripes * self.n_scenarios)
+        if self.n_shards < 2 * n_lanes:
+            movies = fan_out(movie_side, "shard", self.n_shards, most=self.n_shards, by=["stripe"])
+            return self._run(kernel, schema, (users, movies), stride=self.n_shards)
+        movies = fan_out(movie_side, "lane", n_lanes, most=n_lanes, by=["stripe"])
+        tile, users = F.col("stripe") * n_lanes + F.col("lane"), users.withColumn("lane", F.col("shard") % n_lanes)
+        sides = (side.withColumn("tile", tile).drop("stripe", "lane") for side in (users, movies))
+        return run_lanes(kernel, schema, *sides, self.n_stripes * n_lanes, self.n_scenarios)
 
     def run_by_load(self, kernel: Kernel, schema: str, user_side: DataFrame, movie_side: DataFrame) -> DataFrame:
         """Like ``run``, for user rows that all have a ``stripe``: each stripe gets the shards its load calls for."""

@@ -1,11 +1,13 @@
 """Handing tiles to NumPy kernels through Arrow, and turning what they return into DataFrames."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,12 +58,57 @@ def run_tiles(
         batches = (_to_batch(labels | result, result_fields) for result in results)
         return pa.Table.from_batches(fold(batches, [*by, pack_by]) if pack_by else batches, output_fields)
 
-    groups = [_group_by_tile(side, n_tiles, n_scenarios) for side in sides]
+    n_tasks = min(n_tiles * n_scenarios, shuffle_width(sides[0].sparkSession, TASKS_PER_CORE))
+    groups = [_deal(side, n_tasks, n_scenarios).groupBy(*GROUP_KEYS) for side in sides]
     if len(groups) == 1:
         return groups[0].applyInArrow(lambda key, table: run(key, table), output_schema)
     return groups[0].cogroup(groups[1]).applyInArrow(lambda key, left, right: run(key, left, right), output_schema)
 
 
+def run_lanes(
+    kernel: Kernel, schema: str, passing: DataFrame, resident: DataFrame, n_lanes: int, n_scenarios: int = 1
+) -> DataFrame:
+    """Like ``run_tiles``, for many tiles that have their second side in common.
+
+    Here ``tile`` numbers a lane. Its task receives the ``resident`` rows once and holds them, while
+    the ``passing`` rows meet them one ``shard`` at a time.
+    """
+    by = scenario_columns(passing)
+    result_schema = StructType.fromDDL(f"scenario int, {schema}" if by else schema)
+    result_fields, keys = to_arrow_schema(result_schema), [*by, "tile", "shard"]
+
+    def side_of(rows: pa.Table, name: str) -> pa.Table:
+        return pa.Table.from_struct_array(rows[name].combine_chunks().drop_null())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_lane = held = None
+        for (lane, shard), rows in sorted_groups(batches, ["tile", "shard"]):
+            if lane != held_lane:
+                held_lane, held = lane, side_of(rows, "resident")
+            if shard >= 0:
+                results = kernel(side_of(rows, "passing"), held)
+                yield from (_to_batch({"scenario": lane % n_scenarios} | result, result_fields) for result in results)
+
+    sides = {"passing": passing, "resident": resident.withColumn("shard", F.lit(-1))}
+    wrapped = (rows.select(*keys, F.struct(rows.drop(*keys).columns).alias(name)) for name, rows in sides.items())
+    dealt = _deal(DataFrame.unionByName(*wrapped, allowMissingColumns=True), n_lanes * n_scenarios, n_scenarios)
+    return dealt.sortWithinPartitions("tile", "shard").mapInArrow(run, result_schema)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[int], pa.Table]]:
+    """The values of integer keys and the rows that have them, one group at a time, from batches sorted by them."""
+
+    def parts() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for values, group in groupby(parts(), itemgetter(0)):
+        yield values, pa.Table.from_batches([part for _, part in group])
+
+
 def to_arrays(table: pa.Table) -> Arrays:
     """The columns of a tile's side as NumPy arrays, with packed rows unpacked."""
     rows = unpack(table)
@@ -73,14 +120,13 @@ def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _group_by_tile(rows: DataFrame, n_tiles: int, n_scenarios: int) -> GroupedData:
+def _deal(rows: DataFrame, n_tasks: int, n_scenarios: int) -> DataFrame:
     """Tiles are dealt to tasks in turn; hashing would leave some tasks with several and others idle."""
     by = scenario_columns(rows)
-    n_tasks = min(n_tiles * n_scenarios, shuffle_width(rows.sparkSession, TASKS_PER_CORE))
     number = F.col("tile").cast("long") * n_scenarios + (F.col("scenario") if by else 0)
     keyed = rows.withColumns({"tile": number, "task": (number % n_tasks).cast("int")}).drop(*by)
     # Fresh names keep the two sides of a cogroup apart when both come from one table.
-    return keyed.toDF(*keyed.columns).repartitionById(n_tasks, "task").groupBy(*GROUP_KEYS)
+    return keyed.toDF(*keyed.columns).repartitionById(n_tasks, "task")
 
 
 def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
