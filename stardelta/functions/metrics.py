@@ -30,10 +30,10 @@ def mae(prediction: str = "predicted_rating") -> Column:
     return F.avg(F.abs(error(prediction)))
 
 
-def pair_squared_error() -> Column:
+def pair_squared_error(prediction: str = "predicted_rating") -> Column:
     """The sum of a pair's squared errors: the scatter of its ratings plus, for each, the squared error of the mean."""
     n_ratings = F.col("n_ratings")
-    return F.col("scatter") + n_ratings * (F.col("rating_sum") / n_ratings - F.col("predicted_rating")) ** 2
+    return F.col("scatter") + n_ratings * (F.col("rating_sum") / n_ratings - F.col(prediction)) ** 2
 
 
 def coverage_and_rmse() -> list[Column]:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import on_scale
-from stardelta.jobs.stages import fingerprint
+from stardelta.jobs.stages import checksum
+from stardelta.operators.relational import lookup
 from stardelta.sources.scratch import store
 from stardelta.sources.tables import SCHEMAS
 from stardelta.sources.text import RATINGS, holds_no_record, parse_lines
@@ -15,6 +16,8 @@ from stardelta.sources.versioned import VersionedTable
 
 ACCEPTED, SKIPPED = "accepted", "skipped"
 QUARANTINE_SCHEMA = "file_format string, file_name string, line_text string, reason string"
+FILE = ["file_format", "file_name"]
+FILES_SCHEMA = "file_format string, file_name string, checksum decimal(38,0)"
 
 
 def classify_lines(lines: DataFrame, file_format: str) -> DataFrame:
@@ -32,24 +35,41 @@ def classify_lines(lines: DataFrame, file_format: str) -> DataFrame:
 
 
 class RatingIntake:
-    """A folder with the accepted ``ratings`` and the ``quarantine`` of the lines that were turned down."""
+    """A folder with the accepted ``ratings``, the ``quarantine`` of the other lines, and the ``files`` taken in."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.ratings = VersionedTable(spark, f"{path}/ratings", SCHEMAS["ratings"])
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+        self.files = VersionedTable(spark, f"{path}/files", FILES_SCHEMA)
 
     def ingest(self, lines_by_format: Mapping[str, DataFrame]) -> DataFrame:
         """Take in a delivery of ``file_name, line_text`` rows, and count its lines by file and outcome.
 
-        A delivery is known by its content, so offering the same one again changes neither table.
+        A file is known by its name and content, and is stored only by the first delivery that holds it.
+
+        Raises:
+            RuntimeError: if the delivery before was interrupted and this one lacks files to complete it.
         """
         classified = (classify_lines(lines, file_format) for file_format, lines in lines_by_format.items())
         lines = store(reduce(DataFrame.unionByName, classified))
-        self.add(lines.where(F.col("outcome") != SKIPPED), "delivery-{n_rows}-{checksum}".format(**fingerprint(lines)))
-        return lines.groupBy("file_format", "file_name", "outcome").agg(F.count("*").alias("n_lines"))
+        offered = store(lines.groupBy(*FILE).agg(checksum("line_text").alias("checksum")))
+        # Files are claimed before their lines are stored, so a restart knows what it has to complete.
+        if (claimed := self.files.last_batch()) and not self.quarantine.has(claimed):
+            if not self.files.read_batch(claimed).subtract(offered).isEmpty():
+                raise RuntimeError(f"{claimed!r} was interrupted; offer its files again")
+            self._add_claimed(lines, claimed)
+        new, batch = store(offered.subtract(self.files.read())), f"delivery-{self.files.next_version()}"
+        if not new.isEmpty():
+            self.files.append(new, batch)
+            self._add_claimed(lines, batch)
+        return lines.groupBy(*FILE, "outcome").agg(F.count("*").alias("n_lines"))
 
     def add(self, classified: DataFrame, batch: str) -> None:
         """Put each classified line into one of the two tables, once per batch name."""
         is_accepted = F.col("outcome") == ACCEPTED
         self.ratings.append(classified.where(is_accepted), batch)
         self.quarantine.append(classified.where(~is_accepted).withColumnRenamed("outcome", "reason"), batch)
+
+    def _add_claimed(self, lines: DataFrame, batch: str) -> None:
+        claimed = self.files.read_batch(batch).select(FILE)
+        self.add(lookup(lines.where(F.col("outcome") != SKIPPED), claimed, FILE, "left_semi", claimed.count()), batch)

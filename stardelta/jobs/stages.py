@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,12 +13,21 @@ from stardelta.sources import files
 from stardelta.sources.scratch import unique_name
 
 
-def fingerprint(rows: DataFrame) -> dict:
-    """The number of rows and a checksum of their content that ignores order and file layout."""
+def checksum(*columns: str) -> Column:
+    """An aggregate of the rows' content that ignores their order and file layout."""
     # Hashes skip nulls, so without the flags a value could move to a neighbouring column unnoticed.
-    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    n_rows, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
-    return {"n_rows": n_rows, "checksum": f"{int(checksum or 0) % 2**64:016x}"}
+    return F.sum(F.xxhash64(*columns, *(F.col(name).isNull() for name in columns)).cast("decimal(28,0)"))
+
+
+def fingerprint(rows: DataFrame) -> dict:
+    """The number of rows and their checksum."""
+    n_rows, total = rows.agg(F.count("*"), checksum(*rows.columns)).first()
+    return {"n_rows": n_rows, "checksum": f"{int(total or 0) % 2**64:016x}"}
+
+
+def content_name(purpose: str, rows: DataFrame) -> str:
+    """A name for a batch or a folder that is the same whenever the rows are."""
+    return "{}-{n_rows}-{checksum}".format(purpose, **fingerprint(rows))
 
 
 @dataclass(frozen=True)

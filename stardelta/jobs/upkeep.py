@@ -1,11 +1,14 @@
 """A stored deviation matrix that is kept equal to a full rebuild as ratings come and go.
 
-An update reads only the ratings of the users concerned and stores the difference it makes. That
+An update reads only the buckets of the users concerned and stores the difference it makes. That
 difference is committed before the ratings are, under the same batch name: a job that dies between
 the two and is run again finds the ratings unchanged, skips the matrix, and completes the batch.
 Until then no other batch is taken.
 """
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +27,23 @@ from stardelta.operators.deviation import (
 from stardelta.operators.profiles import Profiles, distinct_users, of_users
 from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
+from stardelta.sources import files
+from stardelta.sources.partitioning import BY_USER
 from stardelta.sources.scratch import short_lived_scratch, store
 from stardelta.sources.tables import SCHEMAS
 from stardelta.sources.versioned import VersionedTable
 
+LEFTOVERS_NAME = "still_to_erase.json"
+
+log = logging.getLogger(__name__)
+
+
+class Erasure(NamedTuple):
+    """The cells that an erasure changed, in scratch, and the folders from which it could still be undone."""
+
+    changed_cells: DataFrame
+    leftovers: list[str]
+
 
 class StoredMatrix(VersionedTable):
     """The half matrix of the ratings in ``source``, as a snapshot plus the differences that batches made to it."""
@@ -38,18 +54,26 @@ class StoredMatrix(VersionedTable):
 
     def start_from(self, ratings: DataFrame) -> None:
         """Fill a new table with the matrix of valid ratings."""
+        if self.has(INITIAL_BATCH):
+            return
         with short_lived_scratch(self.spark):
             self.replace(deviation_cells(Profiles.of(ratings)), INITIAL_BATCH)
 
     def update(self, before: DataFrame, after: DataFrame, batch: str) -> None:
         """Take some users' ratings ``before`` out of the matrix and put their ratings ``after`` in."""
-        if self.has(batch):
-            return
-        previous = self.last_appended()
-        if previous and not self._source.has(previous):
-            raise RuntimeError(f"Batch {previous!r} was interrupted; run it again before {batch!r}")
-        with short_lived_scratch(self.spark):
-            self.append(cell_changes(before, after), batch)
+        if self._is_due(batch):
+            with short_lived_scratch(self.spark):
+                self.append(cell_changes(before, after), batch)
+
+    def erase(self, ratings: DataFrame, batch: str) -> DataFrame:
+        """Take some users' ratings out, and return the ``report`` of that.
+
+        The difference tells what those users rated, so it is not kept as a batch; the matrix is rewritten.
+        """
+        is_due, changes = self._is_due(batch), store(cell_changes(ratings, ratings.limit(0)))
+        if is_due:
+            self.replace(add_cells(self.read_unmerged().unionByName(changes)), batch)
+        return self._beside_present(changes)
 
     def cells(self) -> Sized:
         """The present cells. Their number is at most that of the stored rows, which Parquet tells without reading."""
@@ -57,10 +81,23 @@ class StoredMatrix(VersionedTable):
 
     def report(self, batch: str) -> DataFrame:
         """The cells that the latest batch changed, with their cardinality before and their values now."""
-        changed = self.read_batch(batch).select(*CELL, F.col("cardinality").alias("gained"))
+        return self._beside_present(self.read_batch(batch))
+
+    def _is_due(self, batch: str) -> bool:
+        if self.has(batch):
+            return False
+        previous = self.last_batch()
+        if previous and not self._source.has(previous):
+            raise RuntimeError(f"Batch {previous!r} was interrupted; run it again before {batch!r}")
+        return True
+
+    def _beside_present(self, changes: DataFrame) -> DataFrame:
+        """A few changed cells are picked out of the matrix where it is read, so that only they are shuffled."""
+        present = add_cells(lookup(self.read_unmerged(), changes.select(*CELL), CELL, "left_semi", changes.count()))
+        changed = changes.select(*CELL, F.col("cardinality").alias("gained"))
         now = or_zero("cardinality")
         # Parquet shrinks cells so much that Spark could take millions of them for a table worth broadcasting.
-        return changed.join(self.read().hint("merge"), CELL, "left").select(
+        return changed.join(present.hint("merge"), CELL, "left").select(
             *CELL, (now - F.col("gained")).alias("old_cardinality"), now.alias("cardinality"), deviation()
         )
 
@@ -69,7 +106,9 @@ class HistoryModel:
     """A rating history, in which every rating counts, together with its matrix."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ratings = VersionedTable(spark, f"{path}/ratings", f"{SCHEMAS['ratings']}, event_id long")
+        self.path = path
+        schema = f"{SCHEMAS['ratings']}, event_id long"
+        self.ratings = VersionedTable(spark, f"{path}/ratings", schema, partitioning=BY_USER)
         self.matrix = StoredMatrix(self.ratings, f"{path}/matrix")
 
     def start_from(self, ratings: DataFrame) -> None:
@@ -82,30 +121,50 @@ class HistoryModel:
         """Add the ratings that feed events give. An event that is already in, from any batch, is passed over."""
         with short_lived_scratch(self.ratings.spark):
             given = Sized.store(events.where(gives_rating()).distinct())
-            before = store(of_users(self.ratings.read(), given))
+            before = store(self._ratings_of(given))
             new = given.rows.join(before.where(F.col("event_id").isNotNull()), "event_id", "left_anti")
             new = new.withColumn("rated_at", F.unix_seconds("event_time")).select(*before.columns)
             self.matrix.update(before, before.unionByName(new), batch)
             self.ratings.append(new, batch)
 
-    def forget(self, users: DataFrame, batch: str) -> list[str]:
-        """Rewrite the ratings without these users, and the matrix without their influence.
+    def move_ratings(self, redirects: Sized, batch: str) -> None:
+        """Give the ratings of each ``movie_id`` in the redirects to its ``kept_id``, and pool their cells."""
+
+        def moved(ratings: DataFrame) -> DataFrame:
+            redirected = lookup(ratings, redirects.rows, "movie_id", table_rows=redirects.n_rows)
+            return redirected.withColumn("movie_id", F.coalesce("kept_id", "movie_id"))
 
-        Returns the folders, written by earlier runs, that still hold outdated copies of the ratings.
-        The library does not remove what it did not write itself; erasure is complete once they are gone.
-        """
         with short_lived_scratch(self.ratings.spark):
-            history, leaving = self.ratings.read(), distinct_users(users)
-            self.matrix.update(of_users(history, leaving), history.limit(0), batch)
-            self.matrix.compact()
-            self.ratings.replace(lookup(history, leaving.rows, "user_id", "left_anti", leaving.n_rows), batch)
-        return self.ratings.remove_superseded()
+            history = self.ratings.read()
+            raters = distinct_users(lookup(history, redirects.rows, "movie_id", "left_semi", redirects.n_rows))
+            before = store(self._ratings_of(raters))
+            self.matrix.update(before, moved(before), batch)
+            self.ratings.replace(moved(history), batch)
+
+    def forget(self, users: DataFrame, batch: str) -> Erasure:
+        """Rewrite the ratings without these users and the matrix without their influence, and remove older versions.
+
+        The library removes only what the same run wrote. Older versions of either table that earlier
+        runs wrote are returned, logged as a warning and listed in ``still_to_erase.json``. No reader
+        needs them, and the erasure is complete only once they have been removed.
+        """
+        leaving = distinct_users(users)
+        changed_cells = self.matrix.erase(self._ratings_of(leaving), batch)
+        self.ratings.replace(lookup(self.ratings.read(), leaving.rows, "user_id", "left_anti", leaving.n_rows), batch)
+        leftovers = self.ratings.remove_superseded() + self.matrix.remove_superseded()
+        files.write_json(self.ratings.spark, f"{self.path}/{LEFTOVERS_NAME}", leftovers)
+        if leftovers:
+            log.warning("The erasure is NOT complete until these folders of earlier runs are removed: %s", leftovers)
+        return Erasure(changed_cells, leftovers)
 
     def model(self, users: Sized | None = None) -> DeviationModel:
         """The present model, with the profiles of all users or only of the given ones."""
-        ratings = self.ratings.read() if users is None else of_users(self.ratings.read(), users)
+        ratings = self.ratings.read() if users is None else self._ratings_of(users)
         return DeviationModel.from_cells(Profiles.of(ratings), self.matrix.cells())
 
+    def _ratings_of(self, users: Sized) -> DataFrame:
+        return of_users(self.ratings.read_near(users.rows), users)
+
 
 class CurrentModel:
     """Current ratings, of which only a pair's latest counts, together with their matrix."""
@@ -123,6 +182,7 @@ class CurrentModel:
         """Give, change and withdraw ratings, and correct the matrix accordingly."""
         versions, news = self.ratings.versions, event_versions(events)
         with short_lived_scratch(versions.spark):
-            known = store(of_users(versions.read_unmerged(), distinct_users(news)))
+            users = distinct_users(news)
+            known = store(of_users(versions.read_near(users.rows), users))
             self.matrix.update(standing_ratings(known), standing_ratings(known.unionByName(news)), batch)
         self.ratings.merge(events, batch)

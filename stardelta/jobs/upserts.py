@@ -12,6 +12,7 @@ from stardelta.operators.changes import (
     stored_versions,
     upsert_edition,
 )
+from stardelta.sources.partitioning import BY_USER
 from stardelta.sources.scratch import store
 from stardelta.sources.tables import SCHEMAS
 from stardelta.sources.versioned import VersionedTable
@@ -28,7 +29,7 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.versions = VersionedTable(spark, f"{path}/versions", VERSIONS_SCHEMA, newest_versions)
+        self.versions = VersionedTable(spark, f"{path}/versions", VERSIONS_SCHEMA, newest_versions, BY_USER)
         self.set_aside = VersionedTable(spark, f"{path}/set_aside", SET_ASIDE_SCHEMA, lambda events: events.distinct())
 
     def start_from(self, ratings: DataFrame) -> None:
@@ -67,9 +68,9 @@ class StoredLists:
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, self._SCHEMA, self._newest)
 
-    def replace_all(self, lists: DataFrame) -> None:
-        """Make these the only lists."""
-        self._table.replace(self._versioned(self._gather(lists)))
+    def replace_all(self, lists: DataFrame, batch: str | None = None) -> None:
+        """Make these the only lists, unless a batch of that name is already in."""
+        self._table.replace(self._versioned(self._gather(lists)), batch)
 
     def replace_for(self, users: DataFrame, lists: DataFrame, batch: str) -> None:
         """Replace the lists of the distinct ``users``. One who has no rows in ``lists`` loses theirs."""

@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import CELL, MAX_RATING, MIN_RATING, PAIR, is_valid_rating
-from stardelta.operators.profiles import Profiles
+from stardelta.operators.profiles import PROFILE_COLUMNS, PROFILE_SCHEMA, Profiles
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.co_rating import CellFormula, co_rating_matrix, co_rating_sums
 from stardelta.operators.tiles.half_matrix import HalfMatrix
 from stardelta.sources import files
+from stardelta.sources.partitioning import BY_TARGET, BY_USER, PART
+from stardelta.sources.scratch import unique_name
 
 CELLS_SCHEMA = "movie_i long, movie_j long, diff_sum double, cardinality long"
+MANIFEST_NAME = "model.json"
+# With more than this share of the movies, most cells would stay, and picking them out is not worth a pass.
+FEW_MOVIES_SHARE = 0.25
 
 # What one user adds to a cell, as (factor, value of their movie i, value of their movie j).
 DEVIATION_CELL = CellFormula(
@@ -58,21 +63,51 @@ class DeviationModel:
     def fit(cls, ratings: DataFrame, path: str | None = None) -> Self:
         """Train on the valid ones among the ratings.
 
-        With a ``path``, which must be new, the model is stored there for ``load``.
+        With a ``path``, which must not hold a model yet, the model is stored there for ``load``.
         """
-        profiles = Profiles.of(ratings.where(is_valid_rating()), path=path and f"{path}/profiles")
-        cells = Sized.store(deviation_cells(profiles), path=path and f"{path}/cells")
+        if path and cls.is_stored(ratings.sparkSession, path):
+            raise FileExistsError(f"A model exists already in {path}")
+        attempt = unique_name("attempt")
+        profiles = Profiles.of(ratings.where(is_valid_rating()), path=path and f"{path}/{attempt}/profiles")
+        cells = Sized.store(deviation_cells(profiles), path=path and f"{path}/{attempt}/cells")
+        model = cls.from_cells(profiles, cells)
         if path:
-            files.write_json(profiles.spark, f"{path}/model.json", {"profiles": profiles.sizes, "cells": cells.sizes})
-        return cls.from_cells(profiles, cells)
+            model._write_manifest(path, attempt, for_serving=False)
+        return model
+
+    @classmethod
+    def deploy(cls, ratings: DataFrame, path: str) -> Self:
+        """Open the model in a folder, or train it and store it there first, laid out for many small batches.
+
+        Profiles are partitioned by user, and both halves of the matrix by the movie to predict.
+        """
+        spark = ratings.sparkSession
+        if not cls.is_stored(spark, path):
+            model, attempt = cls.from_profiles(Profiles.of(ratings.where(is_valid_rating()))), unique_name("attempt")
+            BY_USER.write(model.profiles.rows.select(PROFILE_COLUMNS), f"{path}/{attempt}/profiles")
+            BY_TARGET.write(model.matrix.whole(), f"{path}/{attempt}/cells")
+            model._write_manifest(path, attempt, for_serving=True)
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Open a model that ``fit`` stored. One that was not written to the end is not found."""
-        sizes = files.read_json(spark, f"{path}/model.json")
-        profiles = Profiles(rows=spark.read.parquet(f"{path}/profiles"), **sizes["profiles"])
-        cells = Sized(rows=spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells"), **sizes["cells"])
-        return cls.from_cells(profiles, cells)
+        """Open a stored model. One that was not written to the end is not found."""
+        manifest = files.read_json(spark, f"{path}/{MANIFEST_NAME}")
+        folder, part = f"{path}/{manifest['attempt']}", f", {PART} int" if manifest["for_serving"] else ""
+        rated = spark.read.schema(PROFILE_SCHEMA + part).parquet(f"{folder}/profiles")
+        cells = spark.read.schema(CELLS_SCHEMA + part).parquet(f"{folder}/cells")
+        half = cells.where(F.col("movie_i") < F.col("movie_j")).drop(PART) if part else cells
+        matrix = HalfMatrix(Sized(rows=half, **manifest["cells"]), DEVIATION_CELL.signed, cells if part else None)
+        return cls(Profiles(rows=rated, **manifest["profiles"]), matrix)
+
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        """Whether a folder holds a model that was written to the end."""
+        try:
+            files.read_json(spark, f"{path}/{MANIFEST_NAME}")
+        except (FileNotFoundError, ValueError):
+            return False
+        return True
 
     @classmethod
     def from_profiles(cls, profiles: Profiles, reused: bool = False) -> Self:
@@ -91,6 +126,13 @@ class DeviationModel:
         """The same matrix applied to other profiles, such as those of a few or of new users."""
         return replace(self, profiles=profiles)
 
+    def around(self, rows: DataFrame) -> Self:
+        """A model with at least the cells that predict, or predict from, any ``movie_id`` in the rows."""
+        movies = Sized.store(rows.select("movie_id").distinct())
+        if movies.n_rows > FEW_MOVIES_SHARE * self.profiles.n_movies:
+            return self
+        return replace(self, matrix=self.matrix.around(movies))
+
     def pruned(self, min_cardinality: int) -> Self:
         """The model without the cells that fewer pairs of ratings support."""
         kept = self.matrix.half().where(F.col("cardinality") >= min_cardinality)
@@ -100,6 +142,11 @@ class DeviationModel:
         """``movie_i, movie_j, deviation, cardinality`` in both directions."""
         return self.matrix.whole().select(*CELL, deviation(), "cardinality")
 
+    def _write_manifest(self, path: str, attempt: str, for_serving: bool) -> None:
+        sizes = {"profiles": self.profiles.sizes, "cells": self.matrix.cells.sizes}
+        manifest = {"attempt": attempt, "for_serving": for_serving} | sizes
+        files.write_json(self.profiles.spark, f"{path}/{MANIFEST_NAME}", manifest)
+
 
 def deviation() -> Column:
     """A cell's mean rating difference; null for a cell without support."""

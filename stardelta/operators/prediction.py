@@ -17,11 +17,11 @@ from stardelta.operators.tiles.pair_scoring import Sources, strongest_sources, s
 def predict(model: DeviationModel, rows: DataFrame) -> DataFrame:
     """Every row with ``predicted_rating`` and ``support`` added: null and 0 where the model has no answer.
 
-    Ids may be null and pairs may repeat; each pair is scored once. Only the profiles of the users who
-    occur are sent to tiles, so a small batch stays cheap on a large model.
+    Ids may be null and pairs may repeat; each pair is scored once. For a small batch, only the profiles of
+    its users and the cells of its movies are sent to tiles; of a deployed model, little else is even read.
     """
     pairs = distinct_pairs(rows)
-    answers = predict_pairs(model.with_profiles(model.profiles.for_users(pairs)), pairs)
+    answers = predict_pairs(model.around(pairs.rows).with_profiles(model.profiles.for_users(pairs)), pairs)
     scored = lookup(rows, answers, PAIR, table_rows=pairs.n_rows)
     return scored.select(*rows.columns, "predicted_rating", or_zero("support").alias("support"))
 

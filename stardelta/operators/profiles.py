@@ -15,7 +15,9 @@ from stardelta.functions.ratings import PAIR, has_ids
 from stardelta.limits import Limits
 from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized, scenario_columns
+from stardelta.sources.partitioning import BY_USER
 
+PROFILE_SCHEMA = "user_id long, movie_id long, n_ratings long, rating_sum double"
 PROFILE_COLUMNS = [*PAIR, "n_ratings", "rating_sum"]
 
 
@@ -45,7 +47,11 @@ class Profiles(Sized):
         """The profiles of at least the users who occur in another table. Small profiles are not worth narrowing."""
         if self.n_rows <= Limits.of(self.spark).tile_rows:
             return self
-        return self.store(of_users(self.rows.select(*PROFILE_COLUMNS), users))
+        return self.store(self.rows_of(users))
+
+    def rows_of(self, users: Sized) -> DataFrame:
+        """The rows of just those users. Of profiles that are stored for serving, only their buckets are read."""
+        return of_users(BY_USER.narrow(self.rows, users.rows).select(*PROFILE_COLUMNS), users)
 
     def totals(self, *keys: str) -> DataFrame:
         """``n_ratings`` and ``rating_sum`` per user, per movie or, without keys, overall."""
@@ -67,13 +73,13 @@ def tally(ratings: DataFrame, *more: Column) -> DataFrame:
     return pairs.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"), *more)
 
 
-def tally_for_testing(ratings: DataFrame) -> DataFrame:
+def tally_for_testing(ratings: DataFrame, *more: Column) -> DataFrame:
     """Profile rows from which errors and relevance can be measured without going back to the single ratings.
 
     ``scatter`` sums the squared distances of a pair's ratings from their mean; ``top_rating`` is their highest.
     """
     scatter = F.greatest(F.sum(F.col("rating") ** 2) - F.sum("rating") ** 2 / F.count("*"), F.lit(0.0))
-    return tally(ratings, scatter.alias("scatter"), F.max("rating").alias("top_rating"))
+    return tally(ratings, scatter.alias("scatter"), F.max("rating").alias("top_rating"), *more)
 
 
 def add_tallies(rows: DataFrame, *keys: str) -> DataFrame:

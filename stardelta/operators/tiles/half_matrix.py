@@ -1,17 +1,20 @@
 """Movie-by-movie matrices of which only one half is kept, because the other is its mirror image."""
 
 from collections.abc import Collection, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stardelta.functions.ratings import CELL
+from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.grid import stripe_of
 from stardelta.operators.tiles.kernels import to_arrays
 from stardelta.operators.tiles.packing import fold, packed_schema, single_rows
+from stardelta.sources.partitioning import BY_TARGET
 
 
 def mirror(cells: DataFrame, signed: Collection[str] = ()) -> DataFrame:
@@ -23,10 +26,14 @@ def mirror(cells: DataFrame, signed: Collection[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class HalfMatrix:
-    """The ``cells`` with ``movie_i < movie_j``, packed or not, and the columns that change sign in the other half."""
+    """The ``cells`` with ``movie_i < movie_j``, packed or not, and the columns that change sign in the other half.
+
+    A matrix that is stored for serving also has ``by_target``: both halves, partitioned and sorted by ``movie_i``.
+    """
 
     cells: Sized
     signed: Collection[str] = ()
+    by_target: DataFrame | None = None
 
     @property
     def n_cells(self) -> int:
@@ -46,6 +53,14 @@ class HalfMatrix:
         """One row per cell of either half."""
         return mirror(self.half(), self.signed)
 
+    def around(self, movies: Sized) -> Self:
+        """Only the cells that have one of some distinct movies, found in the JVM and measured anew."""
+        targets = movies.rows.toDF("movie_i")
+        near = BY_TARGET.narrow(self.whole() if self.by_target is None else self.by_target, targets)
+        found = mirror(lookup(near, targets, "movie_i", "left_semi", movies.n_rows), self.signed)
+        half = found.where(F.col("movie_i") < F.col("movie_j")).distinct()
+        return replace(self, cells=Sized.store(half, self.cells.n_scenarios), by_target=None)
+
     def in_stripes(self, n_stripes: int) -> DataFrame:
         """The cells of both halves, packed by the ``stripe`` of their ``movie_i``.
 

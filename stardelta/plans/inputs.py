@@ -12,11 +12,16 @@ from stardelta.sources.scratch import scratch_path
 from stardelta.sources.tables import read_valid_ratings
 
 
+def job_folder(spark: SparkSession, keep_dir: str | None) -> str:
+    """Where a query keeps its tables: in scratch, or in the given folder, where it carries on after an earlier run."""
+    return keep_dir or scratch_path(spark, "query")
+
+
 def new_folder(spark: SparkSession, keep_dir: str | None) -> str:
-    """Where a query that starts from nothing stores its tables: the given folder, which must be new, or scratch."""
+    """Like ``job_folder``, for a query that starts from nothing: the given folder must be new."""
     if keep_dir and files.exists(spark, keep_dir):
         raise FileExistsError(f"{keep_dir} exists already")
-    return keep_dir or scratch_path(spark, "query")
+    return job_folder(spark, keep_dir)
 
 
 def all_profiles(spark: SparkSession, tables_dir: str) -> Profiles:
@@ -53,7 +58,5 @@ def full_model(spark: SparkSession, tables_dir: str) -> DeviationModel:
 
 
 def deployed_model(spark: SparkSession, tables_dir: str, folder: str) -> DeviationModel:
-    """A model of all valid ratings, stored below a folder and opened again as a serving job would open it."""
-    path = f"{folder}/model"
-    DeviationModel.fit(read_valid_ratings(spark, tables_dir), path)
-    return DeviationModel.load(spark, path)
+    """The serving model below a folder, trained on all valid ratings if there is none yet."""
+    return DeviationModel.deploy(read_valid_ratings(spark, tables_dir), f"{folder}/model")

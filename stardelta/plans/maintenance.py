@@ -1,11 +1,22 @@
-"""Keeping stored ratings, catalogue, matrix and lists up to date without starting over."""
+"""Keeping stored ratings, catalogue, matrix and lists up to date without starting over.
+
+With the ``keep_dir`` of an earlier run, finished or not, a query carries on from what that left.
+Batches are named after their content, so the same input counts once and new input is added.
+"""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardelta.functions.ratings import PAIR
+from stardelta.jobs.duplicates import MovieMerger
+from stardelta.jobs.releases import Releases
+from stardelta.jobs.stages import content_name
 from stardelta.jobs.upkeep import CurrentModel, HistoryModel
-from stardelta.jobs.upserts import Catalogue, CurrentRatings, StoredLists
+from stardelta.jobs.upserts import INITIAL_BATCH, Catalogue, CurrentRatings, StoredLists
 from stardelta.operators.catalogue import recommend
+from stardelta.operators.changes import gives_rating
 from stardelta.operators.profiles import distinct_users, of_users
 from stardelta.operators.recommendation import rank_changes
 from stardelta.plans.definitions import (
@@ -16,13 +27,15 @@ from stardelta.plans.definitions import (
     WITH_ALL_RATINGS,
     lists_of,
     matrix_of,
+    scored_of,
 )
-from stardelta.plans.inputs import new_folder
-from stardelta.sources.tables import read_table
+from stardelta.plans.inputs import job_folder
+from stardelta.sources.tables import read_table, read_valid_ratings
 from stardelta.sources.text import MOVIES, parse_lines
 from stardelta.streaming.replay import cut_in_order
 
-FEED_BATCH = "feed"
+# Events that were logged from then on test a retrained model instead of training it.
+TESTED_FROM = datetime(2024, 1, 22, tzinfo=UTC)
 
 _WITH_FEED_ADDED = f"""{WITH_ALL_RATINGS},
 grown AS (
@@ -37,6 +50,11 @@ FROM {matrix_of(before)} was FULL JOIN {matrix_of(after)} now USING (movie_i, mo
 WHERE movie_i < movie_j AND (was.cardinality IS DISTINCT FROM now.cardinality OR was.diff_sum <> now.diff_sum)"""
 
 
+def _feed_batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    feed = read_table(spark, tables_dir, "rating_feed")
+    return feed, content_name("feed", feed)
+
+
 def _stored_history(spark: SparkSession, tables_dir: str, path: str) -> HistoryModel:
     history = HistoryModel(spark, path)
     history.start_from(read_table(spark, tables_dir, "ratings"))
@@ -45,13 +63,13 @@ def _stored_history(spark: SparkSession, tables_dir: str, path: str) -> HistoryM
 
 def merge_rating_feed(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The table of current ratings after the feed has been merged into it, batch by batch in order of arrival."""
-    current = CurrentRatings(spark, new_folder(spark, keep_dir))
+    current = CurrentRatings(spark, job_folder(spark, keep_dir))
     current.start_from(read_table(spark, tables_dir, "ratings"))
     # The stored table knows whole seconds only, so within one second the later-logged event wins.
     whole_seconds = F.timestamp_seconds(F.unix_seconds("event_time"))
     feed = read_table(spark, tables_dir, "rating_feed").withColumn("event_time", whole_seconds)
-    for number, events in enumerate(cut_in_order(feed, "arrived_at")):
-        current.merge(events, f"{FEED_BATCH}-{number}")
+    for events in cut_in_order(feed, "arrived_at"):
+        current.merge(events, content_name("feed", events))
     return current.read()
 
 
@@ -64,8 +82,8 @@ QUALIFY rating IS NOT NULL AND row_number() OVER (
 
 def merge_movie_catalogue(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The stored catalogue after a newer CSV edition has been merged into it, with what happened to each movie."""
-    catalogue = Catalogue(spark, new_folder(spark, keep_dir))
-    catalogue.movies.replace(read_table(spark, tables_dir, "movies"))
+    catalogue = Catalogue(spark, job_folder(spark, keep_dir))
+    catalogue.movies.replace(read_table(spark, tables_dir, "movies"), INITIAL_BATCH)
     return catalogue.merge(parse_lines(read_table(spark, tables_dir, "movie_csv_lines"), MOVIES, "csv"))
 
 
@@ -84,9 +102,10 @@ FROM edition e LEFT JOIN stored s ON s.movie_id = e.movie_id"""
 
 def deviation_matrix_append(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The cells of a stored matrix that grow when the feed's new ratings are added to it."""
-    history = _stored_history(spark, tables_dir, new_folder(spark, keep_dir))
-    history.add_events(read_table(spark, tables_dir, "rating_feed"), FEED_BATCH)
-    return history.matrix.report(FEED_BATCH)
+    history = _stored_history(spark, tables_dir, job_folder(spark, keep_dir))
+    feed, batch = _feed_batch(spark, tables_dir)
+    history.add_events(feed, batch)
+    return history.matrix.report(batch)
 
 
 DEVIATION_MATRIX_APPEND_SQL = _WITH_FEED_ADDED + _changed_cells_sql("valid", "grown")
@@ -94,11 +113,12 @@ DEVIATION_MATRIX_APPEND_SQL = _WITH_FEED_ADDED + _changed_cells_sql("valid", "gr
 
 def deviation_matrix_corrections(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The cells of a stored matrix of current ratings that change when users change or withdraw ratings."""
-    model = CurrentModel(spark, new_folder(spark, keep_dir))
+    model = CurrentModel(spark, job_folder(spark, keep_dir))
     model.start_from(read_table(spark, tables_dir, "ratings"))
-    model.apply_events(read_table(spark, tables_dir, "rating_feed"), FEED_BATCH)
+    feed, batch = _feed_batch(spark, tables_dir)
+    model.apply_events(feed, batch)
     model.matrix.compact()
-    return model.matrix.report(FEED_BATCH)
+    return model.matrix.report(batch)
 
 
 DEVIATION_MATRIX_CORRECTIONS_SQL = f"""{WITH_ALL_RATINGS},
@@ -114,9 +134,9 @@ later AS (SELECT * FROM decided WHERE rating IS NOT NULL) {_changed_cells_sql("e
 
 def forget_closed_accounts(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Erase closed accounts from stored ratings and matrix, and return the cells that they had a part in."""
-    history, batch = _stored_history(spark, tables_dir, new_folder(spark, keep_dir)), "closed-accounts"
-    history.forget(read_table(spark, tables_dir, "viewers").where(F.col("closed_at").isNotNull()), batch)
-    return history.matrix.report(batch)
+    history = _stored_history(spark, tables_dir, job_folder(spark, keep_dir))
+    closed = read_table(spark, tables_dir, "viewers").where(F.col("closed_at").isNotNull()).select("user_id")
+    return history.forget(closed, content_name(f"closed-{history.ratings.next_version()}", closed)).changed_cells
 
 
 FORGET_CLOSED_ACCOUNTS_SQL = f"""{WITH_ALL_RATINGS},
@@ -126,13 +146,14 @@ remaining AS (SELECT * FROM valid WHERE user_id NOT IN (SELECT user_id FROM view
 
 def top_n_refresh(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Renew the stored lists of the users who rated in the feed, and return the ranks that changed for them."""
-    path = new_folder(spark, keep_dir)
+    path = job_folder(spark, keep_dir)
     history, lists = _stored_history(spark, tables_dir, path), StoredLists(spark, f"{path}/lists")
-    lists.replace_all(recommend(history.model()))
+    lists.replace_all(recommend(history.model()), INITIAL_BATCH)
     old_lists = lists.read()
-    history.add_events(read_table(spark, tables_dir, "rating_feed"), FEED_BATCH)
-    raters = distinct_users(history.ratings.read_batch(FEED_BATCH))
-    lists.replace_for(raters.rows, recommend(history.model(raters)), FEED_BATCH)
+    feed, batch = _feed_batch(spark, tables_dir)
+    history.add_events(feed, batch)
+    raters = distinct_users(history.ratings.read_batch(batch))
+    lists.replace_for(raters.rows, recommend(history.model(raters)), batch)
     return rank_changes(of_users(old_lists, raters), of_users(lists.read(), raters))
 
 
@@ -142,3 +163,55 @@ now AS {lists_of("grown", matrix_of("grown"))}
 SELECT user_id, movie_id, was.rank AS old_rank, now.rank AS new_rank
 FROM was FULL JOIN now USING (user_id, movie_id)
 WHERE was.rank IS DISTINCT FROM now.rank AND user_id IN (SELECT user_id FROM {GIVEN_RATINGS})"""
+
+
+def merge_duplicate_movies(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
+    """Merge movies of the same title in stored catalogue, ratings and matrix, and return the cells that change."""
+    merger, batch = MovieMerger(spark, job_folder(spark, keep_dir)), "same-titles"
+    merger.catalogue.movies.replace(read_table(spark, tables_dir, "movies"), INITIAL_BATCH)
+    merger.history.start_from(read_table(spark, tables_dir, "ratings"))
+    merger.merge(batch)
+    return merger.history.matrix.report(batch)
+
+
+MERGE_DUPLICATE_MOVIES_SQL = f"""{WITH_ALL_RATINGS},
+redirects AS (
+    SELECT movie_id, min(movie_id) OVER (PARTITION BY lower(trim(title, ' '))) AS kept_id
+    FROM movies WHERE trim(title, ' ') <> ''),
+merged AS (
+    SELECT user_id, coalesce(kept_id, movie_id) AS movie_id, rating FROM valid LEFT JOIN redirects USING (movie_id))
+{_changed_cells_sql("valid", "merged")}"""
+
+
+def retrain_and_promote(
+    spark: SparkSession, tables_dir: str, keep_dir: str | None = None, tested_from: datetime = TESTED_FROM
+) -> DataFrame:
+    """Retrain with the feed's earlier ratings, and serve that model if it beats the deployed one on the later ones."""
+    releases, rating = Releases(spark, job_folder(spark, keep_dir)), [*PAIR, "rating"]
+    history = read_valid_ratings(spark, tables_dir).select(rating)
+    deployed = releases.train(history)
+    releases.serve(releases.in_service() or deployed)
+    events = read_table(spark, tables_dir, "rating_feed").where(gives_rating()).distinct()
+    tests = F.col("arrived_at") >= tested_from
+    candidate = releases.train(history.unionByName(events.where(~tests).select(rating)))
+    return releases.promote_if_better(deployed, candidate, events.where(tests))
+
+
+RETRAIN_AND_PROMOTE_SQL = f"""{WITH_ALL_RATINGS},
+given AS (SELECT *, epoch_us(arrived_at) >= epoch_us(TIMESTAMP '2024-01-22') AS tests FROM {GIVEN_RATINGS}),
+test AS (SELECT * FROM given WHERE tests),
+grown AS (
+    SELECT user_id, movie_id, rating FROM valid UNION ALL SELECT user_id, movie_id, rating FROM given WHERE NOT tests),
+errors AS (
+    SELECT a.rating - a.predicted_rating AS was, b.rating - b.predicted_rating AS now
+    FROM {scored_of("test", "valid", "matrix")} a
+    JOIN {scored_of("test", "grown", matrix_of("grown"))} b USING (event_id)),
+totals AS (
+    SELECT count(*) AS n_test, count(was) AS n_was, count(now) AS n_now, count(was + now) AS n_common,
+        round(sqrt(avg(was * was) FILTER (now IS NOT NULL)), 4) AS rmse_was,
+        round(sqrt(avg(now * now) FILTER (was IS NOT NULL)), 4) AS rmse_now,
+        coalesce(rmse_now < rmse_was, false) AS is_better
+    FROM errors)
+SELECT 'deployed' AS model, (SELECT count(*) FROM valid) AS n_train, n_test, n_was AS n_covered, n_common,
+    rmse_was AS rmse, NOT is_better AS serving FROM totals
+UNION ALL SELECT 'candidate', (SELECT count(*) FROM grown), n_test, n_now, n_common, rmse_now, is_better FROM totals"""

@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stardelta.sources import files
+from stardelta.sources.partitioning import PART, Partitioning
 from stardelta.sources.scratch import unique_name
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 # After every so many batches the table is compacted, if they have grown to this share of the snapshot's bytes.
 COMPACT_EVERY = 16
 COMPACT_FROM_SHARE = 0.25
+# Folders are named like partitions, so that Spark reads several of them as one partitioned table.
+FOLDER_PREFIX = "commit="
+
+# The folders that this run wrote, by path.
+_written: dict[str, files.OwnFolder] = {}
 
 
 class _Commit(NamedTuple):
@@ -33,17 +39,24 @@ class VersionedTable:
     A folder counts only once a marker in ``_commits`` names it, so readers never see half a batch
     and a batch that is offered again is recognised by its name. Adding a batch writes that batch
     only. ``merge`` says how rows of different batches combine; it is applied on reading, and its
-    result becomes the new snapshot once the batches are large enough to be worth a rewrite.
+    result becomes the new snapshot once the batches are large enough to be worth a rewrite. With a
+    ``partitioning``, which must stay the same for good, a few rows can be found without reading all.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        partitioning: Partitioning | None = None,
     ):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType.fromDDL(f"{schema}, {PART} int" if partitioning else schema)
         self._merge = merge
-        self._written: dict[str, files.OwnFolder] = {}
+        self._partitioning = partitioning
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name was ever committed."""
@@ -53,28 +66,32 @@ class VersionedTable:
         """The number that the next commit will get; it rises with every commit."""
         return next((int(commit.number) + 1 for commit in self._commits()), 0)
 
-    def last_appended(self) -> str | None:
-        """The name of the latest batch of changes, if there is one."""
-        return next((commit.batch for commit in self._commits() if commit.kind == CHANGES), None)
+    def last_batch(self) -> str | None:
+        """The latest batch that was given a name, if there is one."""
+        return next((commit.batch for commit in self._commits() if not commit.batch.startswith(f"{SNAPSHOT}-")), None)
 
     def read(self) -> DataFrame:
         """The table's present rows."""
         live = self._live()
-        needs_merge = self._merge and any(commit.kind == CHANGES for commit in live)
-        return self._merge(self._scan(live)) if needs_merge else self._scan(live)
+        rows = self._scan(live).drop(PART)
+        return self._merge(rows) if self._merge and any(commit.kind == CHANGES for commit in live) else rows
 
     def read_unmerged(self) -> DataFrame:
-        """The snapshot and the later batches as written, for callers that narrow them before merging."""
-        return self._scan(self._live())
+        """The snapshot and the later batches as written."""
+        return self._scan(self._live()).drop(PART)
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """Like ``read_unmerged``, but only from where the partitioning puts rows like the wanted ones."""
+        return self._partitioning.narrow(self._scan(self._live()), wanted)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan(list(self._commits(batch)))
+        return self._scan(list(self._commits(batch))).drop(PART)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch of changes, unless a batch of that name is already in."""
         self._commit(rows, CHANGES, batch)
-        if self._merge and self._is_worth_compacting():
+        if (self._merge or self._partitioning) and self._is_worth_compacting():
             self.compact()
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -86,12 +103,16 @@ class VersionedTable:
         self.replace(self.read())
 
     def remove_superseded(self) -> list[str]:
-        """Remove the outdated folders that this object wrote; return those that earlier runs left."""
-        live = {commit.name for commit in self._live()}
-        for name in self._written.keys() - live:
-            self._written.pop(name).remove()
-        present = files.names_descending(self.spark, self.path, "[0-9]*")
-        return [f"{self.path}/{name}" for name in present if name not in live]
+        """Remove the outdated folders that this run wrote; return those that earlier runs left."""
+        present = {f"{self.path}/{name}" for name in files.names_descending(self.spark, self.path, f"{FOLDER_PREFIX}*")}
+        outdated = present - set(map(self._folder, self._live()))
+        left = sorted(outdated - _written.keys())
+        for path in outdated & _written.keys():
+            _written.pop(path).remove()
+        return left
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/{FOLDER_PREFIX}{commit.name}"
 
     def _is_worth_compacting(self) -> bool:
         live = self._live()
@@ -99,15 +120,19 @@ class VersionedTable:
             return False
         sizes = {SNAPSHOT: 0, CHANGES: 0}
         for commit in live:
-            sizes[commit.kind] += files.footprint(self.spark, f"{self.path}/{commit.name}")["bytes"]
+            sizes[commit.kind] += files.footprint(self.spark, self._folder(commit))["bytes"]
         return sizes[CHANGES] >= COMPACT_FROM_SHARE * sizes[SNAPSHOT]
 
     def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
         if self.has(batch):
             return
         commit = _Commit(f"{self.next_version():010d}", kind, batch, unique_name("attempt"))
-        folder = self._written[commit.name] = files.OwnFolder(self.spark, f"{self.path}/{commit.name}")
-        rows.to(self._schema).write.mode("append").parquet(folder.path)
+        folder = self._folder(commit)
+        _written[folder] = files.OwnFolder(self.spark, folder)
+        if self._partitioning:
+            self._partitioning.write(rows.to(self._schema), folder)
+        else:
+            rows.to(self._schema).write.mode("append").parquet(folder)
         files.write_json(self.spark, f"{self.path}/_commits/{commit.name}", commit._asdict())
 
     def _commits(self, batch: str | None = None) -> Iterator[_Commit]:
@@ -127,5 +152,6 @@ class VersionedTable:
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+            return self.spark.createDataFrame([], self._stored_schema).limit(0)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, commits)).select(self._stored_schema.names)

@@ -1,13 +1,18 @@
 """Stored ratings, catalogue, lists and matrix under repeated, late and interrupted updates."""
 
+import json
+
+import pandas as pd
 import pytest
 
+from stardelta.jobs.duplicates import MovieMerger
 from stardelta.jobs.ingest import RatingIntake
+from stardelta.jobs.releases import Releases
 from stardelta.jobs.upkeep import CurrentModel, HistoryModel
 from stardelta.jobs.upserts import Catalogue, CurrentRatings, StoredLists
 from stardelta.operators.deviation import DeviationModel
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.failures import Crash, crash_in
+from tests.support.failures import Crash, another_run, crash_in
 from tests.support.tables import HAND_RATINGS, at, table
 
 NEW_RATINGS = [
@@ -40,6 +45,20 @@ def test_intake_accounts_for_every_line_and_ignores_a_second_delivery(spark, tmp
         assert_same_rows(intake.quarantine.read(), [("dat", "a.dat", *each) for each in zip(texts[3:], reasons)])
 
 
+def test_intake_adds_only_new_files_even_after_a_crash(spark, tmp_path):
+    def delivery(*users: int) -> dict:
+        return {"dat": table(spark, "rating_dat_lines", [(user, f"{user}.dat", f"{user}::10::4") for user in users])}
+
+    intake = RatingIntake(spark, str(tmp_path))
+    intake.ingest(delivery(1))
+    with crash_in(intake.quarantine, "append"), pytest.raises(Crash):
+        intake.ingest(delivery(1, 2))
+    with pytest.raises(RuntimeError, match="interrupted"):
+        intake.ingest(delivery(3))
+    intake.ingest(delivery(1, 2, 3))
+    assert rows_of(intake.ratings.read().select("user_id")) == [(1,), (2,), (3,)]
+
+
 def test_a_late_event_does_not_revive_a_withdrawn_rating(spark, tmp_path):
     current = CurrentRatings(spark, str(tmp_path))
     current.start_from(table(spark, "ratings", [(1, 10, 5.0, 100), (1, 20, 3.0, 100)]))
@@ -98,8 +117,58 @@ def test_corrections_equal_a_rebuild_and_remove_unsupported_cells(spark, tmp_pat
     assert rows_of(model.matrix.read_unmerged()) == rebuilt_cells(spark, corrected)
 
 
-def test_a_forgotten_user_is_in_no_ratings_file_and_has_no_influence(spark, history, tmp_path):
-    assert history.forget(spark.range(1, 2).toDF("user_id"), "erasure") == []
-    on_disk = spark.read.parquet(*map(str, (tmp_path / "ratings").glob("*/*.parquet")))
-    assert rows_of(on_disk.select("user_id", "movie_id", "rating")) == HAND_RATINGS[3:]
-    assert rows_of(history.matrix.read_unmerged()) == rebuilt_cells(spark, HAND_RATINGS[3:])
+def on_disk(folder, columns: list[str]) -> list[tuple]:
+    parts = (pd.read_parquet(part)[columns] for part in folder.rglob("*.parquet"))
+    return rows_of(pd.concat(parts).itertuples(index=False))
+
+
+def test_a_forgotten_user_leaves_no_trace_in_any_file_of_either_table(spark, history, tmp_path):
+    history.add_events(table(spark, "rating_feed", [(9, 1, 40, "rate", 1.5, at(), at())]), "monday")
+    assert HistoryModel(spark, str(tmp_path)).forget(spark.range(1, 2).toDF("user_id"), "erasure").leftovers == []
+    assert on_disk(tmp_path / "ratings", ["user_id", "movie_id", "rating"]) == HAND_RATINGS[3:]
+    assert on_disk(tmp_path / "matrix", history.matrix.read().columns) == rebuilt_cells(spark, HAND_RATINGS[3:])
+
+
+def test_an_erasure_survives_a_crash_and_names_all_that_earlier_runs_left(spark, tmp_path, caplog):
+    history, leaving = HistoryModel(spark, str(tmp_path)), spark.range(1, 2).toDF("user_id")
+    with another_run():
+        history.start_from(table(spark, "ratings", HAND_RATINGS))
+    with crash_in(history.ratings, "replace"), pytest.raises(Crash):
+        history.forget(leaving, "erasure")
+    leftovers = history.forget(leaving, "erasure").leftovers
+    assert sorted(leftovers) == sorted(map(str, tmp_path.glob("*/*initial*"))) and len(leftovers) == 2
+    assert json.loads((tmp_path / "still_to_erase.json").read_text()) == leftovers and "NOT complete" in caplog.text
+    assert rows_of(history.matrix.read()) == rebuilt_cells(spark, HAND_RATINGS[3:])
+
+
+def test_merged_movies_pool_their_ratings_in_spite_of_a_crash_and_a_second_merge(spark, tmp_path):
+    merger, movies = MovieMerger(spark, str(tmp_path)), [(10, "Twin"), (20, " "), (30, " TWIN "), (40, " ")]
+    merger.catalogue.movies.replace(table(spark, "movies", movies))
+    merger.history.start_from(table(spark, "ratings", HAND_RATINGS))
+    with crash_in(merger.history.ratings, "replace"), pytest.raises(Crash):
+        merger.merge("first")
+    merger.merge("first")
+    merger.merge("second")
+    merged = sorted((user, 10 if movie == 30 else movie, stars) for user, movie, stars in HAND_RATINGS)
+    assert rows_of(merger.redirects.read()) == [(30, 10)]
+    assert rows_of(merger.catalogue.movies.read().select("movie_id")) == [(10,), (20,), (40,)]
+    assert rows_of(merger.history.ratings.read().select("user_id", "movie_id", "rating")) == merged
+    assert rows_of(merger.history.matrix.read()) == [(10, 20, 3.0, 4)]
+
+
+def test_only_a_better_and_whole_model_serves_and_the_old_one_can_return(spark, tmp_path):
+    releases, test = Releases(spark, str(tmp_path)), table(spark, "ratings", [(3, 10, 2.0)])
+    deployed = releases.train(table(spark, "ratings", HAND_RATINGS))
+    candidate = releases.train(table(spark, "ratings", [*HAND_RATINGS, (4, 10, 1.0), (4, 30, 5.0)]))
+    releases.serve(deployed)
+    first_lists = rows_of(releases.published_lists())
+    with crash_in(StoredLists, "replace_all"), pytest.raises(Crash):
+        releases.promote_if_better(deployed, candidate, test)
+    assert releases.in_service() == deployed
+
+    with crash_in(DeviationModel, "fit"):
+        report = releases.promote_if_better(deployed, candidate, test)
+        assert rows_of(report) == [("candidate", 9, 1, 1, 1, 1.5, True), ("deployed", 7, 1, 1, 1, 2.3333, False)]
+        assert releases.in_service() == candidate and rows_of(releases.published_lists()) != first_lists
+        releases.serve(releases.train(table(spark, "ratings", HAND_RATINGS[::-1])))
+    assert rows_of(releases.published_lists()) == first_lists

@@ -1,11 +1,20 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from stardelta.operators.catalogue import recommend
+from stardelta.operators.prediction import predict
+from stardelta.operators.tiles import grid
+from stardelta.operators.tiles.half_matrix import HalfMatrix
 from stardelta.plans import evaluation, exploration, recommendations, rivals
+from stardelta.plans.inputs import deployed_model, full_model
+from stardelta.sources.partitioning import BY_TARGET, BY_USER
+from tests.support.compare import assert_same_rows
+from tests.support.tables import table
 
 
 @pytest.fixture
@@ -40,3 +49,25 @@ def test_split_is_a_filtered_scan_without_a_shuffle(spark, small_tables, plan_of
 
 def test_unused_columns_are_not_read(spark, small_tables, plan_of):
     assert not re.search("rated_at|genres", plan_of(exploration.movie_rating_stats(spark, small_tables)))
+
+
+def test_one_pair_reads_one_part_of_a_deployed_model_and_sends_only_its_cells(spark, odd_tables, tmp_path, plan_of):
+    model, pair = deployed_model(spark, odd_tables, str(tmp_path)), table(spark, "ratings", [(1, 120)])
+    with patch.object(HalfMatrix, "in_stripes", autospec=True, side_effect=HalfMatrix.in_stripes) as sending:
+        answer = predict(model, pair)
+    assert_same_rows(sending.call_args.args[0].half(), model.matrix.half().where("120 IN (movie_i, movie_j)"))
+    many = table(spark, "ratings", [(1, movie) for movie in range(10, 310, 10)])
+    assert_same_rows(answer, predict(model, many).where("movie_id = 120"))
+
+    cells = BY_TARGET.narrow(model.matrix.by_target, pair.select("movie_id").toDF("movie_i"))
+    for scan in (cells, BY_USER.narrow(model.profiles.rows, pair)):
+        assert re.search(r"PartitionFilters: .*part#\d+.* = .*\nPushedFilters: .*LessThanOrEqual", plan_of(scan))
+
+
+def test_many_shards_share_the_copies_of_a_stripe(spark, odd_tables):
+    model = full_model(spark, odd_tables)
+    with patch.object(grid.Grid, "plan", return_value=grid.Grid(n_shards=10_000, n_stripes=5)):
+        with patch.object(grid, "fan_out", side_effect=grid.fan_out) as copying:
+            lists = recommend(model)
+    assert copying.call_args.kwargs["most"] <= 4 * spark.sparkContext.defaultParallelism
+    assert_same_rows(lists, recommend(model))

@@ -12,6 +12,7 @@ from stardelta.sources.files import OwnFolder
 from stardelta.sources.scratch import scratch_path, shared_folder, short_lived_scratch, store, store_measured
 from stardelta.sources.versioned import VersionedTable
 from tests.support.compare import rows_of
+from tests.support.failures import another_run
 
 
 def add_up(rows: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def test_batches_are_compacted_once_they_rival_the_snapshot(open_counts, ones, m
 
 
 def test_outdated_folders_of_earlier_runs_are_reported_but_not_removed(open_counts, ones, tmp_path):
-    open_counts().replace(ones(1), "earlier")
+    with another_run():
+        open_counts().replace(ones(1), "earlier")
     counts = open_counts()
     counts.replace(ones(2), "outdated")
     counts.replace(ones(3), "present")

@@ -82,6 +82,7 @@ def _feed(random: Random) -> list[tuple]:
         stars, event_time = random.choice(STARS * 4 + OFF_SCALE), random.choice([*[acted] * 20, None])
         rows.append((event_id, user, movie, random.choice(kinds), stars, event_time, arrived))
     rows += [(2_000 + user, user, 501, "withdraw", None, at(days=1), at(days=1)) for user in (101, 102, 103)]
+    rows += [(3_000 + user, user, 20, "rate", 4.0, at(days=20), at(days=21)) for user in (1, 2, 3, 700, 701)]
     return rows + random.sample(rows, 40)
 
 
