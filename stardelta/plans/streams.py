@@ -1,8 +1,10 @@
-"""The streaming jobs, run over the logged feed and requests. Each stops halfway and resumes."""
+"""The streaming jobs, run over the logged feed and requests. Each stops halfway and resumes.
+
+With the ``keep_dir`` of an earlier run, finished or not, a query carries on from what that left.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stardelta.functions.hashing import part_of
 from stardelta.plans.definitions import (
     DAT_RATINGS,
     ERRORS,
@@ -14,17 +16,13 @@ from stardelta.plans.definitions import (
     matrix_of,
     scored_of,
 )
-from stardelta.plans.inputs import deployed_model, new_folder
-from stardelta.sources.archive import restore_lines
+from stardelta.plans.inputs import deployed_model, job_folder
 from stardelta.sources.tables import read_table
-from stardelta.streaming.ingestion import CurrentRatingStream, MatrixStream, RatingFileStream, watch_text_files
+from stardelta.streaming.ingestion import CurrentRatingStream, MatrixStream, RatingFileStream
 from stardelta.streaming.monitoring import DailyErrorStream, OutcomeStream, TrendingStream
-from stardelta.streaming.replay import DELIVERIES, replay
+from stardelta.streaming.replay import replay, replay_files
 from stardelta.streaming.serving import ListStream, ScoringStream
 
-# The feed is replayed in order of arrival, so event ids can be forgotten after this long without losing an event.
-MAX_DELIVERY_DELAY = "2 days"
-
 _EVENT_DAY = "DATE '1970-01-01' + floor(epoch_us(event_time) / 86400e6)::INT"
 
 
@@ -38,12 +36,8 @@ def _requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
 
 def stream_ingest_rating_files(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Running totals per movie from rating files that are taken in exactly once as they land in a folder."""
-    job = RatingFileStream(spark, new_folder(spark, keep_dir))
-    lines, landing = read_table(spark, tables_dir, "rating_dat_lines"), f"{job.path}/landing"
-    for delivery in range(DELIVERIES):
-        restore_lines(lines.where(part_of(DELIVERIES, "file_name") == delivery), landing)
-        job.catch_up(watch_text_files(spark, landing))
-    return job.result()
+    job = RatingFileStream(spark, job_folder(spark, keep_dir))
+    return replay_files(job, read_table(spark, tables_dir, "rating_dat_lines"))
 
 
 STREAM_INGEST_RATING_FILES_SQL = f"""
@@ -53,7 +47,7 @@ FROM {DAT_RATINGS} WHERE {VALID} GROUP BY 1"""
 
 def stream_current_ratings(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Each pair's latest event, kept from a feed with late, repeated and withdrawn ratings."""
-    return replay(CurrentRatingStream(spark, new_folder(spark, keep_dir)), _feed(spark, tables_dir))
+    return replay(CurrentRatingStream(spark, job_folder(spark, keep_dir)), _feed(spark, tables_dir))
 
 
 STREAM_CURRENT_RATINGS_SQL = f"""
@@ -64,7 +58,7 @@ FROM {LATEST_EVENTS}"""
 
 def stream_deviation_matrix(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The half matrix, maintained online from nothing as ratings are given, changed and withdrawn."""
-    return replay(MatrixStream(spark, new_folder(spark, keep_dir)), _feed(spark, tables_dir))
+    return replay(MatrixStream(spark, job_folder(spark, keep_dir)), _feed(spark, tables_dir))
 
 
 STREAM_DEVIATION_MATRIX_SQL = f"""
@@ -74,7 +68,7 @@ SELECT movie_i, movie_j, deviation, cardinality FROM {matrix_of("standing")} WHE
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """A score for every live request from a fixed model, falling back to averages."""
-    path = new_folder(spark, keep_dir)
+    path = job_folder(spark, keep_dir)
     return replay(ScoringStream(deployed_model(spark, tables_dir, path), path), _requests(spark, tables_dir))
 
 
@@ -89,9 +83,8 @@ LEFT JOIN (SELECT movie_id, avg(rating) AS movie_mean FROM valid GROUP BY 1) USI
 
 def stream_user_top_n(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """Lists that follow each user's new ratings at once, new users included, without retraining."""
-    path = new_folder(spark, keep_dir)
-    job = ListStream(deployed_model(spark, tables_dir, path), path, max_delivery_delay=MAX_DELIVERY_DELAY)
-    return replay(job, _feed(spark, tables_dir))
+    path = job_folder(spark, keep_dir)
+    return replay(ListStream(deployed_model(spark, tables_dir, path), path), _feed(spark, tables_dir))
 
 
 STREAM_USER_TOP_N_SQL = f"""{WITH_ALL_RATINGS},
@@ -102,9 +95,8 @@ SELECT * FROM {lists_of("profile", "matrix")}"""
 
 def stream_daily_error(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """A deployed model's error and coverage on each day's incoming ratings."""
-    path = new_folder(spark, keep_dir)
-    job = DailyErrorStream(deployed_model(spark, tables_dir, path), path, MAX_DELIVERY_DELAY)
-    return replay(job, _feed(spark, tables_dir))
+    path = job_folder(spark, keep_dir)
+    return replay(DailyErrorStream(deployed_model(spark, tables_dir, path), path), _feed(spark, tables_dir))
 
 
 STREAM_DAILY_ERROR_SQL = f"""{WITH_ALL_RATINGS}
@@ -116,8 +108,7 @@ FROM (
 
 def stream_trending_movies(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The ten most rated movies of every sliding week: a live list for users without history."""
-    job = TrendingStream(spark, new_folder(spark, keep_dir), max_delivery_delay=MAX_DELIVERY_DELAY)
-    return replay(job, _feed(spark, tables_dir))
+    return replay(TrendingStream(spark, job_folder(spark, keep_dir)), _feed(spark, tables_dir))
 
 
 STREAM_TRENDING_MOVIES_SQL = f"""
@@ -131,7 +122,7 @@ GROUP BY window_start, movie_id QUALIFY rank <= 10"""
 
 def stream_request_outcomes(spark: SparkSession, tables_dir: str, keep_dir: str | None = None) -> DataFrame:
     """The candidates that their user rated within a day of being shown, for online evaluation."""
-    job = OutcomeStream(spark, new_folder(spark, keep_dir))
+    job = OutcomeStream(spark, job_folder(spark, keep_dir))
     return replay(job, _requests(spark, tables_dir), _feed(spark, tables_dir))
 
 

@@ -1,46 +1,36 @@
-"""Turning streams that deliver a row at least once into streams that hold it exactly once."""
+"""Taking each row exactly once from a stream that delivers it at least once."""
 
-from collections.abc import Iterable, Iterator
+from pyspark.sql import DataFrame, SparkSession
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from stardelta.sources.partitioning import by_day
+from stardelta.sources.tables import SCHEMAS
+from stardelta.sources.versioned import VersionedTable
 
-from stardelta.operators.changes import gives_rating
 
+class Deliveries(VersionedTable):
+    """Every row that a stream has brought, once, in a folder for the day of its ``time``.
 
-def first_deliveries(stream: DataFrame, key: str, time_column: str, max_delay: str | None) -> DataFrame:
-    """Each row once, where ``key`` is never null and rows that share it are copies of each other.
-
-    Without ``max_delay`` every key is remembered, so the result is exact whenever rows come. With it,
-    such as '2 days', a row whose time lags further behind the newest is dropped and such keys are
-    forgotten. That bounds the state, and is still exact if only copies come so late.
+    Rows that share a ``key`` are copies, so they share their day, and a batch is compared only with the
+    days that it touches. That is exact at any delay, needs no watermark, and keeps nothing in Spark's state.
+    Neither column may be null.
     """
-    stream = _thin_out_copies(stream, key)
-    if max_delay is None:
-        return stream.dropDuplicates([key])
-    return stream.withWatermark(time_column, max_delay).dropDuplicates([key, time_column])
-
 
-def given_ratings(feed: DataFrame, max_delivery_delay: str | None = None) -> DataFrame:
-    """The events of a feed that give a valid rating, each once.
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, time: str):
+        super().__init__(spark, path, schema, partitioning=by_day(time, key))
+        self._key = key
 
-    ``max_delivery_delay`` bounds the time from logging an event (``arrived_at``) to its first delivery.
-    How long before that the user acted (``event_time``) never matters.
-    """
-    return first_deliveries(feed.where(gives_rating()), "event_id", "arrived_at", max_delivery_delay)
+    def admit(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store and return the rows that no other batch brought. A batch that is repeated gets the same answer."""
+        if not self.has(batch):
+            self.append(rows.distinct().join(self.read_near(rows).select(self._key), self._key, "left_anti"), batch)
+        return self.read_batch(batch)
 
 
-def _thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
-
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies of one
-    row would otherwise land on one task.
-    """
+def delivered_events(spark: SparkSession, path: str, time: str = "arrived_at") -> Deliveries:
+    """The feed events that the job in a folder has seen."""
+    return Deliveries(spark, f"{path}/events", SCHEMAS["rating_feed"], "event_id", time)
 
-    def one_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
 
-    return stream.mapInArrow(one_per_key, stream.schema)
+def delivered_requests(spark: SparkSession, path: str) -> Deliveries:
+    """The scoring requests that the job in a folder has seen."""
+    return Deliveries(spark, f"{path}/requests", SCHEMAS["score_requests"], "request_id", "requested_at")

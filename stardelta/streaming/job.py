@@ -12,11 +12,10 @@ class StreamingJob(ABC):
     """A stream that updates stored tables under ``path``.
 
     After a failure Spark repeats the last batch with the same rows and number. The tables take a
-    batch name only once, so nothing is lost or counted twice.
+    batch name only once, so nothing is lost or counted twice. They are all that a job remembers:
+    Spark's own state stays empty, so no row is ever too late.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -24,7 +23,7 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as '1 minute', or until all that has arrived is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(*streams).writeStream.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").foreachBatch(self._handle).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -32,7 +31,7 @@ class StreamingJob(ABC):
         self.start(*streams).awaitTermination()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The part of the job that runs as streaming operators; by default one stream is passed on as it is."""
+        """The stateless steps that make one stream of the inputs; by default one is passed on as it is."""
         (stream,) = streams
         return stream
 
@@ -45,7 +44,7 @@ class StreamingJob(ABC):
         """What the job has worked out so far."""
 
     def _handle(self, rows: DataFrame, number: int) -> None:
-        # The batch is stored so that stateful operators run once however often it is read. It is read
+        # The batch is stored so that its source is read once however often it is used. It is read
         # through the job's own session, as the stream's session has adaptive execution turned off.
         with short_lived_scratch(self.spark):
             path = scratch_path(self.spark, "batch")

@@ -1,6 +1,6 @@
 """Streams that watch the service: the model's error, what is trending, and what became of suggestions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.labels import utc_day
@@ -9,32 +9,36 @@ from stardelta.functions.ratings import LIKED_FROM, PAIR, has_ids
 from stardelta.operators.changes import gives_rating
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict
+from stardelta.operators.profiles import add_tallies, mean_rating
 from stardelta.operators.relational import top_per_group
+from stardelta.sources.partitioning import by_day
 from stardelta.sources.versioned import VersionedTable
-from stardelta.streaming.deliveries import first_deliveries, given_ratings
+from stardelta.streaming.deliveries import delivered_events, delivered_requests
 from stardelta.streaming.job import StreamingJob
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 class DailyErrorStream(StreamingJob):
     """Compares incoming ratings with a deployed model. A late rating counts on the day it was given."""
 
-    def __init__(self, model: DeviationModel, path: str, max_delivery_delay: str | None = None):
+    def __init__(self, model: DeviationModel, path: str):
         super().__init__(model.profiles.spark, path)
         self._model = model
-        self._max_delivery_delay = max_delivery_delay
+        self.events = delivered_events(self.spark, path)
         schema = "event_day date, n_events long, n_covered long, squared_error double"
         self._days = VersionedTable(self.spark, f"{path}/days", schema, self._add_up)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        ratings = given_ratings(feed.where(F.col("event_time").isNotNull()), self._max_delivery_delay)
-        return ratings.select(*PAIR, "rating", utc_day(F.col("event_time")).alias("event_day"))
+        return feed.where(_is_timed_rating())
 
     def process(self, rows: DataFrame, batch: str) -> None:
+        day = utc_day(F.col("event_time")).alias("event_day")
+        ratings = self.events.admit(rows, batch).select(*PAIR, "rating", day)
         singles = {"n_events": F.lit(1), "n_covered": is_predicted().cast("int"), "squared_error": error() ** 2}
-        self._days.append(self._add_up(predict(self._model, rows).withColumns(singles)), batch)
+        self._days.append(self._add_up(predict(self._model, ratings).withColumns(singles)), batch)
 
     def result(self) -> DataFrame:
         """Events, predicted events and their error per UTC day."""
@@ -57,35 +61,29 @@ class TrendingStream(StreamingJob):
     changed in the batch of its last rating, and storing each batch's leaders is enough.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        n: int = 10,
-        days: int = 7,
-        stale_hours: int = 72,
-        max_delivery_delay: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, n: int = 10, days: int = 7, stale_hours: int = 72):
         super().__init__(spark, path)
         self._n, self._days, self._stale_hours = n, days, stale_hours
-        self._max_delivery_delay = max_delivery_delay
+        self.events = delivered_events(spark, path)
+        schema, by = "midnight timestamp, movie_id long, n_ratings long, rating_sum double", ("midnight", "movie_id")
+        self._daily = VersionedTable(spark, f"{path}/daily", schema, lambda rows: add_tallies(rows, *by), by_day(*by))
         schema = "window_start date, rank int, movie_id long, n_ratings long, mean_rating double"
         self._leaders = VersionedTable(spark, f"{path}/leaders", schema, self._merge_leaders)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
-        return (
-            given_ratings(feed.where(lag <= self._stale_hours * MICROS_PER_HOUR), self._max_delivery_delay)
-            .groupBy(F.window("event_time", f"{self._days} days", "1 day"), "movie_id")
-            .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-            .withColumn("window_start", utc_day(F.col("window.start")))
-            .drop("window")
-        )
+        return feed.where(gives_rating() & (lag <= self._stale_hours * MICROS_PER_HOUR))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self._leaders.append(self._rank(rows), batch)
+        singles = {"midnight": _midnights("event_time")[0], "n_ratings": F.lit(1), "rating_sum": F.col("rating")}
+        ratings = self.events.admit(rows, batch).withColumns(singles)
+        self._daily.append(add_tallies(ratings, "midnight", "movie_id"), batch)
+
+        added, reach, window = self._daily.read_batch(batch), 24 * (self._days - 1), ["window_start", "movie_id"]
+        nearby = self._daily.read_near(_days_around(added, "midnight", reach, reach))
+        start = F.explode(F.transform(_midnights("midnight", hours_before=reach), utc_day)).alias("window_start")
+        counts = add_tallies(nearby.select("*", start), *window).withColumn("mean_rating", mean_rating())
+        self._leaders.append(self._rank(counts.join(added.select("movie_id", start), window, "left_semi")), batch)
 
     def result(self) -> DataFrame:
         """The leaders of every window that has ratings, unfinished windows included."""
@@ -103,45 +101,62 @@ class TrendingStream(StreamingJob):
 class OutcomeStream(StreamingJob):
     """Matches each candidate shown to a user with their ratings of it in the following ``hours``.
 
-    It takes two streams: the requests and the feed. By default either side may come at any delay, so
-    the join keeps both for good. With ``max_lateness``, such as '14 days', rows that lag further behind
-    the newest are dropped, and so is the state that only they could have matched.
+    It takes two streams: the requests and the feed. Both are stored by day, and what a batch brings on
+    one side is joined to the nearby days of the other, so either may come at any delay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, hours: int = 24, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, hours: int = 24):
         super().__init__(spark, path)
         self._hours = hours
-        self._max_lateness = max_lateness
+        self.requests = delivered_requests(spark, path)
+        self.events = delivered_events(spark, path, time="event_time")
         schema = (
             "request_id long, event_id long, user_id long, movie_id long, rating double, delay_s long, liked boolean"
         )
         self._matches = VersionedTable(spark, f"{path}/matches", schema)
 
     def prepare(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
-        # A match lies in the request's time slot or the next. With the slot in the join key, a pair
-        # that is shown and rated all the time is spread over tasks and meets only nearby rows.
-        shown, rated = F.col("requested_at"), F.col("event_time")
-        shown_slot, rated_slot = (F.floor(F.unix_micros(at) / (self._hours * MICROS_PER_HOUR)) for at in (shown, rated))
-        candidates = first_deliveries(requests.where(has_ids()), "request_id", "requested_at", self._max_lateness)
-        candidates = candidates.withColumn("slot", F.explode(F.array(shown_slot, shown_slot + 1)))
-        timed_ratings = feed.where(gives_rating() & rated.isNotNull())
-        ratings = first_deliveries(timed_ratings, "event_id", "event_time", self._max_lateness)
-        return (
-            candidates.join(ratings.withColumn("slot", rated_slot), [*PAIR, "slot"])
-            .where(rated.between(shown, shown + F.expr(f"INTERVAL {self._hours} HOURS")))
-            .select(
-                "request_id",
-                "event_id",
-                *PAIR,
-                "rating",
-                F.floor((F.unix_micros(rated) - F.unix_micros(shown)) / MICROS_PER_SECOND).alias("delay_s"),
-                (F.col("rating") >= LIKED_FROM).alias("liked"),
-            )
-        )
+        candidates = requests.where(has_ids())
+        return candidates.unionByName(feed.where(_is_timed_rating()), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self._matches.append(rows, batch)
+        is_request = F.col("request_id").isNotNull()
+        new_requests = self.requests.admit(rows.where(is_request), batch)
+        new_events = self.events.admit(rows.where(~is_request), batch)
+        later_days = _days_around(new_requests, "requested_at", hours_after=self._hours).toDF("event_time")
+        earlier_days = _days_around(new_events, "event_time", hours_before=self._hours).toDF("requested_at")
+        old_requests = self.requests.read_near(earlier_days).join(new_requests, "request_id", "left_anti")
+        matches = self._match(new_requests, self.events.read_near(later_days))
+        self._matches.append(matches.unionByName(self._match(old_requests, new_events)), batch)
 
     def result(self) -> DataFrame:
         """One row per matching request and event."""
         return self._matches.read()
+
+    def _match(self, requests: DataFrame, events: DataFrame) -> DataFrame:
+        # A match lies in the request's time slot or the next. With the slot in the join key, a pair
+        # that is shown and rated all the time is spread over tasks and meets only nearby rows.
+        shown, rated, span = F.unix_micros("requested_at"), F.unix_micros("event_time"), self._hours * MICROS_PER_HOUR
+        slots = F.explode(F.array(F.floor(shown / span), F.floor(shown / span) + 1))
+        return (
+            requests.withColumn("slot", slots)
+            .join(events.withColumn("slot", F.floor(rated / span)), [*PAIR, "slot"])
+            .where((rated - shown).between(0, span))
+            .withColumn("delay_s", F.floor((rated - shown) / MICROS_PER_SECOND))
+            .withColumn("liked", F.col("rating") >= LIKED_FROM)
+        )
+
+
+def _is_timed_rating() -> Column:
+    return gives_rating() & F.col("event_time").isNotNull()
+
+
+def _midnights(time: str, hours_before: int = 0, hours_after: int = 0) -> Column:
+    """The starts of the UTC days that a span around an instant touches."""
+    ends = (F.unix_micros(time) + hours * MICROS_PER_HOUR for hours in (-hours_before, hours_after))
+    first, last = (end - F.pmod(end, F.lit(MICROS_PER_DAY)) for end in ends)
+    return F.transform(F.sequence(first, last, F.lit(MICROS_PER_DAY)), F.timestamp_micros)
+
+
+def _days_around(rows: DataFrame, time: str, hours_before: int = 0, hours_after: int = 0) -> DataFrame:
+    return rows.select(F.explode(_midnights(time, hours_before, hours_after)).alias(time))

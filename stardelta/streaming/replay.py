@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stardelta.functions.hashing import part_of
+from stardelta.sources import files
+from stardelta.sources.archive import restore_lines
+from stardelta.sources.scratch import unique_name
+from stardelta.streaming.ingestion import watch_text_files
 from stardelta.streaming.job import StreamingJob
 
 DELIVERIES = 2
@@ -20,7 +25,8 @@ def replay(job: StreamingJob, *logs: tuple[DataFrame, str], n_deliveries: int =
     """Feed a job one stream per (table, time column), and return its result.
 
     The rows land below the job's folder in time order, in several deliveries. The job stops after each
-    one and resumes from its checkpoint for the next, as a stream that is run on a schedule does.
+    one and resumes from its checkpoint for the next, as a stream that is run on a schedule does. Rows that
+    an earlier run landed come again, which changes nothing, as every job takes a row only once.
     """
     landings = [f"{job.path}/landing-{number}" for number in range(len(logs))]
     for delivery in zip(*(cut_in_order(rows, time_column, n_deliveries) for rows, time_column in logs)):
@@ -30,3 +36,18 @@ def replay(job: StreamingJob, *logs: tuple[DataFrame, str], n_deliveries: int =
             streams.append(job.spark.readStream.schema(part.schema).parquet(landing))
         job.catch_up(*streams)
     return job.result()
+
+
+def replay_files(job: StreamingJob, lines: DataFrame, n_deliveries: int = DELIVERIES) -> DataFrame:
+    """Like ``replay``, for the archived lines of text files. A delivery lands whole, and no file lands twice."""
+    spark, landing = job.spark, f"{job.path}/landing"
+    files.make_folder(spark, landing)
+    landed = spark.read.schema("value string").text(landing)
+    if "file_name" in landed.columns:
+        lines = lines.join(landed.select(F.col("file_name").cast("string")).distinct(), "file_name", "left_anti")
+    for delivery in range(n_deliveries):
+        name = unique_name(f"delivery={delivery}")
+        restore_lines(lines.where(part_of(n_deliveries, "file_name") == delivery), f"{job.path}/drafts/{name}")
+        files.move(spark, f"{job.path}/drafts/{name}", f"{landing}/{name}")
+        job.catch_up(watch_text_files(spark, landing))
+    return job.result()

@@ -7,10 +7,11 @@ from stardelta.functions.metrics import is_predicted
 from stardelta.functions.ratings import PAIR
 from stardelta.jobs.upserts import StoredLists
 from stardelta.operators.catalogue import recommend
+from stardelta.operators.changes import gives_rating
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.prediction import predict
 from stardelta.operators.profiles import (
-    PROFILE_COLUMNS,
+    PROFILE_SCHEMA,
     Profiles,
     add_tallies,
     distinct_users,
@@ -19,34 +20,29 @@ from stardelta.operators.profiles import (
     tally,
 )
 from stardelta.operators.relational import lookup
+from stardelta.sources.partitioning import BY_USER
 from stardelta.sources.scratch import store_measured
 from stardelta.sources.versioned import VersionedTable
-from stardelta.streaming.deliveries import first_deliveries, given_ratings
+from stardelta.streaming.deliveries import delivered_events, delivered_requests
 from stardelta.streaming.job import StreamingJob
 
 
 class ScoringStream(StreamingJob):
-    """Answers each request once: by the model, else by the movie's mean, else by the overall mean.
+    """Answers each request once, however late: by the model, else by the movie's mean, else by the overall mean."""
 
-    Requests carry no time of arrival, so by default all their ids are remembered. With ``max_lateness``,
-    such as '7 days', older requests go unanswered and their ids are forgotten.
-    """
-
-    def __init__(self, model: DeviationModel, path: str, max_lateness: str | None = None):
+    def __init__(self, model: DeviationModel, path: str):
         super().__init__(model.profiles.spark, path)
         self._model = model
-        self._max_lateness = max_lateness
+        self.requests = delivered_requests(self.spark, path)
         schema = "request_id long, user_id long, movie_id long, score double, origin string"
         self._answers = VersionedTable(self.spark, f"{path}/answers", schema)
         mean = F.sum("rating_sum") / F.sum("n_ratings")
         self._movies, overall = store_measured(model.profiles.totals("movie_id"), mean=mean)
         self._overall_mean = overall["mean"]
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        return first_deliveries(requests, "request_id", "requested_at", self._max_lateness).select("request_id", *PAIR)
-
     def process(self, rows: DataFrame, batch: str) -> None:
-        scored = lookup(predict(self._model, rows), self._movies, "movie_id", table_rows=self._model.profiles.n_movies)
+        predicted = predict(self._model, self.requests.admit(rows, batch).select("request_id", *PAIR))
+        scored = lookup(predicted, self._movies, "movie_id", table_rows=self._model.profiles.n_movies)
         score = F.coalesce("predicted_rating", mean_rating(), F.lit(self._overall_mean))
         origin = (
             F.when(is_predicted(), "model")
@@ -63,21 +59,25 @@ class ScoringStream(StreamingJob):
 class ListStream(StreamingJob):
     """Renews a user's list whenever they rate. Their profile grows while the matrix stays as trained."""
 
-    def __init__(self, model: DeviationModel, path: str, n: int = 10, max_delivery_delay: str | None = None):
+    def __init__(self, model: DeviationModel, path: str, n: int = 10):
         super().__init__(model.profiles.spark, path)
-        self._model, self._n, self._max_delivery_delay = model, n, max_delivery_delay
-        schema = "user_id long, movie_id long, n_ratings long, rating_sum double"
-        self._added = VersionedTable(self.spark, f"{path}/added", schema, lambda rows: add_tallies(rows, *PAIR))
+        self._model, self._n = model, n
+        self.events = delivered_events(self.spark, path)
+        self._added = VersionedTable(
+            self.spark, f"{path}/added", PROFILE_SCHEMA, lambda rows: add_tallies(rows, *PAIR), BY_USER
+        )
         self._lists = StoredLists(self.spark, f"{path}/lists")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return given_ratings(feed, self._max_delivery_delay).select(*PAIR, "rating")
+        return feed.where(gives_rating())
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self._added.append(tally(rows), batch)
-        tallies = self._model.profiles.rows.select(*PROFILE_COLUMNS).unionByName(self._added.read_unmerged())
-        raters = distinct_users(rows)
-        model = self._model.with_profiles(Profiles.from_tallies(of_users(tallies, raters)))
+        ratings = self.events.admit(rows, batch)
+        self._added.append(tally(ratings), batch)
+        raters = distinct_users(ratings)
+        added = of_users(self._added.read_near(raters.rows), raters)
+        profiles = Profiles.from_tallies(self._model.profiles.rows_of(raters).unionByName(added))
+        model = self._model.around(profiles.rows).with_profiles(profiles)
         self._lists.replace_for(raters.rows, recommend(model, self._n), batch)
 
     def result(self) -> DataFrame:

@@ -1,10 +1,13 @@
 """Streams under crashes, repeated deliveries and rows that come out of order."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from stardelta.operators.deviation import DeviationModel
+from stardelta.plans import streams
 from stardelta.sources.tables import SCHEMAS
 from stardelta.streaming.ingestion import CurrentRatingStream, MatrixStream, RatingFileStream, watch_text_files
 from stardelta.streaming.job import StreamingJob
@@ -12,7 +15,7 @@ from stardelta.streaming.monitoring import DailyErrorStream, OutcomeStream, Tren
 from stardelta.streaming.serving import ListStream, ScoringStream
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import Crash, crash_in
-from tests.support.tables import HAND_RATINGS, at, table
+from tests.support.tables import HAND_RATINGS, at, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -104,11 +107,23 @@ def test_a_list_appears_for_a_new_user_and_empties_when_all_is_seen(model, tmp_p
     assert_same_rows(job.result(), [(8, 1, 30, 10 / 3)])
 
 
-def test_old_event_ids_are_forgotten_without_counting_a_copy_or_losing_a_late_rating(model, tmp_path, deliver):
-    job = DailyErrorStream(model, f"{tmp_path}/job", max_delivery_delay="1 day")
-    assert rows_in_state(job, deliver("rating_feed", rate(1, 1, 10, 5.0), rate(2, 9, 10, 5.0, day=9))) == 1
-    job.catch_up(deliver("rating_feed", rate(1, 1, 10, 5.0), rate(3, 3, 20, 3.0, day=0.5, logged=10)))
-    assert rows_of(job.result()) == [(at().date(), 2, 2, 1.0), (at(days=9).date(), 1, 0, None)]
+def test_a_first_delivery_counts_however_far_behind_it_is_and_its_copy_does_not(model, tmp_path, deliver):
+    job = DailyErrorStream(model, f"{tmp_path}/job")
+    assert rows_in_state(job, deliver("rating_feed", rate(1, 1, 10, 5.0), rate(2, 9, 10, 5.0, day=40))) == 0
+    a_month_behind, bad_clock = rate(3, 3, 20, 3.0, day=0.5), rate(4, 9, 10, 5.0, day=40, logged=-20_000)
+    with crash_in(job.events, "read_batch"), pytest.raises(StreamingQueryException, match="made-up crash"):
+        job.catch_up(deliver("rating_feed", rate(1, 1, 10, 5.0), a_month_behind, a_month_behind, bad_clock))
+    job.catch_up(deliver("rating_feed", a_month_behind, bad_clock))
+    assert rows_of(job.result()) == [(at().date(), 2, 2, 1.0), (at(days=40).date(), 2, 0, None)]
+
+
+def test_copies_are_sought_only_in_the_days_of_the_batch(spark, tmp_path, capsys):
+    events = TrendingStream(spark, str(tmp_path)).events
+    events.admit(table(spark, "rating_feed", [rate(day, 1, 10, 4.0, day) for day in range(5)]), "history")
+    near = events.read_near(table(spark, "rating_feed", [rate(0, 1, 10, 4.0, 0), rate(4, 1, 10, 4.0, 4)]))
+    near.explain("formatted")
+    assert re.search(r"PartitionFilters: \[part#\d+ IN", capsys.readouterr().out)
+    assert rows_of(near.select("event_id")) == [(0,), (4,)]
 
 
 def test_a_movie_can_take_the_lead_with_ratings_from_several_batches(spark, tmp_path, deliver):
@@ -130,10 +145,21 @@ def test_outcomes_match_whichever_side_comes_first_and_however_late(spark, tmp_p
     assert rows_of(job.result()) == [(1, 2, 1, 10, 3.5, 0, True), (2, 1, 2, 20, 3.0, 86_400, False)]
 
 
-def test_a_bound_on_lateness_frees_the_state_of_outcomes(spark, tmp_path, deliver):
-    job = OutcomeStream(spark, f"{tmp_path}/job", max_lateness="2 days")
-    requests = deliver("score_requests", *((day, day, 1, 10, at(days=day)) for day in range(0, 100, 10)))
-    feed = deliver("rating_feed", *(rate(day, 1, 10, 4.0, day + 0.5) for day in range(0, 100, 10)))
-    # The last request's id and its two slots, and the last event's id and its one slot.
-    assert rows_in_state(job, requests, feed) == 5
+def test_outcomes_within_one_batch_count_once_and_leave_no_state(spark, tmp_path, deliver):
+    job = OutcomeStream(spark, f"{tmp_path}/job")
+    requests = deliver("score_requests", *((day, day, 1, 10, at(days=day + 0.75)) for day in range(0, 100, 10)))
+    feed = deliver("rating_feed", *(rate(day, 1, 10, 4.0, day + 1.25) for day in range(0, 100, 10)))
+    die_after_processing(job, requests, feed)
+    assert rows_in_state(job, requests, feed) == 0
     assert job.result().count() == 10
+
+
+def test_stream_queries_carry_on_in_the_folder_of_an_earlier_run(spark, tmp_path):
+    lines = [(1, "a.dat", "1::10::4::7"), (2, "b.dat", "2::10::1::9")]
+    feed = [rate(1, 1, 10, 5.0), rate(2, 3, 20, 3.0)]
+    for end in (1, 2):
+        tables = write_tables(tmp_path, ratings=HAND_RATINGS, rating_dat_lines=lines[:end], rating_feed=feed[:end])
+        totals = streams.stream_ingest_rating_files(spark, tables, f"{tmp_path}/files")
+        errors = streams.stream_daily_error(spark, tables, f"{tmp_path}/errors")
+    assert rows_of(totals) == [(10, 2, 2.5, 9)]
+    assert rows_of(errors) == [(at().date(), 2, 2, 1.0)]
