@@ -1,4 +1,4 @@
-"""Searching with a factor model: the best movies for a user, the nearest movies, the best settings."""
+"""Searching with a factor model: the best movies for a user, and the best settings."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -38,23 +38,6 @@ def recommend_by_factors(model: FactorModel, seen: Profiles, n: int = 10) -> Dat
     return _highest_products(Sized(rows=users, n_rows=model.n_users), movies, seen, model, n)
 
 
-def similar_by_factors(model: FactorModel, n: int = 10) -> DataFrame:
-    """Each movie's ``n`` nearest other movies by the cosine of their factors.
-
-    The offset is left out, as it says how good a movie is rather than what it is like.
-    """
-    model = model.only(0)
-    factors = F.slice("vector", 2, model.settings[0].n_factors)
-    length = F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, value: total + value * value))
-    direction = F.transform(factors, lambda value: or_zero(F.try_divide(value, "length")))
-    movies = model.movies.withColumn("length", length).select("movie_id", direction.alias("vector"))
-    # Each movie searches like a user who has seen nothing but that movie.
-    seekers = Sized(rows=movies.withColumnRenamed("movie_id", "user_id"), n_rows=model.n_movies)
-    itself = seekers.with_rows(movies.select(F.col("movie_id").alias("user_id"), "movie_id"))
-    nearest = _highest_products(seekers, movies, itself, model, n)
-    return nearest.toDF("movie_id", "rank", "neighbour_id", "similarity")
-
-
 def tune_factors(
     ratings: DataFrame, settings: Sequence[FactorSettings], train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> tuple[DataFrame, FactorModel]:

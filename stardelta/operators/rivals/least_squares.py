@@ -3,6 +3,9 @@
 MLlib's ALS needs 32-bit ids and gathers all ratings of a movie in one task. Here ratings stay in
 their user's shard: a shard solves its users and returns, per movie, its share of that movie's
 normal equations, which have a fixed size however popular the movie is.
+
+Repeated ratings of a pair all enter its mean, but the pair weighs the same as any other: a movie
+that a user is asked about again and again would otherwise crowd out the rest of their taste.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -1,111 +1,202 @@
 """User-based collaborative filtering: users are alike if they rate the same movies alike.
 
-Comparing everybody is quadratic, so users meet only within circles (see ``tiles.circles``). Every
-similarity is exact; approximate is only who meets whom among the raters of very popular movies.
+Comparing everybody is quadratic, so users meet in the blocks of signature tables (see
+``tiles.signature_tables``). Every similarity is exact; approximate is only who meets whom, and tables
+are added until the error, measured on a sample against the exact answer, is within a given bound.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stardelta.functions.hashing import part_of
 from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import PAIR, clip
+from stardelta.limits import Limits
 from stardelta.operators.profiles import Profiles, mean_rating
-from stardelta.operators.relational import lookup, top_per_group
+from stardelta.operators.relational import lookup
 from stardelta.operators.sized import Sized
-from stardelta.operators.tiles.circles import N_SIGNS, UserVectors, compare_in_circles
-from stardelta.operators.tiles.sparse import Arrays, best_per_row
-from stardelta.sources.scratch import store
+from stardelta.operators.tiles.grid import tiles_for
+from stardelta.operators.tiles.kernels import Kernel, run_tiles, to_arrays
+from stardelta.operators.tiles.packing import unpack
+from stardelta.operators.tiles.signature_tables import Compare, NeighbourSearch
+from stardelta.operators.tiles.sparse import Arrays, Sparse, best_per_row, locate, multiply, position_in_group
 
 # Differences from a mean, and similarities, are cut to this many decimals so that noise counts as 0 or as a tie.
 DECIMALS = 12
+# The users or pairs on which the error is measured, and the standard errors that are allowed for on top.
+TRIAL_SIZE, TRIAL_MARGIN = 600, 2
 
 
-def nearest_users(profiles: Profiles, k: int = 10, n_probes: int = 6, circle_size: int = 1_000) -> DataFrame:
+def nearest_users(profiles: Profiles, k: int = 10, min_share: float = 0.9, block_size: int = 1_024) -> DataFrame:
     """For each user, ``k`` users with nearly the highest Jaccard similarity of their rated movies.
 
-    A user joins the circles of ``n_probes`` of their movies: those that come first in one random order
-    of all movies, which similar users are likely to agree on (a bottom-k MinHash). More probes or
-    larger circles find more. The similarity of two users who meet is taken over their whole histories.
+    The similarities add up to at least ``min_share`` of those of the truly nearest, at any number of users.
     """
-    lengths = profiles.rows.groupBy("user_id").agg(F.count("*").alias("length"))
-    probes = _leading(profiles.rows, F.col("movie_id"), [F.xxhash64("movie_id")], n_probes, "probes")
-    other_probes = F.transform(F.array_remove("probes", F.col("movie_id")), lambda other: F.xxhash64("movie_id", other))
-    members = (
-        probes.join(lengths, "user_id")
-        .withColumn("movie_id", F.explode("probes"))
-        .select(*PAIR, "length", F.slice(F.sort_array(other_probes), 1, N_SIGNS).alias("signs"))
-    )
-    vectors = profiles.select(*PAIR, F.lit(True).alias("value"))
-    schema = "user_id long, neighbour_id long, similarity double"
-    met = compare_in_circles(vectors, members, circle_size, partial(_most_alike, k), schema)
-    # A user has at most k candidates per probe, so one shuffle by user serves both steps.
-    candidates = met.repartition("user_id").distinct()
-    ranked = top_per_group(candidates, ["user_id"], [F.desc("similarity"), "neighbour_id"], k)
-    return ranked.select("user_id", "rank", "neighbour_id", "similarity")
+    users = Sized.store(profiles.rows.groupBy("user_id").agg(F.collect_list("movie_id").alias("movies")))
+    traits = F.transform("movies", lambda movie: F.struct(movie.alias("trait"), F.lit(1.0).alias("weight")))
+    met, result = "user_id long, neighbour_id long, similarity double", "user_id long, rank int, neighbour_id long"
+    compare = _in_two_steps(partial(_most_alike, k), met, partial(_rank, k), f"{result}, similarity double", users, k)
+
+    def is_good(found: DataFrame, exact: DataFrame) -> bool:
+        both = exact.withColumn("factor", F.lit(min_share)).unionByName(found.withColumn("factor", F.lit(-1)))
+        return _upper_mean(both.groupBy("user_id").agg(F.sum(F.col("factor") * F.col("similarity")).alias("gap"))) <= 0
 
+    trial = users.rows.orderBy(F.xxhash64("user_id")).limit(TRIAL_SIZE)
+    return NeighbourSearch(users, traits, compare, block_size).run(users, trial, is_good)
 
-def predict_user_based(profiles: Profiles, pairs: Sized, k: int = 50, circle_size: int = 4_000) -> DataFrame:
+
+def predict_user_based(
+    profiles: Profiles, pairs: Sized, k: int = 50, max_gap: float = 0.1, block_size: int = 4_096
+) -> DataFrame:
     """Predict a pair by how the movie's ``k`` most like-minded raters departed from their own means.
 
     Users are compared by the cosine of their mean-centred ratings. Every pair of a known user gets a
-    ``predicted_rating``, their own mean if nobody agrees with them. It is exact for movies whose raters
-    and askers fit one circle; beyond that, users meet those who share their strongest likes and dislikes.
+    ``predicted_rating``, their own mean if nobody agrees with them. On average it lies within ``max_gap``
+    of the prediction from the truly nearest raters, at any number of users.
     """
-    rated = profiles.rows.select(*PAIR, mean_rating().alias("rating"))
-    users = store(
-        rated.groupBy("user_id").agg(
-            F.avg("rating").alias("mean"),
-            F.sqrt(F.var_pop("rating") * F.count("*")).alias("norm"),
-            F.count("*").alias("length"),
-        )
-    )
+    users = Sized.store(_centred_users(profiles))
     # A user who rates everything alike has no direction, and is similar to nobody.
-    opinionated = users.where(F.col("norm") > 10.0**-DECIMALS)
-    centred = lookup(rated, opinionated, "user_id", "inner", profiles.n_users)
-    centred = centred.withColumn("departure", F.col("rating") - F.col("mean"))
-
-    opinion, strongest_first = F.xxhash64("movie_id", F.col("departure") > 0), F.abs("departure").desc()
-    signs = _leading(centred, opinion, [strongest_first, F.xxhash64("movie_id")], N_SIGNS, "signs")
-    described = signs.join(users.select("user_id", "length"), "user_id")
-    visitors = centred.select(*PAIR, "departure").unionByName(pairs.rows.select(*PAIR), allowMissingColumns=True)
-    members = lookup(visitors, described, "user_id", "inner", profiles.n_users)
-
-    vectors = profiles.with_rows(centred.select(*PAIR, (F.col("departure") / F.col("norm")).alias("value")))
-    schema = "user_id long, movie_id long, departure double"
-    departures = compare_in_circles(vectors, members, circle_size, partial(_expected_departures, k), schema)
-    known = lookup(pairs.rows, users, "user_id", "inner", profiles.n_users).join(departures, PAIR, "left")
-    return known.select(*pairs.rows.columns, clip(F.col("mean") + or_zero("departure")).alias("predicted_rating"))
-
-
-def _leading(rows: DataFrame, item: Column, order: list[Column], k: int, name: str) -> DataFrame:
-    """Per user, an array of their first ``k`` items."""
-    ranked = top_per_group(rows, ["user_id"], order, k).groupBy("user_id")
-    return ranked.agg(F.sort_array(F.collect_list(F.struct("rank", item.alias("item"))))["item"].alias(name))
-
-
-def _most_alike(k: int, members: Arrays, vectors: UserVectors) -> Iterator[Arrays]:
-    """Each member's ``k`` most similar fellow members of one circle."""
-    ids, lengths = members["user_id"], members["length"]
-    for batch, common in vectors.products(members["position"], members["position"]):
-        similarity = common / (lengths[batch, None] + lengths - common)
-        np.fill_diagonal(similarity[:, batch], -np.inf)
-        rows, columns = best_per_row(similarity, k)
-        yield {"user_id": ids[batch][rows], "neighbour_id": ids[columns], "similarity": similarity[rows, columns]}
-
-
-def _expected_departures(k: int, members: Arrays, vectors: UserVectors) -> Iterator[Arrays]:
-    """For each member of one circle who has no ``departure``, the weighted mean of their ``k`` nearest raters'."""
-    asks = np.isnan(members["departure"])
-    askers = {name: column[asks] for name, column in members.items()}
-    raters = {name: column[~asks] for name, column in members.items()}
-    for batch, products in vectors.products(askers["position"], raters["position"]):
-        cosine = products.round(DECIMALS)
-        agrees = (cosine > 0) & (askers["user_id"][batch, None] != raters["user_id"])
-        rows, columns = best_per_row(np.where(agrees, cosine, -np.inf), k)
-        weight = np.bincount(rows, cosine[rows, columns], len(cosine))
-        pull = np.bincount(rows, cosine[rows, columns] * raters["departure"][columns], len(cosine))
-        yield {name: askers[name][batch] for name in PAIR} | {"departure": pull / np.where(weight > 0, weight, 1)}
+    raters = Sized.store(users.rows.where(F.col("norm") > 10.0**-DECIMALS).drop("mean"))
+    asked = lookup(pairs.rows.select(*PAIR), raters.rows.select("user_id"), "user_id", "left_semi", raters.n_rows)
+
+    def seekers_of(some: DataFrame) -> DataFrame:
+        return some.groupBy("user_id").agg(F.collect_list("movie_id").alias("asked")).join(raters.rows, "user_id")
+
+    def is_good(found: DataFrame, exact: DataFrame) -> bool:
+        both = exact.unionByName(found.withColumn("departure", -F.col("departure")))
+        return _upper_mean(both.groupBy(*PAIR).agg(F.abs(F.sum("departure")).alias("gap"))) <= max_gap
+
+    result = "user_id long, movie_id long, departure double"
+    met = f"{result}, neighbour_id long, similarity double"
+    compare = _in_two_steps(partial(_agreeing_raters, k), met, partial(_expected_departures, k), result, pairs, k)
+    trial = seekers_of(asked.orderBy(F.xxhash64(*PAIR)).limit(TRIAL_SIZE))
+    search = NeighbourSearch(raters, F.zip_with("movies", "departures", _opinion), compare, block_size)
+    departures = search.run(Sized.store(seekers_of(asked)), trial, is_good)
+
+    known = lookup(pairs.rows, users.rows.select("user_id", "mean"), "user_id", "inner", users.n_rows)
+    predicted = clip(F.col("mean") + or_zero("departure")).alias("predicted_rating")
+    return known.join(departures, PAIR, "left").select(*pairs.rows.columns, predicted)
+
+
+def _centred_users(profiles: Profiles) -> DataFrame:
+    """Per user their ``mean``, their ``movies``, the ``departures`` from the mean, and the ``norm`` of those."""
+    rating = mean_rating()
+    users = profiles.rows.groupBy("user_id").agg(
+        F.avg(rating).alias("mean"),
+        F.sqrt(F.var_pop(rating) * F.count("*")).alias("norm"),
+        F.sort_array(F.collect_list(F.struct("movie_id", rating.alias("rating")))).alias("rated"),
+    )
+    departures = F.transform("rated.rating", lambda stars: stars - F.col("mean"))
+    return users.withColumns({"movies": F.col("rated.movie_id"), "departures": departures}).drop("rated")
+
+
+def _opinion(movie: Column, departure: Column) -> Column:
+    """Liking or disliking a movie as a trait, which weighs as much as it does in the cosine."""
+    return F.struct(F.xxhash64(movie, departure > 0).alias("trait"), (departure * departure).alias("weight"))
+
+
+def _in_two_steps(meet: Kernel, met: str, merge: Kernel, merged: str, questions: Sized, k: int) -> Compare:
+    """``meet`` finds ``k`` neighbours per question in each tile; ``merge`` gets all that a user's tiles found."""
+
+    def compare(seekers: DataFrame, candidates: DataFrame, n_tiles: int, n_visits: int) -> DataFrame:
+        found = run_tiles(meet, met, [seekers, candidates], n_tiles, pack_by="user_id")
+        n_shards = tiles_for(questions.spark, questions.n_rows * k * n_visits / Limits.of(questions.spark).tile_cells)
+        return run_tiles(merge, merged, [found.withColumn("tile", part_of(n_shards, "user_id"))], n_shards)
+
+    return compare
+
+
+def _upper_mean(sample: DataFrame) -> float:
+    """A value that the mean ``gap`` of all, from whom the sample was drawn, is unlikely to exceed."""
+    margin = TRIAL_MARGIN * F.try_divide(F.stddev("gap"), F.sqrt(F.count("*")))
+    return sample.agg(or_zero(F.avg("gap")) + or_zero(margin)).first()[0]
+
+
+def _entries(users: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of an array column, each with the position of its row."""
+    lists = users[column].combine_chunks()
+    return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+
+
+def _products(seekers: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Cosines with all candidates or, for users without departures, common movies; a range of seekers at a time."""
+
+    def vectors(users: pa.Table) -> tuple[np.ndarray, np.ndarray, Arrays]:
+        owners, movies = _entries(users, "movies")
+        if "departures" not in users.column_names:
+            return owners, movies, {"value": np.ones(len(owners))}
+        return owners, movies, {"value": _entries(users, "departures")[1] / users["norm"].to_numpy()[owners]}
+
+    owners, movies, values = vectors(candidates)
+    products = multiply(Sparse(*vectors(seekers)), Sparse(movies, owners, values), {"sum": [(1.0, "value", "value")]})
+    return ((rows, sums["sum"]) for rows, sums in products)
+
+
+def _most_alike(k: int, seekers: pa.Table, candidates: pa.Table) -> Iterator[Arrays]:
+    candidates = candidates.sort_by("user_id")
+    own, others = (users["user_id"].to_numpy() for users in (seekers, candidates))
+    own_lengths, other_lengths = (np.bincount(_entries(users, "movies")[0]) for users in (seekers, candidates))
+    for batch, common in _products(seekers, candidates):
+        similarity = common / (own_lengths[batch, None] + other_lengths - common)
+        rows, columns = best_per_row(np.where((common > 0) & (own[batch, None] != others), similarity, -np.inf), k)
+        yield {"user_id": own[batch][rows], "neighbour_id": others[columns], "similarity": similarity[rows, columns]}
+
+
+def _agreeing_raters(k: int, seekers: pa.Table, candidates: pa.Table) -> Iterator[Arrays]:
+    """For each movie that a seeker asks about, the ``k`` most similar candidates who rated it, with their departure."""
+    candidates = candidates.sort_by("user_id")
+    own, others = (users["user_id"].to_numpy() for users in (seekers, candidates))
+    raters = Sparse(*_entries(candidates, "movies")[::-1], {"departure": _entries(candidates, "departures")[1]})
+    askers, asked = _entries(seekers, "asked")
+    movies = locate(raters.row_ids, asked)
+    askers, movies = askers[movies >= 0], movies[movies >= 0]
+    for batch, products in _products(seekers, candidates):
+        cosines = np.where(own[batch, None] != others, products.round(DECIMALS), 0)
+        first, stop = askers.searchsorted([batch.start, batch.stop])
+        for questions, entries in raters.entry_batches(movies[first:stop]):
+            similarity = cosines[askers[first + questions] - batch.start, raters.columns[entries]]
+            best = _highest_positive(questions, similarity, k)
+            questions, entries = first + questions[best], entries[best]
+            yield {
+                "user_id": own[askers[questions]],
+                "movie_id": raters.row_ids[movies[questions]],
+                "departure": raters.values["departure"][entries],
+                "neighbour_id": others[raters.columns[entries]],
+                "similarity": similarity[best],
+            }
+
+
+def _highest_positive(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` highest positive scores, of at most 1, in each ascending group; ties go to the first."""
+    positive, scale = np.flatnonzero(scores > 0), 10**DECIMALS
+    keys = groups[positive] * 2 * scale - np.rint(scores[positive] * scale).astype(np.int64)
+    return positive[np.argsort(keys, kind="stable")[position_in_group(groups[positive]) < k]]
+
+
+def _nearest_distinct(found: pa.Table, question: list[str], k: int) -> Arrays:
+    """The ``k`` best different neighbours of each question with their ``rank``; a neighbour may be found twice."""
+    keys = [*question, "neighbour_id"]
+    values = [(name, "max") for name in ("similarity", "departure") if name in found.column_names]
+    distinct = found.group_by(keys, use_threads=False).aggregate(values)
+    distinct = distinct.rename_columns({f"{name}_max": name for name, _ in values})
+    order = [*((name, "ascending") for name in question), ("similarity", "descending"), ("neighbour_id", "ascending")]
+    rows = to_arrays(distinct.sort_by(order))
+    is_new = np.any([rows[name][1:] != rows[name][:-1] for name in question], axis=0)
+    rows["rank"] = position_in_group(np.cumulative_sum(is_new, include_initial=True)) + 1
+    return {name: column[rows["rank"] <= k] for name, column in rows.items()}
+
+
+def _rank(k: int, found: pa.Table) -> Iterator[Arrays]:
+    yield _nearest_distinct(unpack(found), ["user_id"], k)
+
+
+def _expected_departures(k: int, found: pa.Table) -> Iterator[Arrays]:
+    nearest = _nearest_distinct(unpack(found), PAIR, k)
+    firsts, weights = np.flatnonzero(nearest["rank"] == 1), nearest["similarity"]
+    pull = np.add.reduceat(weights * nearest["departure"], firsts) / np.add.reduceat(weights, firsts)
+    yield {name: nearest[name][firsts] for name in PAIR} | {"departure": pull}

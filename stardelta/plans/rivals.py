@@ -8,6 +8,7 @@ from stardelta.operators.rivals.blending import predict_blended
 from stardelta.operators.rivals.comparison import DEVIATION_METHOD, compare_methods
 from stardelta.operators.rivals.factors import FactorModel
 from stardelta.operators.rivals.least_squares import FactorSettings
+from stardelta.operators.rivals.similar_movies import similar_by_factors
 from stardelta.plans.definitions import WITH_HOLDOUT, clipped
 from stardelta.plans.inputs import all_profiles, holdout_model, new_folder, scored_ratings, standard_holdout
 from stardelta.sources.tables import read_valid_ratings
@@ -138,7 +139,7 @@ def factor_model_tuning(spark: SparkSession, tables_dir: str, keep_dir: str | No
 
 def factor_similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'More like this': each movie's ten nearest in factor space, which needs no raters in common."""
-    return factor_search.similar_by_factors(FactorModel.fit(all_profiles(spark, tables_dir)))
+    return similar_by_factors(FactorModel.fit(all_profiles(spark, tables_dir)))
 
 
 def algorithm_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Properties of the rival models and the graph search that their queries alone do not show."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,9 +13,10 @@ from stardelta.operators.insights.components import find_components
 from stardelta.operators.prediction import predict
 from stardelta.operators.profiles import Profiles, distinct_pairs
 from stardelta.operators.rivals.blending import predict_blended
-from stardelta.operators.rivals.factor_search import recommend_by_factors, similar_by_factors
+from stardelta.operators.rivals.factor_search import recommend_by_factors
 from stardelta.operators.rivals.factors import FactorModel
 from stardelta.operators.rivals.least_squares import FactorSettings
+from stardelta.operators.rivals.similar_movies import similar_by_factors
 from stardelta.operators.rivals.user_neighbours import nearest_users, predict_user_based
 from stardelta.plans.inputs import all_profiles, standard_holdout
 from tests.support import brute_force
@@ -73,6 +76,17 @@ def test_similar_movies_have_the_highest_cosines(factors):
     assert_same_rows(similar_by_factors(factors, n=3), expected)
 
 
+@pytest.mark.parametrize("n_movies", [4_000, 40_000])
+def test_similar_movies_find_nearly_all_true_neighbours_in_any_catalogue(spark, factors, n_movies):
+    vectors = np.random.default_rng(0).standard_normal((n_movies, 9))
+    vectors[:, 1:] /= np.linalg.norm(vectors[:, 1:], axis=1, keepdims=True)
+    movies = pd.DataFrame({"candidate": 0, "movie_id": range(n_movies), "vector": vectors.tolist()})
+    model = replace(factors, movies=spark.createDataFrame(movies), settings=(FactorSettings(),), n_movies=n_movies)
+    found = set(rows_of(similar_by_factors(model).where("movie_id < 300").select("movie_id", "neighbour_id")))
+    nearest = np.argsort(-vectors[:300, 1:] @ vectors[:, 1:].T)[:, 1:11]
+    assert np.mean([(movie, other) in found for movie in range(300) for other in nearest[movie]]) > 0.97
+
+
 def test_blend_sees_a_training_pair_as_a_model_without_it_would(spark):
     others, own = [*HAND_RATINGS, (4, 20, 1.5), (4, 20, 2.5), (4, 30, 4.0)], [(4, 10, 1.0), (4, 10, 5.0)]
     pair = distinct_pairs(table(spark, "ratings", own))
@@ -83,13 +97,21 @@ def test_blend_sees_a_training_pair_as_a_model_without_it_would(spark):
 
 def test_a_crowd_of_identical_users_is_divided_and_nobody_is_left_out(spark):
     crowd = Profiles.of(table(spark, "ratings", [(user, movie, 3.0) for user in range(600) for movie in (1, 2)]))
-    found = nearest_users(crowd, k=3, circle_size=50).groupBy("user_id").agg(F.count("*"), F.min("similarity"))
+    found = nearest_users(crowd, k=3, block_size=30).groupBy("user_id").agg(F.count("*"), F.min("similarity"))
     assert rows_of(found) == [(user, 3, 1.0) for user in range(600)]
 
 
-def test_divided_circles_stay_close_to_exact_user_based_predictions(spark, medium_tables):
+@pytest.mark.parametrize("block_size", [200, 20])
+def test_user_neighbours_stay_as_good_however_finely_users_are_divided(spark, medium_tables, block_size):
+    found = nearest_users(all_profiles(spark, medium_tables), block_size=block_size).toArrow().to_pandas()
+    best = np.sort(brute_force.jaccard_matrix(holdout_table(medium_tables, "valid")).to_numpy())[:, -10:]
+    assert 0.88 < found.similarity.sum() / best.sum() < 0.999
+
+
+@pytest.mark.parametrize("block_size", [200, 40])
+def test_user_based_predictions_stay_as_close_however_finely_users_are_divided(spark, medium_tables, block_size):
     holdout = standard_holdout(spark, medium_tables)
-    found = predict_user_based(holdout.train, holdout.test_pairs(), circle_size=200).toArrow().to_pandas()
+    found = predict_user_based(holdout.train, holdout.test_pairs(), block_size=block_size).toArrow().to_pandas()
     exact = brute_force.user_based_predictions(*(holdout_table(medium_tables, side) for side in ("train", "test")))
     both = found.merge(exact.rename(columns={"predicted_rating": "exact"}), on=PAIR, how="outer")
     assert 0 < (both.predicted_rating - both.exact).abs().mean(skipna=False) <= 0.12

@@ -87,7 +87,7 @@ def test_user_neighbours_are_exactly_measured_and_nearly_the_best(case):
     assert found.similarity.sum() >= 0.85 * np.sort(exact.to_numpy())[:, -10:].sum()
 
 
-def test_user_based_predictions_are_exact_while_circles_are_whole(case):
+def test_user_based_predictions_are_exact_for_few_users(case):
     train, test = holdout_table(case[1], "train"), holdout_table(case[1], "test")
     expected = test.groupby(PAIR).rating.mean().reset_index().merge(brute_force.user_based_predictions(train, test))
     assert_same_rows(rivals.user_based_predictions(*case), expected.itertuples(index=False))
