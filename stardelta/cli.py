@@ -30,8 +30,9 @@ def _parser() -> argparse.ArgumentParser:
 
     defaults = RunSettings()
     run = commands.add_parser("run", parents=[on_spark], help="train on a folder of exports and publish lists")
-    run.add_argument("--data-dir", required=True, help="folder with ratings and movies, as .dat or .csv")
-    run.add_argument("--results-dir", required=True, help="folder for lists, metrics and finished stages")
+    run.add_argument("--data-dir", default="data", help="folder with ratings and movies (%(default)s)")
+    run.add_argument("--results-dir", default="results", help="folder for lists, metrics and stages (%(default)s)")
+    run.add_argument("--by-headings", action="store_true", help="find CSV columns by the header, not by position")
     run.add_argument("--top-n", type=int, default=defaults.top_n, help="movies per user (%(default)s)")
     run.add_argument("--skip-sweep", action="store_true", help="do not time the matrix on fractions of the data")
     run.add_argument("--train-share", type=float, default=defaults.train_share, help="share to train on (%(default)s)")
@@ -62,6 +63,7 @@ def _run(arguments: argparse.Namespace) -> None:
         train_share=arguments.train_share,
         seed=arguments.seed,
         sample_user=arguments.sample_user,
+        by_headings=arguments.by_headings,
     )
     run_on_folder(_session(arguments), arguments.data_dir, arguments.results_dir, settings)
 

@@ -15,16 +15,17 @@ from stardelta.functions.ratings import is_valid_rating
 from stardelta.jobs.stages import Stage, Stages, fingerprint
 from stardelta.operators.catalogue import recommend
 from stardelta.operators.deviation import DeviationModel, deviation_cells
-from stardelta.operators.evaluation.experiments import sweep_fractions
+from stardelta.operators.evaluation.experiments import sweep_profiles
 from stardelta.operators.evaluation.measures import measure_quality
 from stardelta.operators.prediction import predict_pairs
 from stardelta.operators.profiles import Profiles, tally_for_testing
 from stardelta.operators.recommendation import with_titles
-from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, label_sides
+from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, label_sides, sample_bucket
 from stardelta.sources import files
-from stardelta.sources.folder import load_folder
+from stardelta.sources.folder import load_folder, load_lines
 from stardelta.sources.results import publish_lists
 from stardelta.sources.scratch import store
+from stardelta.sources.text import RATINGS
 
 METRICS_NAME = "metrics.json"
 QUALITY_MEASURES = ("rmse", "precision_at_10", "recall_at_10")
@@ -34,13 +35,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunSettings:
-    """The list length, whether to skip the scalability sweep, the split, and whose list to log."""
+    """The list length, whether to skip the sweep, the split, whose list to log, and how CSV columns are found."""
 
     top_n: int = 10
     skip_sweep: bool = False
     train_share: float = TRAIN_SHARE
     seed: int = SEED
     sample_user: int = 1
+    by_headings: bool = False
 
     def __post_init__(self):
         if self.top_n < 1:
@@ -54,6 +56,7 @@ class Training:
     """What the first half of a run leaves: the stages, and the split and model that they hold."""
 
     split: Stage
+    profiles: Stage
     matrix: Stage
     holdout: Holdout
     model: DeviationModel
@@ -75,28 +78,39 @@ def run_on_folder(
     Raises:
         FileNotFoundError: before any work is done, if the ratings or the movies are missing.
     """
-    ratings, movies = load_folder(spark, data_dir)
-    return run(ratings, movies, results_dir, settings)
+    ratings, movies = load_folder(spark, data_dir, settings.by_headings)
+    # The lines identify the ratings just as well, and spare a pass of parsing.
+    identity = fingerprint(load_lines(spark, data_dir, RATINGS)) | {"by_headings": settings.by_headings}
+    return _publish(train(ratings, results_dir, settings, identity), movies, results_dir, settings)
 
 
-def train(ratings: DataFrame, results_dir: str, settings: RunSettings = RunSettings()) -> Training:
-    """Store the split and the matrix, unless they are there for the same ratings and split settings."""
-    valid, split_settings = ratings.where(is_valid_rating()), (settings.train_share, settings.seed)
-    recipe = {"ratings": fingerprint(ratings), "train_share": settings.train_share, "seed": settings.seed}
+def run(ratings: DataFrame, movies: DataFrame, results_dir: str, settings: RunSettings = RunSettings()) -> RunResult:
+    """The whole run on raw ratings and a catalogue. Earlier results in the folder are replaced."""
+    return _publish(train(ratings, results_dir, settings), movies, results_dir, settings)
+
+
+def train(
+    ratings: DataFrame, results_dir: str, settings: RunSettings = RunSettings(), identity: dict | None = None
+) -> Training:
+    """Store the split and the matrix, unless they are there for the same ratings and split settings.
+
+    Ratings are the same if their ``identity`` is, by default their own fingerprint.
+    """
+    valid, identity = ratings.where(is_valid_rating()), identity or fingerprint(ratings)
+    recipe = {"input": identity, "train_share": settings.train_share, "seed": settings.seed}
     stages = Stages(ratings.sparkSession, f"{results_dir}/stages", recipe)
-    split = stages.get("split", lambda: label_sides(valid, *split_settings))
-    log.info("Read %d ratings, of which %d are valid", recipe["ratings"]["n_rows"], split.table.n_rows)
-    pairs = tally_for_testing(split.table.rows)
-    profiles = stages.get("profiles", lambda: label_sides(pairs, *split_settings), Profiles)
+    split = stages.get("split", lambda: label_sides(valid, settings.train_share, settings.seed))
+    log.info("Read %d rows, of which %d are valid ratings", identity["n_rows"], split.table.n_rows)
+    pairs = tally_for_testing(split.table.rows, F.every(F.col("side") == "train").alias("side"))
+    labels = {"side": F.when(F.col("side"), "train").otherwise("test"), "sample_bucket": sample_bucket(settings.seed)}
+    profiles = stages.get("profiles", lambda: pairs.withColumns(labels), Profiles)
     holdout = Holdout.divide(profiles.table, split.table.rows, F.col("side") == "train")
     matrix = stages.get("matrix", lambda: deviation_cells(holdout.train))
     log.info("%s the matrix of %d movie pairs", "Reused" if matrix.reused else "Built", matrix.table.n_rows)
-    return Training(split, matrix, holdout, DeviationModel.from_cells(holdout.train, matrix.table))
+    return Training(split, profiles, matrix, holdout, DeviationModel.from_cells(holdout.train, matrix.table))
 
 
-def run(ratings: DataFrame, movies: DataFrame, results_dir: str, settings: RunSettings = RunSettings()) -> RunResult:
-    """The whole run on raw ratings and a catalogue. Earlier results in the folder are replaced."""
-    training = train(ratings, results_dir, settings)
+def _publish(training: Training, movies: DataFrame, results_dir: str, settings: RunSettings) -> RunResult:
     metrics = store(_evaluate(training))
     figures = metrics.first().asDict()
     log.info("Measured %s", figures)
@@ -104,9 +118,9 @@ def run(ratings: DataFrame, movies: DataFrame, results_dir: str, settings: RunSe
     lists = store(with_titles(recommend(training.model, settings.top_n), movies))
     publish_lists(lists, results_dir)
 
-    timings = [] if settings.skip_sweep else _sweep(training, settings)
+    timings = [] if settings.skip_sweep else sweep_profiles(training.profiles.table).timings
     figures |= {"deviation_time_s": round(training.matrix.seconds, 2), "scalability": timings}
-    files.write_json(ratings.sparkSession, f"{results_dir}/{METRICS_NAME}", figures)
+    files.write_json(movies.sparkSession, f"{results_dir}/{METRICS_NAME}", figures)
     if log.isEnabledFor(logging.INFO):
         log.info("Published lists to %s with titles from %d catalogue rows", results_dir, movies.count())
         _log_list(lists, settings)
@@ -120,10 +134,6 @@ def _evaluate(training: Training) -> DataFrame:
     return metrics.withColumns(as_reported(*QUALITY_MEASURES))
 
 
-def _sweep(training: Training, settings: RunSettings) -> list[dict]:
-    return sweep_fractions(training.split.table.rows, train_share=settings.train_share, seed=settings.seed).timings
-
-
 def _log_list(lists: DataFrame, settings: RunSettings) -> None:
     for pick in lists.where(F.col("user_id") == settings.sample_user).orderBy("rank").toLocalIterator():
         movie = pick.title or f"movie {pick.movie_id}"

@@ -4,6 +4,7 @@ All models of an experiment are scenarios of one Spark job, so the ratings are r
 cluster stays full. Only the scalability sweep runs its builds one by one, because it times them.
 """
 
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -19,12 +20,14 @@ from stardelta.operators.deviation import DeviationModel, deviation, deviation_c
 from stardelta.operators.prediction import predict_left_out, predict_pairs, predict_with_min_support
 from stardelta.operators.profiles import Profiles, tally, tally_for_testing
 from stardelta.operators.relational import copies, top_per_group
-from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, sample_bucket, with_bucket
+from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, label_sides, sample_bucket
 from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import store
 
 FRACTIONS = (0.25, 0.5, 0.75, 1.0)
 
+log = logging.getLogger(__name__)
+
 
 def _per_scenario(values: Sequence) -> Column:
     """The value that belongs to a row's scenario."""
@@ -127,8 +130,13 @@ def sweep_fractions(
     ratings: DataFrame, fractions: Sequence[float] = FRACTIONS, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> Sweep:
     """Build the matrix on the training side of growing samples, and time each build to its last cell."""
-    pairs = Profiles.store(with_bucket(tally(ratings), seed).withColumn("sample_bucket", sample_bucket(seed)))
-    trains = F.col("bucket") < bucket_limit(train_share)
+    pairs = label_sides(tally(ratings), train_share, seed).withColumn("sample_bucket", sample_bucket(seed))
+    return sweep_profiles(Profiles.store(pairs), fractions)
+
+
+def sweep_profiles(pairs: Profiles, fractions: Sequence[float] = FRACTIONS) -> Sweep:
+    """Like ``sweep_fractions``, from stored profiles that have their ``side`` and ``sample_bucket``."""
+    trains = F.col("side") == "train"
     samples = [F.col("sample_bucket") < bucket_limit(fraction) for fraction in fractions]
     all_sizes = pairs.rows.agg(*(_sample_sizes(is_sampled, trains) for is_sampled in samples)).first()
     rows, timings = [], []
@@ -144,6 +152,7 @@ def sweep_fractions(
         started = time.perf_counter()
         rows.append(store(summary))
         seconds = round(time.perf_counter() - started, 2)
+        log.info("Built the matrix of %.0f%% (%d ratings) in %.2f s", 100 * fraction, sizes.n_ratings, seconds)
         timings.append({"fraction": fraction, "n_ratings": sizes.n_ratings, "deviation_time_s": seconds})
     return Sweep(reduce(DataFrame.unionByName, rows), timings)
 

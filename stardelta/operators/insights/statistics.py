@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stardelta.functions.metrics import or_zero
-from stardelta.functions.ratings import PAIR, damped_mean, is_valid_rating
-from stardelta.operators.profiles import mean_rating
+from stardelta.functions.ratings import PAIR, damped_mean, has_ids, is_valid_rating
+from stardelta.operators.profiles import mean_rating, tally
 from stardelta.sources.scratch import store_measured
 
 
 def summarise_dataset(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row on raw ratings: sizes, unusable rows, repeats, rating scale and sparsity."""
-    valid = ratings.where(is_valid_rating())
+    # One pass reduces the ratings to a row per pair, and one more for all that are not valid.
+    only_valid = {name: F.when(is_valid_rating(), F.col(name)) for name in (*PAIR, "rating")}
+    pairs = tally(ratings.withColumns(only_valid), F.min("rating").alias("lowest"), F.max("rating").alias("highest"))
+    pairs, sizes = store_measured(pairs, n_rows=F.sum("n_ratings"))
+    valid = pairs.where(has_ids())
     per_movie = valid.groupBy("movie_id").agg(
-        F.count_distinct("user_id").alias("n_users"),
-        F.count("*").alias("n_ratings"),
-        F.sum("rating").alias("rating_sum"),
-        F.min("rating").alias("lowest"),
-        F.max("rating").alias("highest"),
+        F.count("*").alias("n_users"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
     )
     catalogue = movies.select("movie_id", F.lit(True).alias("known")).distinct()
     totals = per_movie.join(catalogue, "movie_id", "left").agg(
@@ -30,7 +34,7 @@ def summarise_dataset(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean_rating"),
     )
     summary = totals.select(
-        ratings.agg(F.count("*")).scalar().alias("n_rows"),
+        F.lit(sizes["n_rows"] or 0).cast("long").alias("n_rows"),
         movies.agg(F.count("*")).scalar().alias("n_catalogue"),
         "n_valid",
         valid.agg(F.count_distinct("user_id")).scalar().alias("n_users"),
@@ -48,7 +52,8 @@ def describe_movies(ratings: DataFrame, movies: DataFrame, damping: float = 25)
     """
     n, rating, reached, total = F.col("count"), F.col("rating"), F.col("reached"), F.col("n_ratings")
     movie = Window.partitionBy("movie_id")
-    levels = ratings.groupBy("movie_id", "rating").count()
+    tallies, overall = store_measured(ratings.groupBy(*PAIR, "rating").count(), mean=F.sum(n * rating) / F.sum(n))
+    levels = tallies.groupBy("movie_id", "rating").agg(F.sum(n).alias("count"))
     levels = levels.withColumns(
         {
             "reached": F.sum(n).over(movie.orderBy("rating")),
@@ -61,8 +66,8 @@ def describe_movies(ratings: DataFrame, movies: DataFrame, damping: float = 25)
         F.sqrt(F.sum(n * (rating - mean_rating()) ** 2) / F.sum(n)).alias("stddev_rating"),
         (sum(middle) / 2).alias("median_rating"),
     )
-    audiences = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_users"))
-    overall_mean = ratings.agg(F.avg("rating")).scalar()
+    audiences = tallies.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_users"))
+    overall_mean = F.lit(overall["mean"]).cast("double")
     return movies.join(figures.join(audiences, "movie_id"), "movie_id", "full").select(
         "movie_id",
         "title",
