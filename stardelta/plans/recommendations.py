@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.functions.labels import genre_list
-from stardelta.operators import catalogue, recommendation
+from stardelta.operators import catalogue, new_releases, recommendation
 from stardelta.plans.definitions import (
     MOVIE_GENRES,
     WITH_ALL_RATINGS,
     WITH_HOLDOUT,
+    clipped,
     lists_of,
     predictions_of,
     unseen_of,
 )
-from stardelta.plans.inputs import full_model, holdout_model, standard_holdout
+from stardelta.plans.inputs import all_profiles, full_model, holdout_model, standard_holdout
 from stardelta.sources.tables import read_table
 
 WELL_SUPPORTED_FROM = 5
@@ -119,3 +120,26 @@ SELECT movie_id, (SELECT count(*) FROM train t WHERE t.movie_id = m.movie_id) AS
     avg(rank) AS mean_rank, count(rank) / (SELECT nullif(count(DISTINCT user_id), 0) FROM lists) AS list_share
 FROM (SELECT movie_id FROM movies UNION SELECT movie_id FROM train) m LEFT JOIN lists USING (movie_id)
 GROUP BY movie_id"""
+
+
+def new_release_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's ten best among the movies that nobody has rated yet, from their taste for the genres."""
+    return new_releases.recommend_unrated(all_profiles(spark, tables_dir), read_table(spark, tables_dir, "movies"))
+
+
+NEW_RELEASE_RECOMMENDATIONS_SQL = f"""{WITH_ALL_RATINGS},
+residuals AS (SELECT *, rating - avg(rating) OVER (PARTITION BY movie_id) AS residual FROM valid),
+users AS (SELECT user_id, avg(residual) AS level FROM residuals GROUP BY 1),
+tastes AS (
+    SELECT user_id, genre, sum(residual) AS total, count(*) AS n
+    FROM residuals JOIN {MOVIE_GENRES} USING (movie_id) GROUP BY ALL),
+affinities AS (
+    SELECT user_id, movie_id, avg((coalesce(total, 0) + 10 * level) / (coalesce(n, 0) + 10)) AS affinity
+    FROM users CROSS JOIN (SELECT * FROM {MOVIE_GENRES} ANTI JOIN valid USING (movie_id))
+    LEFT JOIN tastes USING (user_id, genre) GROUP BY ALL),
+predicted AS (
+    SELECT *, affinity + (SELECT avg(rating) FROM valid) AS unclipped, {clipped("unclipped")} AS predicted_rating
+    FROM affinities)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(predicted_rating, 9) DESC, movie_id)::INT
+    AS rank, movie_id, predicted_rating
+FROM predicted QUALIFY rank <= 10"""
