@@ -22,6 +22,21 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_embeddings(open_table(spark, tables_dir, "embeddings"))
 
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS partner FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.93 END),
+reach AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION SELECT partner, origin FROM reach JOIN links USING (vec_id) WHERE origin < partner)
+SELECT vec_id, (SELECT count(*) FROM links WHERE partner = reach.vec_id) AS n_links, min(origin) AS component_id,
+    min(origin) = vec_id AS kept
+FROM reach GROUP BY vec_id"""
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the bytes that they decode to."""
     tokenizer = models.byte_tokenizer(spark, tokenizer_dir)
@@ -73,6 +88,27 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ShingleJoin(open_table(spark, tables_dir, "documents"), CLOSE_COPIES).groups()
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM worded WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+shared AS (
+    SELECT a.doc_id, b.doc_id AS partner, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT shared.doc_id, partner FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = partner
+    WHERE 100 * n >= 85 * (a.n_shingles + b.n_shingles - n)),
+reach AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT partner, origin FROM reach JOIN links USING (doc_id) WHERE origin < partner)
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL"""
+
+
 def _classify(docs: DataFrame, score: Column, threshold: float, holdout: Fold) -> DataFrame:
     scored = docs.select("doc_id", holdout.holds().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

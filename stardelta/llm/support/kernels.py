@@ -2,8 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from stardelta.llm.support.arrays import run_starts
 from stardelta.operators.relational import shuffle_width
+from stardelta.operators.tiles.kernels import sorted_groups
 
 # Kernels need some tens of bytes per byte of text; with portions of this size that stays in the CPU's caches.
 PORTION_BYTES = 1 << 19
@@ -38,7 +38,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 def portions(texts: pa.Array | pa.ChunkedArray, *others: pa.Array) -> Iterator[list[list]]:
     """Consecutive rows with about ``PORTION_BYTES`` of whole texts, as one Python list per column."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES) // PORTION_BYTES
-    for start, end in _runs(filled):
+    for start, end in pairwise([*np.flatnonzero(run_starts(filled)).tolist(), len(texts)]):
         yield [column[start:end].to_pylist() for column in (texts, *others)]
 
 
@@ -68,7 +68,7 @@ def map_tiles(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = map(kernel, _sorted_groups(batches, "tile"))
+        results = (kernel(tile) for _, tile in sorted_groups(batches, ["tile"]))
         return (pa.record_batch(result, arrow_schema) for result in results if len(result[arrow_schema.names[0]]))
 
     tiles = rows.repartition(min(shuffle_width(rows.sparkSession), max_tiles), "tile").sortWithinPartitions("tile")
@@ -91,20 +91,6 @@ def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *argumen
     return get
 
 
-def _sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            keys = batch[key].to_numpy()
-            yield from ((keys[start], batch[start:end]) for start, end in _runs(keys))
-
-    for _, group in groupby(parts(), itemgetter(0)):
-        yield pa.Table.from_batches([part for _, part in group])
-
-
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    return pairwise([*np.flatnonzero(run_starts(values)).tolist(), len(values)])
-
-
 def _to_arrow(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, dict):
         return pa.StructArray.from_arrays([_to_arrow(values[field.name], field.type) for field in kind], fields=kind)
