@@ -73,6 +73,6 @@ def _commons_templates(code: str, version: str) -> tuple[Template, ...]:
 
 TEMPLATES = (
     *NOTICES,
-    *(one for code, name, versions in GNU_LICENCES for number in versions for one in _gnu_templates(code, name, number)),
+    *(one for code, name, numbers in GNU_LICENCES for number in numbers for one in _gnu_templates(code, name, number)),
     *(one for code in COMMONS_LICENCES for number in COMMONS_VERSIONS for one in _commons_templates(code, number)),
 )

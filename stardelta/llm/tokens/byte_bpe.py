@@ -35,7 +35,10 @@ MAX_CACHED_PIECES, MAX_CACHED_CHARS = 200_000, 32
 
 
 class ByteBpe:
-    """The tokenizer of a rank file. Its pattern must match every character and never look behind."""
+    """The tokenizer of a rank file. Its pattern must match every character and never look behind.
+
+    What is a letter or a digit is up to the regex package, and so to its version of Unicode.
+    """
 
     def __init__(self, spark: SparkSession, ranks_path: Path | str, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(ranks_path)

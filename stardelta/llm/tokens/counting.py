@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardelta.llm.support.arrays import bounds_of
-from stardelta.llm.support.kernels import map_texts, per_worker, utf8
+from stardelta.llm.support.kernels import PORTION_BYTES, map_texts, per_worker, utf8
 from stardelta.llm.support.rows import split_off_long
 from stardelta.llm.tokens.transducer import CHUNK_SYMBOLS, Transducer, count_emitted
 from stardelta.llm.tokens.vocabularies import WordEndVocabulary, read_word_end_vocabulary
@@ -19,7 +19,8 @@ class TokenCounter:
     """Counts as the tokenizer in a JSON file would, with no tokens added at either end.
 
     The string of a special token is one token. A null or empty text has none, and bytes that are
-    not UTF-8 are read as U+FFFD.
+    not UTF-8 are read as U+FFFD. Character properties are those of Python and the regex package, so the
+    latest additions to Unicode may count otherwise than in a tokenizer built on older tables.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: Path | str):
@@ -50,7 +51,14 @@ class TokenCounter:
 
 
 def count_texts(machine: WordEndMachine, transducer: Transducer, texts: list[bytes]) -> np.ndarray:
-    """The tokens of each text. Spaces end its last word and fill its last chunk."""
+    """The tokens of each text. A huge one is taken section by section, so that memory and states stay bounded."""
+    sectioned = [_sections(text, PORTION_BYTES) for text in texts]
+    counts = _run(machine, transducer, [sections[0] for sections in sectioned])
+    return counts + [sum(_run(machine, transducer, [one])[0] for one in sections[1:]) for sections in sectioned]
+
+
+def _run(machine: WordEndMachine, transducer: Transducer, texts: list[bytes]) -> np.ndarray:
+    """Spaces end each text's last word and fill its last chunk."""
     padded = [text + b" " * (CHUNK_SYMBOLS - len(text) % CHUNK_SYMBOLS) for text in map(machine.normalise, texts)]
     chunks = machine.symbols(b"".join(padded)).reshape(-1, CHUNK_SYMBOLS)
     return count_emitted(transducer, chunks, bounds_of([len(text) // CHUNK_SYMBOLS for text in padded]))

@@ -66,9 +66,9 @@ class WordEndMachine:
 
     def normalise(self, text: bytes) -> bytes:
         """The text composed and lower-cased letter by letter, with ``SPECIAL_BYTE`` for each special token."""
-        parts = self._specials.split(text.decode(errors="replace"))
+        parts = (unicodedata.normalize("NFC", part) for part in self._specials.split(text.decode(errors="replace")))
         # Python would give a capital sigma at the end of a word its final form.
-        return SPECIAL_BYTE.join(unicodedata.normalize("NFC", one).replace("Σ", "σ").lower().encode() for one in parts)
+        return SPECIAL_BYTE.join(part.replace("Σ", "σ").lower().encode() for part in parts)
 
     def symbols(self, normalised: bytes) -> np.ndarray:
         """The input symbol of each byte."""

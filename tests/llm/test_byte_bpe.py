@@ -28,7 +28,8 @@ def library() -> tiktoken.Encoding:
 @pytest.mark.parametrize("sizes", [{}, {"chunk_chars": 23, "overlap": 16}])
 def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, tokenizer, library, sizes):
     random = Random(5)
-    texts = [prose(random, 12_000), " " * 200 + "x", *("".join(random.choices(SEAM_BREAKERS, k=70)) for _ in range(400))]
+    texts = ["".join(random.choices(SEAM_BREAKERS, k=70)) for _ in range(400)]
+    texts += [prose(random, 12_000), " " * 200 + "x"]
     rows = [*odd_rows(), *enumerate(texts, 100)]
     encoded = tokenizer.encode(documents(spark, rows), **sizes)
     expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
