@@ -4,6 +4,8 @@ Every stage takes a session, the documents that its predecessor kept, and the fo
 from whose documents and labels the classifiers learn.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stardelta.llm import models
@@ -52,3 +54,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with short_lived_scratch(spark):
             docs = store(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables-dir", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the plan of batches")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, arguments.tables_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
