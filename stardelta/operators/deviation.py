@@ -136,7 +136,7 @@ class DeviationModel:
     def pruned(self, min_cardinality: int) -> Self:
         """The model without the cells that fewer pairs of ratings support."""
         kept = self.matrix.half().where(F.col("cardinality") >= min_cardinality)
-        return replace(self, matrix=replace(self.matrix, cells=self.matrix.cells.with_rows(kept)))
+        return replace(self, matrix=replace(self.matrix, cells=self.matrix.cells.with_rows(kept), by_target=None))
 
     def deviations(self) -> DataFrame:
         """``movie_i, movie_j, deviation, cardinality`` in both directions."""

@@ -41,10 +41,9 @@ def replay(job: StreamingJob, *logs: tuple[DataFrame, str], n_deliveries: int =
 def replay_files(job: StreamingJob, lines: DataFrame, n_deliveries: int = DELIVERIES) -> DataFrame:
     """Like ``replay``, for the archived lines of text files. A delivery lands whole, and no file lands twice."""
     spark, landing = job.spark, f"{job.path}/landing"
-    files.make_folder(spark, landing)
-    landed = spark.read.schema("value string").text(landing)
-    if "file_name" in landed.columns:
-        lines = lines.join(landed.select(F.col("file_name").cast("string")).distinct(), "file_name", "left_anti")
+    if any(files.names_descending(spark, landing, "*/file_name=*")):
+        landed = spark.read.schema("value string, file_name string").text(landing)
+        lines = lines.join(landed.select("file_name").distinct(), "file_name", "left_anti")
     for delivery in range(n_deliveries):
         name = unique_name(f"delivery={delivery}")
         restore_lines(lines.where(part_of(n_deliveries, "file_name") == delivery), f"{job.path}/drafts/{name}")
