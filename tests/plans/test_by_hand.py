@@ -76,7 +76,7 @@ CASES = [
         [(BOB, 1, 1, 1), (CAL, 1, 1, 1), (DEE, 2, (2.5 + 4.5 / log2(3)) / (4.5 + 2.5 / log2(3)), 1 / 2)],
     ),
     ("rating_heatmap", SPLIT, [(2.5, 3.5, 1, 1), (4, 3, 1, 0.5), (4, 4, 1, 0.5), (4.5, 3.5, 1, 1)]),
-    ("prediction_histogram", SPLIT, [(half / 2, n, n / 11) for half, n in enumerate([0, 0, 0, 0, 2, 3, 3, 2, 1, 0], 1)]),
+    ("prediction_histogram", SPLIT, [(at / 2, n, n / 11) for at, n in enumerate([0, 0, 0, 0, 2, 3, 3, 2, 1, 0], 1)]),
     ("error_by_activity", SPLIT, [(1, 1, 4, 4, sqrt(3 / 4)), (1, 0, *UNCOVERED), (0, 1, *UNCOVERED)]),
     (
         "error_by_genre",
