@@ -46,13 +46,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written to shared storage, and read from there."""
-    docs = open_table(spark, sf_dir, "documents")
+    docs = open_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         with short_lived_scratch(spark):
-            docs = store(stage(spark, docs, sf_dir), path)
+            docs = store(stage(spark, docs, tables_dir), path)
     return docs
 
 
