@@ -138,8 +138,8 @@ affinities AS (
     FROM users CROSS JOIN (SELECT * FROM {MOVIE_GENRES} ANTI JOIN valid USING (movie_id))
     LEFT JOIN tastes USING (user_id, genre) GROUP BY ALL),
 predicted AS (
-    SELECT *, affinity + (SELECT avg(rating) FROM valid) AS unclipped, {clipped("unclipped")} AS predicted_rating
-    FROM affinities)
+    SELECT *, {clipped("affinity + overall")} AS predicted_rating
+    FROM affinities, (SELECT avg(rating) AS overall FROM valid))
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(predicted_rating, 9) DESC, movie_id)::INT
     AS rank, movie_id, predicted_rating
 FROM predicted QUALIFY rank <= 10"""
