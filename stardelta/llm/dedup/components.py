@@ -29,7 +29,7 @@ def find_components(links: Sized, step: int = 0) -> Sized:
     ends = relabel(relabel(stars.rows.toDF("a", "b", "lot"), "a", leaders), "b", leaders)
     contracted = ends.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
     above = find_components(Sized.store(contracted.distinct()), step + 1)
-    return Sized.store(relabel(leaders.rows, "component", above))
+    return Sized.store(relabel(leaders.rows, "component", above).select("node", "component"))
 
 
 def relabel(rows: DataFrame, node: str, components: Sized, into: str | None = None) -> DataFrame:

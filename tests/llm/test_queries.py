@@ -5,6 +5,7 @@ import zlib
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -23,8 +24,8 @@ def run_sql(tables_dir: str, table: str, sql: str):
         return connection.sql(sql).to_arrow_table()
 
 
-def with_labels(result, tables_dir: str) -> pd.DataFrame:
-    return result.toArrow().to_pandas().merge(pd.read_parquet(f"{tables_dir}/labels.parquet"))
+def with_labels(result: DataFrame, tables_dir: str) -> pd.DataFrame:
+    return result.join(open_table(result.sparkSession, tables_dir, "labels"), "doc_id").toArrow().to_pandas()
 
 
 def test_near_duplicate_groups_match_their_definition_although_shuffle_output_is_lost(spark, medium_tables):
