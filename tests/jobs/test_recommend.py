@@ -36,7 +36,7 @@ def test_run_publishes_lists_and_metrics_and_logs_a_sample(spark, odd_tables, tm
     assert [step["fraction"] for step in sweep] == [0.25, 0.5, 0.75, 1.0]
     assert sweep[-1]["n_ratings"] == metrics["train_size"] + metrics["test_size"]
     assert all(step["deviation_time_s"] > 0 for step in sweep)
-    assert "User 1, rank 2" in caplog.text
+    assert "User 1, rank 2" in caplog.text and "matrix of 75%" in caplog.text
 
 
 def test_a_restart_reuses_the_matrix_and_can_skip_the_sweep(spark, odd_tables, ratings, tmp_path, monkeypatch):
