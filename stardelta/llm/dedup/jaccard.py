@@ -108,7 +108,7 @@ class ShingleJoin:
         return staying.select("document.*")
 
     def _with_sets(self) -> DataFrame:
-        return attach(self._rows.rows, self._sets.select(*IDENTITY, "set_id"), IDENTITY, "left")
+        return lookup(self._rows.rows, self._sets.rows.select(*IDENTITY, "set_id"), IDENTITY)
 
     def _with_components(self) -> Sized:
         node = F.coalesce("set_id", "row").alias("component")
@@ -121,11 +121,12 @@ class ShingleJoin:
         links = self._verify(likely.with_rows(likely.rows.select(PAIR).distinct()))
         components = find_components(links)
 
-        broken = attach(likely.rows, links.select(*PAIR), PAIR, "left_anti").select("hub")
+        broken = likely.rows.join(links.rows.hint("merge"), PAIR, "left_anti").select("hub")
         members = self._near.members
         unsettled = members.with_rows(broken.union(self._near.crowds().rows.select("hub")).distinct())
         members = relabel(attach(members.rows, unsettled, "hub"), "set_id", components, into="component")
-        further = Sized.store(attach(self._near.pairs_across(Sized.store(members)), likely, PAIR, "left_anti"))
+        across = self._near.pairs_across(Sized.store(members))
+        further = Sized.store(across.join(likely.rows.hint("merge"), PAIR, "left_anti"))
         if not further.n_rows:
             return components
         return find_components(Sized.store(links.rows.union(self._verify(further).rows)))

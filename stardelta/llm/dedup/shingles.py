@@ -74,7 +74,7 @@ def _count_cells(docs: DataFrame, width: int, cell_bits: int) -> np.ndarray:
     n_cells, schema = 1 << cell_bits, "slice long, counts binary"
 
     def to_slices(counts: np.ndarray) -> pa.RecordBatch:
-        slices = np.minimum(counts, 255).astype(np.uint8).reshape(N_SLICES, -1)
+        slices = np.minimum(counts, 255, out=counts).astype(np.uint8).reshape(N_SLICES, -1)
         return pa.record_batch({"slice": np.arange(N_SLICES), "counts": [one.tobytes() for one in slices]})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

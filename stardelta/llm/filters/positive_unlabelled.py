@@ -18,13 +18,12 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, l
     that the positives are being learned by heart; such a step is spent on raising it again.
     """
     centre = unlabelled.mean(axis=0)
-    positives, unlabelled = (np.insert(rows - centre, len(centre), 1, axis=1) for rows in (positives, unlabelled))
-    positive_mean = positives.mean(axis=0)
+    positive_mean = np.append(positives.mean(axis=0) - centre, 1)
     penalties = np.append(np.full(len(centre), l2), 0)
     weights, mean, square = np.zeros((3, len(penalties)))
     for step in range(1, n_steps + 1):
-        mixed_loss, mixed_gradient = _loss_as_negatives(unlabelled, weights)
-        positive_loss, positive_gradient = _loss_as_negatives(positives, weights)
+        mixed_loss, mixed_gradient = _loss_as_negatives(unlabelled, centre, weights)
+        positive_loss, positive_gradient = _loss_as_negatives(positives, centre, weights)
         negative_gradient = mixed_gradient - prior * positive_gradient
         if mixed_loss >= prior * positive_loss:
             gradient = prior * (positive_gradient - positive_mean) + negative_gradient + penalties * weights
@@ -52,7 +51,8 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(min(unlabelled[best] / positives[best], 1))
 
 
-def _loss_as_negatives(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    logits = rows @ weights.astype(rows.dtype)
-    losses = np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
-    return losses.mean(), logistic(logits) @ rows / len(rows)
+def _loss_as_negatives(rows: np.ndarray, centre: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss and its gradient. Descent is quicker on centred rows, which are never formed as they are large."""
+    logits = rows @ weights[:-1].astype(rows.dtype) + float(weights[-1] - centre @ weights[:-1])
+    losses, slopes = np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits))), logistic(logits)
+    return losses.mean(), np.append(slopes @ rows / len(rows) - slopes.mean() * centre, slopes.mean())

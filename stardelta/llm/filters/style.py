@@ -45,5 +45,5 @@ def measure_style(texts: list[bytes]) -> np.ndarray:
 
 def to_ramps(styles: np.ndarray) -> np.ndarray:
     """Each measure as ramps that rise one after another; weighted, they make any piecewise linear curve of it."""
-    ramps = np.clip(styles[:, :, None] * N_RAMPS - np.arange(N_RAMPS, dtype=np.float32), 0, 1)
-    return ramps.reshape(len(styles), N_MEASURES * N_RAMPS)
+    ramps = styles[:, :, None] * N_RAMPS - np.arange(N_RAMPS, dtype=np.float32)
+    return ramps.clip(0, 1, out=ramps).reshape(len(styles), N_MEASURES * N_RAMPS)

@@ -141,32 +141,32 @@ def _sparse_rows(all_texts: pa.ChunkedArray, index: HashIndex) -> Iterator[Spars
     for (texts,) in portions(all_texts):
         owners, features, values = _find_features(texts, index)
         for start, end in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1))):
-            yield features[start:end], values[start:end]
+            yield features[start:end].astype(np.int32), values[start:end].astype(np.float32)
 
 
-def _without_neutral(rows: list[SparseRow], labels: np.ndarray, min_lift: float) -> list[SparseRow]:
+def _without_neutral(rows: list[SparseRow], labels: np.ndarray, n_features: int, min_lift: float) -> list[SparseRow]:
     """Small weights on everyday words would add up in a long text, which holds them all."""
-    columns = np.concatenate([features for features, _ in rows])
-    toxic = np.repeat(labels, [len(features) for features, _ in rows])
-    toxic_rate = np.bincount(columns, toxic) / (labels.sum() + 1)
-    clean_rate = (np.bincount(columns, 1 - toxic) + UNSEEN_CLEAN_TEXTS) / ((1 - labels).sum() + 1)
-    is_telling = toxic_rate >= min_lift * clean_rate
+    in_toxic, in_clean = np.zeros(n_features), np.full(n_features, float(UNSEEN_CLEAN_TEXTS))
+    for (features, _), label in zip(rows, labels):
+        in_toxic[features] += label
+        in_clean[features] += 1 - label
+    is_telling = in_toxic / (labels.sum() + 1) >= min_lift * in_clean / ((1 - labels).sum() + 1)
     return [(features[is_telling[features]], values[is_telling[features]]) for features, values in rows]
 
 
 def _learn_shard(shard: pa.Table, settings: ToxicitySettings) -> pa.Table:
     """The weights that one shard gives; the bias has a null ``feature``. The order of arrival does not matter."""
-    shard = shard.sort_by("text")
-    labels = shard["toxic"].to_numpy()
+    labels, order = shard["toxic"].to_numpy(), pc.sort_indices(shard["text"]).to_numpy()
     admitted = _admit_features(shard["text"].filter(pc.greater(shard["toxic"], 0)))
     scales = np.where(admitted & 1, 1.0, settings.phrase_value)
-    rows = _without_neutral(list(_sparse_rows(shard["text"], HashIndex(admitted))), labels, settings.min_lift)
+    rows = list(_sparse_rows(shard["text"], HashIndex(admitted)))
+    rows = _without_neutral(rows, labels, len(admitted), settings.min_lift)
 
     bias = len(admitted)
     learner = Ftrl(np.append(np.zeros(bias), -np.inf), settings.ftrl)
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.n_passes):
-        for row in random.permutation(len(rows)):
+        for row in random.permutation(order):
             features, values = rows[row]
             shown = random.random(len(features)) >= settings.dropout
             features = features[shown]

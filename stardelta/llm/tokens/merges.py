@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 MAX_CACHED_PAIRS = 1 << 17
@@ -14,18 +13,26 @@ class Neighbours:
     def __init__(self, ranks: Mapping[tuple[int, int], int], products: Sequence[int]):
         self._ranks, self._products = ranks, products
         self._parts = {products[rank]: pair for pair, rank in ranks.items()}
-        self.stay_apart = lru_cache(MAX_CACHED_PAIRS)(self._stay_apart)
+        self._known: dict[int, bool] = {}
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the letters of two tokens, always the leftmost pair of lowest rank, gives them back."""
-        tokens = self._letters(left) + self._letters(right)
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the letters of two tokens gives those two back."""
+        pair = left << 32 | right
+        if pair not in self._known:
+            if len(self._known) >= MAX_CACHED_PAIRS:
+                self._known.clear()
+            self._known[pair] = self._merge(self._letters(left) + self._letters(right)) == [left, right]
+        return self._known[pair]
+
+    def _merge(self, tokens: list[int]) -> list[int]:
+        """Join the leftmost pair of the lowest rank until none is left."""
         while ranks := [self._ranks.get(pair, math.inf) for pair in pairwise(tokens)]:
             lowest = min(ranks)
             if lowest == math.inf:
                 break
             at = ranks.index(lowest)
             tokens[at : at + 2] = [self._products[lowest]]
-        return tokens == [left, right]
+        return tokens
 
     def _letters(self, token: int) -> list[int]:
         parts = self._parts.get(token)

@@ -5,8 +5,9 @@ tokens emitted on the way. Such maps compose associatively, so chunks are run in
 prefix scan joins them in a logarithmic number of steps.
 """
 
-from collections.abc import Callable, Hashable
-from typing import NamedTuple
+import marshal
+from collections.abc import Callable
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,8 @@ LOOK_BACK = 16
 START = 0
 COUNT_BITS = 10
 MAX_STATES = 150_000
+# The last version of the marshal format in which equal values always give equal bytes.
+MARSHAL_VERSION = 2
 
 
 class Transducer:
@@ -23,10 +26,11 @@ class Transducer:
 
     A vocabulary allows far more states than any corpus visits. Transitions are therefore compiled
     from ``step`` when first taken, and the table gets rows and columns as states and symbols turn up.
+    States are numbers, bytes and plain tuples of such. They are kept marshalled, in a fifth of the memory.
     """
 
-    def __init__(self, start: Hashable, step: Callable[[Hashable, int], tuple[Hashable, int]], n_symbols: int):
-        self._start, self._step, self._n_symbols = start, step, n_symbols
+    def __init__(self, start: Any, step: Callable[[Any, int], tuple[Any, int]], n_symbols: int):
+        self._start, self._step, self._n_symbols = marshal.dumps(start, MARSHAL_VERSION), step, n_symbols
         self._clear()
 
     @property
@@ -68,14 +72,15 @@ class Transducer:
 
     def _compile(self, states: np.ndarray, columns: np.ndarray) -> None:
         for state, column in set(zip(states.tolist(), columns.tolist())):
-            target, n_tokens = self._step(self._states[state], self._symbols[column])
+            target, n_tokens = self._step(marshal.loads(self._states[state]), self._symbols[column])
+            target = marshal.dumps(target, MARSHAL_VERSION)
             number = self._numbers.setdefault(target, self.n_states)
             if number == self.n_states:
                 self._states.append(target)
             self._table[state, column] = number << COUNT_BITS | n_tokens
-        if self.n_states > len(self._table):
-            n_more = self.n_states * 3 // 2 - len(self._table)
-            self._table = np.pad(self._table, ((0, n_more), (0, 0)), constant_values=-1)
+        if self.n_states > (n_rows := len(self._table)):
+            self._table.resize((self.n_states * 9 // 8, len(self._symbols)), refcheck=False)
+            self._table[n_rows:] = -1
 
 
 class StateMaps(NamedTuple):

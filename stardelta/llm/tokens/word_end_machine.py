@@ -10,7 +10,6 @@ the longest token, so there are finitely many states.
 import sys
 import unicodedata
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -28,14 +27,8 @@ CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
 # The bytes of the token under way, the token before it, and how many finished tokens are not yet counted.
 Guess = tuple[bytes, int | None, int]
-
-
-class State(NamedTuple):
-    """The kind of the word under way and its guesses, longest first; or bytes held back as a possible contraction."""
-
-    kind: int = SPACE
-    guesses: tuple[Guess, ...] = ()
-    held: bytes = b""
+# The kind of the word under way, its guesses from the longest on, and bytes held back as a possible contraction.
+State = tuple[int, tuple[Guess, ...], bytes]
 
 
 @cache
@@ -52,7 +45,7 @@ def character_kinds() -> np.ndarray:
 class WordEndMachine:
     """The transition function of a vocabulary. A space leads from every state to the start."""
 
-    start = State()
+    start: State = SPACE, (), b""
 
     def __init__(self, vocabulary: WordEndVocabulary, kinds: np.ndarray):
         self._inner, self._final = vocabulary.inner, vocabulary.final
@@ -81,22 +74,22 @@ class WordEndMachine:
 
     def step(self, state: State, symbol: int) -> tuple[State, int]:
         """The state after a symbol, and the number of tokens that became certain with it."""
-        kind, byte = symbol // 256, bytes([symbol % 256])
-        if state.held:
-            return self._step_held(state.held, symbol)
-        if kind == CONTINUATION or (kind == state.kind and kind in (LETTER, OTHER)):
-            return self._extend(state, byte) if state.guesses else (state, 0)
-        n_tokens = self._last_token(state.guesses, self._final)[1] if state.guesses else 0
+        (word_kind, guesses, held), kind, byte = state, symbol // 256, bytes([symbol % 256])
+        if held:
+            return self._step_held(held, symbol)
+        if kind == CONTINUATION or (kind == word_kind and kind in (LETTER, OTHER)):
+            return self._extend(word_kind, guesses, byte) if guesses else (state, 0)
+        n_tokens = self._last_token(guesses, self._final)[1] if guesses else 0
         if kind in (SPACE, SPECIAL):
             return self.start, n_tokens + (kind == SPECIAL)
-        return (State(held=byte) if byte == b"'" else self._begin(kind, byte)), n_tokens
+        return ((OTHER, (), byte) if byte == b"'" else self._begin(kind, byte)), n_tokens
 
     def _step_held(self, held: bytes, symbol: int) -> tuple[State, int]:
         longer = held + bytes([symbol % 256])
         if longer in CONTRACTIONS:
             replay = [*(CONTINUATION * 256 + byte for byte in longer[1:]), SPACE * 256]
         elif any(contraction.startswith(longer) for contraction in CONTRACTIONS):
-            return State(held=longer), 0
+            return (OTHER, (), longer), 0
         else:
             replay = [*(LETTER * 256 + byte for byte in held[1:]), symbol]
         state, total = self._begin(OTHER, b"'"), 0
@@ -107,15 +100,15 @@ class WordEndMachine:
 
     @staticmethod
     def _begin(kind: int, byte: bytes) -> State:
-        return State(kind, ((byte, None, 0),))
+        return kind, ((byte, None, 0),), b""
 
-    def _extend(self, state: State, byte: bytes) -> tuple[State, int]:
+    def _extend(self, kind: int, earlier: tuple[Guess, ...], byte: bytes) -> tuple[State, int]:
         """Guesses that no token can complete end, one begins, and the tokens that all agree on are counted."""
-        guesses = [(start + byte, before, n) for start, before, n in state.guesses if start + byte in self._prefixes]
-        guesses.append((byte, *self._last_token(state.guesses, self._inner)))
+        guesses = [(start + byte, before, n) for start, before, n in earlier if start + byte in self._prefixes]
+        guesses.append((byte, *self._last_token(earlier, self._inner)))
         certain = min(n for _, _, n in guesses)
         rest = tuple((start, before if at else None, n - certain) for at, (start, before, n) in enumerate(guesses))
-        return State(state.kind, rest), certain
+        return (kind, rest, b""), certain
 
     def _last_token(self, guesses: tuple[Guess, ...], tokens: dict[bytes, int]) -> tuple[int, int]:
         """The last token if one ends here, and the tokens then uncounted.
