@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stardelta.llm.support.arrays import bounds_of, to_lists
 from stardelta.llm.support.kernels import map_texts, per_worker
 from stardelta.llm.support.rows import split_off_long
+from stardelta.llm.tokens.characters import NONCHARACTER, assigned_in_tiktoken, from_code_points, to_code_points
 from stardelta.llm.tokens.vocabularies import read_ranks
 from stardelta.operators.relational import shuffle_width
 from stardelta.sources.scratch import store, store_measured
@@ -35,14 +36,11 @@ MAX_CACHED_PIECES, MAX_CACHED_CHARS = 200_000, 32
 
 
 class ByteBpe:
-    """The tokenizer of a rank file. Its pattern must match every character and never look behind.
-
-    What is a letter or a digit is up to the regex package, and so to its version of Unicode.
-    """
+    """The tokenizer of a rank file. Its pattern must match every character and never look behind."""
 
     def __init__(self, spark: SparkSession, ranks_path: Path | str, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(ranks_path)
-        self._pattern = pattern
+        self._splitter = per_worker(spark, Splitter, pattern, assigned_in_tiktoken())
         self._encoder = per_worker(spark, PieceEncoder, ranks)
         self._spellings = per_worker(spark, _spellings, ranks)
 
@@ -54,10 +52,10 @@ class ByteBpe:
         """
         if not 0 < overlap < chunk_chars:
             raise ValueError(f"The overlap must be positive and shorter than a chunk, got {overlap} of {chunk_chars}")
-        pattern, encoder = self._pattern, self._encoder
+        splitter, encoder = self._splitter, self._encoder
 
         def encode_whole(texts: list[bytes]) -> pa.Array:
-            return encoder().encode(_split(pattern, text) for text in texts)
+            return encoder().encode(map(splitter().split, texts))
 
         short, long = split_off_long(docs, chunk_chars + overlap)
         encoded = short.select("doc_id", map_texts(encode_whole, "array<int>", "text").alias("token_ids"))
@@ -90,10 +88,10 @@ class ByteBpe:
         return encoded.unionByName(self._encode_long(torn, chunk_chars * WIDENING, overlap * WIDENING))
 
     def _pre_tokenise(self, chunks: DataFrame) -> DataFrame:
-        pattern = self._pattern
+        splitter = self._splitter
 
         def boundaries(texts: list[bytes]) -> list[list[int]]:
-            return [list(accumulate(map(len, _split(pattern, text)), initial=0)) for text in texts]
+            return [list(accumulate(map(len, splitter().split(text)), initial=0)) for text in texts]
 
         return chunks.withColumn("boundaries", map_texts(boundaries, "array<int>", "text"))
 
@@ -111,6 +109,22 @@ class ByteBpe:
         return parts.groupBy("row", "doc_id").agg(in_order.alias("token_ids")).drop("row")
 
 
+class Splitter:
+    """Cuts texts into pre-tokens. A character that is not among the assigned ones is no letter and no digit."""
+
+    def __init__(self, pattern: str, is_assigned: np.ndarray):
+        self._pattern, self._is_assigned = regex.compile(pattern), is_assigned
+
+    def split(self, utf8_text: bytes) -> list[str]:
+        """The matches of the pattern."""
+        text = _read(utf8_text)
+        points = to_code_points(text)
+        if text.isascii() or self._is_assigned[points].all():
+            return self._pattern.findall(text, concurrent=False)
+        masked = from_code_points(np.where(self._is_assigned[points], points, NONCHARACTER))
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked, concurrent=False)]
+
+
 class PieceEncoder:
     """Merges the bytes of pre-tokens, and remembers the packed ids of short ones in bounded memory."""
 
@@ -166,9 +180,5 @@ def _spellings(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
 
-def _split(pattern: str, text: bytes) -> list[str]:
-    return regex.findall(pattern, _read(text), concurrent=False)
-
-
 def _read(text: bytes) -> str:
     return text.decode(errors="replace")

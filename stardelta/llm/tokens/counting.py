@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stardelta.llm.support.arrays import bounds_of
 from stardelta.llm.support.kernels import PORTION_BYTES, map_texts, per_worker, utf8
 from stardelta.llm.support.rows import split_off_long
+from stardelta.llm.tokens.characters import settled_characters
 from stardelta.llm.tokens.transducer import CHUNK_SYMBOLS, Transducer, count_emitted
 from stardelta.llm.tokens.vocabularies import WordEndVocabulary, read_word_end_vocabulary
 from stardelta.llm.tokens.word_end_machine import N_SYMBOLS, WordEndMachine, character_kinds
@@ -19,12 +20,12 @@ class TokenCounter:
     """Counts as the tokenizer in a JSON file would, with no tokens added at either end.
 
     The string of a special token is one token. A null or empty text has none, and bytes that are
-    not UTF-8 are read as U+FFFD. Character properties are those of Python and the regex package, so the
-    latest additions to Unicode may count otherwise than in a tokenizer built on older tables.
+    not UTF-8 are read as U+FFFD.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: Path | str):
-        self._compiled = per_worker(spark, _compile, character_kinds(), *read_word_end_vocabulary(tokenizer_path))
+        vocabulary = read_word_end_vocabulary(tokenizer_path)
+        self._compiled = per_worker(spark, _compile, character_kinds(), settled_characters(), *vocabulary)
 
     def count(self, text: Column | str = "text") -> Column:
         """The tokens of a whole text, counted in the task that reads it."""
@@ -64,8 +65,8 @@ def _run(machine: WordEndMachine, transducer: Transducer, texts: list[bytes]) ->
     return count_emitted(transducer, chunks, bounds_of([len(text) // CHUNK_SYMBOLS for text in padded]))
 
 
-def _compile(kinds: np.ndarray, *vocabulary) -> tuple[WordEndMachine, Transducer]:
-    machine = WordEndMachine(WordEndVocabulary(*vocabulary), kinds)
+def _compile(kinds: np.ndarray, is_settled: np.ndarray, *vocabulary) -> tuple[WordEndMachine, Transducer]:
+    machine = WordEndMachine(WordEndVocabulary(*vocabulary), kinds, is_settled)
     return machine, Transducer(machine.start, machine.step, N_SYMBOLS)
 
 

@@ -7,19 +7,18 @@ It keeps one guess for each place where the token under way may have begun. No g
 the longest token, so there are finitely many states.
 """
 
-import sys
-import unicodedata
 from functools import cache
 
 import numpy as np
 import regex
 
+from stardelta.llm.tokens.characters import N_CODE_POINTS, class_in_tokenizers, compose_and_lower, to_code_points
 from stardelta.llm.tokens.merges import Neighbours
 from stardelta.llm.tokens.vocabularies import WordEndVocabulary
 
 # An input symbol is a byte plus 256 times its kind. The first byte of a character has the character's kind.
 OTHER, LETTER, NUMBER, SPACE, CONTINUATION, SPECIAL = range(6)
-KIND_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
+KIND_CLASSES = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 N_SYMBOLS = 256 * (SPECIAL + 1)
 # UTF-8 never uses this byte, so it can stand for a special token.
 SPECIAL_BYTE = b"\xff"
@@ -34,11 +33,9 @@ State = tuple[int, tuple[Guess, ...], bytes]
 @cache
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
-    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    characters = "".join(map(chr, range(len(kinds))))
-    for kind, pattern in KIND_PATTERNS.items():
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    kinds = np.full(N_CODE_POINTS, OTHER, np.uint8)
+    for kind, character_class in KIND_CLASSES.items():
+        kinds[class_in_tokenizers(character_class)] = kind
     return kinds
 
 
@@ -47,27 +44,26 @@ class WordEndMachine:
 
     start: State = SPACE, (), b""
 
-    def __init__(self, vocabulary: WordEndVocabulary, kinds: np.ndarray):
+    def __init__(self, vocabulary: WordEndVocabulary, kinds: np.ndarray, is_settled: np.ndarray):
         self._inner, self._final = vocabulary.inner, vocabulary.final
         self._prefixes = {token[:end] for token in (*self._inner, *self._final) for end in range(1, len(token) + 1)}
         self._neighbours = Neighbours(vocabulary.ranks, vocabulary.products)
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._kinds = kinds
+        self._kinds, self._is_settled = kinds, is_settled
         byte_kinds = np.concatenate([kinds[:0x80], np.full(0x7F, CONTINUATION), [SPECIAL]])
         self._byte_symbols = (byte_kinds * 256 + np.arange(256)).astype(np.int16)
 
     def normalise(self, text: bytes) -> bytes:
         """The text composed and lower-cased letter by letter, with ``SPECIAL_BYTE`` for each special token."""
-        parts = (unicodedata.normalize("NFC", part) for part in self._specials.split(text.decode(errors="replace")))
-        # Python would give a capital sigma at the end of a word its final form.
-        return SPECIAL_BYTE.join(part.replace("Σ", "σ").lower().encode() for part in parts)
+        parts = self._specials.split(text.decode(errors="replace"))
+        return SPECIAL_BYTE.join(compose_and_lower(part, self._is_settled).encode() for part in parts)
 
     def symbols(self, normalised: bytes) -> np.ndarray:
         """The input symbol of each byte."""
         data = np.frombuffer(normalised, np.uint8)
         symbols = self._byte_symbols[data]
-        points = np.frombuffer(normalised.decode(errors="ignore").encode("utf-32-le"), "<u4")
+        points = to_code_points(normalised.decode(errors="ignore"))
         leads = np.flatnonzero((data >= 0xC0) & (data != SPECIAL_BYTE[0]))
         symbols[leads] = self._kinds[points[points >= 0x80]].astype(np.int16) * 256 + data[leads]
         return symbols

@@ -1,12 +1,16 @@
 """Small corpora for the tests. All their texts are made up."""
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from random import Random
 
+import regex
 from hypothesis import strategies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardelta.llm.tokens.characters import all_characters
+
 SYLLABLES = ("th", "er", "on", "an", "re", "he", "in", "ed", "ble", "tion", "ü", "é", "ly", "st")
 ODD_TEXTS = [
     None,
@@ -39,6 +43,12 @@ def prose(random: Random, n_words: int) -> str:
     return "".join(word + random.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in words).strip()
 
 
+def every_character_in(context: str) -> list[str]:
+    """Texts that together put each assigned character, but for those of private use, into the context's braces."""
+    characters = regex.findall(r"[^\p{Cn}\p{Co}]", all_characters())
+    return ["".join(map(context.format, some)) for some in batched(characters, 64)]
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """``doc_id, text, lang, source`` rows, null where a row ends early, with many clashing columns besides."""
     padded = [(*row, None, None)[:4] for row in rows]

@@ -8,7 +8,7 @@ import tiktoken
 from stardelta.llm import models
 from stardelta.llm.tokens.byte_bpe import SPLIT_PATTERN, ByteBpe
 from stardelta.llm.tokens.vocabularies import read_ranks, tokenizer_file
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, every_character_in, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
 
 SEAM_BREAKERS = ("'ll", "'re", "'", "l", "e", " ", " ", "\n", "\n", "12", "!", "東", "😀")
@@ -36,6 +36,15 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, tokenizer, libr
     assert_same_rows(encoded.withColumn("decoded", tokenizer.decode("token_ids")), expected)
 
 
+def test_characters_of_every_edition_of_unicode_split_as_in_the_library(spark, tokenizer, library):
+    # The apostrophe begins a contraction only after a letter, a digit or a space.
+    texts = every_character_in("a{}'s1 ")
+    rows = list(enumerate([*texts, "".join(texts[::10])]))
+    expected = {doc_id: library.encode_ordinary(text) for doc_id, text in rows}
+    encoded = dict(tokenizer.encode(documents(spark, rows)).collect())
+    assert [doc_id for doc_id, ids in expected.items() if encoded[doc_id] != ids] == []
+
+
 def test_decoding_gives_raw_bytes_and_null_for_what_is_no_token(spark, tokenizer, library):
     half = library.encode_ordinary("😀")[:1]
     lists = spark.createDataFrame(enumerate([half, [], None, [5, None], [-1], [10**6]]), "id int, ids array<int>")

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stardelta.llm import models
+from stardelta.llm.tokens.characters import settled_characters
 from stardelta.llm.tokens.counting import count_texts
 from stardelta.llm.tokens.transducer import Transducer, count_emitted
 from stardelta.llm.tokens.vocabularies import read_word_end_vocabulary, tokenizer_file
 from stardelta.llm.tokens.word_end_machine import N_SYMBOLS, WordEndMachine, character_kinds
-from tests.llm.corpora import awkward_texts, documents, odd_rows, prose
+from tests.llm.corpora import awkward_texts, documents, every_character_in, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
 
@@ -25,7 +26,8 @@ def expected():
 
 @pytest.fixture(scope="module")
 def compiled() -> tuple[WordEndMachine, Transducer]:
-    machine = WordEndMachine(read_word_end_vocabulary(tokenizer_file(models.WORD_BPE_FILE)), character_kinds())
+    vocabulary = read_word_end_vocabulary(tokenizer_file(models.WORD_BPE_FILE))
+    machine = WordEndMachine(vocabulary, character_kinds(), settled_characters())
     return machine, Transducer(machine.start, machine.step, N_SYMBOLS)
 
 
@@ -46,6 +48,12 @@ def test_words_glued_from_random_tokens_count_as_in_the_library(compiled, expect
     assert counts(compiled, texts) == list(map(expected, texts))
 
 
+def test_characters_of_every_edition_of_unicode_count_as_in_the_library(compiled, expected):
+    # The accent joins the "e" only if the character between them is known as a mark of a lower class.
+    texts = every_character_in("e{}\u0301s ")
+    assert counts(compiled, texts) == list(map(expected, texts))
+
+
 def test_counts_stay_the_same_when_the_table_starts_afresh(compiled, expected):
     texts = [prose(Random(7), 300), "xabc" + "abc" * 500, "=" * 999]
     before = counts(compiled, texts)
