@@ -6,29 +6,54 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stardelta.llm.support.kernels import limit_arrow_batches
+
 RECORD_SCHEMA = (
     "record_id string, record_type string, url string, fetched_at timestamp, profile string, refers_to string, "
     "truncated string, status int, headers map<string, string>, payload binary"
 )
 DAMAGED = "damaged"
 GZIP_MAGIC = b"\x1f\x8b"
+BLANK_LINE = "\r\n\r\n"
 BATCH_BYTES, BATCH_RECORDS = 4 << 20, 4_096
 STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b")
 CONTENT_LENGTH = re.compile(r"[0-9]{1,9}")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the WARC files at a path or glob. A task holds one file at a time, and unpacks it as a stream."""
+    """The records of the WARC files at a path or glob. A task holds a whole file; large ones need ``read_crawl``."""
     return parse_archives(spark.read.format("binaryFile").load(path))
 
 
+def read_crawl(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_warc``, for ``.gz`` files of any size: a task holds a few records at a time, never a file.
+
+    Spark unpacks a file in one task and passes it on in pieces, cut at blank lines. Any other file fails
+    the read, as Spark might cut it within a record; so does a file whose compression is damaged.
+    """
+    limit_arrow_batches(spark)
+    schema, name = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA)), F.col("_metadata.file_path")
+    file = F.when(name.endswith(".gz"), F.xxhash64(name)).otherwise(F.raise_error(F.concat(name, F.lit(" is no .gz"))))
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist()))
+        files = (_Rejoined(map(itemgetter(1), pieces)) for _, pieces in groupby(rows, itemgetter(0)))
+        return _in_batches((record for one in files for record in _read_records(io.BufferedReader(one))), schema)
+
+    pieces = spark.read.text(path, lineSep=BLANK_LINE).select(file.alias("file"), F.col("value").cast("binary"))
+    return pieces.mapInArrow(parse, RECORD_SCHEMA)
+
+
 def parse_archives(archives: DataFrame, content: str = "content") -> DataFrame:
     """One row of ``RECORD_SCHEMA`` for each record in a binary column of whole WARC files.
 
@@ -41,18 +66,37 @@ def parse_archives(archives: DataFrame, content: str = "content") -> DataFrame:
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (file.as_py() for batch in batches for file in batch[0].drop_null())
-        records, n_bytes = [], 0
-        for record in (record for file in files for record in _read_file(file)):
-            records.append(record)
-            n_bytes += len(record.get("payload", b""))
-            if n_bytes >= BATCH_BYTES or len(records) >= BATCH_RECORDS:
-                yield pa.RecordBatch.from_pylist(records, schema)
-                records, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(records, schema)
+        return _in_batches((record for file in files for record in _read_file(file)), schema)
 
     return archives.select(content).mapInArrow(parse, RECORD_SCHEMA)
 
 
+class _Rejoined(io.RawIOBase):
+    """The pieces of a file as one stream, with the blank lines between them put back."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not (n_bytes := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(BLANK_LINE.encode() + piece)
+        return n_bytes
+
+
+def _in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, n_bytes = [], 0
+    for record in records:
+        batch.append(record)
+        n_bytes += len(record.get("payload", b""))
+        if n_bytes >= BATCH_BYTES or len(batch) >= BATCH_RECORDS:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
+
+
 def _read_file(file: bytes) -> Iterator[dict]:
     stream = io.BytesIO(file)
     try:

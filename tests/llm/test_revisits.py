@@ -4,12 +4,13 @@ import gzip
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stardelta.llm.crawl.as_of import latest_before
 from stardelta.llm.crawl.revisits import resolve_revisits
 from stardelta.llm.crawl.urls import with_canonical_url
-from stardelta.llm.crawl.warc import RECORD_SCHEMA, parse_archives, read_warc
+from stardelta.llm.crawl.warc import RECORD_SCHEMA, parse_archives, read_crawl, read_warc
 from tests.llm.corpora import with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -55,6 +56,22 @@ def test_files_are_read_by_their_lengths_and_damage_costs_only_its_own_record(sp
     assert whole.payload == payload and whole.headers == {"vary": "a, b, c", "set-cookie": "x\ny"}
 
 
+def test_a_crawl_that_is_read_in_pieces_has_the_records_of_its_whole_files(spark, tmp_path):
+    random = Random(3)
+    scraps = (b"\r\n", b"\r", b"\n", b"\r\n\r\n", b"\xff\x00", b"text", response("nested", "a", 1))
+    bodies = [b"".join(random.choices(scraps, k=n_scraps % 12)) for n_scraps in range(9_000)] + [bytes(5 << 20)]
+    records = [record(str(at), "response", "a", 1, message(200, (), body)) for at, body in enumerate(bodies)]
+    files = [records[::2], records[1::2], [b"noise\n", revisit("after", "a", 2), response("cut", "a", 3)[:-8]], [b""]]
+    for number, members in enumerate(files):
+        (tmp_path / f"{number}.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    found, whole = (read(spark, str(tmp_path)).orderBy("record_id").collect() for read in (read_crawl, read_warc))
+    assert found == whole and len(found) == len(records) + 3
+
+    (tmp_path / "plain.warc").write_bytes(records[0])
+    with pytest.raises(PySparkException, match="plain.warc is no .gz"):
+        read_crawl(spark, str(tmp_path)).count()
+
+
 def test_spellings_of_one_resource_get_one_url(spark):
     expected = {
         "HTTP://user@Example.ORG.:80": "http://example.org/",
