@@ -128,7 +128,7 @@ def _publish(training: Training, movies: DataFrame, results_dir: str, settings:
 
 
 def _evaluate(training: Training) -> DataFrame:
-    quality = measure_quality(predict_pairs(training.model, training.holdout.test))
+    quality = measure_quality(predict_pairs(training.model, training.holdout.test), training.holdout.test.n_movies)
     train_size = (training.split.table.n_rows - F.col("n_test")).alias("train_size")
     metrics = quality.select(train_size, F.col("n_test").alias("test_size"), *QUALITY_MEASURES)
     return metrics.withColumns(as_reported(*QUALITY_MEASURES))

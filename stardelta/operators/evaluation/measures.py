@@ -5,7 +5,7 @@ that is null where the model has none. Keeping those rows is what lets the measu
 coverage. Only the few measures that a pair's tally cannot answer take ``scored_ratings``, with a
 row for every single test rating.
 
-Windows run over one user's pairs, which are at most one per movie however many ratings that user has.
+A user has at most one pair for each of ``n_movies``; if those are very many, the pairs are ranked in several tasks.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from stardelta.functions.labels import activity_band, age_label, gender_label, g
 from stardelta.functions.metrics import coverage_and_rmse, is_predicted, mae, or_zero, rmse
 from stardelta.functions.ratings import LIKED_FROM, PAIR, nearest_half_star
 from stardelta.operators.profiles import Profiles, mean_rating
-from stardelta.operators.relational import lookup
+from stardelta.operators.relational import lookup, with_places
 
 NO_GENRE = "(none)"
 SUBTOTAL = "all"
@@ -30,7 +30,7 @@ def measure_errors(scored_ratings: DataFrame) -> DataFrame:
 
 
 def measure_quality(
-    scored: DataFrame, ks: Sequence[int] = (10,), liked_from: float = LIKED_FROM, by: Sequence[str] = ()
+    scored: DataFrame, n_movies: int, ks: Sequence[int] = (10,), liked_from: float = LIKED_FROM, by: Sequence[str] = ()
 ) -> DataFrame:
     """Error and ranking quality in one pass: one row, or one per group of ``by``.
 
@@ -38,10 +38,9 @@ def measure_quality(
     A user's list is their k test movies with the highest predictions. A movie is relevant if some test
     rating of it reaches ``liked_from``, even if it cannot be predicted; ``n_users`` have such a movie.
     """
-    order = Window.partitionBy(*by, "user_id").orderBy(F.desc_nulls_last("predicted_rating"), "movie_id")
     place, is_relevant = F.col("place"), F.col("top_rating") >= liked_from
     users = (
-        scored.withColumn("place", F.when(is_predicted(), F.row_number().over(order)))
+        with_places(scored, [*by, "user_id"], "predicted_rating", "movie_id", max(ks), n_movies)
         .groupBy(*by, "user_id")
         .agg(
             *coverage_and_rmse(),
@@ -59,7 +58,9 @@ def measure_quality(
     )
 
 
-def precision_recall_by_length(scored: DataFrame, ks: Sequence[int], liked_from: float = LIKED_FROM) -> DataFrame:
+def precision_recall_by_length(
+    scored: DataFrame, n_movies: int, ks: Sequence[int], liked_from: float = LIKED_FROM
+) -> DataFrame:
     """The precision and recall of ``measure_quality`` as one row per list length ``k``."""
     rows = (
         F.struct(
@@ -70,7 +71,7 @@ def precision_recall_by_length(scored: DataFrame, ks: Sequence[int], liked_from:
         )
         for k in ks
     )
-    return measure_quality(scored, ks, liked_from).select(F.inline(F.array(*rows)))
+    return measure_quality(scored, n_movies, ks, liked_from).select(F.inline(F.array(*rows)))
 
 
 def precision_recall_of_lists(
@@ -92,24 +93,22 @@ def precision_recall_of_lists(
     return users.agg(n_users.alias("n_users"), n_hits.alias("n_hits"), *_precision_and_recall(k))
 
 
-def ranking_quality(scored: DataFrame, k: int = 10, liked_from: float = LIKED_FROM) -> DataFrame:
+def ranking_quality(scored: DataFrame, n_movies: int, k: int = 10, liked_from: float = LIKED_FROM) -> DataFrame:
     """Per user, the normalised discounted gain and reciprocal rank of their predicted test movies.
 
     A movie's gain is the user's mean test rating of it.
     """
     gain = F.col("gain")
 
-    def place_by(measure: str) -> Column:
-        return F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(measure), "movie_id"))
-
     def discounted_gain(place: str) -> Column:
-        return F.sum(F.when(F.col(place) <= k, gain / F.log2(F.col(place) + 1)))
+        return F.sum(gain / F.log2(F.col(place) + 1))
 
-    first_liked = F.min(F.when((F.col("place") <= k) & (gain >= liked_from), F.col("place")))
+    first_liked = F.min(F.when(gain >= liked_from, F.col("place")))
     return (
         scored.where(is_predicted())
         .withColumn("gain", mean_rating())
-        .withColumns({"place": place_by("predicted_rating"), "ideal_place": place_by("gain")})
+        .transform(with_places, ["user_id"], "predicted_rating", "movie_id", k, n_movies)
+        .transform(with_places, ["user_id"], "gain", "movie_id", k, n_movies, "ideal_place")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_ranked"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stardelta.functions.hashing import part_of
 from stardelta.limits import Limits, parts_for
 from stardelta.sources.scratch import store
 
@@ -40,6 +41,27 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def with_places(
+    rows: DataFrame, group: Sequence[str], measure: str, key: str, k: int, n_keys: int, name: str = "place"
+) -> DataFrame:
+    """All rows, with a place from 1 for the ``k`` of each group that have the highest ``measure``; else null.
+
+    Ties go to the smaller ``key``, of which a group has each at most once. If ``n_keys`` of them would
+    crowd a task, a group is ranked in heats first, and only the best of each heat meet.
+    """
+
+    def place_among(*peers: Column | str) -> Column:
+        place = F.row_number().over(Window.partitionBy(*group, *peers).orderBy(F.desc_nulls_last(measure), key))
+        return F.when(F.col(measure).isNotNull() & (place <= k), place)
+
+    n_heats = parts_for(n_keys, Limits.of(rows.sparkSession).tile_rows)
+    if n_heats == 1:
+        return rows.withColumn(name, place_among())
+    heat = part_of(n_heats, key)
+    tried = rows.withColumn("lost_heat", F.when(place_among(heat).isNull(), heat))
+    return tried.withColumn(name, F.when(F.col("lost_heat").isNull(), place_among("lost_heat"))).drop("lost_heat")
+
+
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:
     """Number all rows from 0 in an order without ties.
 

@@ -40,5 +40,5 @@ def compare_methods(holdout: Holdout, methods: Mapping[str, Method] = METHODS, k
     test = holdout.test.rows.withColumn("method", F.explode(F.lit(list(methods))))
     scored = test.join(reduce(DataFrame.unionByName, predictions), ["method", *PAIR], "left")
     names = holdout.test.spark.range(1).select(F.explode(F.lit(list(methods))).alias("method"))
-    report = names.join(measure_quality(scored, [k], by=["method"]), "method", "left")
+    report = names.join(measure_quality(scored, holdout.test.n_movies, [k], by=["method"]), "method", "left")
     return report.fillna(0, ["n_test", "n_covered", "n_users"])

@@ -49,8 +49,8 @@ def rmse_confidence_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def precision_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall at several list lengths when each user's held-out movies are ranked."""
-    _, scored = scored_pairs(spark, tables_dir)
-    return measures.precision_recall_by_length(scored, LIST_LENGTHS)
+    holdout, scored = scored_pairs(spark, tables_dir)
+    return measures.precision_recall_by_length(scored, holdout.test.n_movies, LIST_LENGTHS)
 
 
 PRECISION_RECALL_AT_K_SQL = WITH_HOLDOUT + " UNION ALL ".join(
@@ -78,8 +78,8 @@ FROM users WHERE liked > 0"""
 
 def ranking_quality_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each user, how well the predictions order their held-out movies."""
-    _, scored = scored_pairs(spark, tables_dir)
-    return measures.ranking_quality(scored)
+    holdout, scored = scored_pairs(spark, tables_dir)
+    return measures.ranking_quality(scored, holdout.test.n_movies)
 
 
 RANKING_QUALITY_PER_USER_SQL = f"""{WITH_HOLDOUT},

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stardelta.limits import Limits
-from stardelta.operators.relational import MAX_FAN_OUT, fan_out, lookup, number_in_order
+from stardelta.operators.relational import MAX_FAN_OUT, fan_out, lookup, number_in_order, with_places
 from stardelta.operators.sampling import sample, split
 from stardelta.sources.tables import read_valid_ratings
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -70,3 +70,11 @@ def test_samples_are_nested(spark, small_tables):
     assert set() == none < some < more < every == set(rows_of(ratings))
     with pytest.raises(ValueError, match="between 0 and 1"):
         sample(ratings, 25)
+
+
+@pytest.mark.parametrize("n_keys", [1, 10**7])
+def test_places_are_the_same_with_and_without_heats(spark, n_keys):
+    rows = [(1, key, key % 50) for key in range(500)] + [(2, 7, None), (2, 8, 0), (None, 7, 1)]
+    placed = with_places(spark.createDataFrame(rows, "team int, key int, n int"), ["team"], "n", "key", 3, n_keys)
+    places = {(1, 49): 1, (1, 99): 2, (1, 149): 3, (2, 8): 1, (None, 7): 1}
+    assert_same_rows(placed, [(*row, places.get(row[:2])) for row in rows])
