@@ -114,7 +114,7 @@ class HistoryModel:
     def start_from(self, ratings: DataFrame) -> None:
         """Store the valid ratings and train on them."""
         valid = ratings.where(is_valid_rating())
-        self.ratings.replace(valid.withColumn("event_id", F.lit(None).cast("long")), INITIAL_BATCH)
+        self.ratings.replace(valid.withColumn("event_id", F.lit(None).cast("long")), INITIAL_BATCH, sized_like=ratings)
         self.matrix.start_from(self.ratings.read())
 
     def add_events(self, events: DataFrame, batch: str) -> None:

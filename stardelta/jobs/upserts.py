@@ -34,7 +34,7 @@ class CurrentRatings:
 
     def start_from(self, ratings: DataFrame) -> None:
         """Fill a new table with the latest valid rating of each pair in a history."""
-        self.versions.replace(newest_versions(stored_versions(ratings)), INITIAL_BATCH)
+        self.versions.replace(newest_versions(stored_versions(ratings)), INITIAL_BATCH, sized_like=ratings)
 
     def merge(self, events: DataFrame, batch: str) -> None:
         """Apply feed events."""

@@ -22,12 +22,14 @@ class Limits:
         tile_cells: model cells that one tile works on.
         block_movies: movies along one side of a tile while a matrix is built.
         broadcast_rows: largest table of a few numbers per row that is broadcast.
+        bucket_rows: rows in one bucket of a stored table, beyond which it is written in more buckets.
     """
 
     tile_rows: int = 1_000_000
     tile_cells: int = 4_000_000
     block_movies: int = 2_048
     broadcast_rows: int = 500_000
+    bucket_rows: int = 8_000_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Self:

@@ -84,8 +84,9 @@ class DeviationModel:
         spark = ratings.sparkSession
         if not cls.is_stored(spark, path):
             model, attempt = cls.from_profiles(Profiles.of(ratings.where(is_valid_rating()))), unique_name("attempt")
-            BY_USER.write(model.profiles.rows.select(PROFILE_COLUMNS), f"{path}/{attempt}/profiles")
-            BY_TARGET.write(model.matrix.whole(), f"{path}/{attempt}/cells")
+            profiles, matrix = model.profiles, model.matrix
+            BY_USER.write(profiles.rows.select(PROFILE_COLUMNS), f"{path}/{attempt}/profiles", profiles.n_rows)
+            BY_TARGET.write(matrix.whole(), f"{path}/{attempt}/cells", 2 * matrix.cells.n_rows)
             model._write_manifest(path, attempt, for_serving=True)
         return cls.load(spark, path)
 

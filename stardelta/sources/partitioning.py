@@ -6,25 +6,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stardelta.functions.hashing import part_of
 from stardelta.functions.labels import utc_day
+from stardelta.limits import Limits, parts_for
 
 # The partition column, which rows have when they are read back.
 PART = "part"
-# Both numbers belong to the format of stored tables. Days come round again, so wrong clocks cannot multiply folders.
-N_BUCKETS, N_DAYS = 16, 1_024
+# These numbers belong to the format of stored tables. Days come round again, so wrong clocks cannot multiply folders.
+BUCKET_COUNTS, N_DAYS = (16, 256, 4_096), 1_024
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder for each of the few values of ``part``, with files that are sorted by ``key``."""
+    """A folder for each remainder of a row's ``number`` by a width, with files that are sorted by ``key``.
 
-    part: Callable[[], Column]
-    key: str
+    Each write takes the least of the ``widths`` that suits its size; all divide the last. Every width
+    has a range of folder names of its own, so a reader need not know which were taken, and a large
+    snapshot and its small batches are read as one table.
+    """
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Add the rows to a folder. Adaptive execution spreads a crowded part over several tasks."""
-        arranged = rows.withColumn(PART, self.part()).hint("rebalance", PART).sortWithinPartitions(PART, self.key)
+    number: Callable[[], Column]
+    key: str
+    widths: tuple[int, ...]
+
+    def write(self, rows: DataFrame, path: str, n_rows: int = 0) -> None:
+        """Add about ``n_rows`` rows to a folder. Adaptive execution spreads a crowded part over several tasks."""
+        n_parts = parts_for(n_rows, Limits.of(rows.sparkSession).bucket_rows)
+        width = next((width for width in self.widths if width >= n_parts), self.widths[-1])
+        part = self._part(self._remainder(), width)
+        arranged = rows.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, self.key)
         arranged.write.mode("append").partitionBy(PART).parquet(path)
 
     def narrow(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -35,19 +44,27 @@ class Partitioning:
         if PART not in stored.columns:
             return stored
         extremes = [F.min(self.key), F.max(self.key)] if self.key in wanted.columns else []
-        parts, *limits = wanted.agg(F.collect_set(self.part()), *extremes).first()
-        near = stored.where(F.col(PART).isin(parts)).drop(PART)
+        remainders, *limits = wanted.agg(F.collect_set(self._remainder()), *extremes).first()
+        parts = sorted({self._part(remainder, width) for remainder in remainders for width in self.widths})
+        # As text, since ``isin`` would make a call to the JVM for each of up to some thousand parts.
+        near = stored.where(f"{PART} IN ({', '.join(map(str, parts)) or 'NULL'})").drop(PART)
         return near.where(F.col(self.key).between(*limits)) if limits else near
 
+    def _remainder(self) -> Column:
+        return F.pmod(self.number(), F.lit(self.widths[-1]))
+
+    def _part[Number: (int, Column)](self, remainder: Number, width: int) -> Number:
+        return width - self.widths[0] + remainder % width
+
 
 def by_hash(key: str) -> Partitioning:
     """Buckets of an id."""
-    return Partitioning(lambda: part_of(N_BUCKETS, F.col(key).cast("long")), key)
+    return Partitioning(lambda: F.xxhash64(F.col(key).cast("long")), key, BUCKET_COUNTS)
 
 
 def by_day(time: str, key: str) -> Partitioning:
     """UTC days of a timestamp that is never null."""
-    return Partitioning(lambda: F.pmod(F.unix_date(utc_day(F.col(time))), F.lit(N_DAYS)), key)
+    return Partitioning(lambda: F.unix_date(utc_day(F.col(time))), key, (N_DAYS,))
 
 
 BY_USER = by_hash("user_id")

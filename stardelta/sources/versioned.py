@@ -81,7 +81,10 @@ class VersionedTable:
         return self._scan(self._live()).drop(PART)
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
-        """Like ``read_unmerged``, but only from where the partitioning puts rows like the wanted ones."""
+        """Like ``read_unmerged``, but only from where the partitioning puts rows like the wanted ones.
+
+        That is every row of the wanted keys, and may be some of the rows of other keys.
+        """
         return self._partitioning.narrow(self._scan(self._live()), wanted)
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -94,9 +97,12 @@ class VersionedTable:
         if (self._merge or self._partitioning) and self._is_worth_compacting():
             self.compact()
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make these rows the whole table, unless a batch of that name is already in."""
-        self._commit(rows, SNAPSHOT, batch or unique_name(SNAPSHOT))
+    def replace(self, rows: DataFrame, batch: str | None = None, sized_like: DataFrame | None = None) -> None:
+        """Make these rows the whole table, unless a batch of that name is already in.
+
+        They are partitioned to suit the size of a table that is quick to count, by default the present one.
+        """
+        self._commit(rows, SNAPSHOT, batch or unique_name(SNAPSHOT), sized_like)
 
     def compact(self) -> None:
         """Write the merged rows as a new snapshot."""
@@ -123,14 +129,15 @@ class VersionedTable:
             sizes[commit.kind] += files.footprint(self.spark, self._folder(commit))["bytes"]
         return sizes[CHANGES] >= COMPACT_FROM_SHARE * sizes[SNAPSHOT]
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str, batch: str, sized_like: DataFrame | None = None) -> None:
         if self.has(batch):
             return
         commit = _Commit(f"{self.next_version():010d}", kind, batch, unique_name("attempt"))
         folder = self._folder(commit)
         _written[folder] = files.OwnFolder(self.spark, folder)
         if self._partitioning:
-            self._partitioning.write(rows.to(self._schema), folder)
+            n_rows = (sized_like or self.read_unmerged()).count() if kind == SNAPSHOT else 0
+            self._partitioning.write(rows.to(self._schema), folder, n_rows)
         else:
             rows.to(self._schema).write.mode("append").parquet(folder)
         files.write_json(self.spark, f"{self.path}/_commits/{commit.name}", commit._asdict())

@@ -60,8 +60,9 @@ def test_one_pair_reads_one_part_of_a_deployed_model_and_sends_only_its_cells(sp
     assert_same_rows(answer, predict(model, many).where("movie_id = 120"))
 
     cells = BY_TARGET.narrow(model.matrix.by_target, pair.select("movie_id").toDF("movie_i"))
+    one_part_of_each_width = r"PartitionFilters: .*part#\d+ IN \(\d+,\d+,\d+\).*\nPushedFilters: .*LessThanOrEqual"
     for scan in (cells, BY_USER.narrow(model.profiles.rows, pair)):
-        assert re.search(r"PartitionFilters: .*part#\d+.* = .*\nPushedFilters: .*LessThanOrEqual", plan_of(scan))
+        assert re.search(one_part_of_each_width, plan_of(scan))
 
 
 def test_many_shards_share_the_copies_of_a_stripe(spark, odd_tables):

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stardelta.limits import SETTING_PREFIX
 from stardelta.sources import versioned
 from stardelta.sources.files import OwnFolder
+from stardelta.sources.partitioning import by_hash
 from stardelta.sources.scratch import scratch_path, shared_folder, short_lived_scratch, store, store_measured
 from stardelta.sources.versioned import VersionedTable
 from tests.support.compare import rows_of
@@ -83,6 +85,22 @@ def test_batches_are_compacted_once_they_rival_the_snapshot(open_counts, ones, m
     assert rows_of(counts.read().where("id = 0")) == [(0, 3)]
 
 
+def test_a_large_snapshot_gets_more_buckets_than_its_batches_and_both_are_found(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SETTING_PREFIX + "bucket_rows", 2)
+    rows = session.range(-20, 20, numPartitions=1).withColumn("n", F.lit(1))
+    counts = VersionedTable(session, str(tmp_path), "id long, n long", add_up, by_hash("id"))
+    counts.replace(rows, "large", sized_like=rows)
+    counts.append(rows, "small")
+    assert len(list(tmp_path.glob("*small*/part=*"))) <= 16 < len(list(tmp_path.glob("*large*/part=*")))
+
+    near = counts.read_near(rows.where("id IN (-20, 19)"))
+    assert rows_of(add_up(near).where("id IN (-20, 19)")) == [(-20, 2), (19, 2)]
+    assert near.count() < 20 and counts.read_near(rows.limit(0)).count() == 0
+    counts.compact()
+    assert len(counts.read_unmerged().inputFiles()) > 16
+
+
 def test_outdated_folders_of_earlier_runs_are_reported_but_not_removed(open_counts, ones, tmp_path):
     with another_run():
         open_counts().replace(ones(1), "earlier")
