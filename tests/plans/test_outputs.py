@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from stardelta import cli
@@ -40,6 +41,12 @@ def test_the_stored_catalogue_holds_every_prediction(spark, odd_tables, tmp_path
     assert_same_rows(spark.read.parquet(f"{tmp_path}/all").select(columns), expected)
 
 
+def test_the_stored_catalogue_is_compressed_tightly(spark, odd_tables, tmp_path):
+    predictions.predict_full_catalogue(spark, odd_tables, f"{tmp_path}/all")
+    parts = [pq.read_metadata(part) for part in (tmp_path / "all").glob("*.parquet")]
+    assert {part.row_group(0).column(2).compression for part in parts if part.num_rows} == {"ZSTD"}
+
+
 def test_a_second_export_replaces_the_first(spark, odd_tables, tmp_path):
     training.pruned_model_export(spark, odd_tables, f"{tmp_path}/export")
     other_tables = write_tables(tmp_path, ratings=[(1, 10, 5.0), (1, 20, 3.0)])
