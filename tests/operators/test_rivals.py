@@ -118,6 +118,20 @@ def test_user_based_predictions_stay_as_close_however_finely_users_are_divided(s
     assert brute_force.rmse(both.rating, both.predicted_rating) <= 1.03 * brute_force.rmse(both.rating, both.exact)
 
 
+@pytest.mark.parametrize("block_size", [4_096, 25], ids=["all", "tables"])
+def test_waves_give_the_same_predictions_and_leave_no_neighbours_to_shuffle(spark, small_tables, capsys, block_size):
+    def predict(session) -> DataFrame:
+        holdout = standard_holdout(session, small_tables)
+        return predict_user_based(holdout.train, holdout.test_pairs(), max_gap=1, block_size=block_size)
+
+    in_waves = spark.newSession()
+    in_waves.conf.set("spark.stardelta.wave_rows", 20_000 if block_size == 4_096 else 160_000)
+    found = predict(in_waves)
+    found.explain()
+    assert "InArrow" not in capsys.readouterr().out
+    assert_same_rows(found, predict(spark))
+
+
 def test_a_long_chain_of_shared_raters_is_one_island(spark):
     chain = [(user, movie, 3.0) for user in range(300) for movie in (user, user + 1)]
     islands = find_components(Profiles.of(table(spark, "ratings", [*chain, (999, 999, 3.0)])))
