@@ -13,12 +13,15 @@ from stardelta.operators.insights.components import find_components
 from stardelta.operators.prediction import predict
 from stardelta.operators.profiles import Profiles, distinct_pairs
 from stardelta.operators.rivals.blending import predict_blended
+from stardelta.operators.rivals.comparison import compare_methods
 from stardelta.operators.rivals.factor_search import recommend_by_factors
 from stardelta.operators.rivals.factors import FactorModel
 from stardelta.operators.rivals.least_squares import FactorSettings
 from stardelta.operators.rivals.similar_movies import similar_by_factors
 from stardelta.operators.rivals.user_neighbours import nearest_users, predict_user_based
 from stardelta.plans.inputs import all_profiles, standard_holdout
+from stardelta.sources import files
+from stardelta.sources.scratch import scratch_path, store
 from tests.support import brute_force
 from tests.support.brute_force import PAIR, holdout_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -132,6 +135,18 @@ def test_waves_give_the_same_predictions_and_leave_no_neighbours_to_shuffle(spar
     assert_same_rows(found, predict(spark))
 
 
+def test_a_compared_method_has_cleared_its_working_tables_before_the_next_starts(spark, odd_tables):
+    paths = []
+
+    def constant(_, pairs) -> DataFrame:
+        assert not any(files.exists(spark, path) for path in paths)
+        paths.append(scratch_path(spark, "working"))
+        return store(pairs.rows.withColumn("predicted_rating", F.lit(3.0)), paths[-1])
+
+    report = compare_methods(standard_holdout(spark, odd_tables), {"first": constant, "second": constant})
+    assert rows_of(report.where("n_covered = n_test AND n_test > 0").select("method")) == [("first",), ("second",)]
+
+
 def test_a_long_chain_of_shared_raters_is_one_island(spark):
     chain = [(user, movie, 3.0) for user in range(300) for movie in (user, user + 1)]
     islands = find_components(Profiles.of(table(spark, "ratings", [*chain, (999, 999, 3.0)])))
