@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from stardelta.operators.catalogue import recommend
 from stardelta.operators.prediction import predict
-from stardelta.operators.tiles import grid
+from stardelta.operators.profiles import Profiles
+from stardelta.operators.rivals import user_neighbours
+from stardelta.operators.tiles import grid, sparse
 from stardelta.operators.tiles.half_matrix import HalfMatrix
 from stardelta.plans import evaluation, exploration, recommendations, rivals
 from stardelta.plans.inputs import deployed_model, full_model
@@ -72,3 +74,11 @@ def test_many_shards_share_the_copies_of_a_stripe(spark, odd_tables):
             lists = recommend(model)
     assert copying.call_args.kwargs["most"] <= 4 * spark.sparkContext.defaultParallelism
     assert_same_rows(lists, recommend(model))
+
+
+def test_found_neighbours_are_merged_a_batch_at_a_time(spark):
+    n_users, k = 1_000, 100_000
+    profiles = Profiles.of(table(spark, "ratings", [(user, 1, 3.0) for user in range(n_users)]))
+    with patch.object(user_neighbours, "run_tiles", side_effect=user_neighbours.run_tiles) as running:
+        user_neighbours.nearest_users(profiles, k)
+    assert n_users * k / running.call_args.args[3] <= sparse.BATCH
