@@ -1,6 +1,7 @@
 """The arithmetic inside a tile, packing, and the planning of tiles."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from stardelta.operators.tiles import sparse
 from stardelta.operators.tiles.blocks import cut_into_tiles
 from stardelta.operators.tiles.grid import Grid, stripe_of
 from stardelta.operators.tiles.kernels import to_arrays
-from stardelta.operators.tiles.packing import MAX_SCATTERED_KEYS, pack, pack_if_few, unpack
+from stardelta.operators.tiles.packing import MAX_SCATTERED_KEYS, fold, pack, pack_if_few, unpack
 from stardelta.operators.tiles.sparse import Sparse, multiply, ranked_per_row
 from tests.support.compare import rows_of
 from tests.support.tables import table
@@ -105,3 +106,20 @@ def test_a_movie_that_everybody_rated_is_spread_over_all_tiles(spark, n_shards):
     loads = [n for (n,) in rows_of(grid.run(count, "n long", rated, grid.in_own_stripe(rated.where("user_id < 0"))))]
     assert sum(loads) == 2 * 3_000
     assert max(loads) <= 1.2 * 3_000 / n_shards + 8
+
+
+def test_unpacking_does_not_copy_a_tile():
+    rows = pa.record_batch({"key": np.zeros(1_000_000, int), "value": np.arange(1_000_000)})
+    packed = pa.Table.from_batches(fold([rows], ["key"])).drop_columns("key")
+    before = pa.total_allocated_bytes()
+    unpacked = unpack(packed)
+    assert pa.total_allocated_bytes() - before < packed.nbytes / 100
+    np.testing.assert_array_equal(unpacked["value"], rows["value"])
+
+
+def test_long_rows_are_multiplied_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(sparse, "BATCH", 100)
+    random = np.random.default_rng(0)
+    (_, left), (_, right) = random_matrix(random, (40, 50), 1.0), random_matrix(random, (50, 2), 1.0)
+    batches = [rows for rows, _ in multiply(left, right, {"sum": [(1.0, "value", "value")]})]
+    assert max(len(left.entries_between(rows)) for rows in batches) <= 100
