@@ -174,12 +174,15 @@ def _score(
     if shelves is not None:
         movie_side = movie_side.unionByName(grid.in_own_stripe(shelves), allowMissingColumns=True)
 
-    def kernel(users: pa.Table, movies: pa.Table) -> Iterator[Arrays]:
-        rated = Sparse.of(to_arrays(users), "user_id", "movie_id")
+    def prepare(movies: pa.Table) -> tuple[Sparse, pa.Table]:
         cells = Sparse.of(to_arrays(movies.select([PACKED])), "movie_j", "movie_i")
-        return reducer(_blocks(rated, cells, scale), movies.filter(movies[PACKED].is_null()))
+        return cells, movies.filter(movies[PACKED].is_null())
 
-    return grid.run(kernel, schema, model.profiles.rows.select(*PROFILE_COLUMNS), movie_side)
+    def kernel(users: pa.Table, stripe: tuple[Sparse, pa.Table]) -> Iterator[Arrays]:
+        cells, shelved = stripe
+        return reducer(_blocks(Sparse.of(to_arrays(users), "user_id", "movie_id"), cells, scale), shelved)
+
+    return grid.run(kernel, schema, model.profiles.rows.select(*PROFILE_COLUMNS), movie_side, prepare)
 
 
 def _shelf_columns(shelved: pa.Table, movie_ids: np.ndarray) -> dict[str, np.ndarray]:

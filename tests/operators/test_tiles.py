@@ -123,3 +123,16 @@ def test_long_rows_are_multiplied_a_few_at_a_time(monkeypatch):
     (_, left), (_, right) = random_matrix(random, (40, 50), 1.0), random_matrix(random, (50, 2), 1.0)
     batches = [rows for rows, _ in multiply(left, right, {"sum": [(1.0, "value", "value")]})]
     assert max(len(left.entries_between(rows)) for rows in batches) <= 100
+
+
+def test_a_stripe_is_prepared_once_for_all_shards_of_its_lane(spark):
+    n_lanes = max(8, 4 * spark.sparkContext.defaultParallelism)
+    grid = Grid(n_shards=10 * n_lanes, n_stripes=1)
+    rated = spark.range(100 * n_lanes).selectExpr("id AS user_id", "7L AS movie_id")
+
+    def number(_, visits):
+        visits.append(len(visits))
+        yield {"visit": np.array(visits[-1:])}
+
+    visits = rows_of(grid.run(number, "visit long", rated, grid.in_own_stripe(rated.limit(1)), lambda _: []))
+    assert 0 < visits.count((0,)) <= n_lanes < len(visits)
