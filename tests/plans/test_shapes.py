@@ -82,3 +82,10 @@ def test_found_neighbours_are_merged_a_batch_at_a_time(spark):
     with patch.object(user_neighbours, "run_tiles", side_effect=user_neighbours.run_tiles) as running:
         user_neighbours.nearest_users(profiles, k)
     assert n_users * k / running.call_args.args[3] <= sparse.BATCH
+
+
+@pytest.mark.parametrize("query", [recommendations.rerank_slates, evaluation.rating_heatmap])
+def test_scored_pairs_leave_their_tiles_as_they_are_made(spark, odd_tables, plan_of, query):
+    with patch.object(grid, "run_lanes", side_effect=grid.run_lanes) as streaming:
+        assert "FlatMapCoGroupsInArrow" not in plan_of(query(spark, odd_tables))
+    assert streaming.called
