@@ -2,8 +2,11 @@
 
 from dataclasses import replace
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from stardelta.operators.rivals.blending import predict_blended
 from stardelta.operators.rivals.comparison import compare_methods
 from stardelta.operators.rivals.factor_search import recommend_by_factors
 from stardelta.operators.rivals.factors import FactorModel
-from stardelta.operators.rivals.least_squares import FactorSettings
+from stardelta.operators.rivals.least_squares import FactorSettings, _movie_shares
 from stardelta.operators.rivals.similar_movies import similar_by_factors
 from stardelta.operators.rivals.user_neighbours import nearest_users, predict_user_based
 from stardelta.plans.inputs import all_profiles, standard_holdout
@@ -98,6 +101,20 @@ def test_blend_sees_a_training_pair_as_a_model_without_it_would(spark):
     assert blended.deviation_prediction == pytest.approx(retrained.predicted_rating)
 
 
+def test_a_full_shard_is_solved_in_less_memory_than_the_equations_of_all_its_users_take():
+    rows, settings, n_users = np.arange(1_000_000), FactorSettings(), 500_000
+    rated = pa.table({"user_id": rows // 2, "movie_id": rows % 100, "surplus": rows % 3 - 1.0})
+    movies = pa.table({"candidate": [0] * 100, "movie_id": range(100), "vector": [[0.1] * 9] * 100})
+    tracemalloc.start()
+    try:
+        [shares] = _movie_shares([settings], rated, movies)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert shares["equations"][:, 0].sum() == len(rows)
+    assert peak < 8 * n_users * settings.equation_size
+
+
 def test_a_crowd_of_identical_users_is_divided_and_nobody_is_left_out(spark):
     crowd = Profiles.of(table(spark, "ratings", [(user, movie, 3.0) for user in range(600) for movie in (1, 2)]))
     found = nearest_users(crowd, k=3, block_size=30).groupBy("user_id").agg(F.count("*"), F.min("similarity"))
