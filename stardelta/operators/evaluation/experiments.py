@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from stardelta.functions.hashing import BUCKETS, bucket_limit
 from stardelta.functions.metrics import coverage_and_rmse, or_zero
+from stardelta.functions.ratings import PAIR
 from stardelta.operators.deviation import DeviationModel, deviation, deviation_cells
 from stardelta.operators.prediction import predict_left_out, predict_pairs, predict_with_min_support
 from stardelta.operators.profiles import Profiles, tally, tally_for_testing
-from stardelta.operators.relational import copies, top_per_group
+from stardelta.operators.relational import copies, spread, top_per_group
 from stardelta.operators.sampling import SEED, TRAIN_SHARE, Holdout, bucketed_profiles, label_sides, sample_bucket
 from stardelta.operators.sized import Sized
 from stardelta.sources.scratch import store
@@ -111,6 +112,7 @@ def compare_history_caps(holdout: Holdout, caps: Sequence[int]) -> DataFrame:
     n = len(caps)
     newest_first = [F.desc_nulls_last("rated_at"), "movie_id", F.desc("rating")]
     recent = top_per_group(holdout.train_ratings, ["user_id"], newest_first, max(caps))
+    recent = spread(recent.select(*PAIR, "rating", "rank"), n * holdout.train.n_rows, *PAIR)
     kept = Profiles.of(copies(recent, "scenario", n).where(F.col("rank") <= _per_scenario(caps)), n)
     model = DeviationModel.from_profiles(kept, reused=True)
     volumes = model.matrix.half().groupBy("scenario").agg((2 * F.sum("cardinality")).alias("n_pairs"))
