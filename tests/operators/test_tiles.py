@@ -12,7 +12,7 @@ from stardelta.operators.profiles import Profiles
 from stardelta.operators.tiles import sparse
 from stardelta.operators.tiles.blocks import cut_into_tiles
 from stardelta.operators.tiles.grid import Grid, stripe_of
-from stardelta.operators.tiles.kernels import to_arrays
+from stardelta.operators.tiles.kernels import run_tiles, to_arrays
 from stardelta.operators.tiles.packing import MAX_SCATTERED_KEYS, fold, pack, pack_if_few, unpack
 from stardelta.operators.tiles.sparse import Sparse, multiply, ranked_per_row
 from tests.support.compare import rows_of
@@ -136,3 +136,12 @@ def test_a_stripe_is_prepared_once_for_all_shards_of_its_lane(spark):
 
     visits = rows_of(grid.run(number, "visit long", rated, grid.in_own_stripe(rated.limit(1)), lambda _: []))
     assert 0 < visits.count((0,)) <= n_lanes < len(visits)
+
+
+def test_a_task_takes_tiles_of_one_scenario_only(spark):
+    n_tiles, n_scenarios = 4 * spark.sparkContext.defaultParallelism, 7
+    rows = spark.range(n_tiles * n_scenarios).selectExpr("id", "id DIV 7 AS tile", "int(id % 7) AS scenario")
+    results = run_tiles(lambda tile: [to_arrays(tile)], "id long", [rows], n_tiles, n_scenarios)
+    found = rows_of(results.select("id", F.spark_partition_id(), "scenario"))
+    assert [(row, scenario) for row, _, scenario in found] == rows_of(rows.select("id", "scenario"))
+    assert len({(task, scenario) for _, task, scenario in found}) == len({task for _, task, _ in found})
