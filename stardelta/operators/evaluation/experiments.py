@@ -88,7 +88,8 @@ def backtest(ratings: DataFrame, boundaries: Sequence[date]) -> DataFrame:
     period = sum((F.col("rated_at") >= edge).cast("int") for edge in edges) - 1
     dated = ratings.where(F.col("rated_at").between(1, edges[-1] - 1)).withColumn("scenario", period)
     periods = Sized.store(tally_for_testing(dated), n)
-    past = copies(periods.rows.withColumnRenamed("scenario", "period"), "scenario", n).where("period < scenario")
+    tallies = spread(periods.rows, n * periods.rows.count(), *PAIR)
+    past = copies(tallies.withColumnRenamed("scenario", "period"), "scenario", n).where("period < scenario")
     train = Profiles.from_tallies(past, n)
     errors = _errors(DeviationModel.from_profiles(train), periods.where(F.col("scenario") >= 0))
     return _report("period_start", boundaries[:-1], _training_sizes(train), errors)
