@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import PAIR, damped_mean, has_ids, is_valid_rating
 from stardelta.operators.profiles import mean_rating, tally
+from stardelta.operators.relational import spread
 from stardelta.sources.scratch import store_measured
 
 
@@ -88,7 +89,7 @@ def measure_pair_load(ratings: DataFrame) -> DataFrame:
     """
     n = F.col("n")
     per_user_and_per_movie = ratings.groupingSets([["user_id", "rating"], [*PAIR, "rating"]], *PAIR, "rating")
-    levels = per_user_and_per_movie.agg(F.count("*").alias("n"))
+    levels = spread(per_user_and_per_movie.agg(F.count("*").alias("n")), 2 * ratings.count(), *PAIR)
     group = Window.partitionBy(*PAIR)
     reached = F.sum(n).over(group.orderBy("rating"))
     lower_minus_higher = (reached - n) - (F.sum(n).over(group) - reached)

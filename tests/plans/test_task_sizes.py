@@ -23,6 +23,7 @@ class Found(Exception):
     [
         "history_cap_tradeoff",
         "temporal_backtest",
+        "user_pair_load",
     ],
 )
 def test_the_heaviest_grouping_has_a_task_for_each_tile_of_rows(spark, tmp_path, capsys, name):
