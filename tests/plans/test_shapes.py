@@ -89,3 +89,12 @@ def test_scored_pairs_leave_their_tiles_as_they_are_made(spark, odd_tables, plan
     with patch.object(grid, "run_lanes", side_effect=grid.run_lanes) as streaming:
         assert "FlatMapCoGroupsInArrow" not in plan_of(query(spark, odd_tables))
     assert streaming.called
+
+
+def test_a_few_shards_for_each_core_need_one_copy_of_the_matrix_for_each_core(spark, odd_tables):
+    model, n_cores = full_model(spark, odd_tables), spark.sparkContext.defaultParallelism
+    with patch.object(grid.Grid, "plan", return_value=grid.Grid(n_shards=6 * n_cores, n_stripes=1)):
+        with patch.object(grid, "fan_out", side_effect=grid.fan_out) as copying:
+            lists = recommend(model)
+    assert copying.call_args.kwargs["most"] == n_cores
+    assert_same_rows(lists, recommend(model))
