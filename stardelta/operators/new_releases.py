@@ -5,13 +5,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stardelta.functions.labels import genre_list
+from stardelta.functions.metrics import or_zero
 from stardelta.functions.ratings import MAX_RATING, MIN_RATING, PAIR
 from stardelta.operators.profiles import Profiles, mean_rating
-from stardelta.operators.relational import lookup, top_per_group
+from stardelta.operators.relational import lookup, spread, top_per_group
 from stardelta.operators.sized import Sized
 from stardelta.operators.tiles.grid import Grid
 from stardelta.operators.tiles.kernels import to_arrays
@@ -48,13 +49,15 @@ def _tastes(profiles: Profiles, genres: Sized, damping: float) -> DataFrame:
     shelved = lookup(rated, genres.rows, "movie_id", table_rows=genres.n_rows)
     genre = F.explode(F.array_append(F.coalesce("genres", F.array()), ANY_GENRE))
     sums = F.sum("surplus").alias("surplus"), F.sum("n_ratings").alias("n_ratings")
-    totals = Sized.store(shelved.withColumn("genre", genre).groupBy("user_id", "genre").agg(*sums)).rows
+    per_movie = 1 + genres.rows.agg(or_zero(F.ceil(F.avg(F.array_size("genres"))))).first()[0]
+    by_user = spread(shelved.drop("movie_id"), per_movie * profiles.n_rows, "user_id")
+    totals = by_user.withColumn("genre", genre).groupBy("user_id", "genre").agg(*sums)
 
     is_general, n_ratings = F.col("genre") == ANY_GENRE, F.col("n_ratings")
-    levels = totals.where(is_general).select("user_id", (F.col("surplus") / n_ratings).alias("level"))
+    level = F.max(F.when(is_general, F.col("surplus") / n_ratings)).over(Window.partitionBy("user_id"))
     lift = (F.col("surplus") - n_ratings * F.col("level")) / (n_ratings + damping)
     taste = F.when(is_general, F.col("level") + F.lit(profiles.overall_mean())).otherwise(lift)
-    levelled = lookup(totals, levels, "user_id", "inner", profiles.n_users)
+    levelled = totals.withColumn("level", level)
     return levelled.select("user_id", F.xxhash64("genre").alias("genre"), taste.alias("taste"))
 
 
