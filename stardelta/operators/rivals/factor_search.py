@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,22 +80,25 @@ def _highest_products(users: Sized, movies: DataFrame, excluded: Sized, model: F
     cells = model.n_movies * model.settings[0].n_factors
     user_rows = users.n_rows + excluded.n_rows
     grid = Grid.plan(users.spark, user_rows, cells, result_rows=n * users.n_rows, min_tiles=n_tiles)
-    user_side = users.rows.unionByName(grid.in_own_stripe(excluded.rows.select(*PAIR)), allowMissingColumns=True)
+    # Empty vectors reach Python far quicker than null ones.
+    pairs = excluded.rows.select(*PAIR, F.array().alias("vector"))
+    user_side = users.rows.unionByName(grid.in_own_stripe(pairs), allowMissingColumns=True)
     schema = "user_id long, rank int, movie_id long, score double"
     found = grid.run(partial(_best_in_tile, n), schema, user_side, grid.in_own_stripe(movies))
     return found if grid.n_stripes == 1 else top_per_group(found, ["user_id"], [F.desc("score"), "movie_id"], n)
 
 
 def _best_in_tile(n: int, user_side: pa.Table, movie_side: pa.Table) -> Iterator[Arrays]:
-    """The user side holds users with their ``vector``, and excluded pairs without one."""
+    """The user side holds users with their ``vector``, and excluded pairs with an empty one."""
     user_rows = unpack(user_side)
-    users, movies = user_rows.filter(user_rows["vector"].is_valid()), movie_side.sort_by("movie_id")
+    is_user = pc.greater(pc.list_value_length(user_rows["vector"]), 0)
+    users, movies = user_rows.filter(is_user), movie_side.sort_by("movie_id")
     if not (users.num_rows and movies.num_rows):
         return
     user_ids, user_vectors = users["user_id"].to_numpy(), to_matrix(users["vector"])
     movie_ids, movie_vectors = movies["movie_id"].to_numpy(), to_matrix(movies["vector"])
 
-    pairs = to_arrays(user_rows.filter(user_rows["vector"].is_null()).select(PAIR))
+    pairs = to_arrays(user_rows.filter(pc.invert(is_user)).select(PAIR))
     excluded_rows, excluded_columns = locate(user_ids, pairs["user_id"]), locate(movie_ids, pairs["movie_id"])
     known = (excluded_rows >= 0) & (excluded_columns >= 0)
     excluded_cells = np.sort(excluded_rows[known] * len(movie_ids) + excluded_columns[known])

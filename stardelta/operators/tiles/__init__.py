@@ -10,4 +10,5 @@ The words used throughout:
 * A *block* (in training) or a *stripe* (in scoring) is a share of the movies, chosen by hash.
   The work of a prolific user is spread over all of them.
 * A *tile* is what one kernel call sees: a shard with two blocks, or a shard with one stripe.
+* A *slice* is a share of a shard's users. In scoring, a large shard meets its stripe one slice at a time.
 """
