@@ -1,7 +1,7 @@
 """Predictions of the deviation model for every user and every movie they can reach.
 
-Users times movies is far more than anyone wants to shuffle, so each tile reduces its predictions
-on the spot, to its best few or to counts, and Spark merges what the tiles return.
+Users times movies is far more than anyone wants to shuffle, so each lane of tiles reduces its
+predictions on the spot, to its best few or to counts, and Spark merges what the lanes return.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +26,8 @@ from stardelta.sources.scratch import store_measured
 
 PREDICTION_FIELDS = "user_id long, movie_id long, predicted_rating double"
 LIST_FIELDS = "rank int, movie_id long, predicted_rating double"
+# Sorting an audience costs more than scoring a block, so the challengers of up to this many are ranked together.
+BLOCKS_PER_RANKING = 64
 
 
 class _Block(NamedTuple):
@@ -51,7 +53,7 @@ class _Block(NamedTuple):
         }
 
 
-# Takes the blocks of one tile, and the shelves of its movies, and yields batches of result columns.
+# Takes the blocks of one lane, and the shelves of its movies, and yields batches of result columns.
 _Reducer = Callable[[Iterable[_Block], pa.Table], Iterator[Arrays]]
 
 
@@ -141,15 +143,7 @@ def recommend_per_shelf(model: DeviationModel, shelves: DataFrame, n: int = 3) -
 
 def best_audience(model: DeviationModel, n: int = 50) -> DataFrame:
     """Each movie's ``n`` most promising users who have not rated it: by prediction, support, smaller id."""
-
-    def best(blocks: Iterable[_Block], _) -> Iterator[Arrays]:
-        leaders = None
-        for block in blocks:
-            leaders = _update_leaders(leaders, block, n)
-        if leaders:
-            yield leaders
-
-    found = _score(model, _plan(model), best, f"{PREDICTION_FIELDS}, support long")
+    found = _score(model, _plan(model), lambda blocks, _: _leaders(blocks, n), f"{PREDICTION_FIELDS}, support long")
     ranked = top_per_group(found, ["movie_id"], [F.desc("predicted_rating"), F.desc("support"), "user_id"], n)
     return ranked.select("movie_id", "rank", "user_id", "predicted_rating", "support")
 
@@ -178,11 +172,11 @@ def _score(
         cells = Sparse.of(to_arrays(movies.select([PACKED])), "movie_j", "movie_i")
         return cells, movies.filter(movies[PACKED].is_null())
 
-    def kernel(users: pa.Table, stripe: tuple[Sparse, pa.Table]) -> Iterator[Arrays]:
+    def kernel(slices: Iterable[pa.Table], stripe: tuple[Sparse, pa.Table]) -> Iterator[Arrays]:
         cells, shelved = stripe
-        return reducer(_blocks(Sparse.of(to_arrays(users), "user_id", "movie_id"), cells, scale), shelved)
+        return reducer((block for users in slices for block in _blocks(users, cells, scale)), shelved)
 
-    return grid.run(kernel, schema, model.profiles.rows.select(*PROFILE_COLUMNS), movie_side, prepare)
+    return grid.sweep(kernel, schema, model.profiles.rows.select(*PROFILE_COLUMNS), movie_side, prepare)
 
 
 def _shelf_columns(shelved: pa.Table, movie_ids: np.ndarray) -> dict[str, np.ndarray]:
@@ -191,26 +185,50 @@ def _shelf_columns(shelved: pa.Table, movie_ids: np.ndarray) -> dict[str, np.nda
     return {name: np.sort(found) for name, found in columns[columns >= 0].groupby(level=0)}
 
 
-def _update_leaders(leaders: Arrays | None, block: _Block, n: int) -> Arrays:
-    """Each movie's best ``n`` users once a block of users with higher ids has been looked at too."""
-    # A newcomer must beat the user in last place. A movie that has places left takes any candidate.
-    last_rating, last_support = np.full(len(block.movie_ids), -np.inf), np.full(len(block.movie_ids), np.inf)
-    if leaders:
-        last = position_in_group(leaders["column"]) == n - 1
-        last_rating[leaders["column"][last]] = leaders["predicted_rating"][last]
-        last_support[leaders["column"][last]] = leaders["support"][last]
+def _leaders(blocks: Iterable[_Block], n: int) -> Iterator[Arrays]:
+    """Each movie's best ``n`` users in all the blocks, whatever their order."""
+    found, last = [], None
+    for block in blocks:
+        width = len(block.movie_ids)
+        found.append(_challengers(block, last))
+        if len(found) > BLOCKS_PER_RANKING or sum(len(part["column"]) for part in found) > 2 * n * width:
+            found = [_first_places(found, n)]
+            last = _last_places(found[0], n, width)
+    if found:
+        yield _first_places(found, n)
+
+
+def _challengers(block: _Block, last: Arrays | None) -> Arrays:
+    """The candidates that beat the user in their movie's ``last`` place; all of them if nobody is placed yet."""
     candidates = block.candidates()
-    beats = (candidates > last_rating) | ((candidates == last_rating) & (block.support > last_support))
+    beats = candidates > -np.inf
+    if last:
+        has_smaller_id = block.user_ids[:, None] < last["user_id"]
+        wins_tie = (block.support > last["support"]) | ((block.support == last["support"]) & has_smaller_id)
+        beats &= (candidates > last["predicted_rating"]) | ((candidates == last["predicted_rating"]) & wins_tie)
     rows, columns = np.nonzero(beats)
-    found = block.pick(rows, columns) | {"support": block.support[rows, columns], "column": columns}
-    if leaders:
-        found = {name: np.concatenate([leaders[name], found[name]]) for name in found}
-    order = np.lexsort((-found["support"], -found["predicted_rating"], found["column"]))
+    return block.pick(rows, columns) | {"support": block.support[rows, columns], "column": columns}
+
+
+def _first_places(parts: list[Arrays], n: int) -> Arrays:
+    """Of all the users found, each movie's best ``n``, in order."""
+    found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    order = np.lexsort((found["user_id"], -found["support"], -found["predicted_rating"], found["column"]))
     kept = order[position_in_group(found["column"][order]) < n]
     return {name: column[kept] for name, column in found.items()}
 
 
-def _blocks(rated: Sparse, cells: Sparse, scale: tuple[float, float]) -> Iterator[_Block]:
+def _last_places(leaders: Arrays, n: int, width: int) -> Arrays:
+    """For each movie, the user in place ``n``. While that place is free, its rating is -inf."""
+    is_last = position_in_group(leaders["column"]) == n - 1
+    last = {"predicted_rating": np.full(width, -np.inf), "support": np.zeros(width), "user_id": np.zeros(width, int)}
+    for name, values in last.items():
+        values[leaders["column"][is_last]] = leaders[name][is_last]
+    return last
+
+
+def _blocks(users: pa.Table, cells: Sparse, scale: tuple[float, float]) -> Iterator[_Block]:
+    rated = Sparse.of(to_arrays(users), "user_id", "movie_id")
     own_column = locate(cells.column_ids, rated.column_ids)[rated.columns]
     for rows, sums in multiply(rated, cells, PREDICTION_SUMS):
         unclipped = sums["numerator"] / np.maximum(sums["support"], 1)

@@ -1,9 +1,16 @@
 """What a Python worker holds at once does not follow the size of its input."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 
+from stardelta.operators import catalogue
+from stardelta.operators.deviation import DeviationModel
+from stardelta.operators.tiles.grid import Grid
 from stardelta.operators.tiles.packing import fold, unpack
+from tests.support.compare import rows_of
+from tests.support.tables import table
 
 ARROW_BATCH_ROWS = 10_000
 
@@ -14,3 +21,19 @@ def test_a_batch_of_packed_rows_is_small_however_common_their_key():
     packed = pa.Table.from_batches(fold([rows], ["key"]))
     assert unpack(packed.slice(0, ARROW_BATCH_ROWS)).num_rows < len(values) / 3
     assert unpack(packed).sort_by("value").equals(pa.table(rows))
+
+
+def test_a_lane_returns_one_audience_for_all_its_shards_and_ties_go_to_the_smaller_id(spark):
+    n_lanes = max(8, 4 * spark.sparkContext.defaultParallelism)
+    grid, n_users = Grid(n_shards=10 * n_lanes, n_stripes=1), 100 * n_lanes
+    alike = [(-user, 1, 3.0) for user in range(1, n_users + 1)]
+    better_supported, keener, linking = [(1, 1, 3.0)] * 2, [(2, 1, 3.5)], [(3, 1, 3.0), (3, 2, 4.0)]
+    model = DeviationModel.fit(table(spark, "ratings", alike + better_supported + keener + linking))
+    with (
+        patch.object(Grid, "plan", return_value=grid),
+        patch.object(catalogue, "top_per_group", wraps=catalogue.top_per_group) as merging,
+    ):
+        audience = catalogue.best_audience(model, 4)
+    expected = [(2, 1, 2, 4.5, 1), (2, 2, 1, 4.0, 2), (2, 3, -n_users, 4.0, 1), (2, 4, 1 - n_users, 4.0, 1)]
+    assert rows_of(audience) == expected
+    assert merging.call_args.args[0].count() <= 4 * n_lanes
