@@ -1,5 +1,7 @@
 """What a Python worker holds at once does not follow the size of its input."""
 
+import tracemalloc
+from collections.abc import Callable
 from unittest.mock import patch
 
 import numpy as np
@@ -7,12 +9,30 @@ import pyarrow as pa
 
 from stardelta.operators import catalogue
 from stardelta.operators.deviation import DeviationModel
+from stardelta.operators.tiles import pair_scoring
 from stardelta.operators.tiles.grid import Grid
 from stardelta.operators.tiles.packing import fold, unpack
 from tests.support.compare import rows_of
 from tests.support.tables import table
 
 ARROW_BATCH_ROWS = 10_000
+N_MOVIES = 1_200
+
+
+def full_stripe() -> pa.Table:
+    """Packed cells for all pairs of movies, in no order, with ``diff_sum`` = ``movie_i`` - ``movie_j``."""
+    i, j = np.divmod(np.random.default_rng(0).permutation(N_MOVIES**2), N_MOVIES)
+    cells = {"movie_i": i, "movie_j": j, "diff_sum": (i - j).astype(float), "cardinality": np.ones_like(i)}
+    packed = fold([pa.record_batch(cells | {"stripe": np.zeros_like(i)})], ["stripe"])
+    return pa.Table.from_batches(packed).drop_columns("stripe")
+
+
+def with_peak_bytes[Result](work: Callable[[], Result]) -> tuple[Result, int]:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
 
 
 def test_a_batch_of_packed_rows_is_small_however_common_their_key():
@@ -37,3 +57,11 @@ def test_a_lane_returns_one_audience_for_all_its_shards_and_ties_go_to_the_small
     expected = [(2, 1, 2, 4.5, 1), (2, 2, 1, 4.0, 2), (2, 3, -n_users, 4.0, 1), (2, 4, 1 - n_users, 4.0, 1)]
     assert rows_of(audience) == expected
     assert merging.call_args.args[0].count() <= 4 * n_lanes
+
+
+def test_indexing_a_stripe_takes_less_memory_than_a_copy_of_it():
+    cells = full_stripe()
+    stripe, peak = with_peak_bytes(lambda: pair_scoring._index_stripe(cells))
+    assert peak < cells.nbytes
+    sources, targets = np.divmod(np.arange(N_MOVIES**2), N_MOVIES)
+    np.testing.assert_array_equal(stripe.values["diff_sum"][stripe.find(sources, targets)], targets - sources)

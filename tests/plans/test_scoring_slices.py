@@ -15,6 +15,7 @@ N_MOVIES, MOVIES_PER_USER, TILE_ROWS = 12, 4, 2_000
 QUERIES = [
     "rating_heatmap",
     "top_audience_per_movie",
+    "predict_requested_pairs",
 ]
 
 
