@@ -19,9 +19,17 @@ from stardelta.operators.deviation import PREDICTION_SUMS, DeviationModel
 from stardelta.operators.profiles import PROFILE_COLUMNS
 from stardelta.operators.relational import top_per_group
 from stardelta.operators.tiles.grid import Grid
-from stardelta.operators.tiles.kernels import to_arrays
+from stardelta.operators.tiles.kernels import to_array_batches, to_arrays
 from stardelta.operators.tiles.packing import PACKED
-from stardelta.operators.tiles.sparse import Arrays, Sparse, locate, multiply, position_in_group, ranked_per_row
+from stardelta.operators.tiles.sparse import (
+    Arrays,
+    RightFactor,
+    Scattered,
+    Sparse,
+    locate,
+    position_in_group,
+    ranked_per_row,
+)
 from stardelta.sources.scratch import store_measured
 
 PREDICTION_FIELDS = "user_id long, movie_id long, predicted_rating double"
@@ -168,15 +176,17 @@ def _score(
     if shelves is not None:
         movie_side = movie_side.unionByName(grid.in_own_stripe(shelves), allowMissingColumns=True)
 
-    def prepare(movies: pa.Table) -> tuple[Sparse, pa.Table]:
-        cells = Sparse.of(to_arrays(movies.select([PACKED])), "movie_j", "movie_i")
-        return cells, movies.filter(movies[PACKED].is_null())
-
-    def kernel(slices: Iterable[pa.Table], stripe: tuple[Sparse, pa.Table]) -> Iterator[Arrays]:
+    def kernel(slices: Iterable[pa.Table], stripe: tuple[RightFactor, pa.Table]) -> Iterator[Arrays]:
         cells, shelved = stripe
         return reducer((block for users in slices for block in _blocks(users, cells, scale)), shelved)
 
-    return grid.sweep(kernel, schema, model.profiles.rows.select(*PROFILE_COLUMNS), movie_side, prepare)
+    return grid.sweep(kernel, schema, model.profiles.rows.select(*PROFILE_COLUMNS), movie_side, _prepare_stripe)
+
+
+def _prepare_stripe(movies: pa.Table) -> tuple[RightFactor, pa.Table]:
+    """A stripe's cells, ready for all the users of a lane, and its shelves."""
+    cells = Scattered(to_array_batches(movies.select([PACKED])), "movie_j", "movie_i")
+    return RightFactor(cells, PREDICTION_SUMS), movies.filter(movies[PACKED].is_null())
 
 
 def _shelf_columns(shelved: pa.Table, movie_ids: np.ndarray) -> dict[str, np.ndarray]:
@@ -227,10 +237,10 @@ def _last_places(leaders: Arrays, n: int, width: int) -> Arrays:
     return last
 
 
-def _blocks(users: pa.Table, cells: Sparse, scale: tuple[float, float]) -> Iterator[_Block]:
+def _blocks(users: pa.Table, cells: RightFactor, scale: tuple[float, float]) -> Iterator[_Block]:
     rated = Sparse.of(to_arrays(users), "user_id", "movie_id")
     own_column = locate(cells.column_ids, rated.column_ids)[rated.columns]
-    for rows, sums in multiply(rated, cells, PREDICTION_SUMS):
+    for rows, sums in cells.products(rated):
         unclipped = sums["numerator"] / np.maximum(sums["support"], 1)
         entries = rated.entries_between(rows)
         entries = entries[own_column[entries] >= 0]

@@ -6,12 +6,14 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from stardelta.operators import catalogue
 from stardelta.operators.deviation import DeviationModel
 from stardelta.operators.tiles import pair_scoring
 from stardelta.operators.tiles.grid import Grid
 from stardelta.operators.tiles.packing import fold, unpack
+from stardelta.operators.tiles.sparse import RightFactor, Scattered, Sparse
 from tests.support.compare import rows_of
 from tests.support.tables import table
 
@@ -65,3 +67,26 @@ def test_indexing_a_stripe_takes_less_memory_than_a_copy_of_it():
     assert peak < cells.nbytes
     sources, targets = np.divmod(np.arange(N_MOVIES**2), N_MOVIES)
     np.testing.assert_array_equal(stripe.values["diff_sum"][stripe.find(sources, targets)], targets - sources)
+
+
+def test_scoring_the_catalogue_takes_less_memory_than_a_copy_of_the_stripe():
+    cells, user = full_stripe(), pa.table({"user_id": [1], "movie_id": [5], "n_ratings": [1], "rating_sum": [3.0]})
+    (stripe, _), peak = with_peak_bytes(lambda: catalogue._prepare_stripe(cells))
+    assert peak < cells.nbytes
+    (block,), peak = with_peak_bytes(lambda: list(catalogue._blocks(user, stripe, (0.5, 5.0))))
+    assert peak < cells.nbytes / 100
+    np.testing.assert_array_equal(block.unclipped, [np.arange(N_MOVIES) - 5 + 3.0])
+
+
+@pytest.mark.parametrize("fills", [[0.0], [0.01], [1.0], [0.0, 0.01, 0.5]], ids=["empty", "thin", "full", "mixed"])
+def test_a_factor_made_from_unsorted_batches_gives_the_dense_product(fills):
+    random = np.random.default_rng(0)
+    left = random.integers(0, 3, (20, 60))
+    right = random.integers(1, 10, (60, 300)) * (random.random((60, 300)) < np.resize(fills, (60, 1)))
+    entries = np.array_split(random.permutation(np.argwhere(right)), 3)
+    batches = [{"row": at[:, 0], "column": at[:, 1], "value": right[at[:, 0], at[:, 1]]} for at in entries]
+    factor = RightFactor(Scattered(batches, "row", "column"), {"sum": [(1.0, "value", "value")]})
+    rated, product = Sparse(*np.nonzero(left), {"value": left[np.nonzero(left)]}), np.zeros((20, 300))
+    for rows, blocks in factor.products(rated):
+        product[np.ix_(rated.row_ids[rows], factor.column_ids)] = blocks["sum"]
+    np.testing.assert_array_equal(product, left @ right)

@@ -16,6 +16,7 @@ QUERIES = [
     "rating_heatmap",
     "top_audience_per_movie",
     "predict_requested_pairs",
+    "prediction_histogram",
 ]
 
 
