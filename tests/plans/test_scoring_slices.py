@@ -17,6 +17,7 @@ QUERIES = [
     "top_audience_per_movie",
     "predict_requested_pairs",
     "prediction_histogram",
+    "recommendation_exposure",
 ]
 
 
