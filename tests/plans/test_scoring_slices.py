@@ -18,6 +18,7 @@ QUERIES = [
     "predict_requested_pairs",
     "prediction_histogram",
     "recommendation_exposure",
+    "recommend_job_csv",
 ]
 
 
