@@ -19,6 +19,7 @@ QUERIES = [
     "prediction_histogram",
     "recommendation_exposure",
     "recommend_job_csv",
+    "prediction_contributions",
 ]
 
 
