@@ -20,6 +20,7 @@ QUERIES = [
     "recommendation_exposure",
     "recommend_job_csv",
     "prediction_contributions",
+    "blended_predictions",
 ]
 
 
